@@ -17,7 +17,7 @@ from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.lake import Lake
 from stagelake.plans.silver import build_silver, dataset_folder
 from stagelake.sources.catalog import table_name
-from stagelake.sources.locations import child
+from stagelake.sources.locations import child, entry_names
 from stagelake.sources.results import report_findings
 from stagelake.sources.tables import write_parquet, write_partitioned
 from stagelake.sources.web import Web
@@ -138,3 +138,16 @@ def full_refresh(
     if was_published and by:
         report_findings(vanished_partitions(lake.spark, gold_table, gold_folder), lake.reports, "vanished_partitions")
     return {"silver": silver_table, "gold": gold_table}
+
+
+def crawl_lake(lake: Lake) -> list[str]:
+    """Register each dataset folder of silver and gold that holds a table, and return the full names."""
+    registered = []
+    for stage, folder in (("silver", lake.silver), ("gold", lake.gold)):
+        datasets = [name for name in entry_names(lake.spark, folder) if not name.startswith(("_", "."))]
+        for dataset, table in table_names(sorted(datasets), stage).items():
+            try:
+                registered.append(crawl_table(lake.database, table, child(folder, dataset), stage))
+            except FileNotFoundError as nothing_there:
+                log.warning("%s", nothing_there)
+    return registered
