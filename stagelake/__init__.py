@@ -5,4 +5,11 @@ readers, writers and the catalog. ``plans``, ``models`` and ``streaming`` combin
 ``queries`` runs each job over a folder of input tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task functions travel with their code, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,22 +1,28 @@
-"""The command line: ``python -m stagelake <command>``, or ``spark-submit stagelake/__main__.py <command>``."""
+"""The command line: ``python -m stagelake <command>``, or the same through ``spark-submit``."""
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagelake.plans import extract, gold, reports, silver, workflow
+from stagelake import sales
+from stagelake.operators.cleaning import clean as clean_rows
+from stagelake.plans import gold, incremental, reports, silver, workflow
+from stagelake.plans.crawl import crawl_lake
+from stagelake.plans.extract import ingest_new_sources, ingest_raw
 from stagelake.plans.lake import Lake
 from stagelake.queries.directory import all_queries
 from stagelake.session import build_session
 from stagelake.sources.catalog import query_tables
+from stagelake.sources.csv_files import scan_csv
 from stagelake.sources.results import save_result
+from stagelake.sources.tables import scan_parquet
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Command = Callable[[SparkSession, Namespace], None]
 
 REPORTS = {
     "profit_by_region": reports.profit_by_region,
@@ -30,12 +36,21 @@ REPORTS = {
 }
 
 
-def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
-    return Lake(spark, arguments.root, arguments.database)
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    return Lake(spark, options.root, options.database)
 
 
-def _urls(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return spark.read.text(arguments.urls).select(F.trim("value").alias("url")).where("url != ''")
+def _cataloged_lake(spark: SparkSession, options: Namespace) -> Lake:
+    """The lake, with its database made current. Without a metastore, each new session must crawl it first."""
+    lake = _lake(spark, options)
+    if not spark.catalog.databaseExists(lake.database.name) and not crawl_lake(lake):
+        raise SystemExit(f"{lake.root} holds no tables")
+    spark.catalog.setCurrentDatabase(lake.database.name)
+    return lake
+
+
+def _urls(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.text(options.urls).select(F.trim("value").alias("url")).where("url != ''")
 
 
 def _deliver(rows: DataFrame, results: str | None, name: str | None) -> None:
@@ -46,108 +61,166 @@ def _deliver(rows: DataFrame, results: str | None, name: str | None) -> None:
         rows.show(truncate=60)
 
 
-def _open_catalog(lake: Lake) -> None:
-    """Make the lake's database current, crawling first if the catalog does not know it, as without a metastore."""
-    if not lake.spark.catalog.databaseExists(lake.database.name):
-        workflow.crawl_lake(lake)
-    lake.spark.catalog.setCurrentDatabase(lake.database.name)
-
-
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: Namespace) -> None:
     """Take a list of URLs through raw, silver and gold."""
     outcome = workflow.run_workflow(
-        _urls(spark, arguments), arguments.root, arguments.database, dataset=arguments.dataset, resume=arguments.resume
+        _urls(spark, options), options.root, options.database, dataset=options.dataset, resume=options.resume
     )
     print("\n".join(outcome.tables.values()))
 
 
-def extract_urls(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def extract(spark: SparkSession, options: Namespace) -> None:
     """Download a list of URLs and land their CSV files in raw."""
-    ingest = extract.ingest_new_sources if arguments.resume else extract.ingest_raw
-    ingest(_urls(spark, arguments), _lake(spark, arguments).raw).groupBy("status").count().show()
+    ingest = ingest_new_sources if options.resume else ingest_raw
+    outcomes = ingest(_urls(spark, options), _lake(spark, options).folder("raw", options.dataset))
+    outcomes.groupBy("status").agg(F.count_distinct("url").alias("urls")).orderBy("status").show()
 
 
-def clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def clean(spark: SparkSession, options: Namespace) -> None:
     """Clean one raw CSV file into a silver table."""
-    silver.build_silver(spark, arguments.raw_file_name, arguments.source, arguments.target, num_files=arguments.num_files)
+    silver.build_silver(spark, options.file_name, options.source, options.target, num_files=options.num_files)
 
 
-def partition(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def partition(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a silver table as a partitioned gold table."""
-    gold.build_gold(spark, arguments.raw_file_name, arguments.source, arguments.target, arguments.by)
+    gold.build_gold(spark, options.file_name, options.source, options.target, options.by)
+
+
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Replace a dataset's silver and gold with a complete export that lies in raw."""
+    print("\n".join(workflow.full_refresh(_lake(spark, options), options.file_name).values()))
+
+
+def append(spark: SparkSession, options: Namespace) -> None:
+    """Clean a CSV delivery and add the rows that silver does not hold yet."""
+    lake = _lake(spark, options)
+    delivery = clean_rows(scan_csv(spark, options.delivery), sales.TYPE_RULES)
+    table = incremental.append_new_rows(delivery, lake.folder("silver", options.dataset), options.batch)
+    print(lake.register("silver", options.dataset, table.schema))
+
 
+def upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge corrections and new order lines into gold."""
+    lake = _lake(spark, options)
+    rejected = f"{lake.folder('reports', options.dataset)}/rejected_updates"
+    updates = scan_parquet(spark, options.updates)
+    table = incremental.upsert_gold(updates, lake.folder("gold", options.dataset), rejected)
+    print(lake.register("gold", options.dataset, table.schema, gold.BY_COUNTRY))
 
-def crawl_stages(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Register every silver and gold table of a lake as storage shows it."""
-    print("\n".join(workflow.crawl_lake(_lake(spark, arguments))))
 
+def crawl(spark: SparkSession, options: Namespace) -> None:
+    """Register every table of a lake as storage shows it."""
+    print("\n".join(crawl_lake(_lake(spark, options))))
 
-def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+
+def sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL on a lake's tables."""
-    lake, parameters = _lake(spark, arguments), dict(pair.split("=", 1) for pair in arguments.parameter)
-    _open_catalog(lake)
-    _deliver(query_tables(spark, arguments.statement, parameters), lake.results, arguments.save_as)
+    lake = _cataloged_lake(spark, options)
+    _deliver(query_tables(spark, options.statement, dict(options.parameter)), lake.results, options.save_as)
 
 
-def report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a sales report on a table of a lake."""
-    lake = _lake(spark, arguments)
-    _open_catalog(lake)
-    _deliver(REPORTS[arguments.name](spark.table(arguments.table)), lake.results, arguments.save_as)
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Run a sales report on a dataset's gold table."""
+    lake = _cataloged_lake(spark, options)
+    rows = REPORTS[options.name](spark.table(lake.table("gold", options.dataset)))
+    _deliver(rows, lake.results, options.save_as)
 
 
-def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(all_queries()[arguments.name](spark, arguments.tables), arguments.results, arguments.name)
+    _deliver(all_queries()[options.name](spark, options.tables), options.results, options.name)
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="the folder that holds the stages")
+    parser.add_argument("--database", default="lake", help="the catalog database (default: %(default)s)")
+
+
+def _dataset_options(parser: ArgumentParser) -> None:
+    _lake_options(parser)
+    parser.add_argument("--dataset", default=sales.DATASET, help="the dataset's name (default: %(default)s)")
+
+
+def _url_options(parser: ArgumentParser) -> None:
+    parser.add_argument("urls", help="a text file, or a folder of them, with one URL per line")
+    parser.add_argument("--resume", action="store_true", help="skip URLs that have landed before")
+
 
+def _file_options(parser: ArgumentParser) -> None:
+    parser.add_argument("file_name", help="the raw CSV file; the text before its first dot names the dataset")
 
-def build_parser() -> argparse.ArgumentParser:
+
+def _stage_options(parser: ArgumentParser) -> None:
+    _file_options(parser)
+    parser.add_argument("--source", required=True, help="the folder of the stage to read")
+    parser.add_argument("--target", required=True, help="the folder of the stage to write")
+
+
+def _saving_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--save-as", metavar="NAME", help="save the result as CSV instead of showing its start"
+    )
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def build_parser() -> ArgumentParser:
     """The parser of all commands. The chosen one is returned as ``command``."""
-    parser = argparse.ArgumentParser("stagelake", description="Turn zipped CSV exports into queryable tables.")
-    commands = parser.add_subparsers(required=True)
-
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the folder that holds the stages")
-    lake.add_argument("--database", default="lake", help="the catalog database of the stages")
-    urls = argparse.ArgumentParser(add_help=False)
-    urls.add_argument("urls", help="a text file, or a folder of them, with one URL per line")
-    urls.add_argument("--resume", action="store_true", help="skip URLs that have landed before")
-    stage = argparse.ArgumentParser(add_help=False)
-    stage.add_argument("raw_file_name", help="the raw CSV file; the text before its first dot names the dataset")
-    stage.add_argument("--source", required=True, help="the folder of the stage to read")
-    stage.add_argument("--target", required=True, help="the folder of the stage to write")
-    saving = argparse.ArgumentParser(add_help=False)
-    saving.add_argument("--save-as", metavar="NAME", help="save the result as CSV instead of showing its start")
-
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+    top = ArgumentParser("stagelake", description="Turn zipped CSV exports into queryable tables.")
+    top.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
+    commands = top.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *shared_options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        for add_options in shared_options:
+            add_options(subparser)
         return subparser
 
-    add("run", run, urls, lake).add_argument("--dataset", default="sales", help="the name of the tables")
-    add("extract", extract_urls, urls, lake)
-    add("clean", clean, stage).add_argument("--num-files", type=int, help="fix the number of output files")
-    add("partition", partition, stage).add_argument("--by", nargs="+", default=gold.BY_COUNTRY, metavar="COLUMN")
-    add("crawl", crawl_stages, lake)
+    add(run, _url_options, _dataset_options)
+    add(extract, _url_options, _dataset_options)
 
-    sql_parser = add("sql", sql, lake, saving)
-    sql_parser.add_argument("statement", help="SQL, with :name for each parameter")
-    sql_parser.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE")
+    parser = add(clean, _stage_options)
+    parser.add_argument("--num-files", type=int, metavar="N", help="write exactly N files")
 
-    report_parser = add("report", report, lake, saving)
-    report_parser.add_argument("name", choices=REPORTS)
-    report_parser.add_argument("--table", default="sales_gold")
+    parser = add(partition, _stage_options)
+    parser.add_argument("--by", nargs="+", default=gold.BY_COUNTRY, metavar="COLUMN", help="default: country")
 
-    query_parser = add("query", query)
-    query_parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query_parser.add_argument("--tables", required=True, help="the folder of the Parquet input tables")
-    query_parser.add_argument("--results", help="save the result as CSV in this folder instead of showing its start")
-    return parser
+    add(refresh, _file_options, _lake_options)
+
+    parser = add(append, _dataset_options)
+    parser.add_argument("delivery", help="a CSV file, or a folder of them with one header")
+    parser.add_argument("--batch", type=int, required=True, help="the number with which new rows are marked")
+
+    parser = add(upsert, _dataset_options)
+    parser.add_argument("updates", help="a Parquet table of the sales columns as text, sent_at and update_id")
+
+    add(crawl, _lake_options)
+
+    parser = add(sql, _lake_options, _saving_options)
+    parser.add_argument("statement", help="SQL, with :name for each parameter")
+    parser.add_argument(
+        "--parameter", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE"
+    )
+
+    parser = add(report, _dataset_options, _saving_options)
+    parser.add_argument("name", choices=REPORTS)
+
+    parser = add(query)
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    parser.add_argument("--tables", required=True, help="the folder of the Parquet input tables")
+    parser.add_argument(
+        "--results", help="save the result as CSV in this folder instead of showing its start"
+    )
+    return top
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = build_parser().parse_args(argv)
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("stagelake").setLevel(logging.INFO)
-    arguments.command(build_session(), arguments)
+    options.command(build_session(local_cores=options.local_cores), options)

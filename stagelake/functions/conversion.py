@@ -100,14 +100,17 @@ def date_format_number(text: Column | str, date_formats: Sequence[str]) -> Colum
 def scale_to_int(
     amount: Column | str, unit: int, rounding: Literal["half_up", "truncate"] = "half_up"
 ) -> Column:
-    """Express an amount in whole units, such as millions, as a bigint.
+    """Express a decimal or whole amount in whole units, such as millions, as a bigint.
 
-    Decimal amounts are divided exactly. Halves go away from zero, unless ``rounding`` is
-    ``"truncate"``, which cuts toward zero.
+    Halves go away from zero, unless ``rounding`` is ``"truncate"``, which cuts toward zero. The division
+    is integral, because Spark's ordinary one would first round a wide decimal to six places.
     """
     if rounding not in ("half_up", "truncate"):
         raise ValueError(f"rounding must be 'half_up' or 'truncate', not {rounding!r}")
     if unit < 1 or unit != int(unit):
         raise ValueError(f"unit must be a positive whole number, not {unit!r}")
-    scaled = column(amount) / int(unit)
-    return (F.round(scaled) if rounding == "half_up" else scaled).cast("bigint")
+    amount, divisor = column(amount), F.lit(int(unit))
+    whole_units = F.call_function("div", amount, divisor)
+    if rounding == "truncate":
+        return whole_units
+    return whole_units + F.call_function("div", amount % divisor * 2, divisor)

@@ -31,6 +31,11 @@ def fold_name(name: Column | str) -> Column:
     return F.lower(F.trim(column(name)))
 
 
+def fingerprint(text: Column | str) -> Column:
+    """A text's SHA-256 hash, which can stand in for it in a shuffle however long it is."""
+    return F.unhex(F.sha2(column(text), 256))
+
+
 def storable_name(name: Column | str) -> Column:
     """The name itself, if it can name a file or folder.
 

@@ -1 +1 @@
-"""Small models over cleaned sales rows. Spark aggregates all training rows; predictions are column expressions."""
+"""Small models of the sales. Spark aggregates all training rows; predictions are column expressions."""

@@ -23,7 +23,9 @@ def _by_month(values: np.ndarray) -> Column:
     return F.get(F.lit(np.ascontiguousarray(values)), "month_number")
 
 
-def forecast_monthly_profit(rows: DataFrame, first_year: int, last_year: int, months_ahead: int = 12) -> DataFrame:
+def forecast_monthly_profit(
+    rows: DataFrame, first_year: int, last_year: int, months_ahead: int = 12
+) -> DataFrame:
     """Fit each country's monthly profit in the given years by least squares, and extend the fit.
 
     Months without rows count as 0. All countries then share one design matrix, so each coefficient is
@@ -41,9 +43,10 @@ def forecast_monthly_profit(rows: DataFrame, first_year: int, last_year: int, mo
         .agg(*(F.sum(F.col("profit") * _by_month(row)).alias(term) for term, row in zip(_TERMS, weights)))
     )
     coming = F.explode(F.sequence(F.lit(trained_months), F.lit(trained_months + months_ahead - 1)))
+    fitted = sum(F.col(term) * _by_month(values) for term, values in zip(_TERMS, design.T))
     return fits.withColumn("month_number", coming).select(
         "country",
         F.add_months(F.lit(date(first_year, 1, 1)), "month_number").alias("forecast_month"),
-        sum(F.col(term) * _by_month(values) for term, values in zip(_TERMS, design.T)).alias("forecast_profit"),
+        fitted.alias("forecast_profit"),
         "monthly_trend",
     )

@@ -19,15 +19,17 @@ MAX_LABELS = 200
 MIN_SHARE_OF_COMMONEST = 0.005
 
 _MEASURES = ("unit_price", "unit_cost")
+_QUARTILES = [0.25, 0.5, 0.75]
+_QUARTILE_ACCURACY = 1000
 _MIN_ROWS_PER_YEAR = 3
 _MIN_SPREAD = 0.02
 _ANY_YEAR = -1
 
 
-def _labels(training: DataFrame) -> dict[str, int]:
-    counts = training.groupBy("item_type").count().orderBy(descending("count") + ascending("item_type"))
-    commonest = counts.take(MAX_LABELS)
-    return {label: rows for label, rows in commonest if rows >= MIN_SHARE_OF_COMMONEST * commonest[0]["count"]}
+def _labels(training: DataFrame) -> list[str]:
+    counts = training.groupBy("item_type").count()
+    commonest = counts.orderBy(descending("count") + ascending("item_type")).take(MAX_LABELS)
+    return [label for label, rows in commonest if rows >= MIN_SHARE_OF_COMMONEST * commonest[0]["count"]]
 
 
 def train_profiles(training: DataFrame) -> DataFrame:
@@ -35,27 +37,35 @@ def train_profiles(training: DataFrame) -> DataFrame:
 
     Returns the model: per ``year``, the ``profiles`` of all labels. The year -1 stands for any other.
     """
-    labels = _labels(training)
-    quartiles = (F.percentile_approx(F.log(name), [0.25, 0.5, 0.75], 1000).alias(name) for name in _MEASURES)
+    year = F.col("year")
+    quartiles = F.struct(
+        *(F.percentile_approx(F.log(name), _QUARTILES, _QUARTILE_ACCURACY).alias(name) for name in _MEASURES)
+    )
     profiles = materialize(
-        training.where(F.col("item_type").isin(list(labels)))
+        training.where(F.col("item_type").isin(_labels(training)))
         .withColumn("year", F.explode(F.array(F.year("order_date"), F.lit(_ANY_YEAR))))
         .groupBy("item_type", "year")
-        .agg(F.count("*").alias("rows"), F.struct(*quartiles).alias("quartiles"))
-        .where((F.col("year") == _ANY_YEAR) | (F.col("rows") >= _MIN_ROWS_PER_YEAR))
+        .agg(F.count("*").alias("rows"), quartiles.alias("quartiles"))
+        .where((year == _ANY_YEAR) | (F.col("rows") >= _MIN_ROWS_PER_YEAR))
     )
-    years = [year for (year,) in profiles.select("year").distinct().collect()]
-    in_each_year = profiles.where(F.col("year") == _ANY_YEAR).withColumn("year", F.explode(F.lit(years).cast("array<int>")))
+
+    years = F.lit([row.year for row in profiles.select("year").distinct().collect()]).cast("array<int>")
     yearly = profiles.select("item_type", "year", F.col("quartiles").alias("yearly"))
     profile = F.struct("item_type", "rows", F.coalesce("yearly", "quartiles").alias("quartiles"))
-    return in_each_year.join(yearly, ["item_type", "year"], "left").groupBy("year").agg(F.collect_list(profile).alias("profiles"))
+    return (
+        profiles.where(year == _ANY_YEAR)
+        .withColumn("year", F.explode(years))
+        .join(yearly, ["item_type", "year"], "left")
+        .groupBy("year")
+        .agg(F.collect_list(profile).alias("profiles"))
+    )
 
 
 def _misfit(profile: Column) -> Column:
     """The negative log probability of a row under a profile, with Laplace noise around each median."""
     total = -F.log(profile["rows"])
     for name in _MEASURES:
-        lower, median, upper = (profile["quartiles"][name][index] for index in range(3))
+        lower, median, upper = (profile["quartiles"][name][index] for index in range(len(_QUARTILES)))
         spread = F.greatest(upper - lower, F.lit(_MIN_SPREAD))
         total += F.abs(F.col(f"_log_{name}") - median) / spread + F.log(spread)
     return F.struct(total.alias("misfit"), profile["item_type"].alias("item_type"))
@@ -64,16 +74,20 @@ def _misfit(profile: Column) -> Column:
 def predict_item_type(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_item_type``, the label that fits best; null if the model has learned none."""
     model = lookup_table(model.toDF("_year", "_profiles"))
-    year = F.year("order_date")
-    known_year = F.when(year.isin([known for (known,) in model.select("_year").collect()]), year).otherwise(_ANY_YEAR)
+    known_years = [year for (year,) in model.select("_year").collect()]
+    order_year = F.year("order_date")
+    best_fit = F.array_min(F.transform("_profiles", _misfit))
     return (
-        rows.withColumns({"_year": known_year, **{f"_log_{name}": F.log(name) for name in _MEASURES}})
+        rows.withColumn("_year", F.when(order_year.isin(known_years), order_year).otherwise(_ANY_YEAR))
+        .withColumns({f"_log_{name}": F.log(name) for name in _MEASURES})
         .join(model, "_year", "left")
-        .select(*rows.columns, F.array_min(F.transform("_profiles", _misfit))["item_type"].alias("predicted_item_type"))
+        .select(*rows.columns, best_fit["item_type"].alias("predicted_item_type"))
     )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """The number of rows with a known ``item_type``, and the share of them that was predicted right."""
-    is_right = F.when(F.col("item_type").isNotNull(), F.col("item_type").eqNullSafe(F.col("predicted_item_type")))
-    return predictions.agg(F.count("item_type").alias("tested_rows"), F.avg(is_right.cast("int")).alias("accuracy"))
+    is_right = F.col("item_type").eqNullSafe(F.col("predicted_item_type"))
+    return predictions.dropna(subset="item_type").agg(
+        F.count("*").alias("tested_rows"), F.avg(is_right.cast("int")).alias("accuracy")
+    )

@@ -25,20 +25,54 @@ _SHRINKAGE_ROWS = 5.0
 
 _STORED_SCHEMA = "feature string, level string, days double"
 
+Term = tuple[str, str]
+"""A feature and one of its levels, such as ``("order_priority", "High")``."""
 
-def _by_level(feature: str, values: Mapping[tuple[str, str], float], data_type: str) -> Column:
+
+def _by_level(feature: str, values: Mapping[Term, float], data_type: str) -> Column:
     """Look a row's level up among the entries of ``values`` for this feature; null if it has none."""
     own = {level: value for (name, level), value in values.items() if name == feature}
-    levels, found = F.lit(list(own)).cast("array<string>"), F.lit(list(own.values())).cast(f"array<{data_type}>")
+    levels = F.lit(list(own)).cast("array<string>")
+    found = F.lit(list(own.values())).cast(f"array<{data_type}>")
     return F.try_element_at(F.map_from_arrays(levels, found), F.col(feature))
 
 
+def _common_terms(cells: DataFrame, features: Sequence[str]) -> list[Term]:
+    sizes = (
+        cells.unpivot("lines", list(features), "feature", "level")
+        .dropna()
+        .groupBy("feature", "level")
+        .agg(F.sum("lines").alias("lines"))
+    )
+    common = top_n_per_group(sizes, ["feature"], descending("lines") + ascending("level"), MAX_LEVELS)
+    return sorted((row.feature, row.level) for row in common.collect())
+
+
+def _fit_effects(cells: DataFrame, features: Sequence[str], mean_days: float) -> dict[Term, float]:
+    """Sum the normal equations up in Spark, with one entry per two terms, and solve them."""
+    numbers = {term: number for number, term in enumerate(_common_terms(cells, features))}
+    active = F.array_compact(F.array(*(_by_level(feature, numbers, "int") for feature in features)))
+    products = (
+        cells.select("lines", "days", active.alias("active"))
+        .withColumn("first", F.explode("active"))
+        .withColumn("second", F.explode("active"))
+        .groupBy("first", "second")
+        .sum("lines", "days")
+    )
+    gram, moments = _SHRINKAGE_ROWS * np.eye(len(numbers)), np.zeros(len(numbers))
+    for first, second, lines, days in products.collect():
+        gram[first, second] += lines
+        if first == second:
+            moments[first] = days - lines * mean_days
+    return dict(zip(numbers, np.linalg.solve(gram, moments).tolist()))
+
+
 @dataclass(frozen=True)
 class ShippingModel:
     """The mean wait in training, and the days that each (feature, level) adds to it."""
 
     mean_days: float
-    effects: Mapping[tuple[str, str], float]
+    effects: Mapping[Term, float]
 
     @classmethod
     def train(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> ShippingModel:
@@ -47,28 +81,11 @@ class ShippingModel:
         Spark reduces the rows to the normal equations, whose size depends only on ``MAX_LEVELS``.
         """
         timed = rows.select(*features, sales.shipping_days().alias("days")).dropna(subset="days")
-        cells = materialize(timed.groupBy(*features).agg(F.count("*").alias("lines"), F.sum("days").alias("days")))
-        mean_days = cells.agg(F.sum("days") / F.sum("lines")).first()[0] or 0.0
-
-        level_sizes = cells.unpivot("lines", list(features), "feature", "level").dropna().groupBy("feature", "level")
-        commonest_first = descending("lines") + ascending("level")
-        common = top_n_per_group(level_sizes.agg(F.sum("lines").alias("lines")), ["feature"], commonest_first, MAX_LEVELS)
-        terms = {tuple(row): index for index, row in enumerate(sorted(common.select("feature", "level").collect()))}
-
-        active = F.array_compact(F.array(*(_by_level(feature, terms, "int") for feature in features)))
-        products = (
-            cells.select("lines", "days", active.alias("active"))
-            .withColumn("first", F.explode("active"))
-            .withColumn("second", F.explode("active"))
-            .groupBy("first", "second")
-            .sum("lines", "days")
+        cells = materialize(
+            timed.groupBy(*features).agg(F.count("*").alias("lines"), F.sum("days").alias("days"))
         )
-        gram, moments = _SHRINKAGE_ROWS * np.eye(len(terms)), np.zeros(len(terms))
-        for first, second, lines, days in products.collect():
-            gram[first, second] += lines
-            if first == second:
-                moments[first] = days - lines * mean_days
-        return cls(mean_days, dict(zip(terms, np.linalg.solve(gram, moments).tolist())))
+        mean_days = cells.agg(F.sum("days") / F.sum("lines")).first()[0] or 0.0
+        return cls(mean_days, _fit_effects(cells, features, mean_days))
 
     def predicted_days(self) -> Column:
         """The expected wait of a row, never negative. A null or unknown level adds nothing."""
@@ -77,7 +94,7 @@ class ShippingModel:
         return F.greatest(sum(added, F.lit(self.mean_days)), F.lit(0.0))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
-        """The mean absolute error of ``predicted_days``, beside that of always predicting the training mean."""
+        """The mean absolute error of ``predicted_days``, and that of always predicting the mean."""
         actual = F.col("actual_days")
         return predictions.agg(
             F.count(actual).alias("tested_rows"),
@@ -93,5 +110,6 @@ class ShippingModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ShippingModel:
         """Read a model that ``save`` stored."""
-        effects = {(row.feature, row.level): row.days for row in scan_parquet(spark, location, _STORED_SCHEMA).collect()}
+        stored = scan_parquet(spark, location, _STORED_SCHEMA).collect()
+        effects = {(row.feature, row.level): row.days for row in stored}
         return cls(effects.pop((None, None)), effects)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +17,33 @@ def rows_not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     The stored table is first narrowed to the rows whose hash occurs in the batch. While those hashes
     are few enough to broadcast, the table is scanned but not shuffled. ``batch`` is read twice.
     """
-    row_hash = F.xxhash64(*map(column, batch.columns))
+    columns = [column(name) for name in batch.columns]
+    row_hash = F.xxhash64(*columns)
     hashes = lookup_table(batch.select(row_hash.alias("_row_hash")))
-    suspects = stored.select(*map(column, batch.columns)).join(hashes, row_hash == F.col("_row_hash"), "left_semi")
+    suspects = stored.select(*columns).join(hashes, row_hash == F.col("_row_hash"), "left_semi")
     return join_null_safe(batch, suspects, batch.columns, "left_anti")
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str], *totals: Column) -> DataFrame:
+def latest_versions(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], totals: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Keep each key's row that is greatest in the ``version`` columns, null being least.
 
-    ``totals`` are named aggregates over all of the key's rows, added as further columns. Tasks pick
-    their own winners before the shuffle, so a key with very many versions is no hot key.
+    ``totals`` are aggregates over all of the key's rows, added as further columns. Tasks pick their own
+    winners before the shuffle, so a key with very many versions is no hot key.
     """
-    others = [column(name) for name in rows.columns if name not in (*key, *version)]
-    latest = rows.groupBy(*map(column, key)).agg(F.max(F.struct(*map(column, version), *others)).alias("_latest"), *totals)
-    return latest.select("*", "_latest.*").select(*map(column, rows.columns + latest.columns[len(key) + 1 :]))
-
-
-def apply_updates(rows: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    totals = totals or {}
+    others = [name for name in rows.columns if name not in (*key, *version)]
+    latest = rows.groupBy(*map(column, key)).agg(
+        F.max(F.struct(*map(column, [*version, *others]))).alias("_latest"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return latest.select("*", "_latest.*").select(*map(column, [*rows.columns, *totals]))
+
+
+def apply_updates(
+    rows: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
     """Replace all rows of each updated key by its latest update. Updates with a null key are ignored."""
     updates = updates.dropna(subset=list(key))
     untouched = rows.join(lookup_table(updates.select(*key).distinct()), list(key), "left_anti")
@@ -45,5 +54,6 @@ def apply_updates(rows: DataFrame, updates: DataFrame, key: Sequence[str], versi
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either table, in the old one's columns, with ``in_old`` and ``in_new``."""
     columns = [column(name) for name in old.columns]
-    both = old.select(*columns, F.lit(True).alias("_old")).union(new.select(*columns, F.lit(False)))
-    return both.groupBy(*columns).agg(F.bool_or("_old").alias("in_old"), F.bool_or(~F.col("_old")).alias("in_new"))
+    both = old.select(*columns, F.lit(True).alias("_is_old")).union(new.select(*columns, F.lit(False)))
+    is_old = F.col("_is_old")
+    return both.groupBy(*columns).agg(F.bool_or(is_old).alias("in_old"), F.bool_or(~is_old).alias("in_new"))

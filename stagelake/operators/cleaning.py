@@ -70,9 +70,11 @@ def is_unreadable(name: str, rules: TypeRules) -> Column:
 
 def bad_columns(names: Sequence[str], rules: TypeRules, required: Sequence[str] = ()) -> Column:
     """List, joined by commas, the columns that are unreadable, or required and missing."""
-    faults = []
-    for name in names:
-        if name in rules or name in required:
-            unreadable = is_unreadable(name, rules) if name in rules else F.lit(False)
-            faults.append(F.when(unreadable | is_missing(name) if name in required else unreadable, name))
-    return F.concat_ws(",", *faults)
+
+    def is_bad(name: str) -> Column:
+        if name not in rules:
+            return is_missing(name)
+        return rules[name](column(name)).isNull() if name in required else is_unreadable(name, rules)
+
+    checked = [name for name in names if name in rules or name in required]
+    return F.concat_ws(",", *(F.when(is_bad(name), name) for name in checked))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.sources.scratch import materialize
@@ -16,35 +16,38 @@ FINISHING_LINKS = 100_000
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
-    return materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct())
 
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:
     """Map each node to the one that a hash ranks first among itself and its neighbours."""
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"))
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
+
+    first_end = F.least(ranked("a"), ranked("b"))
     choices = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
     return materialize(choices.groupBy("node").agg(F.min("choice")["id"].alias("parent")))
 
 
-def _finish(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the links that contraction has left into pairs of a node and its component's root."""
+    parent, schema = {}, None
 
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
+    def root(node: Hashable) -> Hashable:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
 
-    return links.coalesce(1).mapInArrow(union_find, links.schema).toDF("node", "component")
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    if parent:
+        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
 
 
 def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
@@ -61,7 +64,7 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
         merged = links.join(parents.toDF("a", "parent_a"), "a").join(parents.toDF("b", "parent_b"), "b")
         links = _distinct_links(merged.select("parent_a", "parent_b"))
 
-    labels = materialize(_finish(links))
+    labels = materialize(links.coalesce(1).mapInArrow(_union_find, links.schema).toDF("node", "component"))
     for parents in reversed(passes):
         labelled = parents.join(labels.toDF("parent", "component"), "parent", "left")
         labels = materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagelake.functions.quoting import column
+
 _TASKS_PER_CORE = 4
 
 
@@ -17,9 +19,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     The task count is explicit because adaptive execution would merge so few bytes into one task.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *map(column, keys))
 
 
 def has_few_splits(scan: DataFrame) -> bool:
     """Tell whether a scan gives each core so few tasks that one long task would set the pace."""
     return scan.rdd.getNumPartitions() < _TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, taken from the sizes of its files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,4 +1,4 @@
-"""Exact descriptions of what a table holds. Each reads its input once and aggregates before it shuffles."""
+"""Exact descriptions of what a table holds. All of them aggregate before they shuffle."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from stagelake.functions.conversion import date_format_number, parse_date_any
 from stagelake.functions.quoting import column
 from stagelake.operators.aggregates import cumulate, quantile, sum_or_zero
 from stagelake.operators.cleaning import TypeRules, enforce_types, is_missing, is_unreadable
-from stagelake.operators.joins import small_table
+from stagelake.operators.joins import lookup_table, small_table
 
 
 def _one_row_each(rows: Sequence[Mapping[str, Column]]) -> Column:
     """Turn each input row into several rows, given as mappings of column name to value."""
-    return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
 
 
 def text_counts(rows: DataFrame, names: Sequence[str], alias: str) -> DataFrame:
@@ -40,42 +41,55 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Cells are stacked with one slot per data type, so that values keep the order of their own type.
     """
-    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(dict.fromkeys(t for _, t in rows.dtypes))}
-    empty = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
-    cells = [{"place": F.lit(place), **empty, slots[t]: column(name)} for place, (name, t) in enumerate(rows.dtypes)]
-    values = rows.select(_one_row_each(cells)).groupBy("place", *empty).count()
-
-    is_null = F.least(F.lit(True), *(F.isnull(slot) for slot in empty))
-    longest = F.max(F.length(slots["string"])) if "string" in slots else F.lit(None).cast("int")
-    profile = values.groupBy("place").agg(
-        sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.coalesce(*(F.min(slot).cast("string") for slot in empty)).alias("min_value"),
-        F.coalesce(*(F.max(slot).cast("string") for slot in empty)).alias("max_value"),
-        longest.alias("max_length"),
+    data_types = dict.fromkeys(["string", *(data_type for _, data_type in rows.dtypes)])
+    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(data_types)}
+    empty_slots = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
+    cells = [
+        {"place": F.lit(place), **empty_slots, slots[data_type]: column(name)}
+        for place, (name, data_type) in enumerate(rows.dtypes)
+    ]
+    values = rows.select(_one_row_each(cells)).groupBy("place", *slots.values()).count()
+    # A null that occurs 0 times gives every column a profile, even in an empty table.
+    no_values = small_table(rows.sparkSession, ((n, 0) for n in range(len(cells))), "place int, count bigint")
+
+    is_null = F.coalesce(*(F.when(F.isnotnull(slot), False) for slot in slots.values()), F.lit(True))
+    profile = (
+        values.unionByName(no_values, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.coalesce(*(F.min(slot).cast("string") for slot in slots.values())).alias("min_value"),
+            F.coalesce(*(F.max(slot).cast("string") for slot in slots.values())).alias("max_value"),
+            F.max(F.length(slots["string"])).alias("max_length"),
+        )
     )
-    return profile.select(F.get(F.lit(rows.columns), "place").alias("column_name"), *profile.columns[1:])
+    return profile.select(F.get(F.lit(rows.columns), "place").alias("column_name"), "*").drop("place")
 
 
 def conversion_losses(rows: DataFrame, rules: TypeRules) -> DataFrame:
     """Per typed column: how many texts are missing, lost in typing or converted, and the most lost text."""
     names = [name for name in rows.columns if name in rules]
     cells = [
-        {"column_name": F.lit(name), "missing": is_missing(name), "lost": F.when(is_unreadable(name, rules), column(name))}
+        {
+            "column_name": F.lit(name),
+            "is_missing": is_missing(name),
+            "lost_text": F.when(is_unreadable(name, rules), column(name)),
+        }
         for name in names
     ]
-    outcomes = rows.select(_one_row_each(cells)).groupBy("column_name", "missing", "lost").count()
-    every_column = small_table(rows.sparkSession, ((name, True, None, 0) for name in names), outcomes.schema.toDDL())
+    outcomes = rows.select(_one_row_each(cells)).groupBy("column_name", "is_missing", "lost_text").count()
+    every_column = small_table(rows.sparkSession, zip(names), "column_name string")
 
-    missing, lost, count = F.col("missing"), F.col("lost").isNotNull(), F.col("count")
+    missing, lost, count = F.col("is_missing"), F.col("lost_text").isNotNull(), F.col("count")
     return (
-        outcomes.union(every_column)
+        outcomes.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             sum_or_zero(F.when(missing, count)).alias("missing_count"),
             sum_or_zero(F.when(lost, count)).alias("lost_count"),
             sum_or_zero(F.when(~missing & ~lost, count)).alias("converted_count"),
-            F.min(F.when(lost, F.struct(-count, "lost")))["lost"].alias("top_lost_text"),
+            F.min(F.when(lost, F.struct(-count, "lost_text")))["lost_text"].alias("top_lost_text"),
             F.max(F.when(lost, count).otherwise(0)).alias("top_lost_count"),
         )
     )
@@ -96,37 +110,41 @@ def duplicate_groups(rows: DataFrame, rules: TypeRules) -> DataFrame:
 def conflicting_versions(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
     """The non-null keys with several rows: their ``versions``, ``differing_columns`` and any ``totals``.
 
-    A column differs if its extremes do or if it is null in only some rows, so no key's rows are gathered.
+    ``rows`` should be a stored table. Its keys are counted first, so that only the few rows of repeated
+    keys are compared. A column differs if its extremes do or if it is null in only some rows, so even
+    those rows are never gathered.
     """
 
     def differs(name: str) -> Column:
         value = column(name)
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
+    keyed = rows.dropna(subset=list(key))
+    repeated_keys = lookup_table(keyed.groupBy(*key).count().where("count > 1").drop("count"))
     differing = F.concat_ws(",", *(F.when(differs(name), name) for name in rows.columns if name not in key))
     return (
-        rows.dropna(subset=list(key))
+        keyed.join(repeated_keys, list(key), "left_semi")
         .groupBy(*key)
         .agg(F.count("*").alias("versions"), differing.alias("differing_columns"), *totals)
-        .where("versions > 1")
     )
 
 
 def partition_key_skew(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """For each candidate list of partition columns: how many folders it makes and how evenly it fills them."""
+    """For each candidate list of partition columns: how many folders it makes, and how even they are."""
     names = list(dict.fromkeys(name for candidate in candidates for name in candidate))
+
+    def folder_under(candidate: Sequence[str]) -> dict[str, Column]:
+        values = {name: F.when(F.lit(name in candidate), column(name)) for name in names}
+        return {"candidate": F.lit(",".join(candidate)), **values}
+
     finest = rows.groupBy(*map(column, names)).agg(F.count("*").alias("_rows"))
-    partitions = [
-        {"candidate": F.lit(",".join(candidate)), **{name: F.when(F.lit(name in candidate), column(name)) for name in names}}
-        for candidate in candidates
-    ]
-    sizes = (
-        finest.select("_rows", _one_row_each(partitions))
+    folders = (
+        finest.select("_rows", _one_row_each([folder_under(candidate) for candidate in candidates]))
         .groupBy("candidate", *map(column, names))
         .agg(F.sum("_rows").alias("_rows"))
     )
-    # N rows allow only about sqrt(2N) different partition sizes, so this histogram is always small.
-    histogram = cumulate(sizes.groupBy("candidate", "_rows").count(), ["candidate"], "_rows")
+    # N rows allow only about sqrt(2N) different folder sizes, so this histogram is always small.
+    histogram = cumulate(folders.groupBy("candidate", "_rows").count(), ["candidate"], "_rows")
     return histogram.groupBy("candidate").agg(
         F.sum("count").alias("partition_count"),
         F.min("_rows").alias("smallest_rows"),
@@ -137,9 +155,16 @@ def partition_key_skew(rows: DataFrame, candidates: Sequence[Sequence[str]]) ->
 
 
 def check_rules(rows: DataFrame, rules: Mapping[str, Column], max_failed_percent: int = 1) -> DataFrame:
-    """Count, per rule, the rows it checks and fails. A rule is a condition that is null where it does not apply."""
+    """Count, in one pass, the rows that each rule checks and fails, and tell whether it ``passed``.
+
+    A rule is a condition that is null for the rows to which it does not apply.
+    """
     counts = [
-        F.struct(F.lit(name).alias("rule_name"), F.count(holds).alias("checked_rows"), F.count_if(~holds).alias("failed_rows"))
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count(holds).alias("checked_rows"),
+            F.count_if(~holds).alias("failed_rows"),
+        )
         for name, holds in rules.items()
     ]
     passed = F.col("failed_rows") * 100 <= F.col("checked_rows") * max_failed_percent

@@ -72,22 +72,23 @@ def number_in_group(
     """
     keys = [column(key) for key in by]
     steps = {name: F.lit(1)}
-    steps.update({total: F.coalesce(column(source), F.lit(0)) for total, source in (running_totals or {}).items()})
-    carry_names = {total: f"_carry_{index}" for index, total in enumerate(steps)}
+    for total, source in (running_totals or {}).items():
+        steps[total] = F.coalesce(column(source), F.lit(0))
+    carries = {total: f"_carry_{index}" for index, total in enumerate(steps)}
     slices = _sorted_slices(rows, [*keys, *order])
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first group can have earlier rows, so one row per shuffle partition is left at most.
     carried = (
         slices.groupBy("_slice", *keys)
-        .agg(*(F.sum(step).alias(carry_names[total]) for total, step in steps.items()))
-        .withColumns({carry: F.sum(carry).over(earlier_slices) for carry in carry_names.values()})
-        .where(F.col(carry_names[name]).isNotNull())
+        .agg(*(F.sum(step).alias(carries[total]) for total, step in steps.items()))
+        .withColumns({carry: F.sum(carry).over(earlier_slices) for carry in carries.values()})
+        .where(F.col(carries[name]).isNotNull())
     )
 
     so_far = Window.partitionBy("_slice", *keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     counted = slices.withColumns({total: F.sum(step).over(so_far) for total, step in steps.items()})
-    totals = [(column(total) + F.coalesce(carry, F.lit(0))).alias(total) for total, carry in carry_names.items()]
+    totals = [(column(total) + F.coalesce(carry, F.lit(0))).alias(total) for total, carry in carries.items()]
+    # Only a slice's first group can have earlier rows, so at most one row per slice is broadcast.
     joined = join_null_safe(counted, F.broadcast(carried), ["_slice", *by], "left")
     return joined.select(*map(column, rows.columns), *totals)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelake.functions.names import fingerprint
 from stagelake.operators.partitioning import spread_by
 from stagelake.sources.scratch import materialize
 
@@ -13,6 +14,7 @@ SETS_PER_SHARE = 1000
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
+    """One row for every whole number from ``first`` to ``last``."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
@@ -22,23 +24,26 @@ def within_edits(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Dat
     Both inputs have one text column. A candidate is cut into one more piece than there may be edits,
     so a near text must hold one piece unchanged, close to its place (Li and others, Pass-Join, 2011).
     """
-    start = F.expr(f"CAST(length * piece DIV {max_edits + 1} AS int)")
-    end = F.expr(f"CAST(length * (piece + 1) DIV {max_edits + 1} AS int)")
+    piece_start = F.expr(f"CAST(length * piece DIV {max_edits + 1} AS int)")
+    piece_length = F.expr(f"CAST(length * (piece + 1) DIV {max_edits + 1} AS int)") - piece_start
     pieces = (
         candidates.toDF("candidate")
         .withColumn("length", F.length("candidate"))
         .withColumn("piece", _each(0, max_edits))
-        .withColumn("letters", F.substring("candidate", start + 1, end - start))
+        .withColumn("letters", F.substring("candidate", piece_start + 1, piece_length))
     )
-    shift, surplus = F.col("shift"), F.length("text") - F.col("length")
+
+    # A text asks for every piece of every length that a near candidate could have. Edits before a piece
+    # shift it, and the edits after it must make up the rest of the difference in length.
+    text_length, shift = F.length("text"), F.col("shift")
     probes = (
         texts.toDF("text")
-        .withColumn("length", _each(F.greatest(F.length("text") - max_edits, F.lit(0)), F.length("text") + max_edits))
+        .withColumn("length", _each(F.greatest(text_length - max_edits, F.lit(0)), text_length + max_edits))
         .withColumn("shift", _each(-max_edits, max_edits))
-        .where(F.abs(shift) + F.abs(surplus - shift) <= max_edits)
+        .where(F.abs(shift) + F.abs(text_length - F.col("length") - shift) <= max_edits)
         .withColumn("piece", _each(0, max_edits))
-        .where(start + shift >= 0)
-        .withColumn("letters", F.substring("text", start + shift + 1, end - start))
+        .where(piece_start + shift >= 0)
+        .withColumn("letters", F.substring("text", piece_start + shift + 1, piece_length))
     )
     return (
         probes.join(pieces, ["length", "piece", "letters"])
@@ -49,26 +54,72 @@ def within_edits(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Dat
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links that connect exactly those texts that are joined by chains of single edits.
+    """Pairs of ids that connect exactly those texts that are joined by chains of single edits.
 
-    Texts one edit apart share a pattern: what stands before and after the edited place. All texts of a
-    pattern are within one edit of each other, so linking each to the least of them is enough. A pattern
-    fits at most one text per character of the alphabet, if ``texts``, of one column, has no repeats.
+    ``texts`` has an id and a text, both unique. Texts one edit apart share a pattern: what stands before
+    and after the edited place. All texts of a pattern are within one edit of each other, so linking each
+    to one of them is enough. A pattern fits at most one text per character of the alphabet.
     """
     before, skipped = F.col("before"), F.col("skipped")
     rest = F.concat(F.left("text", before), F.substr("text", before + skipped + 1))
     return (
-        texts.toDF("text")
+        texts.toDF("id", "text")
         .withColumn("before", _each(0, F.length("text")))
         .withColumn("skipped", _each(0, F.least(F.lit(1), F.length("text") - before)))
-        .withColumn("rest", F.unhex(F.sha2(rest, 256)))
-        .select("text", F.min("text").over(Window.partitionBy("before", "rest")).alias("other"))
-        .where("text != other")
+        .withColumn("rest", fingerprint(rest))
+        .select("id", F.min("id").over(Window.partitionBy("before", "rest")).alias("other"))
+        .where("id != other")
+    )
+
+
+def _similar(first: str, second: str, min_percent: int) -> Column:
+    shared = F.array_size(F.array_intersect(first, second))
+    return shared * 100 >= (F.array_size(first) + F.array_size(second) - shared) * min_percent
+
+
+def _by_rare_element(sets: DataFrame, min_percent: int) -> DataFrame:
+    """One row per set and ``element`` among its rarest few, of which two similar sets must share one."""
+    elements = sets.toDF("id", "elements").select("id", F.explode("elements").alias("element"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    ordered = (
+        elements.join(elements.groupBy("element").count(), "element")
+        .groupBy("id")
+        .agg(rarest_first.alias("elements"))
+    )
+    may_differ = F.expr(f"CAST(size(elements) * {100 - min_percent} DIV 100 AS int)")
+    return materialize(ordered).withColumn("element", F.explode(F.slice("elements", 1, may_differ + 1)))
+
+
+def _try_leaders(members: DataFrame, min_percent: int) -> DataFrame:
+    """Compare each element's sets with the smallest of them, and name that ``leader`` if it is similar."""
+    leaders = members.groupBy("element").agg(
+        F.min(F.struct(F.array_size("elements"), "id", "elements")).alias("smallest"),
+        F.ceil(F.count("*") / SETS_PER_SHARE).alias("shares"),
+    )
+    leader = F.when(_similar("elements", "smallest.elements", min_percent), F.col("smallest.id"))
+    return materialize(members.join(leaders, "element").withColumn("leader", leader).drop("smallest"))
+
+
+def _links_of_leaderless(tried: DataFrame, min_percent: int) -> DataFrame:
+    """Compare the sets that found no leader with the other sets of their element, share by share."""
+    keys = ["element", "share"]
+    others = tried.select(
+        "element",
+        F.pmod(F.xxhash64("id"), "shares").alias("share"),
+        F.struct("id", "elements", "leader").alias("other"),
+    )
+    leaderless = tried.where("leader IS NULL").withColumn("share", _each(0, F.col("shares") - 1))
+    once_per_pair = F.col("other.leader").isNotNull() | (F.col("id") < F.col("other.id"))
+    return (
+        spread_by(leaderless, *keys)
+        .join(spread_by(others, *keys), keys)
+        .where(once_per_pair & _similar("elements", "other.elements", min_percent))
+        .select("id", "other.id")
     )
 
 
 def overlap_links(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links that connect exactly those sets that are joined by chains of similar ones.
+    """Pairs of ids that connect exactly those sets that are joined by chains of similar ones.
 
     ``sets`` has a unique id and an array without repeats. Two sets are similar if the elements they
     share are at least ``min_percent`` of those that either has.
@@ -80,33 +131,6 @@ def overlap_links(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
-
-    def similar(first: str, second: str) -> Column:
-        shared = F.array_size(F.array_intersect(first, second))
-        return shared * (100 + min_percent) >= (F.array_size(first) + F.array_size(second)) * min_percent
-
-    elements = sets.toDF("id", "elements").select("id", F.explode("elements").alias("element"))
-    ordered = (
-        elements.join(elements.groupBy("element").count(), "element")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("elements"))
-    )
-    may_differ = F.expr(f"CAST(size(elements) * {100 - min_percent} DIV 100 AS int)")
-    members = materialize(ordered).withColumn("element", F.explode(F.slice("elements", 1, may_differ + 1)))
-
-    leader = F.min(F.struct(F.array_size("elements"), "id", "elements"))
-    leaders = members.groupBy("element").agg(leader.alias("leader"), F.ceil(F.count("*") / SETS_PER_SHARE).alias("shares"))
-    tried = materialize(
-        members.join(leaders, "element").select(
-            *members.columns, "shares", F.when(similar("elements", "leader.elements"), F.col("leader.id")).alias("leader")
-        )
-    )
-
-    everyone = tried.select(
-        "element", F.pmod(F.xxhash64("id"), "shares").alias("share"), F.struct("id", "elements", "leader").alias("other")
-    )
-    unlinked = tried.where("leader IS NULL").withColumn("share", _each(0, F.col("shares") - 1))
-    compared = spread_by(unlinked, "element", "share").join(spread_by(everyone, "element", "share"), ["element", "share"])
-    once = F.col("other.leader").isNotNull() | (F.col("id") < F.col("other.id"))
-    further = compared.where(once & similar("elements", "other.elements")).select("id", "other.id")
-    return tried.select("id", F.col("leader").alias("other")).dropna().union(further)
+    tried = _try_leaders(_by_rare_element(sets, min_percent), min_percent)
+    to_leaders = tried.select("id", F.col("leader").alias("other")).dropna()
+    return to_leaders.union(_links_of_leaderless(tried, min_percent))

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.functions.quoting import column, sql_name
 from stagelake.operators.aggregates import rollup_depth
-from stagelake.operators.partitioning import task_count
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -22,6 +21,9 @@ QUANTILE_ACCURACY = 1000
 # value that could be frequent keep that below a tenth of the threshold.
 _COUNTERS_PER_FREQUENT_VALUE = 30
 
+# The tasks' sketches are first merged into at most this many, so that no task receives them all.
+_MERGE_GROUPS = 512
+
 
 def distinct_sketches(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One ``sketch`` of the distinct non-null values per group. Sketches can be stored and combined."""
@@ -37,7 +39,7 @@ def rollup_distinct(sketches: DataFrame, by: Sequence[str], name: str) -> DataFr
 
 
 def approx_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and ``percentile_rank``: the ``count`` of non-null values and one that lies near that rank."""
+    """Per group and ``percentile_rank``: the ``count`` of non-null values, and a value near that rank."""
     keys = [column(key) for key in by]
     found = F.percentile_approx(column(value), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
@@ -51,24 +53,26 @@ def approx_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: S
 def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The non-empty texts that fill about ``min_share`` of their column or more, with ``estimated_rows``.
 
-    Every value at or above the share is reported, and none below half of it. The input is read once,
-    and the tasks' sketches are merged in two levels, so that no task receives one from every other.
+    Every value at or above the share is reported, and none below half of it. The input is read once.
     """
     most_values = math.ceil(2 / min_share)
     counters = math.ceil(_COUNTERS_PER_FREQUENT_VALUE / min_share)
-    shares = rows.withColumn("_share", F.spark_partition_id() % task_count(rows.sparkSession)).groupBy("_share")
-    sketches = shares.agg(
-        F.count("*").alias("_rows"),
-        *(F.expr(f"approx_top_k_accumulate({sql_name(name)}, {counters})").alias(name) for name in rows.columns),
-    )
-    tops = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({sql_name(name)}, {counters}), {most_values})")
-        for name in rows.columns
-    ]
+
+    def sketch(name: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({sql_name(name)}, {counters})").alias(name)
+
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    top_values = F.expr(f"approx_top_k_estimate({merged}, {most_values})")
+    # Halfway between the two shares, the sketch's error cannot carry a value across either.
+    is_frequent = F.col("estimated_rows") >= 0.75 * min_share * F.col("_rows")
     return (
-        sketches.agg(F.sum("_rows").alias("_rows"), F.map_from_arrays(F.lit(rows.columns), F.array(*tops)).alias("tops"))
-        .select("_rows", F.explode("tops").alias("column_name", "top"))
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(sketch, rows.columns))
+        .unpivot("_rows", [column(name) for name in rows.columns], "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("_rows"), top_values.alias("top"))
         .select("_rows", "column_name", F.inline("top").alias("value_text", "estimated_rows"))
-        .where((F.col("value_text") != "") & (F.col("estimated_rows") >= 0.75 * min_share * F.col("_rows")))
+        .where((F.col("value_text") != "") & is_frequent)
         .drop("_rows")
     )

@@ -27,7 +27,9 @@ _STAGES = ("raw", "duplicate", "silver", "gold")
 
 def quality_checks(silver: DataFrame, country_names: DataFrame, max_failed_percent: int = 1) -> DataFrame:
     """Check dates, amounts and countries in one pass. A rule skips the rows that lack one of its columns."""
-    regions = lookup_table(country_names.groupBy("country").agg(F.collect_set("region").alias("listed_regions")))
+    regions = lookup_table(
+        country_names.groupBy("country").agg(F.collect_set("region").alias("listed_regions"))
+    )
     units = F.col("units_sold")
 
     def close(total: str, expected: Column) -> Column:
@@ -46,7 +48,10 @@ def quality_checks(silver: DataFrame, country_names: DataFrame, max_failed_perce
 
 
 def conflicting_order_lines(silver: DataFrame) -> DataFrame:
-    """The order lines that silver holds in several versions, and the profit that they count for."""
+    """The order lines that silver holds in several versions, and the profit that they count for.
+
+    ``silver`` is read twice, so it should be a stored table.
+    """
     return conflicting_versions(
         silver,
         sales.LINE_KEY,
@@ -71,9 +76,12 @@ def price_outliers(silver: DataFrame, factor: int = 3, min_rows: int = 5) -> Dat
         .agg(quantile("unit_price", 50).alias("median_price"))
         .where(median > 0)
     )
-    direction = F.when(price > median * factor, "high").when(price * factor < median, "low").alias("direction")
-    judged = priced.join(lookup_table(medians), keys).select(*map(column, silver.columns), median, direction)
-    return judged.dropna(subset="direction")
+    direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
+    return (
+        priced.join(lookup_table(medians), keys)
+        .select(*map(column, silver.columns), median, direction.alias("direction"))
+        .dropna(subset="direction")
+    )
 
 
 def reconcile_stages(raw_rows: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -111,7 +119,10 @@ def source_overlap(files: CsvFiles) -> DataFrame:
     """
     rows = enforce_types(files.table(sales.COLUMNS, keep=["url"]), {**sales.TYPE_RULES, "url": column})
     per_source = rows.groupBy("url", *sales.COLUMNS).count()
-    sizes = per_source.groupBy("url").agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    sizes = per_source.groupBy("url").agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
+    )
+    # The filter keeps every row. Using the count on both sides lets them share one scan and shuffle.
     owned = (
         per_source.where("count > 0")
         .groupBy(*sales.COLUMNS)

@@ -5,7 +5,7 @@ Both jobs take a file table with ``file_id`` and ``dataset``.
 
 from __future__ import annotations
 
-from itertools import accumulate
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +22,26 @@ from stagelake.sources.tables import scan_parquet_or_empty
 ROWS_PER_FILE = 2_000_000
 
 
-def _accept(files: DataFrame, schema: StructType, reports: str) -> tuple[DataFrame, DataFrame]:
-    """Report unreadable files and conflicting datasets. Return the remaining files, and their footers."""
-    files = spread_files(files)
-    footers = materialize(read_footers(files, check_pages=True))
-    unreadable = report_findings(footers.select("dataset", "file_id", "error").dropna(), reports, "unreadable_files")
-
-    wanted_types = F.map_from_arrays(F.lit(schema.names), F.lit([field.dataType.simpleString() for field in schema]))
-    conflicts = (
+def _conflicting_columns(footers: DataFrame, schema: StructType) -> DataFrame:
+    type_names = [field.dataType.simpleString() for field in schema]
+    wanted_types = F.map_from_arrays(F.lit(schema.names), F.lit(type_names))
+    return (
         footers.select("dataset", F.inline("columns"))
         .withColumn("wanted_type", F.try_element_at(wanted_types, "column_name"))
         .where("data_type != wanted_type AND NOT (data_type = 'int' AND wanted_type = 'bigint')")
         .distinct()
     )
-    refused = broadcast_if_small(report_findings(conflicts, reports, "conflicting_columns").select("dataset"))
+
+
+def _accept(files: DataFrame, schema: StructType, reports: str) -> tuple[DataFrame, DataFrame]:
+    """Report unreadable files and conflicting datasets. Return the remaining files, and their footers."""
+    files = spread_files(files)
+    footers = materialize(read_footers(files, check_pages=True))
+    errors = footers.select("dataset", "file_id", "error").dropna(subset="error")
+    unreadable = report_findings(errors, reports, "unreadable_files")
+    conflicts = report_findings(_conflicting_columns(footers, schema), reports, "conflicting_columns")
+
+    refused = broadcast_if_small(conflicts.select("dataset"))
     readable = files.join(broadcast_if_small(unreadable.select("file_id")), "file_id", "left_anti")
     return (
         readable.join(refused, "dataset", "left_anti"),
@@ -53,6 +59,24 @@ def combine_schemas(files: DataFrame, schema: StructType, reports: str) -> DataF
     return read_rows(accepted, schema, keep=["dataset", "file_id"]).drop("row_index")
 
 
+def _number_new_files(footers: DataFrame, rows_per_file: int) -> tuple[DataFrame, int]:
+    """Give each dataset with rows a range of file numbers. Returns the ranges and the number of all files."""
+    sizes = footers.groupBy("dataset").agg(F.count("*"), F.sum("row_count").alias("rows")).where("rows > 0")
+    ranges, total = [], 0
+    for dataset, files_before, rows in sorted(sizes.collect()):
+        file_count = math.ceil(rows / rows_per_file)
+        ranges.append((dataset, files_before, total, file_count))
+        total += file_count
+    schema = "dataset string, files_before bigint, first_file int, file_count int"
+    return small_table(footers.sparkSession, ranges, schema), total
+
+
+def _require_sources_outside(files: DataFrame, target: str) -> None:
+    inside = F.col("path").startswith(qualified(files.sparkSession, target) + "/")
+    if "path" in files.columns and not files.where(inside).isEmpty():
+        raise ValueError(f"the target {target} holds some of the source files")
+
+
 def compact_files(
     files: DataFrame, schema: StructType, target: str, reports: str, rows_per_file: int = ROWS_PER_FILE
 ) -> tuple[DataFrame, DataFrame]:
@@ -62,29 +86,19 @@ def compact_files(
     share one shuffle, in which each source file deals its rows out evenly over its dataset's new files.
     Returns the written rows with the ``file`` each lies in, and each dataset's ``files_before``.
     """
-    spark = files.sparkSession
-    if "path" in files.columns and not files.where(F.col("path").startswith(qualified(spark, target) + "/")).isEmpty():
-        raise ValueError(f"the target {target} holds some of the source files")
+    _require_sources_outside(files, target)
     accepted, footers = _accept(files, schema, reports)
+    ranges, total = _number_new_files(footers, rows_per_file)
 
-    sizes = footers.groupBy("dataset").agg(F.count("*").alias("files"), F.sum("row_count").alias("rows"))
-    sizes = sorted(sizes.where("rows > 0").collect())
-    file_counts = [-(-size.rows // rows_per_file) for size in sizes]
-    starts = accumulate(file_counts, initial=0)
-    plan = small_table(
-        spark,
-        ((size.dataset, size.files, start, count) for size, start, count in zip(sizes, starts, file_counts)),
-        "dataset string, files_before bigint, first_file int, file_count int",
-    )
-
-    turn = F.pmod(F.hash("file_id") + F.col("row_index"), F.col("file_count"))
-    dealt = (
-        read_rows(accepted.join(broadcast_if_small(plan), "dataset"), schema, ["dataset", "file_id", "first_file", "file_count"])
-        .repartitionById(max(sum(file_counts), 1), (F.col("first_file") + turn).cast("int"))
-        .drop("file_id", "first_file", "file_count", "row_index")
-    )
-    dealt.write.partitionBy("dataset").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(target)
+    routed = accepted.join(broadcast_if_small(ranges), "dataset")
+    rows = read_rows(routed, schema, keep=["dataset", "file_id", "first_file", "file_count"])
+    new_file = F.col("first_file") + F.pmod(F.hash("file_id") + F.col("row_index"), F.col("file_count"))
+    dealt = rows.repartitionById(max(total, 1), new_file.cast("int"))
+    dealt = dealt.drop("file_id", "first_file", "file_count", "row_index")
+    writer = dealt.write.partitionBy("dataset").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(target)
 
+    written = scan_parquet_or_empty(files.sparkSession, target, dealt.schema)
     # A dataset named by empty text is stored, and so read back, as null.
-    written = scan_parquet_or_empty(spark, target, dealt.schema).withColumn("file", F.input_file_name())
-    return written.fillna("", "dataset"), plan.select("dataset", "files_before")
+    written = written.withColumn("file", F.input_file_name()).fillna("", "dataset")
+    return written, ranges.select("dataset", "files_before")

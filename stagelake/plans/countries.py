@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.functions.names import fold_name
+from stagelake.functions.names import fingerprint, fold_name
 from stagelake.functions.quoting import column
 from stagelake.operators.cleaning import drop_duplicates
 from stagelake.operators.components import with_component
@@ -41,7 +41,8 @@ def standardize_countries(rows: DataFrame, country_names: DataFrame, gold: str,
     official = country_names.groupBy(fold_name("spelling").alias("_folded")).agg(
         F.min(F.struct("spelling", "country", "region")).alias("_official")
     )
-    renamed = rows.join(lookup_table(official), fold_name("country") == F.col("_folded"), "left").withColumns(
+    matched = rows.join(lookup_table(official), fold_name("country") == F.col("_folded"), "left")
+    renamed = matched.withColumns(
         {name: F.coalesce(f"_official.{name}", name) for name in ("country", "region")}
     )
     write_partitioned(drop_duplicates(renamed.select(*map(column, rows.columns))), gold, BY_COUNTRY)
@@ -62,7 +63,11 @@ def match_country_names(rows: DataFrame, country_names: DataFrame, max_edits: in
         .agg(F.min(F.struct("edits", "suggestion", "tied")).alias("best"))
     )
     return unlisted.join(nearest, "folded", "left").select(
-        "spelling", "row_count", "best.suggestion", "best.edits", F.coalesce("best.tied", F.lit(0)).alias("tied_candidates")
+        "spelling",
+        "row_count",
+        "best.suggestion",
+        "best.edits",
+        F.coalesce("best.tied", F.lit(0)).alias("tied_candidates"),
     )
 
 
@@ -72,11 +77,12 @@ def cluster_country_spellings(rows: DataFrame, min_length: int = 5) -> DataFrame
     Spellings shorter than ``min_length`` are mostly codes, in which one character makes another country;
     they are linked only if they are equal apart from case and outer spaces.
     """
-    spellings = materialize(_spellings(rows))
-    links = one_edit_links(spellings.select("folded").where(F.length("folded") >= min_length).distinct())
-    clustered = with_component(spellings, "folded", links)
+    spellings = materialize(_spellings(rows).withColumn("node", fingerprint("folded")))
+    linkable = spellings.where(F.length("folded") >= min_length).select("node", "folded").distinct()
+    clustered = with_component(spellings, "node", one_edit_links(linkable))
     clusters = clustered.groupBy("component").agg(
         F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("cluster_name"),
         F.count("*").alias("cluster_size"),
     )
-    return clustered.join(lookup_table(clusters), "component").select("spelling", "row_count", "cluster_name", "cluster_size")
+    named = clustered.join(lookup_table(clusters), "component")
+    return named.select("spelling", "row_count", "cluster_name", "cluster_size")

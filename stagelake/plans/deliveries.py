@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagelake.functions.names import fingerprint
 from stagelake.operators.components import with_component
 from stagelake.operators.joins import lookup_table
 from stagelake.operators.ranking import ascending, number_rows
 from stagelake.operators.similarity import overlap_links
-from stagelake.sources.csv_files import CsvFiles, PackedCsv
+from stagelake.sources.csv_files import CsvFiles
+from stagelake.sources.packed_csv import PackedCsv
 from stagelake.sources.scratch import materialize
 
 
@@ -49,11 +51,17 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
     Only SHA-256 fingerprints are shuffled, never contents. Empty files are not copies of each other.
     """
-    fingerprint = F.unhex(F.sha2("content", 256)).alias("fingerprint")
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    prints = materialize(files.where(F.col("content") != "").select("file_id", "landed_at", fingerprint, size))
+    prints = materialize(
+        files.where(F.col("content") != "").select(
+            "file_id",
+            "landed_at",
+            fingerprint("content").alias("fingerprint"),
+            F.octet_length("content").cast("bigint").alias("size_bytes"),
+        )
+    )
     groups = prints.groupBy("fingerprint").agg(
-        F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id"), F.count("*").alias("copies")
+        F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id"),
+        F.count("*").alias("copies"),
     )
     return (
         prints.join(lookup_table(groups.where("copies > 1")), "fingerprint")
@@ -74,14 +82,17 @@ def schema_drift_history(files: CsvFiles) -> DataFrame:
     Files are numbered in one global order and joined with their predecessor, which spreads a dataset
     of very many files over the cluster as a window would not.
     """
-    ordered = number_rows(_layouts(files, "dataset", "landed_at"), ascending("dataset", "landed_at", "file_id"))
+    layouts = _layouts(files, "dataset", "landed_at")
+    ordered = number_rows(layouts, ascending("dataset", "landed_at", "file_id"))
     previous = ordered.select(
         "dataset",
         (F.col("position") + 1).alias("position"),
         F.col("file_id").alias("previous_file_id"),
         F.col("layout").alias("previous_layout"),
     )
-    differing = F.concat(F.array_except("layout", "previous_layout"), F.array_except("previous_layout", "layout"))
+    differing = F.concat(
+        F.array_except("layout", "previous_layout"), F.array_except("previous_layout", "layout")
+    )
     change = F.when(F.array_contains("layout", F.col("column_name")), "added").otherwise("dropped")
     return (
         ordered.join(previous, ["dataset", "position"])
@@ -97,8 +108,11 @@ def group_compatible_files(files: CsvFiles, min_shared_percent: int = 70) -> Dat
     distinct layouts are compared, however many files have each.
     """
     per_file = _layouts(files)
-    layouts = materialize(per_file.groupBy("layout").agg(F.min("file_id").alias("first_file"), F.count("*").alias("files")))
-    grouped = with_component(layouts, "first_file", overlap_links(layouts.select("first_file", "layout"), min_shared_percent))
+    layouts = materialize(
+        per_file.groupBy("layout").agg(F.min("file_id").alias("first_file"), F.count("*").alias("files"))
+    )
+    links = overlap_links(layouts.select("first_file", "layout"), min_shared_percent)
+    grouped = with_component(layouts, "first_file", links)
 
     is_first_name = F.col("place") == 0
     groups = (

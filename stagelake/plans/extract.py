@@ -1,8 +1,8 @@
 """The extract job: from a list of URLs to CSV files in the raw stage.
 
-The raw location holds ``archives/`` (the downloads, unchanged), ``csv/`` (their CSV files) and
-``ledger/run=<n>/`` (what each run did with each URL). A run enters the ledger after its files are
-complete, so a URL that the ledger calls landed needs no second look.
+The raw location holds ``archives/`` (the downloads, unchanged), ``csv/`` (their CSV files), ``headers/``
+(the current files with their column names) and ``ledger/run=<n>/`` (what each run did with each URL). A run
+enters the ledger after its files are complete, so a URL that the ledger calls landed needs no second look.
 """
 
 from __future__ import annotations
@@ -12,54 +12,66 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.names import url_file_name
 from stagelake.sources.archives import unzip_archives
-from stagelake.sources.csv_files import StoredCsv
-from stagelake.sources.locations import entry_names, write_marker
+from stagelake.sources.locations import entry_names, exists
 from stagelake.sources.results import log_findings
-from stagelake.sources.tables import scan_parquet_or_empty, write_parquet
-from stagelake.sources.web import Web, fetch_files
-
-_OUTCOME = (
-    "url string, archive_name string, status string, file_name string, size_bytes bigint, sha256 string, "
-    "path string, error string"
-)
+from stagelake.sources.stored_csv import StoredCsv
+from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, write_parquet
+from stagelake.sources.web import LIVE_WEB, Web, fetch_files
+
+_OUTCOME_TYPES = {
+    "url": "string",
+    "archive_name": "string",
+    "status": "string",
+    "file_name": "string",
+    "size_bytes": "bigint",
+    "sha256": "string",
+    "path": "string",
+    "error": "string",
+}
 
 
 def _ledger(spark: SparkSession, raw: str) -> DataFrame:
-    return scan_parquet_or_empty(spark, f"{raw}/ledger", f"{_OUTCOME}, run int")
+    outcome = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_TYPES.items())
+    return scan_parquet_or_empty(spark, f"{raw}/ledger", f"{outcome}, run int")
+
 
+def _next_ledger_entry(spark: SparkSession, raw: str) -> str:
+    entries = entry_names(spark, f"{raw}/ledger")
+    runs = [int(name.removeprefix("run=")) for name in entries if name.startswith("run=")]
+    return f"{raw}/ledger/run={max(runs, default=0) + 1}"
 
-def ingest_raw(urls: DataFrame, raw: str, web: Web = Web()) -> DataFrame:
+
+def ingest_raw(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
     """Download each distinct ``url``, keep the archive and land its top-level ``.csv`` members in ``raw``.
 
     Returns the outcomes: one ``landed`` row per file, and for every other URL one row with an ``error``
     and the status ``fetch_failed``, ``bad_archive``, ``no_csv`` or ``name_clash``. A failed URL does
     not hold up the others, and a rerun writes the same files again.
     """
-    spark = urls.sparkSession
     downloads = fetch_files(urls, f"{raw}/archives", web)
     unpacked = unzip_archives(downloads.where("status = 'ok'"), f"{raw}/csv", nested=False)
-    write_marker(spark, f"{raw}/csv/_SUCCESS")
-
-    unfetched = downloads.where("status != 'ok'").select("url", F.lit("fetch_failed").alias("status"), "error")
-    outcomes = unpacked.unionByName(unfetched, allowMissingColumns=True).select(
-        "url", url_file_name("url").alias("archive_name"), "status", "file_name", "size_bytes", "sha256", "path", "error"
+    unfetched = downloads.where("status != 'ok'").withColumn("status", F.lit("fetch_failed"))
+    outcomes = (
+        unpacked.unionByName(unfetched, allowMissingColumns=True)
+        .withColumn("archive_name", url_file_name("url"))
+        .select(*_OUTCOME_TYPES)
     )
-    runs = [int(name.removeprefix("run=")) for name in entry_names(spark, f"{raw}/ledger") if name.startswith("run=")]
-    entry = f"{raw}/ledger/run={max(runs, default=0) + 1}"
-    recorded = write_parquet(outcomes, entry)
+    entry = _next_ledger_entry(urls.sparkSession, raw)
+    recorded = write_parquet(outcomes.hint("rebalance"), entry)
     log_findings(failed_urls(recorded), f"failed URLs are listed in {entry}")
     return recorded
 
 
-def ingest_new_sources(urls: DataFrame, raw: str, web: Web = Web()) -> DataFrame:
+def ingest_new_sources(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
     """Like ``ingest_raw``, but URLs that have landed in ``raw`` are neither downloaded nor written again.
 
     The outcomes cover the whole list, those URLs included.
     """
+    listed = urls.select("url").distinct()
     ledger = _ledger(urls.sparkSession, raw)
-    last_runs = ledger.groupBy("url").agg(F.max("run").alias("run")).join(urls.select("url").distinct(), "url")
+    last_runs = ledger.groupBy("url").agg(F.max("run").alias("run")).join(listed, "url")
     landed = ledger.where("status = 'landed'").join(last_runs, ["url", "run"], "left_semi").drop("run")
-    return ingest_raw(urls.select("url").distinct().join(landed, "url", "left_anti"), raw, web).unionByName(landed)
+    return ingest_raw(listed.join(landed, "url", "left_anti"), raw, web).unionByName(landed)
 
 
 def failed_urls(outcomes: DataFrame) -> DataFrame:
@@ -68,17 +80,29 @@ def failed_urls(outcomes: DataFrame) -> DataFrame:
 
 
 def landed_files(outcomes: DataFrame, raw: str) -> StoredCsv:
-    """Open the files that the outcomes name. Files that other runs left in ``raw`` give no rows."""
-    files = outcomes.where("status = 'landed'").select(F.col("path").alias("file_id"), "path", "file_name", "url")
+    """Open the files that the outcomes name, and list them in ``headers/`` as the current ones.
+
+    Files that other runs left in ``raw`` give no rows.
+    """
+    landed = outcomes.where("status = 'landed'")
+    files = landed.select(F.col("path").alias("file_id"), "path", "file_name", "url")
     return StoredCsv.read(outcomes.sparkSession, f"{raw}/csv", files, f"{raw}/headers")
 
 
+def current_files(spark: SparkSession, raw: str) -> StoredCsv | None:
+    """Open the files that ``landed_files`` listed last, as a later session must; None if it never ran."""
+    headers = f"{raw}/headers"
+    if not exists(spark, headers):
+        return None
+    return StoredCsv(f"{raw}/csv", scan_parquet(spark, headers), headers)
+
+
 def source_history(spark: SparkSession, raw: str) -> DataFrame:
-    """Per URL in the ledger: the ``first_run`` that saw it, its ``attempts``, last ``status`` and ``file_count``."""
-    attempts = _ledger(spark, raw).groupBy("url", "run", "status").agg(F.count("file_name").alias("file_count"))
+    """Per URL in the ledger: its ``first_run``, its ``attempts``, last ``status`` and ``file_count``."""
+    attempts = _ledger(spark, raw).groupBy("url", "run", "status").agg(F.count("file_name").alias("files"))
     return attempts.groupBy("url").agg(
         F.min("run").alias("first_run"),
         F.count("*").cast("int").alias("attempts"),
         F.max_by("status", "run").alias("status"),
-        F.max_by("file_count", "run").alias("file_count"),
+        F.max_by("files", "run").alias("file_count"),
     )

@@ -11,8 +11,7 @@ from stagelake import sales
 from stagelake.operators.ranking import number_rows
 from stagelake.plans.lake import Lake
 from stagelake.plans.silver import dataset_folder
-from stagelake.sources.catalog import table_name
-from stagelake.sources.locations import child, require_apart
+from stagelake.sources.locations import require_apart
 from stagelake.sources.tables import scan_parquet, write_parquet, write_partitioned
 
 BY_COUNTRY = (sales.PARTITION_COLUMN,)
@@ -33,15 +32,16 @@ def build_gold(
     return scan_parquet(spark, gold_folder, silver.schema)
 
 
-def publish_gold(rows: DataFrame, lake: Lake, dataset: str = "sales", by: Sequence[str] = BY_COUNTRY) -> str:
+def publish_gold(
+    rows: DataFrame, lake: Lake, dataset: str = sales.DATASET, by: Sequence[str] = BY_COUNTRY
+) -> str:
     """Replace a dataset's gold table with ``rows``, register it under their schema and return its name."""
-    folder = child(lake.gold, dataset)
-    write_partitioned(rows, folder, by)
-    return lake.database.register_table(table_name(dataset, "gold"), folder, rows.schema, stage="gold", partition_by=by)
+    write_partitioned(rows, lake.folder("gold", dataset), by)
+    return lake.register("gold", dataset, rows.schema, by)
 
 
 def repartition_by_period(rows: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` with the rows in folders by ``order_year`` and ``order_month``; return that table."""
+    """Replace ``target`` with the rows in folders by ``order_year`` and ``order_month``, and return it."""
     dated = rows.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     write_partitioned(dated, target, ["order_year", "order_month"])
     return scan_parquet(rows.sparkSession, target, dated.schema)

@@ -29,17 +29,50 @@ def append_new_rows(cleaned_batch: DataFrame, silver: str, batch_number: int) ->
     with scratch_scope(spark):
         new_rows = cleaned_batch
         if exists(spark, silver):
-            new_rows = rows_not_in(materialize(cleaned_batch), scan_parquet(spark, silver, cleaned_batch.schema))
+            new_rows = rows_not_in(
+                materialize(cleaned_batch), scan_parquet(spark, silver, cleaned_batch.schema)
+            )
         marked = new_rows.withColumn("first_batch", F.lit(batch_number))
         marked.write.mode("append").parquet(silver)
     return scan_parquet(spark, silver, marked.schema)
 
 
+def _winners(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    by: str,
+    counter: str | None,
+) -> DataFrame:
+    """The winning row of each key, with the ``_partitions`` that must be rewritten for its sake."""
+    is_stored = F.col("_is_stored")
+    # Wrapped in a struct, the null partition is collected like any other.
+    partition = F.struct(column(by))
+    versions = stored.withColumn("_is_stored", F.lit(True)).unionByName(
+        incoming.withColumn("_is_stored", F.lit(False))
+    )
+    totals = {
+        "_stored_in": F.collect_set(F.when(is_stored, partition)),
+        "_stored_rows": F.count_if(is_stored),
+        **({"_counted": F.sum(column(counter))} if counter else {}),
+    }
+    # Of equal versions the stored one wins, so that a repeated merge rewrites nothing.
+    winners = latest_versions(versions, key, [*version, "_is_stored"], totals)
+    if counter:
+        winners, is_changed = winners.withColumn(counter, F.col("_counted")), F.lit(True)
+    else:
+        is_changed = ~is_stored | (F.col("_stored_rows") > 1)
+    touched = F.when(is_changed, F.array_append("_stored_in", partition))
+    return winners.select(*map(column, stored.columns), touched.alias("_partitions"))
+
+
 def merge_versions(
     table: RewritableTable,
     incoming: DataFrame,
     key: Sequence[str],
     version: Sequence[str],
+    *,
     counter: str | None = None,
     change_id: str | None = None,
 ) -> None:
@@ -53,26 +86,14 @@ def merge_versions(
     if change_id and table.has_applied(change_id):
         return
     with scratch_scope(table.spark):
-        stored, key = table.read(), list(key)
+        stored = table.read()
         incoming_keys = lookup_table(incoming.select(*key).distinct())
-        matched = stored.join(incoming_keys, key, "left_semi").withColumn("_stored", F.lit(True))
-        is_stored, partition = F.col("_stored"), F.struct(column(table.by))
-        merged = materialize(
-            latest_versions(
-                matched.unionByName(incoming.withColumn("_stored", F.lit(False))),
-                key,
-                [*version, "_stored"],
-                F.collect_set(F.when(is_stored, partition)).alias("_old_partitions"),
-                F.sum(column(counter) if counter else is_stored.cast("int")).alias("_total"),
-            )
-        )
-        changed = merged if counter else merged.where(~is_stored | (F.col("_total") > 1))
-        partitions = changed.select(F.inline(F.array_append("_old_partitions", partition))).distinct()
-        touched = [value for (value,) in partitions.collect()]
+        matched = stored.join(incoming_keys, list(key), "left_semi")
+        winners = materialize(_winners(matched, incoming, key, version, table.by, counter))
+        touched = [value for (value,) in winners.select(F.inline("_partitions")).distinct().collect()]
         if touched:
-            winners = merged.withColumn(counter, F.col("_total")) if counter else merged
-            untouched = stored.join(incoming_keys, key, "left_anti")
-            content = winners.select(*map(column, stored.columns)).unionByName(untouched)
+            unmatched = stored.join(incoming_keys, list(key), "left_anti")
+            content = winners.drop("_partitions").unionByName(unmatched)
             table.rewrite(touched, content.where(table.within(touched)), change_id)
 
 

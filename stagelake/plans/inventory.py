@@ -27,6 +27,7 @@ from stagelake.sources.tables import write_parquet
 
 SMALL_FILE_BYTES = 10_000_000
 
+_STAGES = ("raw", "silver", "gold")
 _PARTITION_PREFIX = "country="
 
 
@@ -34,32 +35,38 @@ def _holds_data() -> Column:
     return is_data_file("object_path", "size_bytes")
 
 
-def discover_partitions(objects: DataFrame, registered: DataFrame, target: str) -> DataFrame:
-    """Find the country folders of gold that hold data, and tell which are new.
-
-    Stores ``registered`` with the new ones added at ``target``, which may be where it was read from.
-    """
-    value = F.substr(path_segment("folder", 2), F.lit(len(_PARTITION_PREFIX) + 1))
-    known = registered.select(without_final_slash("folder").alias("folder"), F.lit(True).alias("known")).distinct()
-    found = materialize(
-        objects.where(_holds_data() & matches("object_path", f"gold/[^/]*+/{_PARTITION_PREFIX}[^/]*+/[^/]*+"))
+def _gold_folders(objects: DataFrame) -> DataFrame:
+    """Each country folder of gold that directly holds data files, with their number, size and last change."""
+    in_country_folder = matches("object_path", f"gold/[^/]*+/{_PARTITION_PREFIX}[^/]*+/[^/]*+")
+    escaped_country = F.substr(path_segment("folder", 2), F.lit(len(_PARTITION_PREFIX) + 1))
+    return (
+        objects.where(_holds_data() & in_country_folder)
         .groupBy(parent_folder("object_path").alias("folder"))
         .agg(
             F.count("*").alias("file_count"),
             F.sum("size_bytes").alias("total_bytes"),
             F.max("modified_at").alias("last_modified"),
         )
-        .join(known, "folder", "left")
         .select(
             "folder",
             path_segment("folder", 1).alias("dataset"),
-            partition_value(value).alias("country"),
+            partition_value(escaped_country).alias("country"),
             "file_count",
             "total_bytes",
             "last_modified",
-            F.col("known").isNull().alias("is_new"),
         )
     )
+
+
+def discover_partitions(objects: DataFrame, registered: DataFrame, target: str) -> DataFrame:
+    """Find the country folders of gold that hold data, and tell which are new.
+
+    Stores ``registered`` with the new ones added at ``target``, which may be where it was read from.
+    """
+    known = registered.select(without_final_slash("folder").alias("folder"), F.lit(False).alias("is_new"))
+    found = materialize(
+        _gold_folders(objects).join(known.distinct(), "folder", "left").fillna(True, "is_new")
+    )
     new = found.where("is_new").select("dataset", "country", "folder")
     write_parquet(append_with_ids(materialize(registered), new, "partition_id"), target)
     return found
@@ -75,11 +82,12 @@ def missing_partitions(objects: DataFrame, registered: DataFrame, reports: str)
         F.count("*").alias("objects"), F.bool_or(_holds_data()).alias("has_data")
     )
     in_gold = objects.where(_holds_data() & F.col("object_path").startswith("gold/"))
-    datasets = in_gold.select(path_segment("object_path", 1).alias("dataset"), F.lit(True).alias("present")).distinct()
+    datasets = in_gold.select(path_segment("object_path", 1).alias("dataset"), F.lit(True).alias("present"))
     missing = (
-        registered.join(lookup_table(folders), without_final_slash("folder") == F.col("stored_folder"), "left")
+        registered.withColumn("stored_folder", without_final_slash("folder"))
+        .join(lookup_table(folders), "stored_folder", "left")
         .where("has_data IS NOT TRUE")
-        .join(lookup_table(datasets), "dataset", "left")
+        .join(lookup_table(datasets.distinct()), "dataset", "left")
         .select(
             *registered.columns,
             F.coalesce("objects", F.lit(0)).alias("leftover_objects"),
@@ -90,7 +98,7 @@ def missing_partitions(objects: DataFrame, registered: DataFrame, reports: str)
 
 
 def stage_storage_report(objects: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Per stage and dataset: data files, small files, other objects, and the marks of finished and stopped runs."""
+    """Per stage and dataset: data files, small files, other objects, and how its runs ended."""
     segments, is_data, size = F.col("segments"), F.col("is_data"), F.col("size_bytes")
     return (
         objects.select(F.split("object_path", "/").alias("segments"), _holds_data().alias("is_data"), size)
@@ -106,3 +114,49 @@ def stage_storage_report(objects: DataFrame, small_file_bytes: int = SMALL_FILE_
             F.bool_or(F.array_contains(segments, "_temporary")).alias("has_leftovers"),
         )
     )
+
+
+def stale_stages(objects: DataFrame) -> DataFrame:
+    """Per dataset: when each stage last got a data file, and the stage to ``rerun_from``, if any.
+
+    A stage is behind if the one before it has data that is newer than all of its own, or if it has none.
+    """
+    stage = path_segment("object_path", 0)
+    is_in_dataset = stage.isin(*_STAGES) & path_segment("object_path", 2).isNotNull()
+    latest = [F.max(F.when(stage == name, F.col("modified_at"))).alias(f"{name}_at") for name in _STAGES]
+
+    def is_behind(name: str, source: str) -> Column:
+        own, source_at = F.col(f"{name}_at"), F.col(f"{source}_at")
+        return source_at.isNotNull() & (own.isNull() | (own < source_at))
+
+    rerun_from = F.when(is_behind("silver", "raw"), "silver").when(is_behind("gold", "silver"), "gold")
+    return (
+        objects.where(_holds_data() & is_in_dataset)
+        .groupBy(path_segment("object_path", 1).alias("dataset"))
+        .agg(*latest)
+        .withColumn("rerun_from", rerun_from)
+    )
+
+
+def partition_scan_sizes(objects: DataFrame, min_scan_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Per gold dataset: the bytes that a full scan reads, against those of a query for a single country.
+
+    Services that charge by the byte count at least ``min_scan_bytes`` for a query. ``saved_share`` is what
+    the partitions save on an average country under that rule; near 0, they are not worth their folders.
+    """
+
+    def counted(size: str) -> Column:
+        return F.greatest(size, F.lit(min_scan_bytes))
+
+    sizes = (
+        _gold_folders(objects)
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("total_bytes").alias("table_bytes"),
+            F.max("total_bytes").alias("largest_partition_bytes"),
+            F.sum(counted("total_bytes")).alias("counted_bytes"),
+        )
+    )
+    average_country = F.col("counted_bytes") / F.col("partition_count")
+    return sizes.withColumn("saved_share", 1 - average_country / counted("table_bytes")).drop("counted_bytes")

@@ -1,13 +1,15 @@
-"""Where a lake keeps its stages."""
+"""Where a lake keeps its stages, and what their tables are called."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from stagelake.sources.catalog import Database
-from stagelake.sources.locations import qualified
+from stagelake.sources.catalog import Database, table_name
+from stagelake.sources.locations import child, qualified
 from stagelake.sources.scratch import scratch_folder
 
 
@@ -28,3 +30,18 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the session's scratch space. It lasts until the application ends."""
         return cls(spark, scratch_folder(spark), f"lake_{uuid.uuid4().hex}")
+
+    def folder(self, stage: str, dataset: str) -> str:
+        """A dataset's folder: ``<root>/<stage>/<dataset>``."""
+        return child(f"{self.root}/{stage}", dataset)
+
+    def table(self, stage: str, dataset: str) -> str:
+        """A dataset's full name in the catalog: ``<database>.<dataset>_<stage>``."""
+        return f"{self.database.name}.{table_name(dataset, stage)}"
+
+    def register(
+        self, stage: str, dataset: str, schema: StructType | str, partition_by: Sequence[str] = ()
+    ) -> str:
+        """Register a dataset's Parquet folder under a declared schema, and return the table's full name."""
+        table, folder = table_name(dataset, stage), self.folder(stage, dataset)
+        return self.database.register_table(table, folder, schema, stage=stage, partition_by=partition_by)

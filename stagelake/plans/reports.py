@@ -20,7 +20,7 @@ def most_profitable_region_first() -> list[Column]:
 
 
 def region_totals(rows: DataFrame) -> DataFrame:
-    """Per region: its ``line_count``, exact ``total_profit`` and ``profit_billions``. Also works on a stream."""
+    """Per region of a table or stream: ``line_count``, exact ``total_profit`` and ``profit_billions``."""
     totals = rows.groupBy("region").agg(F.count("*").alias("line_count"), wide_sum(rows, "total_profit"))
     return totals.withColumn("profit_billions", scale_to_int("total_profit", BILLION))
 
@@ -33,7 +33,9 @@ def profit_by_region(rows: DataFrame) -> DataFrame:
 def top_countries_by_region(rows: DataFrame, n: int = 3) -> DataFrame:
     """Each region's ``n`` most profitable countries, ranked by whole millions and then by name."""
     totals = sum_by(rows, ["region", "country"], "total_profit")
-    rounded = totals.select("region", "country", scale_to_int("total_profit", MILLION).alias("profit_millions"))
+    rounded = totals.select(
+        "region", "country", scale_to_int("total_profit", MILLION).alias("profit_millions")
+    )
     ranked = top_n_per_group(rounded, ["region"], descending("profit_millions") + ascending("country"), n)
     return ranked.orderBy(ascending("region", "n"))
 
@@ -67,7 +69,8 @@ def order_totals(rows: DataFrame) -> DataFrame:
 
 def rank_orders(rows: DataFrame) -> DataFrame:
     """Number all orders of each country by profit, with the ``running_profit`` of those up to each."""
-    orders = rows.dropna(subset="order_id").groupBy("country", "order_id").agg(F.sum("total_profit").alias("order_profit"))
+    lines = rows.dropna(subset="order_id")
+    orders = lines.groupBy("country", "order_id").agg(F.sum("total_profit").alias("order_profit"))
     order = descending("order_profit") + ascending("order_id")
     return number_in_group(orders, ["country"], order, running_totals={"running_profit": "order_profit"})
 
@@ -85,19 +88,22 @@ def top_lines_by_country(rows: DataFrame, n: int = 3) -> DataFrame:
 
 def monthly_profit(rows: DataFrame) -> DataFrame:
     """The ``profit`` of each country in each ``order_month`` that has rows."""
-    months = rows.dropna(subset="order_date").groupBy("country", F.trunc("order_date", "month").alias("order_month"))
-    return months.agg(sum_or_zero("total_profit").alias("profit"))
+    dated = rows.dropna(subset="order_date").withColumn("order_month", F.trunc("order_date", "month"))
+    return dated.groupBy("country", "order_month").agg(sum_or_zero("total_profit").alias("profit"))
 
 
 def monthly_profit_trend(rows: DataFrame) -> DataFrame:
-    """Monthly profit per country, with the year to date, the same month a year before, and the growth since."""
-    year, month = F.year("order_month"), F.month("order_month")
-    same_month_last_year = Window.partitionBy("country", month).orderBy(year).rangeBetween(-1, -1)
-    trend = monthly_profit(rows).withColumns(
-        {
-            "year_to_date": F.sum("profit").over(Window.partitionBy("country", year).orderBy(month)),
-            "year_before": F.max("profit").over(same_month_last_year),
-        }
+    """Monthly profit per country, with the year to date, the same month a year before and the growth."""
+    year = F.year("order_month")
+    month_number = year * 12 + F.month("order_month")
+    a_year_earlier = Window.partitionBy("country").orderBy(month_number).rangeBetween(-12, -12)
+    this_year = Window.partitionBy("country", year).orderBy("order_month")
+    # In this order, the second window reuses the shuffle of the first.
+    trend = (
+        monthly_profit(rows)
+        .withColumn("year_before", F.max("profit").over(a_year_earlier))
+        .withColumn("year_to_date", F.sum("profit").over(this_year))
+        .select("country", "order_month", "profit", "year_to_date", "year_before")
     )
     change = (F.col("profit") - F.col("year_before")).cast("double")
     return trend.withColumn("growth", F.try_divide(change, F.abs("year_before").cast("double")))
@@ -111,7 +117,9 @@ def shipping_delays(rows: DataFrame) -> DataFrame:
     keys = ["region", "order_priority"]
     undated, days, lines = F.col("undated"), F.col("days"), F.col("lines")
     histogram = (
-        rows.withColumns({"undated": F.isnull("order_date") | F.isnull("ship_date"), "days": sales.shipping_days()})
+        rows.withColumns(
+            {"undated": F.isnull("order_date") | F.isnull("ship_date"), "days": sales.shipping_days()}
+        )
         .groupBy(*keys, "undated", "days")
         .agg(F.count("*").alias("lines"))
         .withColumn("count", F.when(days.isNotNull(), lines))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.functions.names import storable_name
-from stagelake.operators.cleaning import TypeRules, bad_columns, clean, normalize_names
+from stagelake.functions.quoting import column
+from stagelake.operators.cleaning import TypeRules, bad_columns, clean, enforce_types, normalize_names
 from stagelake.sources.csv_files import CsvFiles, scan_csv
 from stagelake.sources.locations import child, require_apart
 from stagelake.sources.results import report_findings
@@ -22,9 +23,14 @@ from stagelake.sources.tables import write_parquet
 CONCURRENT_DATASETS = 8
 
 
+def dataset_of(raw_file_name: str) -> str:
+    """The dataset that a raw file belongs to: its name up to the first dot."""
+    return raw_file_name.partition(".")[0]
+
+
 def dataset_folder(stage: str, raw_file_name: str) -> str:
-    """A dataset's folder in a stage. It is named by the raw file name up to its first dot."""
-    return child(stage, raw_file_name.partition(".")[0])
+    """The folder of a raw file's dataset in a stage."""
+    return child(stage, dataset_of(raw_file_name))
 
 
 def build_silver(
@@ -62,7 +68,15 @@ def quarantine_bad_rows(
     rows = normalize_names(raw_rows)
     judged = rows.withColumn("bad_columns", bad_columns(rows.columns, rules, required))
     set_aside = write_parquet(judged.where("bad_columns != ''"), quarantine)
-    return write_parquet(clean(judged.where("bad_columns = ''").drop("bad_columns"), rules), silver), set_aside
+    # A filter before the grouping would convert each value twice: once to judge it, once to keep it.
+    sound = (
+        enforce_types(judged, rules)
+        .groupBy(*map(column, rows.columns))
+        .agg(F.bool_or(F.col("bad_columns").isNull()).alias("_is_sound"))
+        .where("_is_sound")
+        .drop("_is_sound")
+    )
+    return write_parquet(sound, silver), set_aside
 
 
 @dataclass(frozen=True)
@@ -92,9 +106,10 @@ def clean_datasets(
         table = write_parquet(clean(own_files.table(summary.columns), rules), location)
         return CleanedDataset(summary.dataset, summary.file_count, summary.row_count, location, table)
 
+    files_of_each = files.by_dataset([summary.dataset for summary in datasets])
     with ThreadPoolExecutor(CONCURRENT_DATASETS) as pool:
         runs = [
             pool.submit(inheritable_thread_target(spark)(clean_one), summary, own_files)
-            for summary, own_files in zip(datasets, files.by_dataset([summary.dataset for summary in datasets]))
+            for summary, own_files in zip(datasets, files_of_each)
         ]
         return [run.result() for run in runs]

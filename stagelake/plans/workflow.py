@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from stagelake import sales
 from stagelake.operators.cleaning import TypeRules, clean
-from stagelake.plans.crawl import TableLayout, crawl_table, raw_table_sql, vanished_partitions
+from stagelake.plans.crawl import TableLayout, crawl_table, register_raw_text, vanished_partitions
 from stagelake.plans.extract import failed_urls, ingest_new_sources, ingest_raw, landed_files
 from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.lake import Lake
-from stagelake.plans.silver import build_silver, dataset_folder
+from stagelake.plans.silver import build_silver, dataset_of
 from stagelake.sources.catalog import table_name
-from stagelake.sources.locations import child, entry_names
 from stagelake.sources.results import report_findings
 from stagelake.sources.tables import write_parquet, write_partitioned
-from stagelake.sources.web import Web
+from stagelake.sources.web import LIVE_WEB, Web
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class StageFailed(RuntimeError):
 class RegistrationFailed(RuntimeError):
     """All data was written, but the tables of some stages could not be registered."""
 
-    def __init__(self, errors: Mapping[str, Exception]):
+    def __init__(self, errors: Mapping[str, BaseException]):
         super().__init__(f"the data is complete, but these stages are not registered: {', '.join(errors)}")
         self.errors = dict(errors)
 
@@ -58,16 +59,23 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
+def _registered_tables(registrations: Mapping[str, Future[str]]) -> dict[str, str]:
+    errors = {stage: outcome.exception() for stage, outcome in registrations.items() if outcome.exception()}
+    if errors:
+        raise RegistrationFailed(errors) from next(iter(errors.values()))
+    return {stage: outcome.result() for stage, outcome in registrations.items()}
+
+
 def run_workflow(
     urls: DataFrame,
     root: str,
     database: str,
     *,
-    dataset: str = "sales",
+    dataset: str = sales.DATASET,
     columns: Sequence[str] = sales.COLUMNS,
     rules: TypeRules = sales.TYPE_RULES,
     by: Sequence[str] = BY_COUNTRY,
-    web: Web = Web(),
+    web: Web = LIVE_WEB,
     resume: bool = False,
 ) -> WorkflowRun:
     """Take the listed ZIP files to ``<dataset>_raw``, ``<dataset>_silver`` and ``<dataset>_gold``.
@@ -76,42 +84,35 @@ def run_workflow(
     and gold replace those of the last run. With ``resume``, URLs that have landed are not fetched again.
 
     A stage starts only once the one before has succeeded; there are no retries, and a failure raises
-    ``StageFailed``. A failed registration lets the data stages finish, then raises ``RegistrationFailed``.
+    ``StageFailed``. Each stage is registered while the next one runs, so a slow or failing catalog does
+    not hold up the data. A failed registration raises ``RegistrationFailed`` at the end.
     """
     lake = Lake(urls.sparkSession, root, database)
-    catalog, silver_folder, gold_folder = lake.database, child(lake.silver, dataset), child(lake.gold, dataset)
-    tables: dict[str, str] = {}
-    errors: dict[str, Exception] = {}
+    raw = lake.folder("raw", dataset)
+    extract = ingest_new_sources if resume else ingest_raw
+    registrations: dict[str, Future[str]] = {}
 
-    def register(stage: str, action: Callable[[str], str]) -> None:
-        try:
-            tables[stage] = action(table_name(dataset, stage))
-        except Exception as error:
-            log.error("the %s table could not be registered: %s", stage, error)
-            errors[stage] = error
+    with ThreadPoolExecutor(max_workers=1) as background:
 
-    with _stage("raw"):
-        outcomes = (ingest_new_sources if resume else ingest_raw)(urls, lake.raw, web)
-        files = landed_files(outcomes, lake.raw)
-        report_findings(files.refused(), lake.reports, "refused_files")
-        text_columns = dict.fromkeys([*columns, *files.columns()], "string")
+        def register(stage: str, action: Callable[[], str]) -> None:
+            registrations[stage] = background.submit(inheritable_thread_target(lake.spark)(action))
 
-    def raw_view(table: str) -> str:
-        return catalog.register_view(table, raw_table_sql(files.records_sql(catalog, table), text_columns), stage="raw")
+        with _stage("raw"):
+            outcomes = extract(urls, raw, web)
+            files = landed_files(outcomes, raw)
+            report_findings(files.refused(), lake.folder("reports", dataset), "refused_files")
+            names = files.columns(first=columns)
+        register("raw", lambda: register_raw_text(files, lake.database, table_name(dataset, "raw"), names))
 
-    register("raw", raw_view)
+        with _stage("silver"):
+            silver = write_parquet(clean(files.table(names), rules), lake.folder("silver", dataset))
+        register("silver", lambda: lake.register("silver", dataset, silver.schema))
 
-    with _stage("silver"):
-        silver = write_parquet(clean(files.table(list(text_columns)), rules), silver_folder)
-    register("silver", lambda table: catalog.register_table(table, silver_folder, silver.schema, stage="silver"))
+        with _stage("gold"):
+            write_partitioned(silver, lake.folder("gold", dataset), by)
+        register("gold", lambda: lake.register("gold", dataset, silver.schema, by))
 
-    with _stage("gold"):
-        write_partitioned(silver, gold_folder, by)
-    register("gold", lambda table: catalog.register_table(table, gold_folder, silver.schema, stage="gold", partition_by=by))
-
-    if errors:
-        raise RegistrationFailed(errors) from next(iter(errors.values()))
-    return WorkflowRun(tables, failed_urls(outcomes))
+    return WorkflowRun(_registered_tables(registrations), failed_urls(outcomes))
 
 
 def full_refresh(
@@ -126,28 +127,17 @@ def full_refresh(
     Partitions that the export no longer fills lose their folders. They are reported, and stay in the
     catalog. Returns the full table name of both stages.
     """
-    dataset = raw_file_name.partition(".")[0]
-    silver_folder, gold_folder = dataset_folder(lake.silver, raw_file_name), dataset_folder(lake.gold, raw_file_name)
-    silver = build_silver(lake.spark, raw_file_name, lake.raw, lake.silver, rules, **csv_options)
+    spark, dataset = lake.spark, dataset_of(raw_file_name)
+    silver = build_silver(spark, raw_file_name, lake.raw, lake.silver, rules, **csv_options)
+    silver_folder = lake.folder("silver", dataset)
     silver_table = crawl_table(lake.database, table_name(dataset, "silver"), silver_folder, "silver")
 
-    was_published = lake.spark.catalog.tableExists(f"{lake.database.name}.{table_name(dataset, 'gold')}")
+    was_published = spark.catalog.tableExists(lake.table("gold", dataset))
+    gold_folder = lake.folder("gold", dataset)
     write_partitioned(silver, gold_folder, by)
     layout = TableLayout(silver.schema, tuple(by))
-    gold_table = crawl_table(lake.database, table_name(dataset, "gold"), gold_folder, "gold", when_empty=layout)
+    gold_table = crawl_table(lake.database, table_name(dataset, "gold"), gold_folder, "gold", layout)
     if was_published and by:
-        report_findings(vanished_partitions(lake.spark, gold_table, gold_folder), lake.reports, "vanished_partitions")
+        vanished = vanished_partitions(spark, gold_table, gold_folder)
+        report_findings(vanished, lake.folder("reports", dataset), "vanished_partitions")
     return {"silver": silver_table, "gold": gold_table}
-
-
-def crawl_lake(lake: Lake) -> list[str]:
-    """Register each dataset folder of silver and gold that holds a table, and return the full names."""
-    registered = []
-    for stage, folder in (("silver", lake.silver), ("gold", lake.gold)):
-        datasets = [name for name in entry_names(lake.spark, folder) if not name.startswith(("_", "."))]
-        for dataset, table in table_names(sorted(datasets), stage).items():
-            try:
-                registered.append(crawl_table(lake.database, table, child(folder, dataset), stage))
-            except FileNotFoundError as nothing_there:
-                log.warning("%s", nothing_there)
-    return registered

@@ -28,8 +28,9 @@ SALES_OF_TWO_COUNTRIES = """
 
 def _store_gold(spark: SparkSession, tables: str) -> tuple[Lake, str, crawl.TableLayout]:
     lake, rows = Lake.scratch(spark), cleaned_sales(spark, tables)
-    write_partitioned(rows, f"{lake.gold}/sales", BY_COUNTRY)
-    return lake, f"{lake.gold}/sales", crawl.TableLayout(rows.schema, BY_COUNTRY)
+    folder = lake.folder("gold", sales.DATASET)
+    write_partitioned(rows, folder, BY_COUNTRY)
+    return lake, folder, crawl.TableLayout(rows.schema, BY_COUNTRY)
 
 
 def crawl_raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,17 +39,21 @@ def crawl_raw(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def crawl_silver(spark: SparkSession, tables: str) -> DataFrame:
-    """Put ``parquet_files`` into silver, merge each dataset's schemas, and register those without a conflict."""
+    """Merge the schemas of each dataset in ``parquet_files``, and register those without a conflict."""
     lake, file_name = Lake.scratch(spark), F.format_string("part-%d.parquet", "file_id")
     files = store_files(load(spark, tables, "parquet_files"), lake.silver, "dataset", file_name)
     return crawl.crawl_silver(files, lake.database, lake.reports)
 
 
 def crawl_gold(spark: SparkSession, tables: str) -> DataFrame:
-    """Register gold from its files and folders alone, and sum up each partition that the catalog then lists."""
+    """Register gold from its files and folders alone, and sum up each partition that the catalog lists."""
     lake, folder, layout = _store_gold(spark, tables)
     table = crawl.crawl_table(lake.database, "sales_gold", folder, "gold", when_empty=layout)
-    totals = spark.table(table).groupBy("country").agg(F.count("*").alias("row_count"), F.sum("total_profit").alias("total_profit"))
+    totals = (
+        spark.table(table)
+        .groupBy("country")
+        .agg(F.count("*").alias("row_count"), F.sum("total_profit").alias("total_profit"))
+    )
     partitions = catalog.list_partitions(spark, table, BY_COUNTRY).drop("folder")
     return join_null_safe(partitions, totals, BY_COUNTRY, "left").fillna(0, "row_count")
 
@@ -61,8 +66,8 @@ def discover_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 def register_table(spark: SparkSession, tables: str) -> DataFrame:
     """Register gold under the declared sales schema, and describe its columns with their filled counts."""
-    lake, folder, _ = _store_gold(spark, tables)
-    table = lake.database.register_table("sales_gold", folder, sales.SCHEMA, stage="gold", partition_by=BY_COUNTRY)
+    lake, _, _ = _store_gold(spark, tables)
+    table = lake.register("gold", sales.DATASET, sales.SCHEMA, BY_COUNTRY)
     counts = spark.table(table).agg(*(F.count(name).alias(name) for name in sales.COLUMNS))
     columns = catalog.describe_columns(spark, table)
     filled = counts.unpivot([], None, "column_name", "filled_count")
@@ -70,7 +75,7 @@ def register_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def query_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Ask gold, by name and with parameters, for two countries' sales in 2023. Only their folders are read."""
+    """Ask gold by name, with parameters, for two countries' sales in 2023. Only their folders are read."""
     parameters = {
         "table": publish_gold(cleaned_sales(spark, tables), Lake.scratch(spark)),
         "first_country": "Valdravia",
@@ -82,15 +87,17 @@ def query_tables(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refresh_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Recrawl the raw datasets, store their updated schemas, and list the changes against ``catalog_columns``."""
+    """Recrawl the raw datasets, store their schemas, and list the changes against ``catalog_columns``."""
     lake, registered = Lake.scratch(spark), load(spark, tables, "catalog_columns")
-    return crawl.refresh_schema(raw_files(spark, tables), registered, lake.database, f"{lake.root}/catalog_columns")
+    target = f"{lake.root}/catalog_columns"
+    return crawl.refresh_schema(raw_files(spark, tables), registered, lake.database, target)
 
 
 def discover_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Find the gold partitions in a storage listing, and store the partition list with the new ones added."""
     objects, registered = load(spark, tables, "stage_objects"), load(spark, tables, "catalog_partitions")
-    return inventory.discover_partitions(objects, registered, f"{Lake.scratch(spark).root}/catalog_partitions")
+    target = f"{Lake.scratch(spark).root}/catalog_partitions"
+    return inventory.discover_partitions(objects, registered, target)
 
 
 def missing_partitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,3 +109,13 @@ def missing_partitions(spark: SparkSession, tables: str) -> DataFrame:
 def stage_storage_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report bytes, small files and leftovers per stage and dataset, to steer compaction and clean-up."""
     return inventory.stage_storage_report(load(spark, tables, "stage_objects"))
+
+
+def stale_stages(spark: SparkSession, tables: str) -> DataFrame:
+    """Show for each dataset whether silver or gold lags behind the stage before it and must be rerun."""
+    return inventory.stale_stages(load(spark, tables, "stage_objects"))
+
+
+def partition_scan_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Show for each gold dataset how much reading its country folders save over scanning it whole."""
+    return inventory.partition_scan_sizes(load(spark, tables, "stage_objects"))

@@ -9,7 +9,18 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagelake.queries import catalog, estimates, files, ingestion, quality, reports, stages, steps, streams, updates
+from stagelake.queries import (
+    catalog,
+    estimates,
+    files,
+    ingestion,
+    quality,
+    reports,
+    stages,
+    steps,
+    streams,
+    updates,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +40,7 @@ _SHARED_RELATIONS = (
     "csv_headers",
     "csv_cells",
     "raw_columns",
+    "stored_files",
 )
 
 
@@ -49,8 +61,10 @@ def stated_in_sql() -> list[str]:
 
 def equivalent_sql(name: str) -> str:
     """One DuckDB statement over the input tables that returns the same rows as a query."""
-    statement, definitions = (_SQL_FOLDER / f"{name}.sql").read_text("utf-8"), []
+    statement = (_SQL_FOLDER / f"{name}.sql").read_text("utf-8")
+    definitions: list[str] = []
     for relation in reversed(_SHARED_RELATIONS):
         if re.search(rf"\b{relation}\b", " ".join([statement, *definitions])):
-            definitions.insert(0, f"{relation} AS (\n{(_SQL_FOLDER / 'shared' / f'{relation}.sql').read_text('utf-8')})")
+            definition = (_SQL_FOLDER / "shared" / f"{relation}.sql").read_text("utf-8")
+            definitions.insert(0, f"{relation} AS (\n{definition})")
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement

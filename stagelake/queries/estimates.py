@@ -19,6 +19,8 @@ from stagelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+PERCENTILES = (1, 25, 50, 75, 99)
+
 # Shipping time is learned from orders before this day, and predicted for the others.
 RECENT_ORDERS_START = date(2024, 1, 1)
 
@@ -37,7 +39,7 @@ def approx_distinct_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_profit_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how the profit per order line is distributed in each region."""
-    found = sketches.approx_quantiles(cleaned_sales(spark, tables), ["region"], "total_profit", [1, 25, 50, 75, 99])
+    found = sketches.approx_quantiles(cleaned_sales(spark, tables), ["region"], "total_profit", PERCENTILES)
     return found.selectExpr("region", "percentile_rank", "count AS line_count", "total_profit AS profit")
 
 
@@ -54,7 +56,9 @@ def forecast_monthly_profit(spark: SparkSession, tables: str) -> DataFrame:
 def predict_shipping_days(spark: SparkSession, tables: str) -> DataFrame:
     """Learn shipping time from earlier orders, store the model, and predict it for recent ones."""
     lake, is_recent = Lake.scratch(spark), F.col("order_date") >= RECENT_ORDERS_START
-    silver = materialize(cleaned_sales(spark, tables).select("order_id", "order_date", "ship_date", *FEATURES))
+    silver = materialize(
+        cleaned_sales(spark, tables).select("order_id", "order_date", "ship_date", *FEATURES)
+    )
     model = ShippingModel.train(silver.where(~is_recent))
     model.save(spark, f"{lake.root}/models/shipping")
 
@@ -67,12 +71,13 @@ def predict_shipping_days(spark: SparkSession, tables: str) -> DataFrame:
         sales.shipping_days().alias("actual_days"),
         model.predicted_days().alias("predicted_days"),
     )
-    log.info("shipping model: %s", save_result(model.errors(predictions), lake.reports, "shipping_errors").first())
+    report = save_result(model.errors(predictions), lake.reports, "shipping_errors")
+    log.info("shipping model: %s", report.first())
     return predictions
 
 
 def impute_item_type(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn the kind of goods from price and cost, and propose it for held-out lines and those that lack one."""
+    """Learn the kind of goods from price and cost, and propose it for held-out and unlabelled lines."""
     columns = ["order_id", "order_date", "unit_price", "unit_cost", "item_type"]
     silver = materialize(cleaned_sales(spark, tables).select(*columns))
     usable = silver.where("order_date IS NOT NULL AND unit_price > 0 AND unit_cost > 0")

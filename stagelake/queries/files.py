@@ -54,7 +54,7 @@ def group_compatible_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def detect_file_formats(spark: SparkSession, tables: str) -> DataFrame:
-    """Classify all downloads, raw files and silver files by content: format, compression, encoding and dialect."""
+    """Classify all downloaded, raw and silver files by content: format, compression, encoding, dialect."""
 
     def unlabelled(source: str, key: str, body: Column) -> DataFrame:
         file_id = F.col(key).cast("string").alias("file_id")

@@ -17,7 +17,7 @@ FIRST_RUN_AT = "TIMESTAMP_NTZ '2025-02-15 00:00:00'"
 
 
 def fetch_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Download the listed URLs into raw, bytes unchanged, and give the outcome for each entry of the list."""
+    """Download the listed URLs into raw, bytes unchanged, and give the outcome of each entry."""
     sources = load(spark, tables, "source_urls")
     downloads = web.fetch_files(sources, f"{Lake.scratch(spark).raw}/archives", recorded_web(spark, tables))
     outcomes = broadcast_if_small(downloads.select("url", "status", "size_bytes", "sha256"))
@@ -39,7 +39,7 @@ def select_members(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unzip_archives(spark: SparkSession, tables: str) -> DataFrame:
-    """Store all downloads, unpack their CSV files at any depth into raw, and report the rejected archives."""
+    """Store all downloads, unpack their CSV files at any depth into raw, and report rejected archives."""
     lake, downloaded = Lake.scratch(spark), load(spark, tables, "remote_files").where("http_status = 200")
     stored = web.fetch_files(downloaded, f"{lake.raw}/archives", web.Web(responses=downloaded))
     outcomes = archives.unzip_archives(stored, f"{lake.raw}/csv")
@@ -47,22 +47,26 @@ def unzip_archives(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.where("status = 'landed'").select("url", "member", "file_name", "size_bytes", "sha256")
 
 
+def _ingest(spark: SparkSession, tables: str, raw: str) -> DataFrame:
+    return extract.ingest_raw(load(spark, tables, "source_urls"), raw, recorded_web(spark, tables))
+
+
 def ingest_raw(spark: SparkSession, tables: str) -> DataFrame:
     """Run the extract job on the URL list: one row per landed file, and one per URL that landed nothing."""
-    outcomes = extract.ingest_raw(load(spark, tables, "source_urls"), Lake.scratch(spark).raw, recorded_web(spark, tables))
-    return outcomes.drop("path", "error")
+    return _ingest(spark, tables, Lake.scratch(spark).raw).drop("path", "error")
 
 
 def ingest_new_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """Extract the list as it stood in mid-February, then only what is new or failed; give each URL's history."""
-    raw, sources, source_web = Lake.scratch(spark).raw, load(spark, tables, "source_urls"), recorded_web(spark, tables)
-    extract.ingest_new_sources(sources.where(f"listed_at < {FIRST_RUN_AT}"), raw, source_web)
-    extract.ingest_new_sources(sources, raw, source_web)
+    """Extract the list as of mid-February, then only what is new or failed; give each URL's history."""
+    raw = Lake.scratch(spark).raw
+    sources, responses = load(spark, tables, "source_urls"), recorded_web(spark, tables)
+    extract.ingest_new_sources(sources.where(f"listed_at < {FIRST_RUN_AT}"), raw, responses)
+    extract.ingest_new_sources(sources, raw, responses)
     return extract.source_history(spark, raw)
 
 
 def source_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Show the rows and profit that each source alone adds, which exposes those that only repeat others."""
     raw = Lake.scratch(spark).raw
-    outcomes = extract.ingest_raw(load(spark, tables, "source_urls"), raw, recorded_web(spark, tables))
-    return with_types(audits.source_overlap(extract.landed_files(outcomes, raw)), own_profit=MONEY_TOTAL)
+    files = extract.landed_files(_ingest(spark, tables, raw), raw)
+    return with_types(audits.source_overlap(files), own_profit=MONEY_TOTAL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelake import sales
-from stagelake.sources.csv_files import PackedCsv
+from stagelake.sources.packed_csv import PackedCsv
 from stagelake.sources.tables import scan_parquet
 from stagelake.sources.web import Web
 

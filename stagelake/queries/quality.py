@@ -17,7 +17,8 @@ from stagelake.sources.tables import write_parquet
 
 def parse_date_any(spark: SparkSession, tables: str) -> DataFrame:
     """Show how each distinct date text is read when the known formats are tried in turn."""
-    return profiling.date_readings(load(spark, tables, "raw_sales"), ["order_date", "ship_date"], sales.KNOWN_DATE_FORMATS)
+    rows = load(spark, tables, "raw_sales")
+    return profiling.date_readings(rows, ["order_date", "ship_date"], sales.KNOWN_DATE_FORMATS)
 
 
 def conversion_losses(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +39,8 @@ def profile_columns(spark: SparkSession, tables: str) -> DataFrame:
 def partition_key_skew(spark: SparkSession, tables: str) -> DataFrame:
     """Compare candidate partition keys for gold by the number and evenness of their folders."""
     rows = cleaned_sales(spark, tables).selectExpr("*", "year(order_date) AS order_year")
-    return profiling.partition_key_skew(rows, [["country"], ["region"], ["item_type"], ["order_year"], ["country", "order_year"]])
+    candidates = [["country"], ["region"], ["item_type"], ["order_year"], ["country", "order_year"]]
+    return profiling.partition_key_skew(rows, candidates)
 
 
 def quality_checks(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +51,7 @@ def quality_checks(spark: SparkSession, tables: str) -> DataFrame:
 
 def conflicting_order_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Find the order lines that survive cleaning in several versions, and so count more than once."""
-    return audits.conflicting_order_lines(cleaned_sales(spark, tables))
+    return audits.conflicting_order_lines(materialize(cleaned_sales(spark, tables)))
 
 
 def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,20 +62,24 @@ def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
 def reconcile_stages(spark: SparkSession, tables: str) -> DataFrame:
     """Store silver and gold, and prove per country that duplicates are all that was lost on the way."""
     lake, raw_sales = Lake.scratch(spark), load(spark, tables, "raw_sales")
-    silver = write_parquet(sales.cleaned(raw_sales), f"{lake.silver}/sales")
-    figures = audits.reconcile_stages(raw_sales, silver, build_gold(spark, "sales", lake.silver, lake.gold))
+    silver = write_parquet(sales.cleaned(raw_sales), lake.folder("silver", sales.DATASET))
+    gold = build_gold(spark, sales.DATASET, lake.silver, lake.gold)
+    figures = audits.reconcile_stages(raw_sales, silver, gold)
     return with_types(figures, **{name: MONEY_TOTAL for name in figures.columns if name.endswith("_profit")})
 
 
 def standardize_countries(spark: SparkSession, tables: str) -> DataFrame:
     """Publish gold under official country names and regions, so that each country has one folder."""
-    lake, rows = Lake.scratch(spark), sales.typed(load(spark, tables, "raw_sales"))
-    return countries.standardize_countries(rows, load(spark, tables, "country_names"), f"{lake.gold}/sales", lake.reports)
+    lake = Lake.scratch(spark)
+    rows, names = sales.typed(load(spark, tables, "raw_sales")), load(spark, tables, "country_names")
+    return countries.standardize_countries(rows, names, lake.folder("gold", sales.DATASET), lake.reports)
 
 
 def match_country_names(spark: SparkSession, tables: str) -> DataFrame:
     """Suggest the official country for each spelling that the list does not know."""
-    return countries.match_country_names(load(spark, tables, "raw_sales"), load(spark, tables, "country_names"))
+    return countries.match_country_names(
+        load(spark, tables, "raw_sales"), load(spark, tables, "country_names")
+    )
 
 
 def cluster_country_spellings(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,8 @@ def top_countries_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Publish gold, then query and save each region's three most profitable countries, in whole millions."""
     lake = Lake.scratch(spark)
     gold = spark.table(publish_gold(cleaned_sales(spark, tables), lake))
-    saved = results.save_result(reports.top_countries_by_region(gold), lake.results, "top_countries_by_region")
+    report = reports.top_countries_by_region(gold)
+    saved = results.save_result(report, lake.results, "top_countries_by_region")
     return with_types(saved, profit_millions="int").orderBy(ascending("region", "n"))
 
 

@@ -9,7 +9,8 @@ WITH RECURSIVE spellings AS (
            array_to_string(list_distinct(string_split(a.folded || b.folded, '')), '') AS letters,
            array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS codes,
            levenshtein(translate(a.folded, letters, codes), translate(b.folded, letters, codes)) AS edits
-    FROM spellings AS a JOIN spellings AS b ON a.folded = b.folded OR least(length(a.folded), length(b.folded)) >= 5
+    FROM spellings AS a JOIN spellings AS b
+      ON a.folded = b.folded OR least(length(a.folded), length(b.folded)) >= 5
 ), links AS (
     SELECT source, target FROM distances WHERE edits <= 1
 ), reached AS (
@@ -18,6 +19,7 @@ WITH RECURSIVE spellings AS (
     SELECT reached.source, links.target FROM reached JOIN links ON reached.target = links.source
 )
 SELECT own.spelling, own.row_count,
-       first(other.spelling ORDER BY other.row_count DESC, other.spelling) AS cluster_name, count(*) AS cluster_size
+       first(other.spelling ORDER BY other.row_count DESC, other.spelling) AS cluster_name,
+       count(*) AS cluster_size
 FROM spellings AS own JOIN reached ON own.spelling = source JOIN spellings AS other ON other.spelling = target
 GROUP BY own.spelling, own.row_count

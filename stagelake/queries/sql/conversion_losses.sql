@@ -1,19 +1,19 @@
-WITH cells AS (
-    SELECT 'order_date' AS column_name, raw.order_date AS text, order_date IS NOT NULL AS converted FROM typed_sales
+WITH cells (column_name, text, converted) AS (
+    SELECT 'order_date', raw.order_date, order_date IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'ship_date' AS column_name, raw.ship_date AS text, ship_date IS NOT NULL AS converted FROM typed_sales
+    SELECT 'ship_date', raw.ship_date, ship_date IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'units_sold' AS column_name, raw.units_sold AS text, units_sold IS NOT NULL AS converted FROM typed_sales
+    SELECT 'units_sold', raw.units_sold, units_sold IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'unit_price' AS column_name, raw.unit_price AS text, unit_price IS NOT NULL AS converted FROM typed_sales
+    SELECT 'unit_price', raw.unit_price, unit_price IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'unit_cost' AS column_name, raw.unit_cost AS text, unit_cost IS NOT NULL AS converted FROM typed_sales
+    SELECT 'unit_cost', raw.unit_cost, unit_cost IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'total_revenue' AS column_name, raw.total_revenue AS text, total_revenue IS NOT NULL AS converted FROM typed_sales
+    SELECT 'total_revenue', raw.total_revenue, total_revenue IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'total_cost' AS column_name, raw.total_cost AS text, total_cost IS NOT NULL AS converted FROM typed_sales
+    SELECT 'total_cost', raw.total_cost, total_cost IS NOT NULL FROM typed_sales
     UNION ALL
-    SELECT 'total_profit' AS column_name, raw.total_profit AS text, total_profit IS NOT NULL AS converted FROM typed_sales
+    SELECT 'total_profit', raw.total_profit, total_profit IS NOT NULL FROM typed_sales
 ), top_losses AS (
     SELECT column_name, text AS top_lost_text, count(*) AS losses
     FROM cells
@@ -22,7 +22,8 @@ WITH cells AS (
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, text) = 1
 )
 SELECT column_name, count(*) FILTER (coalesce(text, '') = '') AS missing_count,
-       count(*) FILTER (text != '' AND NOT converted) AS lost_count, count(*) FILTER (converted) AS converted_count,
+       count(*) FILTER (text != '' AND NOT converted) AS lost_count,
+       count(*) FILTER (converted) AS converted_count,
        top_lost_text, coalesce(losses, 0) AS top_lost_count
 FROM cells LEFT JOIN top_losses USING (column_name)
 GROUP BY ALL

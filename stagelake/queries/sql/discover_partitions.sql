@@ -1,9 +1,9 @@
 WITH folders AS (
     SELECT array_to_string(segments[1:3], '/') AS folder, segments[2] AS dataset, segments[3][9:] AS escaped,
-           count(*) AS file_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(modified_at) AS last_modified
-    FROM (SELECT *, string_split(object_path, '/') AS segments FROM stage_objects)
-    WHERE size_bytes > 0 AND NOT regexp_matches(object_path, '(^|/)[_.]')
-      AND len(segments) = 4 AND segments[1] = 'gold' AND starts_with(segments[3], 'country=')
+           count(*) AS file_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+           max(modified_at) AS last_modified
+    FROM stored_files
+    WHERE len(segments) = 4 AND segments[1] = 'gold' AND starts_with(segments[3], 'country=')
     GROUP BY ALL
 )
 SELECT folder, dataset,

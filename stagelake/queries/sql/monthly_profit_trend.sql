@@ -11,4 +11,5 @@ SELECT now.*,
        before.profit AS year_before,
        CAST(now.profit - before.profit AS DOUBLE) / nullif(CAST(abs(before.profit) AS DOUBLE), 0) AS growth
 FROM months AS now LEFT JOIN months AS before
-  ON now.country IS NOT DISTINCT FROM before.country AND before.order_month = now.order_month - INTERVAL 1 YEAR
+  ON now.country IS NOT DISTINCT FROM before.country
+ AND before.order_month = now.order_month - INTERVAL 1 YEAR

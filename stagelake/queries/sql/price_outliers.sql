@@ -7,6 +7,7 @@ WITH priced AS (
     HAVING count(*) >= 5
 )
 SELECT priced.* EXCLUDE (order_year), median_price,
-       CASE WHEN unit_price > 3 * median_price THEN 'high' WHEN 3 * unit_price < median_price THEN 'low' END AS direction
+       CASE WHEN unit_price > 3 * median_price THEN 'high'
+            WHEN 3 * unit_price < median_price THEN 'low' END AS direction
 FROM priced JOIN medians USING (item_type, order_year)
 WHERE median_price > 0 AND direction IS NOT NULL

@@ -4,7 +4,8 @@ WITH profiles AS (
         'distinct_count': count(DISTINCT COLUMNS(*)),
         'min_value': CAST(min(COLUMNS(*)) AS VARCHAR),
         'max_value': CAST(max(COLUMNS(*)) AS VARCHAR),
-        'max_length': max(CASE WHEN typeof(COLUMNS(*)) = 'VARCHAR' THEN length(COLUMNS(*)::VARCHAR)::INTEGER END)
+        'max_length': max(CASE WHEN typeof(COLUMNS(*)) = 'VARCHAR'
+                               THEN length(COLUMNS(*)::VARCHAR)::INTEGER END)
     }
     FROM silver
 )

@@ -1,4 +1,5 @@
-SELECT CAST(3 - bit_count(grouping(region, country, item_type)) AS INTEGER) AS depth, region, country, item_type,
+SELECT CAST(3 - bit_count(grouping(region, country, item_type)) AS INTEGER) AS depth,
+       region, country, item_type,
        count(*) AS line_count,
        CAST(sum(total_revenue) AS DECIMAL(20, 2)) AS total_revenue,
        CAST(sum(total_profit) AS DECIMAL(20, 2)) AS total_profit,

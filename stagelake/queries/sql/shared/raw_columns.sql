@@ -6,7 +6,8 @@ WITH named AS (
     SELECT dataset, column_name, count(text) AS filled_count,
            bool_and(regexp_full_match(text, '[+-]?\d{1,18}')) AS all_whole,
            bool_and(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) AS all_numbers
-    FROM (SELECT dataset, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS text FROM csv_cells)
+    FROM (SELECT dataset, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS text
+          FROM csv_cells)
     GROUP BY ALL
 )
 SELECT dataset, column_name,

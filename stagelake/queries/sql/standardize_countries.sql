@@ -1,5 +1,6 @@
 WITH official AS (
-    SELECT lower(trim(spelling, ' ')) AS folded, arg_min(country, spelling) AS name, arg_min(region, spelling) AS area
+    SELECT lower(trim(spelling, ' ')) AS folded,
+           arg_min(country, spelling) AS name, arg_min(region, spelling) AS area
     FROM country_names
     GROUP BY ALL
 )

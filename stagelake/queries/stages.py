@@ -16,6 +16,7 @@ from stagelake.plans.lake import Lake
 from stagelake.plans.reports import most_profitable_line_first
 from stagelake.queries.inputs import MONEY_TOTAL, cleaned_sales, load, raw_files, recorded_web
 from stagelake.sources.results import write_csv
+from stagelake.sources.scratch import materialize
 from stagelake.sources.tables import write_parquet
 
 EXPORT_NAME = "sales.csv"
@@ -60,7 +61,7 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     def rows_per_country(table: str, name: str) -> DataFrame:
         return spark.table(table).groupBy("country").agg(F.count("*").alias(name))
 
-    before = write_parquet(rows_per_country(publish("raw_sales")["gold"], "rows_before"), f"{lake.results}/before")
+    before = materialize(rows_per_country(publish("raw_sales")["gold"], "rows_before"))
     refreshed = publish("sales_updates")
     folders = partition_folders(spark, silver.dataset_folder(lake.gold, EXPORT_NAME), "country")
     return (
@@ -101,14 +102,18 @@ def clean_datasets(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Write silver from the sound rows only, and return the quarantine with each row's bad columns."""
     lake = Lake.scratch(spark)
-    raw_sales = load(spark, tables, "raw_sales")
-    _, quarantine = silver.quarantine_bad_rows(raw_sales, f"{lake.silver}/sales", f"{lake.root}/quarantine/sales")
+    _, quarantine = silver.quarantine_bad_rows(
+        load(spark, tables, "raw_sales"),
+        silver=lake.folder("silver", sales.DATASET),
+        quarantine=lake.folder("quarantine", sales.DATASET),
+    )
     return quarantine
 
 
 def repartition_by_period(spark: SparkSession, tables: str) -> DataFrame:
     """Publish gold in folders by order year and month, and sum each folder up."""
-    written = gold.repartition_by_period(cleaned_sales(spark, tables), f"{Lake.scratch(spark).gold}/sales_by_period")
+    target = Lake.scratch(spark).folder("gold", "sales_by_period")
+    written = gold.repartition_by_period(cleaned_sales(spark, tables), target)
     return written.groupBy("order_year", "order_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("country").alias("country_count"),
@@ -119,4 +124,5 @@ def repartition_by_period(spark: SparkSession, tables: str) -> DataFrame:
 def sorted_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export all cleaned rows by region, most profitable first, each with its position."""
     order = ascending("region") + most_profitable_line_first()
-    return gold.export_sorted(cleaned_sales(spark, tables), f"{Lake.scratch(spark).results}/sorted_sales", order)
+    target = f"{Lake.scratch(spark).results}/sorted_sales"
+    return gold.export_sorted(cleaned_sales(spark, tables), target, order)

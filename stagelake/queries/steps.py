@@ -32,10 +32,14 @@ def write_parquet(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_partitioned(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the cleaned sales with one folder per region, and return what the table holds."""
-    rows, folder = cleaned_sales(spark, tables), f"{Lake.scratch(spark).gold}/sales_by_region"
-    parquet.write_partitioned(rows, folder, ["region"])
-    return parquet.scan_parquet(spark, folder, rows.schema)
+    """Store the cleaned sales with one folder per region, and return what the table holds.
+
+    Regions are free text, which may be too long to name a folder, so the folders get a derived name.
+    """
+    folder = Lake.scratch(spark).folder("gold", "sales_by_region")
+    rows = cleaned_sales(spark, tables).withColumn("region_folder", names.storable_name("region"))
+    parquet.write_partitioned(rows, folder, ["region_folder"])
+    return parquet.scan_parquet(spark, folder, rows.schema).drop("region_folder")
 
 
 def enforce_types(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +81,8 @@ def scale_to_int(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_file_name(spark: SparkSession, tables: str) -> DataFrame:
     """Give the name under which each listed URL's download is kept."""
-    return load(spark, tables, "source_urls").select("source_id", "url", names.url_file_name("url").alias("file_name"))
+    sources = load(spark, tables, "source_urls")
+    return sources.select("source_id", "url", names.url_file_name("url").alias("file_name"))
 
 
 def safe_file_name(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,12 +93,14 @@ def safe_file_name(spark: SparkSession, tables: str) -> DataFrame:
 
 def dataset_name(spark: SparkSession, tables: str) -> DataFrame:
     """Give the dataset that each raw file belongs to."""
-    return load(spark, tables, "raw_files").select("file_id", "file_name", names.dataset_name("file_name").alias("dataset"))
+    files = load(spark, tables, "raw_files")
+    return files.select("file_id", "file_name", names.dataset_name("file_name").alias("dataset"))
 
 
 def project_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Add the margin per unit to each cleaned sales row."""
-    return cleaned_sales(spark, tables).select("*", (F.col("unit_price") - F.col("unit_cost")).alias("unit_margin"))
+    margin = F.col("unit_price") - F.col("unit_cost")
+    return cleaned_sales(spark, tables).select("*", margin.alias("unit_margin"))
 
 
 def filter_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,26 +108,29 @@ def filter_rows(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned_sales(spark, tables).where(F.col("total_profit") < 0)
 
 
+def _profit_by(spark: SparkSession, tables: str, *keys: str) -> DataFrame:
+    return with_types(sum_by(cleaned_sales(spark, tables), keys, "total_profit"), total_profit=MONEY_TOTAL)
+
+
 def sum_by_key(spark: SparkSession, tables: str) -> DataFrame:
     """Give the exact profit of each region."""
-    return with_types(sum_by(cleaned_sales(spark, tables), ["region"], "total_profit"), total_profit=MONEY_TOTAL)
+    return _profit_by(spark, tables, "region")
 
 
 def sum_by_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Give the exact profit of each region and country."""
-    totals = sum_by(cleaned_sales(spark, tables), ["region", "country"], "total_profit")
-    return with_types(totals, total_profit=MONEY_TOTAL)
+    return _profit_by(spark, tables, "region", "country")
 
 
 def sort_descending(spark: SparkSession, tables: str) -> DataFrame:
     """List all orders by profit, largest first."""
-    totals = with_types(sum_by(cleaned_sales(spark, tables), ["order_id"], "total_profit"), total_profit=MONEY_TOTAL)
-    return totals.orderBy(descending("total_profit") + ascending("order_id"))
+    return _profit_by(spark, tables, "order_id").orderBy(descending("total_profit") + ascending("order_id"))
 
 
 def sort_multi_key(spark: SparkSession, tables: str) -> DataFrame:
     """List all countries by region, and within a region by profit, largest first."""
-    return sum_by_keys(spark, tables).orderBy(ascending("region") + descending("total_profit") + ascending("country"))
+    order = ascending("region") + descending("total_profit") + ascending("country")
+    return _profit_by(spark, tables, "region", "country").orderBy(order)
 
 
 def top_n_per_group(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,21 +22,23 @@ def stream_archives_to_gold(spark: SparkSession, tables: str) -> DataFrame:
     lake, downloads, settings = _replayed(spark, tables, "remote_files")
     for stream in stages.stream_archives_to_gold(downloads, lake, settings):
         stream.awaitTermination()
-    return spark.table(f"{lake.database.name}.sales_gold").select(*sales.COLUMNS)
+    return spark.table(lake.table("gold", sales.DATASET)).select(*sales.COLUMNS)
 
 
 def stream_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the updates as they arrive, keeping silver free of duplicates across batches."""
     lake, updates, settings = _replayed(spark, tables, "sales_updates")
-    stages.stream_silver(updates, f"{lake.silver}/sales", settings).awaitTermination()
-    return scan_parquet_or_empty(spark, f"{lake.silver}/sales", sales.SCHEMA)
+    silver = lake.folder("silver", sales.DATASET)
+    stages.stream_silver(updates, silver, settings).awaitTermination()
+    return scan_parquet_or_empty(spark, silver, sales.SCHEMA)
 
 
 def stream_upsert_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Keep gold at the current version of each order line while corrections arrive out of order."""
     lake, updates, settings = _replayed(spark, tables, "sales_updates")
-    stages.stream_upsert_gold(updates, f"{lake.gold}/sales", f"{lake.reports}/rejected", settings).awaitTermination()
-    return scan_parquet_or_empty(spark, f"{lake.gold}/sales", f"{sales.SCHEMA}, update_id bigint, deliveries bigint")
+    gold = lake.folder("gold", sales.DATASET)
+    stages.stream_upsert_gold(updates, gold, f"{lake.reports}/rejected", settings).awaitTermination()
+    return scan_parquet_or_empty(spark, gold, f"{sales.SCHEMA}, update_id bigint, deliveries bigint")
 
 
 def stream_profit_by_region(spark: SparkSession, tables: str) -> DataFrame:

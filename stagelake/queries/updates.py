@@ -20,7 +20,8 @@ FIRST_LOAD_AT = "TIMESTAMP_NTZ '2025-02-15 00:00:00'"
 
 def append_new_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Store silver, then add the updates received before and since mid-February without rebuilding it."""
-    silver, updates = f"{Lake.scratch(spark).silver}/sales", load(spark, tables, "sales_updates")
+    silver = Lake.scratch(spark).folder("silver", sales.DATASET)
+    updates = load(spark, tables, "sales_updates")
     is_early = F.col("received_at") < F.expr(FIRST_LOAD_AT)
     incremental.append_new_rows(cleaned_sales(spark, tables), silver, batch_number=0)
     incremental.append_new_rows(sales.cleaned(updates.where(is_early)), silver, batch_number=1)
@@ -30,13 +31,15 @@ def append_new_rows(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Store gold, then merge corrections and new lines into it, rewriting only the countries they touch."""
     lake = Lake.scratch(spark)
-    gold = f"{lake.gold}/sales"
+    gold = lake.folder("gold", sales.DATASET)
     write_partitioned(cleaned_sales(spark, tables), gold, BY_COUNTRY)
-    return incremental.upsert_gold(load(spark, tables, "sales_updates"), gold, f"{lake.reports}/rejected").drop("sent_at")
+    merged = incremental.upsert_gold(load(spark, tables, "sales_updates"), gold, f"{lake.reports}/rejected")
+    return merged.drop("sent_at")
 
 
 def snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Compare gold before and after the updates, to show where rows and profit were restated."""
     old = materialize(cleaned_sales(spark, tables))
     updates = enforce_types(load(spark, tables, "sales_updates"), sales.TYPE_RULES)
-    return incremental.snapshot_diff(old, apply_updates(old, updates, sales.LINE_KEY, sales.VERSION_COLUMNS))
+    new = apply_updates(old, updates, sales.LINE_KEY, sales.VERSION_COLUMNS)
+    return incremental.snapshot_diff(old, new)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from stagelake.functions.conversion import parse_date, to_decimal, to_int
 from stagelake.operators.cleaning import TypeRules, clean, enforce_types
 
+DATASET = "sales"
+
 # The columns of an export, in order, with their types once cleaned.
 TYPES = {
     "region": "string",

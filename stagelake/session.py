@@ -11,16 +11,30 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Statements may quote names in the standard way, as in FROM "sales_gold".
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def _local_settings(cores: int) -> dict[str, str]:
+    """Spark's defaults assume a cluster: 200 tasks per shuffle, and one task per folder that it lists."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # With one class loader for all sessions, generated code is compiled once.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def build_session(
     app_name: str = "stagelake", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
-    if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    local = _local_settings(local_cores) if local_cores else {}
+    chosen = {**SETTINGS, **local, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

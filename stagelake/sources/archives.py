@@ -7,17 +7,18 @@ take, and the unpacking is spread by packs of members, so that a large archive i
 from __future__ import annotations
 
 import zipfile
-from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.functions.names import dataset_name, landing_path, safe_file_name
 from stagelake.operators.partitioning import spread_by
-from stagelake.sources.files import DAMAGE, FileRow, chunks, map_files, open_file, write_file
+from stagelake.sources.file_io import DAMAGE, FileRow, chunks, open_file, publish_file, stage_file
+from stagelake.sources.files import map_files
 from stagelake.sources.locations import qualified
-from stagelake.sources.scratch import materialize
+from stagelake.sources.scratch import materialize, temporary_folder
 
 PACK_BYTES = 128 << 20
 
@@ -25,6 +26,22 @@ PACK_BYTES = 128 << 20
 _MIN_MEMBER_BYTES = 64 << 10
 
 
+def _read_directory(archive: FileRow, pack_bytes: int) -> Iterator[FileRow]:
+    try:
+        with open_file(archive) as stream, zipfile.ZipFile(stream) as opened:
+            entries = opened.infolist()
+    except DAMAGE as error:
+        yield {"error": repr(error)}
+        return
+    if not entries:
+        yield {}
+    bytes_before = 0
+    for position, entry in enumerate(entries, start=1):
+        pack = bytes_before // pack_bytes
+        yield {"position": position, "member": entry.filename, "size_bytes": entry.file_size, "pack": pack}
+        bytes_before += max(entry.file_size, _MIN_MEMBER_BYTES)
+
+
 def list_members(archives: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Read each archive's directory without unpacking anything.
 
@@ -32,25 +49,8 @@ def list_members(archives: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame
     which groups neighbours up to ``pack_bytes``. An archive that is empty or unreadable gives one row
     without a member; an unreadable one has an ``error``.
     """
-
-    def read_directory(archive: FileRow) -> Iterator[FileRow]:
-        try:
-            with open_file(archive) as stream, zipfile.ZipFile(stream) as opened:
-                entries = opened.infolist()
-        except DAMAGE as error:
-            yield {"error": repr(error)}
-            return
-        if not entries:
-            yield {}
-        bytes_before = 0
-        for position, entry in enumerate(entries, start=1):
-            pack = bytes_before // pack_bytes
-            yield {"position": position, "member": entry.filename, "size_bytes": entry.file_size, "pack": pack}
-            bytes_before += max(entry.file_size, _MIN_MEMBER_BYTES)
-
-    return map_files(
-        archives, read_directory, "position int, member string, size_bytes bigint, pack bigint, error string"
-    )
+    entry = "position int, member string, size_bytes bigint, pack bigint, error string"
+    return map_files(archives, partial(_read_directory, pack_bytes=pack_bytes), entry)
 
 
 def select_members(members: DataFrame, suffix: str = ".csv", nested: bool = False) -> DataFrame:
@@ -60,79 +60,96 @@ def select_members(members: DataFrame, suffix: str = ".csv", nested: bool = Fals
     their base name, so that ``../x.csv`` cannot leave the destination.
     """
     member = F.col("member")
-    selected = F.coalesce(member.endswith(suffix) & (F.lit(nested) | ~member.contains("/")), F.lit(False))
+    is_reachable = F.lit(nested) | ~member.contains("/")
+    selected = F.coalesce(member.endswith(suffix) & is_reachable, F.lit(False))
     file_name = F.when(selected, safe_file_name(F.substring_index(member, "/", -1)))
-    return members.withColumns({"selected": selected, "file_name": file_name, "dataset": dataset_name(file_name)})
-
+    return members.withColumns(
+        {"selected": selected, "file_name": file_name, "dataset": dataset_name(file_name)}
+    )
 
-def _packs(members: DataFrame, *details: str) -> DataFrame:
-    packs = spread_by(members, "url", "pack").groupBy("url", "pack", "path")
-    return packs.agg(F.collect_list(F.struct("position", *details)).alias("members"))
 
+def _unpack(pack: FileRow, staging: str) -> Iterator[FileRow]:
+    """Stage a pack's selected members. The others are read too: reaching the end verifies a checksum.
 
-def _find_damage(pack: FileRow) -> Iterator[FileRow]:
-    """Unpack a pack's members into nothing; reaching the end of one verifies its checksum."""
+    The last row has no file. It holds the ``error``, if there was one.
+    """
     try:
         with open_file(pack) as stream, zipfile.ZipFile(stream) as opened:
             for member in pack["members"]:
                 with opened.open(opened.infolist()[member["position"] - 1]) as content:
-                    deque(chunks(content), maxlen=0)
+                    if member["selected"]:
+                        yield {**member, **stage_file(chunks(content), staging)}
+                    for _ in chunks(content):
+                        pass
     except DAMAGE as error:
         yield {"error": repr(error)}
+    else:
+        yield {}
+
+
+def _stage_members(members: DataFrame, staging: str) -> DataFrame:
+    member = F.when(F.col("position").isNotNull(), F.struct("position", "member", "selected", "file_name"))
+    packs = (
+        spread_by(members, "url", "pack")
+        .groupBy("url", "pack", "path")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+    )
+    staged = "member string, file_name string, staged string, size_bytes bigint, sha256 string, error string"
+    return materialize(map_files(packs, partial(_unpack, staging=staging), staged, keep=["url"]))
 
 
-def _rejections(members: DataFrame) -> DataFrame:
+def _rejections(staged: DataFrame) -> DataFrame:
     """One row per archive that must not land, with its ``status`` and ``error``."""
-    damage = map_files(_packs(members.dropna(subset="position")), _find_damage, "error string", keep=["url"])
-    per_name = members.groupBy("url", "file_name").agg(
-        F.count("file_name").alias("uses"), F.min("error").alias("error")
+    per_name = staged.groupBy("url", "file_name").agg(
+        F.count("file_name").alias("uses"), F.min("error").alias("damage")
     )
-    status = (
-        F.when(F.min("error").isNotNull(), "bad_archive")
-        .when(F.max("uses") == 0, "no_csv")
-        .when(F.max("uses") > 1, "name_clash")
+    per_archive = per_name.groupBy("url").agg(
+        F.min("damage").alias("damage"),
+        F.sum("uses").alias("files"),
+        F.min(F.when(F.col("uses") > 1, F.col("file_name"))).alias("clashing_name"),
     )
-    clash = F.concat(F.lit("several members would land as "), F.min(F.when(F.col("uses") > 1, F.col("file_name"))))
-    error = F.coalesce(F.min("error"), clash, F.lit("no member was selected"))
-    return (
-        per_name.unionByName(damage, allowMissingColumns=True)
-        .groupBy("url")
-        .agg(status.alias("status"), error.alias("error"))
-        .dropna(subset="status")
+    status = (
+        F.when(F.col("damage").isNotNull(), "bad_archive")
+        .when(F.col("files") == 0, "no_csv")
+        .when(F.col("clashing_name").isNotNull(), "name_clash")
     )
+    clash = F.concat(F.lit("several members would land as "), "clashing_name")
+    error = F.coalesce("damage", clash, F.lit("no member was selected"))
+    return per_archive.select("url", status.alias("status"), error.alias("error")).dropna(subset="status")
+
+
+def _land(file: FileRow) -> Iterator[FileRow]:
+    publish_file(file["staged"], file["path"])
+    yield {"status": "landed"}
 
 
 def unzip_archives(
-    archives: DataFrame, destination: str, suffix: str = ".csv", nested: bool = True, pack_bytes: int = PACK_BYTES
+    archives: DataFrame,
+    destination: str,
+    suffix: str = ".csv",
+    nested: bool = True,
+    pack_bytes: int = PACK_BYTES,
 ) -> DataFrame:
     """Land the selected members of stored archives (``url``, ``path``) below ``destination``.
 
-    An archive lands whole or not at all, so all its members are verified before any is written.
-    Returns one ``landed`` row per written file, with ``member``, ``file_name``, ``path``,
-    ``size_bytes`` and ``sha256``. Any other archive gives one row with an ``error`` and the ``status``
-    ``bad_archive``, ``no_csv`` or ``name_clash``. The archives stay where they are.
-    """
-    destination = qualified(archives.sparkSession, destination)
+    An archive lands whole or not at all. Its members are unpacked once, into a hidden folder, and move
+    into place only when all of them have proved sound. The archives stay where they are.
 
-    def unpack(pack: FileRow) -> Iterator[FileRow]:
-        with open_file(pack) as stream, zipfile.ZipFile(stream) as opened:
-            for member in pack["members"]:
-                with opened.open(opened.infolist()[member["position"] - 1]) as content:
-                    written = write_file(chunks(content), member["target"], destination)
-                yield {**member, **written, "status": "landed", "path": member["target"]}
-
-    listed = list_members(spread_by(archives.select("url", "path"), "url"), pack_bytes)
-    members = materialize(select_members(listed, suffix, nested))
-    rejected = materialize(_rejections(members))
-    accepted = (
-        members.where("selected")
-        .join(rejected, "url", "left_anti")
-        .withColumn("target", landing_path(destination, "url", "file_name"))
-    )
-    landed = map_files(
-        _packs(accepted, "member", "file_name", "target"),
-        unpack,
-        "status string, member string, file_name string, path string, size_bytes bigint, sha256 string",
-        keep=["url"],
-    )
-    return materialize(landed).unionByName(rejected, allowMissingColumns=True)
+    Returns one ``landed`` row per written file, with ``member``, ``file_name``, ``path``, ``size_bytes``
+    and ``sha256``. Any other archive gives one row with an ``error`` and the ``status`` ``bad_archive``,
+    ``no_csv`` or ``name_clash``.
+    """
+    spark = archives.sparkSession
+    destination = qualified(spark, destination)
+    members = list_members(spread_by(archives.select("url", "path"), "url"), pack_bytes)
+    with temporary_folder(spark, destination) as staging:
+        staged = _stage_members(select_members(members, suffix, nested), staging)
+        rejected = _rejections(staged)
+        accepted = (
+            staged.dropna(subset="staged")
+            .join(rejected, "url", "left_anti")
+            .withColumn("path", landing_path(destination, "url", "file_name"))
+        )
+        described = ["url", "member", "file_name", "path", "size_bytes", "sha256"]
+        landed = map_files(spread_by(accepted, "path"), _land, "status string", keep=described)
+        return materialize(landed.unionByName(rejected, allowMissingColumns=True))

@@ -46,6 +46,23 @@ def _pairs(settings: Mapping[str, str]) -> str:
     return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in settings.items()) + ")"
 
 
+def _definition(
+    location: str,
+    schema: StructType | str,
+    file_format: str,
+    options: Mapping[str, str] | None,
+    partition_by: Sequence[str],
+) -> str:
+    """The clauses that follow the name in ``CREATE TABLE``."""
+    columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    clauses = [f"({columns})", f"USING {file_format}", f"LOCATION {sql_text(location)}"]
+    if options:
+        clauses.append(f"OPTIONS {_pairs(options)}")
+    if partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
+    return " ".join(clauses)
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database. It is created, at ``location`` if given, when its first table is registered."""
@@ -62,6 +79,11 @@ class Database:
         location = f" LOCATION {sql_text(qualified(self.spark, self.location))}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}{location}")
 
+    def _forget(self, name: str) -> None:
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; replacing it could delete its data")
+        self.spark.sql(f"DROP TABLE {name}")
+
     def register_table(
         self,
         table: str,
@@ -81,23 +103,18 @@ class Database:
         """
         self._create()
         catalog, name = self.spark.catalog, f"{self.name}.{table}"
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        clauses = [f"({columns}) USING {file_format}", f"LOCATION {sql_text(qualified(self.spark, location))}"]
-        if options:
-            clauses.append(f"OPTIONS {_pairs(options)}")
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
-        definition = " ".join(clauses)
+        definition = _definition(qualified(self.spark, location), schema, file_format, options, partition_by)
         properties = {"stage": stage, _DEFINITION_PROPERTY: _digest(definition)}
 
-        if catalog.tableExists(name) and not properties.items() <= table_properties(self.spark, name).items():
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it could delete its data")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} TBLPROPERTIES {_pairs(properties)}")
+        is_known = catalog.tableExists(name)
+        if is_known and properties.items() <= table_properties(self.spark, name).items():
+            catalog.refreshTable(name)
+        else:
+            if is_known:
+                self._forget(name)
+            self.spark.sql(f"CREATE TABLE {name} {definition} TBLPROPERTIES {_pairs(properties)}")
         if partition_by:
             catalog.recoverPartitions(name)
-        catalog.refreshTable(name)
         return name
 
     def register_view(self, table: str, query: str, *, stage: str) -> str:

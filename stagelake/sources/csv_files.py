@@ -2,37 +2,22 @@
 
 ``scan_csv`` is Spark's reader, for files that share one header. Spark matches the columns of several
 files by position, so files whose headers differ go through ``CsvFiles``, which reads each file under
-its own header. Its dialect is described in ``stagelake.functions.csv_text``.
+its own header. It comes in two kinds: ``StoredCsv`` for a folder and ``PackedCsv`` for a table that holds
+the files' text. Their dialect is described in ``stagelake.functions.csv_text``.
 """
 
 from __future__ import annotations
 
-import codecs
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.functions import csv_text
 from stagelake.functions.names import dataset_name
-from stagelake.operators.joins import lookup_table
-from stagelake.operators.partitioning import has_few_splits, spread_by
 from stagelake.sources.catalog import Database
-from stagelake.sources.files import FileRow, list_files, map_files, open_file
 from stagelake.sources.locations import literal
-from stagelake.sources.scratch import scratch_folder
-from stagelake.sources.tables import scan_parquet, write_parquet
-
-LINES_PER_BLOCK = 2000
-
-# Makes Spark's CSV reader deliver whole lines and leave out the first of each file: the separator is
-# a character that Unicode keeps out of text, and quoting is off.
-_WHOLE_LINES = {"header": "true", "sep": chr(0xFFFF), "quote": "", "lineSep": "\n", "recursiveFileLookup": "true"}
-
-# That reader skips lines that hold nothing but these.
-_SPACE_AND_CONTROLS = bytes(range(33))
 
 
 def scan_csv(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
@@ -46,10 +31,12 @@ def scan_csv(spark: SparkSession, location: str, **options: str | bool) -> DataF
     return spark.read.options(**settings).csv(literal(location))
 
 
-def _describe_headers(files: DataFrame, header_line: str) -> DataFrame:
+def describe_headers(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header_line`` by the columns that ``CsvFiles.headers`` promises."""
+    has_header = F.expr(csv_text.is_filled("header_line"))
     return (
-        files.withColumns({"dataset": dataset_name("file_name"), "header_line": F.expr(header_line)})
-        .withColumn("header", F.when(F.expr(csv_text.is_filled("header_line")), F.expr(csv_text.fields("header_line"))))
+        files.withColumn("dataset", dataset_name("file_name"))
+        .withColumn("header", F.when(has_header, F.expr(csv_text.fields("header_line"))))
         .withColumn("names", F.expr(csv_text.normalized_names("header")))
         .withColumn("problem", F.expr(csv_text.header_problem("names")))
         .drop("header_line")
@@ -84,24 +71,30 @@ class CsvFiles(ABC):
         """The files that give no rows, with their ``problem``."""
         return self.headers.select("file_id", "file_name", "problem").dropna(subset="problem")
 
-    def columns(self) -> list[str]:
-        """The names in any readable header, ordered by the earliest place at which each occurs."""
-        names = self.headers.select(F.posexplode(F.when(F.col("problem").isNull(), F.col("names"))))
-        return [name for _, name in sorted(names.groupBy("col").min("pos").select("min(pos)", "col").collect())]
+    def columns(self, first: Sequence[str] = ()) -> list[str]:
+        """``first``, then the other names in any readable header, by the earliest place that each has."""
+        readable_names = F.when(F.col("problem").isNull(), F.col("names"))
+        names = self.headers.select(F.posexplode(readable_names).alias("place", "name"))
+        earliest = names.groupBy("name").agg(F.min("place").alias("place")).select("place", "name")
+        return [*first, *(name for _, name in sorted(earliest.collect()) if name not in first)]
 
     def datasets(self) -> DataFrame:
         """Per ``dataset`` with a readable file: its ``columns``, ``file_count`` and ``row_count``."""
-        is_header = F.col("is_header")
-        names = self.records("dataset").select(
-            "dataset", F.posexplode_outer(F.when(is_header, F.expr(csv_text.normalized_names("fields"))))
-        )
+        header_names = F.when(F.col("is_header"), F.expr(csv_text.normalized_names("fields")))
         # Data lines fall under the null name, and every file has exactly one name in first place.
-        per_name = names.groupBy("dataset", "col").agg(
-            F.min("pos").alias("place"), F.count_if(F.col("pos") == 0).alias("files"), F.count("*").alias("lines")
+        per_name = (
+            self.records("dataset")
+            .select("dataset", F.posexplode_outer(header_names).alias("place", "name"))
+            .groupBy("dataset", "name")
+            .agg(
+                F.min("place").alias("place"),
+                F.count_if(F.col("place") == 0).alias("files"),
+                F.count("*").alias("lines"),
+            )
         )
-        is_name = F.col("col").isNotNull()
+        is_name = F.col("name").isNotNull()
         return per_name.groupBy("dataset").agg(
-            F.sort_array(F.collect_list(F.when(is_name, F.struct("place", "col"))))["col"].alias("columns"),
+            F.sort_array(F.collect_list(F.when(is_name, F.struct("place", "name"))))["name"].alias("columns"),
             F.sum("files").alias("file_count"),
             F.sum(F.when(is_name, 0).otherwise(F.col("lines"))).alias("row_count"),
         )
@@ -109,170 +102,6 @@ class CsvFiles(ABC):
     def table(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """One row per data line: the file's ``keep`` columns, then ``columns`` as text, matched by name."""
         slots = F.expr(f"array({', '.join(csv_text.slot('names', name) for name in columns)})")
-        values = (F.expr(csv_text.value("fields", f"slots[{index}]")) for index in range(len(columns)))
+        values = (csv_text.value("fields", f"slots[{index}]") for index in range(len(columns)))
         data_lines = self.records(*keep, slots.alias("slots")).where("NOT is_header")
-        return data_lines.select(*keep, *values).toDF(*keep, *columns)
-
-
-@dataclass(frozen=True)
-class PackedCsv(CsvFiles):
-    """Files packed into a table, one per row: ``file_id``, ``file_name`` and the text as ``content``.
-
-    Only a table with a ``location`` can be registered in the catalog.
-    """
-
-    files: DataFrame
-    location: str | None = None
-
-    @classmethod
-    def read(cls, spark: SparkSession, location: str) -> PackedCsv:
-        """Open a Parquet table of files."""
-        return cls(scan_parquet(spark, location), location)
-
-    @property
-    def headers(self) -> DataFrame:
-        return self._described().drop("content")
-
-    def _described(self) -> DataFrame:
-        return _describe_headers(self.files, csv_text.header_line("content"))
-
-    def lines(self, *per_file: Column | str, of_files: Column) -> DataFrame:
-        """Like ``records``, for the files that meet a condition, with each ``line`` and its ``line_number``.
-
-        Files are cut into blocks of lines, so that a large one need not be parsed by a single task.
-        """
-        described = self._described()
-        kept = described.select(*per_file).columns
-        files = described.select(
-            *per_file,
-            F.col("file_id").alias("_file"),
-            F.expr(csv_text.header_line_number("content")).alias("_header_number"),
-            F.when(of_files, F.expr(csv_text.lines("content"))).alias("_lines"),
-        )
-        starts = F.sequence(F.lit(1), F.array_size("_lines"), F.lit(LINES_PER_BLOCK))
-        cut = F.transform(starts, lambda start: F.slice("_lines", start, LINES_PER_BLOCK))
-        blocks = files.select(*kept, "_file", "_header_number", F.posexplode(cut).alias("_block", "_block_lines"))
-        if has_few_splits(self.files):
-            blocks = spread_by(blocks, "_file", "_block")
-
-        index = F.col("_block").cast("bigint") * LINES_PER_BLOCK + F.col("_in_block")
-        return (
-            blocks.select("*", F.posexplode("_block_lines").alias("_in_block", "line"))
-            .where(csv_text.is_filled("line"))
-            .select(
-                *kept,
-                (index == 0).alias("is_header"),
-                F.expr(csv_text.fields("line")).alias("fields"),
-                "line",
-                (index + F.col("_header_number")).alias("line_number"),
-            )
-        )
-
-    def records(self, *per_file: Column | str) -> DataFrame:
-        return self.lines(*per_file, of_files=F.col("problem").isNull()).drop("line", "line_number")
-
-    def records_sql(self, database: Database, name: str) -> str:
-        if self.location is None:
-            raise ValueError("only stored files can be registered; open them with PackedCsv.read")
-        files = database.register_table(f"{name}_files", self.location, self.files.schema, stage="raw")
-        names = csv_text.normalized_names(csv_text.fields("header_line"))
-        return f"""
-            WITH headed AS (SELECT *, {csv_text.header_line("content")} AS header_line FROM {files}),
-            named AS (SELECT substring_index(file_name, '.', 1) AS dataset, {names} AS names, content FROM headed)
-            SELECT dataset, names, {csv_text.fields("line")} AS fields
-            FROM named
-            LATERAL VIEW posexplode(if({csv_text.header_problem("names")} IS NULL, {csv_text.lines("content")}, NULL))
-                file_lines AS line_index, line
-            WHERE line_index > 0 AND {csv_text.is_filled("line")}
-        """
-
-    def by_dataset(self, datasets: Sequence[str]) -> list[CsvFiles]:
-        spark = self.files.sparkSession
-        number = F.array_position(F.lit(list(datasets)).cast("array<string>"), dataset_name("file_name")) - 1
-        numbered, folder = self.files.withColumn("dataset_number", number), scratch_folder(spark)
-        numbered.write.mode("append").partitionBy("dataset_number").parquet(folder)
-        routed = scan_parquet(spark, folder, numbered.schema)
-        return [PackedCsv(routed.where(F.col("dataset_number") == index)) for index in range(len(datasets))]
-
-
-def _read_header_line(file: FileRow) -> Iterator[FileRow]:
-    with open_file(file) as stream:
-        line = stream.readline().removeprefix(codecs.BOM_UTF8)
-        while line and not line.strip(_SPACE_AND_CONTROLS):
-            line = stream.readline()
-    yield {"header_line": line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")}
-
-
-# The location of the file a line comes from. Spark gives it percent-encoded, but leaves ``+`` as it is.
-_LINE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
-
-@dataclass(frozen=True)
-class StoredCsv(CsvFiles):
-    """Uncompressed UTF-8 files below a folder.
-
-    Only the headers are read in Python. Spark scans the lines, splitting large files as usual, and
-    joins them with the headers by path. Here a line of only tabs counts as blank too.
-    """
-
-    folder: str
-    headers: DataFrame
-    headers_location: str
-
-    @classmethod
-    def read(
-        cls, spark: SparkSession, folder: str, files: DataFrame | None = None, headers_location: str | None = None
-    ) -> StoredCsv:
-        """Open the ``*.csv`` files below a folder, or those of them that a file table names.
-
-        Catalog views look the headers up whenever they are queried. If views are to outlive the
-        session, pass a lasting ``headers_location``.
-        """
-        files = list_files(spark, folder, "*.csv") if files is None else files
-        lines = map_files(spread_by(files, "path"), _read_header_line, "header_line string")
-        location = headers_location or scratch_folder(spark)
-        return cls(folder, write_parquet(_describe_headers(lines, "header_line"), location), location)
-
-    def _lines(self) -> DataFrame:
-        reader = self.headers.sparkSession.read.schema("line string").options(**_WHOLE_LINES)
-        return reader.csv(literal(self.folder), pathGlobFilter="*.csv").withColumn("_path", F.expr(_LINE_PATH))
-
-    def records(self, *per_file: Column | str) -> DataFrame:
-        readable = self.headers.where("problem IS NULL")
-        header_lines = readable.select(*per_file, F.lit(True).alias("is_header"), F.col("header").alias("fields"))
-        data_lines = (
-            self._lines()
-            .join(lookup_table(readable.select(F.col("path").alias("_path"), *per_file)), "_path")
-            .withColumn("line", F.expr(csv_text.without_carriage_return("line")))
-            .withColumns({"is_header": F.lit(False), "fields": F.expr(csv_text.fields("line"))})
-        )
-        return header_lines.union(data_lines.select(*header_lines.columns))
-
-    def records_sql(self, database: Database, name: str) -> str:
-        headers = database.register_table(f"{name}_headers", self.headers_location, self.headers.schema, stage="raw")
-        options = {**_WHOLE_LINES, "pathGlobFilter": "*.csv"}
-        lines = database.register_table(
-            f"{name}_lines", self.folder, "line string", stage="raw", file_format="csv", options=options
-        )
-        return f"""
-            SELECT dataset, names, {csv_text.fields("line")} AS fields
-            FROM (SELECT {_LINE_PATH} AS path, {csv_text.without_carriage_return("line")} AS line FROM {lines})
-            JOIN {headers} USING (path)
-            WHERE problem IS NULL
-        """
-
-    def by_dataset(self, datasets: Sequence[str]) -> list[CsvFiles]:
-        return [
-            _StoredDataset(self.folder, self.headers.where(F.col("dataset") == dataset), self.headers_location, dataset)
-            for dataset in datasets
-        ]
-
-
-@dataclass(frozen=True)
-class _StoredDataset(StoredCsv):
-    """The stored files of one dataset. The filter on the path lets Spark skip all other files."""
-
-    dataset: str
-
-    def _lines(self) -> DataFrame:
-        return super()._lines().where(dataset_name(F.substring_index("_path", "/", -1)) == self.dataset)
+        return data_lines.selectExpr(*keep, *values).toDF(*keep, *columns)

@@ -1,147 +1,39 @@
-"""Tables of files, and the little Python that tasks need to read and write such files.
+"""Tables of files.
 
-A file table has one row per file. The bytes are either in storage, named by a ``path`` column, or
-in the row itself, in a binary ``body`` column. Stored files are streamed, so their size is not
-limited by memory.
+A file table has one row per file. The bytes are either in storage, named by a ``path`` column, or in the
+row itself, in a binary ``body`` column.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-import lzma
-import posixpath
-import struct
-import uuid
-import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from itertools import islice
-from typing import Any, BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import stagelake
 from stagelake.functions.names import storable_name
 from stagelake.operators.partitioning import has_few_splits, spread_by
+from stagelake.sources.file_io import FileRow, publish_file, stage_file
 from stagelake.sources.locations import literal, qualified
-from stagelake.sources.scratch import materialize
+from stagelake.sources.scratch import materialize, temporary_folder
 
-# Task functions travel with their code, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(stagelake)
 
-FileRow = dict[str, Any]
-
-CHUNK_BYTES = 1 << 20
-
-# What the decoders raise on damaged content. Failures of the storage itself are StorageError.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-_file_systems: dict[str, tuple[pafs.FileSystem, str]] = {}
-
-
-class StorageError(Exception):
-    """Storage failed to deliver a file. The task must fail and be retried, not call the file damaged."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A seekable stream over a stored file that tells storage failures from damaged content."""
-
-    def __init__(self, location: str):
-        self._location, self._file = location, None
-        try:
-            file_system, path = _resolve(location)
-            self._file = file_system.open_input_file(path)
-        except (OSError, ValueError) as error:
-            raise StorageError(f"cannot open {location}") from error
-
-    def readinto(self, buffer: memoryview) -> int:
-        try:
-            return self._file.readinto(buffer)
-        except OSError as error:
-            raise StorageError(f"cannot read {self._location}") from error
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def close(self) -> None:
-        if self._file is not None:
-            self._file.close()
-        super().close()
-
-
-def _resolve(location: str) -> tuple[pafs.FileSystem, str]:
-    """Map a location, spelled as Spark spells it, to an Arrow file system and a path in it."""
-    if location.startswith(("/", "file:")):
-        return pafs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    scheme, _, rest = location.partition("://")
-    authority, _, path = rest.partition("/")
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}"
-    if root not in _file_systems:
-        _file_systems[root] = pafs.FileSystem.from_uri(root)
-    file_system, base = _file_systems[root]
-    return file_system, f"{base.rstrip('/')}/{path}"
-
-
-def open_file(file: FileRow) -> BinaryIO:
-    """Open a row of a file table inside a task. A null body reads as empty."""
-    if "body" in file:
-        return io.BytesIO(file["body"] or b"")
-    return io.BufferedReader(_StoredFile(file["path"]))
-
-
-def chunks(stream: BinaryIO) -> Iterator[bytes]:
-    """Read a stream to its end in pieces of bounded size."""
-    while chunk := stream.read(CHUNK_BYTES):
-        yield chunk
-
-
-def write_file(content: Iterable[bytes], location: str, root: str) -> FileRow:
-    """Write a file below ``root`` inside a task, and return its ``size_bytes`` and ``sha256``.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The file table of a folder: its data files at any depth whose names match a glob pattern.
 
-    The bytes go to a hidden file that moves into place once it is complete. A failed, repeated or
-    speculative task therefore never shows a partial file.
+    Columns: ``file_id`` and ``path`` (both the location), ``file_name`` and ``landed_at``.
     """
-    file_system, path = _resolve(location)
-    _, unfinished = _resolve(f"{root}/_temporary/{uuid.uuid4().hex}")
-    digest, size = hashlib.sha256(), 0
-    file_system.create_dir(posixpath.dirname(unfinished))
-    try:
-        with file_system.open_output_stream(unfinished, compression=None) as output:
-            for chunk in content:
-                output.write(chunk)
-                digest.update(chunk)
-                size += len(chunk)
-        file_system.create_dir(posixpath.dirname(path))
-        file_system.move(unfinished, path)
-    except BaseException:
-        with suppress(OSError):
-            file_system.delete_file(unfinished)
-        raise
-    return {"size_bytes": size, "sha256": digest.hexdigest()}
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(literal(folder)).select(
+        F.col("path").alias("file_id"),
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+    )
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -182,23 +74,13 @@ def store_files(files: DataFrame, root: str, folder_name: Column | str, file_nam
     Returns the same table with a ``path`` in place of the body.
     """
     root = qualified(files.sparkSession, root)
-
-    def store(file: FileRow) -> Iterator[FileRow]:
-        yield write_file([file["body"] or b""], file["path"], root)
-
     path = F.concat_ws("/", F.lit(root), storable_name(folder_name), storable_name(file_name))
-    return materialize(map_files(spread_files(files).withColumn("path", path), store, "size_bytes bigint"))
-
+    with temporary_folder(files.sparkSession, root) as staging:
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The file table of a folder: its data files at any depth whose names match a glob pattern.
+        def store(file: FileRow) -> Iterator[FileRow]:
+            written = stage_file([file["body"] or b""], staging)
+            publish_file(written["staged"], file["path"])
+            yield written
 
-    Columns: ``file_id`` and ``path`` (both the location), ``file_name`` and ``landed_at``.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(literal(folder)).select(
-        F.col("path").alias("file_id"),
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+        located = spread_files(files).withColumn("path", path)
+        return materialize(map_files(located, store, "size_bytes bigint"))

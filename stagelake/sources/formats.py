@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.operators.partitioning import has_few_splits, spread_by
-from stagelake.sources.files import DAMAGE, FileRow, chunks, map_files, open_file
+from stagelake.sources.file_io import DAMAGE, FileRow, chunks, open_file
+from stagelake.sources.files import map_files
 
 # The bytes with which files of each kind begin.
 COMPRESSION_MARKS = {
@@ -41,6 +42,14 @@ DELIMITERS = (",", ";", "\t", "|")
 # Text counts as delimited if at least this share of its lines has as many delimiters as the first.
 MIN_CONSISTENT_SHARE = 0.5
 
+# How the first line of other kinds of text begins.
+_HTML_START = r"(?i)\A\s*<(!doctype html|html|head|body)"
+_XML_START = r"\A\s*<[?\w]"
+_JSON_START = r'\A\s*(\{\s*("|\}|\z)|\[\s*([-\d"{\[\]]|\z))'
+
+_BLOCK_SCHEMA = (
+    "compression string, kind string, encoding string, first_line string, block_number int, block string"
+)
 _BLOCK_CHARACTERS = 256 << 10
 _BLOCKS_PER_BATCH = 64
 _BINARY_CHARACTER = re.compile("[\x00-\x08\x0e-\x19]")
@@ -128,6 +137,27 @@ def _looks_like_header(line: str, delimiter: str) -> Column:
     return ~has_figure & (worded * 2 > F.array_size(fields))
 
 
+def _delimiter_fit(delimiter: str) -> Column:
+    """Aggregate a file's lines to how many of them have as many of this delimiter as the first."""
+    expected = _occurrences("bare_first_line", delimiter)
+    consistent = F.count_if((expected > 0) & (_occurrences("bare_line", delimiter) == expected))
+    return F.struct(
+        consistent.alias("lines"), (F.max(expected) + 1).alias("columns"), F.lit(delimiter).alias("mark")
+    )
+
+
+def _file_format() -> Column:
+    first_line = F.col("first_line")
+    text_format = (
+        F.when(first_line.rlike(_HTML_START), "html")
+        .when(first_line.rlike(_XML_START), "xml")
+        .when(first_line.rlike(_JSON_START), "json")
+        .when(F.col("best.lines") >= MIN_CONSISTENT_SHARE * F.col("line_count"), "csv")
+        .otherwise("text")
+    )
+    return F.coalesce("kind", text_format)
+
+
 def detect_formats(files: DataFrame) -> DataFrame:
     """Classify each file of a file table. The other columns, which include ``file_id``, must identify it.
 
@@ -136,37 +166,23 @@ def detect_formats(files: DataFrame) -> DataFrame:
     ``column_count`` and ``has_header``. Compressed files are classified by what they hold.
     """
     keys = [name for name in files.columns if name != "body"]
-    found = "compression string, kind string, encoding string, first_line string, block_number int, block string"
-    blocks = map_files(files, _inspect, found, rows_per_batch=_BLOCKS_PER_BATCH)
+    blocks = map_files(files, _inspect, _BLOCK_SCHEMA, rows_per_batch=_BLOCKS_PER_BATCH)
     if has_few_splits(files):
         blocks = spread_by(blocks, "file_id", "block_number")
-
-    lines = blocks.withColumn("line", F.explode_outer(F.split("block", "\n"))).withColumns(
-        {"bare_line": _outside_quotes("line"), "bare_first_line": _outside_quotes("first_line")}
-    )
-    candidates = []
-    for delimiter in DELIMITERS:
-        expected = _occurrences("bare_first_line", delimiter)
-        consistent = F.count_if((expected > 0) & (_occurrences("bare_line", delimiter) == expected))
-        columns = F.max(expected) + 1
-        candidates.append(F.struct(consistent.alias("lines"), columns.alias("columns"), F.lit(delimiter).alias("mark")))
-    per_file = lines.groupBy(*keys, "compression").agg(
-        *(F.min(name).alias(name) for name in ("kind", "encoding", "first_line")),
-        F.count_if(F.trim("line") != "").alias("line_count"),
-        F.greatest(*candidates).alias("best"),
-    )
-
-    first_line, is_text = F.col("first_line"), F.col("kind").isNull()
-    file_format = (
-        F.when(~is_text, F.col("kind"))
-        .when(first_line.rlike(r"(?i)\A\s*<(!doctype html|html|head|body)"), "html")
-        .when(first_line.rlike(r"\A\s*<[?\w]"), "xml")
-        .when(first_line.rlike(r'\A\s*(\{\s*("|\}|\z)|\[\s*([-\d"{\[\]]|\z))'), "json")
-        .when(F.col("best.lines") >= MIN_CONSISTENT_SHARE * F.col("line_count"), "csv")
-        .otherwise("text")
+    per_file = (
+        blocks.withColumn("bare_first_line", _outside_quotes("first_line"))
+        .withColumn("line", F.explode_outer(F.split("block", "\n")))
+        .withColumn("bare_line", _outside_quotes("line"))
+        .groupBy(*keys, "compression")
+        .agg(
+            # A single block that is not UTF-8 makes the whole file latin-1, which sorts first.
+            *(F.min(name).alias(name) for name in ("kind", "encoding", "first_line")),
+            F.count_if(F.trim("line") != "").alias("line_count"),
+            F.greatest(*map(_delimiter_fit, DELIMITERS)).alias("best"),
+        )
     )
-    is_csv = F.col("format") == "csv"
-    return per_file.withColumn("format", file_format).select(
+    is_text, is_csv = F.col("kind").isNull(), F.col("format") == "csv"
+    return per_file.withColumn("format", _file_format()).select(
         *keys,
         "format",
         F.coalesce("compression", F.lit("none")).alias("compression"),

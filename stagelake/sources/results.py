@@ -27,7 +27,8 @@ _LOGGED_EXAMPLES = 3
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace ``location`` with CSV files that have a header and keep every value intact."""
-    rows.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(location)
+    # Unquoted, a null in the only column would make a blank line, which readers skip.
+    rows.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(location, quoteAll=len(rows.columns) == 1)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

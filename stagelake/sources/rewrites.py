@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
 from stagelake.sources.locations import entry_names, exists, hadoop_path, literal, read_marker, write_marker
-from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, write_partitioned
+from stagelake.sources.tables import empty_table, scan_parquet, scan_parquet_or_empty, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,15 @@ class RewritableTable:
         return exists(self.spark, self._applied_marker(change_id))
 
     def recover(self) -> None:
-        """Finish a change that was decided but not completed. Call this before reading for a new one."""
+        """Finish a change that was decided but not completed. Call this before preparing a new one."""
         for attempt in entry_names(self.spark, self._staging):
             staged, change_id = f"{self._staging}/{attempt}", attempt.rpartition(".")[0]
             if exists(self.spark, f"{staged}/decided") and not self.has_applied(change_id):
                 self._publish(staged, change_id)
 
-    def rewrite(self, partitions: Collection[str | None], rows: DataFrame, change_id: str | None = None) -> None:
+    def rewrite(
+        self, partitions: Collection[str | None], rows: DataFrame, change_id: str | None = None
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``; those without rows are emptied.
 
         ``rows`` may be computed from the table itself. The files of other partitions are not touched.
@@ -74,11 +76,18 @@ class RewritableTable:
     def _publish(self, staged: str, change_id: str) -> None:
         rows = scan_parquet(self.spark, f"{staged}/rows", self.schema)
         write_partitioned(rows, self.location, [self.by], replace="partitions")
-        filled = {value for (value,) in rows.select(column(self.by)).distinct().collect()}
-        emptied = set(json.loads(read_marker(self.spark, f"{staged}/partitions.json"))) - filled
-        if emptied:
-            table = self.spark.read.schema(self.schema).parquet(literal(self.location))
-            overwrite = f"INSERT OVERWRITE {{table}} PARTITION ({sql_name(self.by)} = :value) SELECT * FROM {{nothing}}"
-            for (value,) in table.where(self.within(emptied)).select(column(self.by)).distinct().collect():
-                self.spark.sql(overwrite, {"value": value}, table=table, nothing=rows.drop(self.by).limit(0))
+        rewritten = json.loads(read_marker(self.spark, f"{staged}/partitions.json"))
+        if emptied := set(rewritten) - self._partitions_of(rows):
+            self._empty(emptied)
         write_marker(self.spark, self._applied_marker(change_id))
+
+    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
+        return {value for (value,) in rows.select(column(self.by)).distinct().collect()}
+
+    def _empty(self, partitions: Collection[str | None]) -> None:
+        """Overwrite partitions with nothing. A dynamic overwrite only reaches those that get rows."""
+        table = self.spark.read.schema(self.schema).parquet(literal(self.location))
+        no_rows = empty_table(self.spark, table.drop(self.by).schema)
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({sql_name(self.by)} = :value) TABLE {{no_rows}}"
+        for value in self._partitions_of(table.where(self.within(partitions))):
+            self.spark.sql(statement, {"value": value}, table=table, no_rows=no_rows)

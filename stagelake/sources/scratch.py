@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-They outlive any executor. Each session works in a folder of its own making, which is removed when
-the application ends.
+They outlive any executor. Each lies in a new folder with a random name, and only those folders are ever
+removed: when the application ends, or earlier with the block that made them.
 """
 
 from __future__ import annotations
@@ -34,13 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = qualified(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder when the block ends.
+
+    With the default prefix, readers of ``parent`` do not see it.
+    """
+    folder = _new_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application or the enclosing scope ends."""
     scope = _scope.get()
-    folder = qualified(spark, f"{scope or shared_folder(spark)}/stagelake-{uuid.uuid4().hex}")
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
+    folder = _new_folder(spark, scope or shared_folder(spark), "stagelake")
     if not scope:
+        file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)
     return folder
 
@@ -48,15 +68,12 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as a long-lived stream must."""
-    folder = scratch_folder(spark)
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+    with temporary_folder(spark, shared_folder(spark), "stagelake") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

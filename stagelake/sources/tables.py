@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
+from stagelake.operators.partitioning import estimated_bytes, spread_by
 from stagelake.sources.locations import exists, literal
 
+# Up to this size, a partitioned write spends its time on creating files, not on filling them.
+SMALL_TABLE_BYTES = 8 << 20
+
 
 def scan_parquet(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table.
@@ -24,11 +28,14 @@ def scan_parquet(spark: SparkSession, location: str, schema: StructType | str |
     return spark.read.schema(schema).parquet(literal(location)).select(*map(sql_name, schema.names))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then drops the work on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def scan_parquet_or_empty(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read a table that an earlier run may or may not have started."""
-    if exists(spark, location):
-        return scan_parquet(spark, location, schema)
-    return spark.createDataFrame([], schema).limit(0)
+    return scan_parquet(spark, location, schema) if exists(spark, location) else empty_table(spark, schema)
 
 
 def write_parquet(rows: DataFrame, location: str, num_files: int | None = None) -> DataFrame:
@@ -42,6 +49,17 @@ def write_parquet(rows: DataFrame, location: str, num_files: int | None = None)
     return scan_parquet(rows.sparkSession, location, rows.schema)
 
 
+def _grouped_by_folder(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, so that a small folder gets one file and not one from every task.
+
+    Rebalancing splits a large folder over as many tasks as its size calls for. It would leave all folders
+    of a small table to a single task, so those are dealt out over the cluster instead.
+    """
+    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+        return spread_by(rows, *by)
+    return rows.hint("rebalance", *map(column, by))
+
+
 def write_partitioned(
     rows: DataFrame,
     location: str,
@@ -50,14 +68,12 @@ def write_partitioned(
 ) -> None:
     """Write one ``key=value`` folder per value of the ``by`` columns.
 
-    The write replaces the whole table, only the partitions that get rows, or nothing. Rows are
-    rebalanced first: a small partition becomes one file, not one per task, and a large one is split
-    over as many tasks as its size calls for. Empty text in a ``by`` column is stored as null.
+    The write replaces the whole table, only the partitions that get rows, or nothing. Empty text in a
+    ``by`` column is stored as null.
     """
-    if by:
-        rows = rows.hint("rebalance", *map(column, by))
+    output = _grouped_by_folder(rows, by) if by else rows
     (
-        rows.write.partitionBy(*by)
+        output.write.partitionBy(*by)
         .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
         .mode({"table": "overwrite", "partitions": "overwrite", "nothing": "append"}[replace])
         .parquet(location)

@@ -7,21 +7,28 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stagelake.functions.names import landing_path, url_file_name
-from stagelake.operators.partitioning import spread_by
-from stagelake.sources.files import FileRow, chunks, map_files, write_file
+from stagelake.operators.partitioning import task_count
+from stagelake.sources.file_io import FileRow, chunks, publish_file, stage_file
+from stagelake.sources.files import map_files
 from stagelake.sources.locations import qualified
-from stagelake.sources.scratch import materialize
+from stagelake.sources.scratch import materialize, temporary_folder
 
 # Some download sites turn away clients that do not introduce themselves like a browser.
 USER_AGENT = "Mozilla/5.0 (compatible; stagelake)"
 
 
 class FetchError(Exception):
-    """A download failed on the remote side. Its arguments are the status to report and a reason."""
+    """A download failed on the remote side, with the ``status`` to report."""
+
+    def __init__(self, status: str, reason: str):
+        super().__init__(status, reason)
+        self.status = status
+        self.reason = reason
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,9 @@ class Web:
     timeout_seconds: float = 60
 
 
+LIVE_WEB = Web()
+
+
 def _request(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Iterator[bytes]:
     try:
         request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, **headers})
@@ -64,26 +74,39 @@ def _replay(response: FileRow) -> Iterator[bytes]:
     yield response["body"] or b""
 
 
-def fetch_files(urls: DataFrame, destination: str, web: Web = Web()) -> DataFrame:
+def _download(
+    source: FileRow, staging: str, headers: Mapping[str, str], timeout_seconds: float
+) -> Iterator[FileRow]:
+    is_recorded = "http_status" in source
+    content = _replay(source) if is_recorded else _request(source["url"], headers, timeout_seconds)
+    try:
+        written = stage_file(content, staging)
+    except FetchError as failure:
+        yield {"status": failure.status, "error": failure.reason}
+    else:
+        publish_file(written["staged"], source["target"])
+        yield {"status": "ok", "path": source["target"], **written}
+
+
+def fetch_files(urls: DataFrame, destination: str, web: Web = LIVE_WEB) -> DataFrame:
     """Download each distinct, non-null ``url`` once and store its bytes unchanged below ``destination``.
 
     Returns one row per URL with a ``status`` of ``ok``, ``unreachable`` or ``http_error``. A stored
     copy has ``path``, ``size_bytes`` and ``sha256``; a failure stores nothing and has an ``error``.
     """
     destination = qualified(urls.sparkSession, destination)
-    headers, timeout_seconds = dict(web.headers), web.timeout_seconds
-
-    def fetch(row: FileRow) -> Iterator[FileRow]:
-        content = _replay(row) if "http_status" in row else _request(row["url"], headers, timeout_seconds)
-        try:
-            yield {"status": "ok", "path": row["target"], **write_file(content, row["target"], destination)}
-        except FetchError as failure:
-            yield dict(zip(("status", "error"), failure.args))
-
-    wanted = spread_by(urls.select("url").dropna(), "url").distinct()
-    if web.responses is not None:
+    wanted = urls.select("url").dropna().distinct()
+    if web.responses is None:
+        wanted = wanted.repartition(task_count(urls.sparkSession))
+    else:
         # Bodies can be far larger than their compressed table suggests, so they are never broadcast.
-        wanted = wanted.join(web.responses.select("url", "http_status", "body").hint("merge"), "url", "left")
+        responses = web.responses.select("url", "http_status", "body").hint("merge")
+        wanted = wanted.join(responses, "url", "left")
     wanted = wanted.withColumn("target", landing_path(destination, "url", url_file_name("url")))
+
     outcome = "status string, path string, size_bytes bigint, sha256 string, error string"
-    return materialize(map_files(wanted, fetch, outcome, keep=["url"]))
+    with temporary_folder(urls.sparkSession, destination) as staging:
+        download = partial(
+            _download, staging=staging, headers=dict(web.headers), timeout_seconds=web.timeout_seconds
+        )
+        return materialize(map_files(wanted, download, outcome, keep=["url"]))

@@ -14,21 +14,24 @@ from stagelake.sources.tables import scan_parquet_or_empty, write_partitioned
 from stagelake.streaming.runtime import BatchHandler, StreamSettings
 
 
+def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_whole_row = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from by_whole_row.aggregate([]).to_batches()
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Drop every row that the stream has delivered before, however long ago.
 
     Spark shuffles a stream's rows to their state without combining them first, so all copies of a hot
     row would meet in one task. Each task therefore collapses the copies within its own Arrow batches.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
+    return stream.mapInArrow(_collapse_copies, stream.schema).dropDuplicates()
 
 
-def append_once(spark: SparkSession, location: str, settings: StreamSettings, by: Sequence[str] = ()) -> BatchHandler:
+def append_once(
+    spark: SparkSession, location: str, settings: StreamSettings, by: Sequence[str] = ()
+) -> BatchHandler:
     """A handler that appends batches of ``first_arrivals`` to a plain Parquet table.
 
     Each batch leaves a marker before it writes. A batch that finds its marker was stopped earlier, and
@@ -36,11 +39,14 @@ def append_once(spark: SparkSession, location: str, settings: StreamSettings, by
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows, marker = materialize(batch, spark), f"{settings.checkpoint}/started/{batch_id}"
+        marker = f"{settings.checkpoint}/started/{batch_id}"
         if exists(spark, marker):
-            rows = rows_not_in(rows, scan_parquet_or_empty(spark, location, rows.schema))
+            stored = scan_parquet_or_empty(spark, location, batch.schema)
+            rows = rows_not_in(materialize(batch, spark), stored)
         else:
             write_marker(spark, marker)
+            # A stream with state runs without adaptive execution, so it could not split a hot folder.
+            rows = materialize(batch, spark) if by else batch
         write_partitioned(rows, location, by, replace="nothing")
 
     return append

@@ -20,11 +20,13 @@ def _keep_saved(aggregate: DataFrame, report: str, settings: StreamSettings) ->
 
 
 def stream_profit_by_region(raw_rows: DataFrame, report: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep the lines and profit per region current. Each distinct row counts once, whenever its copies come."""
+    """Keep the lines and profit per region current. A row counts once, whenever its copies come."""
     return _keep_saved(region_totals(first_arrivals(sales.typed(raw_rows))), report, settings)
 
 
-def stream_top_countries(updates: DataFrame, report: str, settings: StreamSettings, n: int = 3) -> StreamingQuery:
+def stream_top_countries(
+    updates: DataFrame, report: str, settings: StreamSettings, n: int = 3
+) -> StreamingQuery:
     """Keep each region's top countries current, counting only the latest version of each order line.
 
     The state holds that version's region, country and profit. It is summed where it lies after each
@@ -33,13 +35,17 @@ def stream_top_countries(updates: DataFrame, report: str, settings: StreamSettin
     lines = enforce_types(updates, sales.TYPE_RULES).dropna(subset=list(sales.LINE_KEY))
     needed = lines.select(*sales.LINE_KEY, *sales.VERSION_COLUMNS, "region", "country", "total_profit")
     current = latest_versions(needed, sales.LINE_KEY, sales.VERSION_COLUMNS)
-    return start(current, lambda rows, _: write_parquet(top_countries_by_region(rows, n), report), settings, "complete")
+
+    def save_report(winners: DataFrame, _: int) -> None:
+        write_parquet(top_countries_by_region(winners, n), report)
+
+    return start(current, save_report, settings, "complete")
 
 
 def stream_delivery_monitor(
     updates: DataFrame, report: str, settings: StreamSettings, late_after_seconds: int = 3600
 ) -> StreamingQuery:
-    """Keep each sending day's volume, late arrivals, greatest lag and lines with unreadable values current."""
+    """Keep each sending day's volume, late arrivals, greatest lag and unreadable lines current."""
     lag = F.floor((F.col("received_at") - F.col("sent_at")).cast("interval second").cast("decimal(24,6)"))
     days = updates.groupBy(F.col("sent_at").cast("date").alias("sent_day")).agg(
         F.count("*").alias("line_count"),

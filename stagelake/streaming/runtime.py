@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stagelake.operators.partitioning import task_count
+from stagelake.sources.locations import literal
 from stagelake.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -42,20 +44,25 @@ def read_arrivals(
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal(inbox))
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> tuple[DataFrame, StreamSettings]:
     """Feed a stored table to a streaming job in several batches, as a backfill does.
 
-    Returns the stream, and settings whose number of state partitions suits the table's size.
+    A stream takes whole files, so the table is first cut, without a shuffle, into enough files to keep the
+    cluster busy in every batch. Returns the stream, and settings that suit the table's size.
     """
     spark, inbox = table.sparkSession, f"{folder}/inbox"
     tasks = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-    table.repartition(tasks * batches).write.parquet(inbox)
-    file_count = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
+    rows_per_file = math.ceil(table.count() / (tasks * batches))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+
+    file_count = len(spark.read.schema(table.schema).parquet(literal(inbox)).inputFiles())
     stream = read_arrivals(spark, inbox, table.schema, math.ceil(file_count / batches))
-    return stream, StreamSettings(f"{folder}/checkpoint", state_partitions=tasks)
+    return stream, StreamSettings(f"{folder}/checkpoint", state_partitions=min(tasks, task_count(spark)))
 
 
 @contextmanager
@@ -73,7 +80,9 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
-def start(stream: DataFrame, handle: BatchHandler, settings: StreamSettings, mode: str = "append") -> StreamingQuery:
+def start(
+    stream: DataFrame, handle: BatchHandler, settings: StreamSettings, mode: str = "append"
+) -> StreamingQuery:
     """Start a stream that hands each batch to ``handle``, which must tolerate seeing a batch again.
 
     A stream copies the session's settings as it starts, so the session is left as it was.
@@ -86,6 +95,8 @@ def start(stream: DataFrame, handle: BatchHandler, settings: StreamSettings, mod
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
-    partitions = {"spark.sql.shuffle.partitions": str(settings.state_partitions)} if settings.state_partitions else {}
-    with _configured(spark, {**_STATE_ON_DISK, **partitions}):
+    state_settings = dict(_STATE_ON_DISK)
+    if settings.state_partitions:
+        state_settings["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    with _configured(spark, state_settings):
         return writer.option("checkpointLocation", settings.checkpoint).start()

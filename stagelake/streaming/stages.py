@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagelake import sales
-from stagelake.plans.extract import ingest_raw, landed_files
+from stagelake.plans.extract import failed_urls, ingest_raw, landed_files
 from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.incremental import keyed_updates, merge_versions
 from stagelake.plans.lake import Lake
-from stagelake.sources.catalog import table_name
-from stagelake.sources.locations import child, read_marker, write_marker
+from stagelake.sources.locations import read_marker, write_marker
 from stagelake.sources.rewrites import RewritableTable
-from stagelake.sources.scratch import materialize
+from stagelake.sources.tables import write_parquet
 from stagelake.sources.web import Web
 from stagelake.streaming.distinct import append_once, first_arrivals
 from stagelake.streaming.runtime import StreamSettings, read_arrivals, start
@@ -25,10 +24,13 @@ from stagelake.streaming.runtime import StreamSettings, read_arrivals, start
 
 def stream_silver(raw_rows: DataFrame, silver: str, settings: StreamSettings) -> StreamingQuery:
     """Type arriving sales rows, and append to ``silver`` those that have not arrived before."""
-    return start(first_arrivals(sales.typed(raw_rows)), append_once(raw_rows.sparkSession, silver, settings), settings)
+    new_rows = first_arrivals(sales.typed(raw_rows))
+    return start(new_rows, append_once(raw_rows.sparkSession, silver, settings), settings)
 
 
-def stream_upsert_gold(updates: DataFrame, gold: str, rejected: str, settings: StreamSettings) -> StreamingQuery:
+def stream_upsert_gold(
+    updates: DataFrame, gold: str, rejected: str, settings: StreamSettings
+) -> StreamingQuery:
     """Keep in ``gold`` the current version of each order line, with the number of its ``deliveries``.
 
     The table is its own state. Rows that do not name their line go to ``<rejected>/batch=<id>``.
@@ -37,45 +39,70 @@ def stream_upsert_gold(updates: DataFrame, gold: str, rejected: str, settings: S
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         usable = keyed_updates(batch, f"{rejected}/batch={batch_id}")
-        incoming = materialize(usable.withColumn("deliveries", F.lit(1).cast("bigint")), spark)
+        incoming = usable.withColumn("deliveries", F.lit(1).cast("bigint"))
         table = RewritableTable(spark, gold, incoming.schema, sales.PARTITION_COLUMN)
         # Batch ids start again with every new checkpoint, whose metadata holds an id of its own.
-        stream_id = hashlib.sha256(read_marker(spark, f"{settings.checkpoint}/metadata").encode()).hexdigest()[:16]
-        merge_versions(table, incoming, sales.LINE_KEY, sales.VERSION_COLUMNS, "deliveries", f"{stream_id}-{batch_id}")
+        stream_id = json.loads(read_marker(spark, f"{settings.checkpoint}/metadata"))["id"]
+        merge_versions(
+            table,
+            incoming,
+            sales.LINE_KEY,
+            sales.VERSION_COLUMNS,
+            counter="deliveries",
+            change_id=f"{stream_id}-{batch_id}",
+        )
 
     return start(updates, merge, settings)
 
 
-def stream_archives_to_gold(
-    downloads: DataFrame, lake: Lake, settings: StreamSettings, dataset: str = "sales"
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Unpack, clean and publish arriving downloads (``url``, ``http_status``, ``body``) as ``<dataset>_gold``.
+def _unpack_archives(
+    downloads: DataFrame, raw: str, rejected: str, outbox: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Run the extract job on each batch, and add its cleaned rows to ``outbox``."""
 
-    Returns two streams. The first runs the extract job on each batch, whose ledger keeps the reason for
-    every download that is set aside, and hands on the cleaned rows. The second appends those that gold
-    has never had, so it does no harm if the first repeats a batch. A URL may occur once per batch.
-    """
-    spark, gold = lake.spark, child(lake.gold, dataset)
-    cleaned_batches = f"{settings.checkpoint}/cleaned"
-    unpack_settings = replace(settings, checkpoint=f"{settings.checkpoint}/unpack")
-    publish_settings = replace(settings, checkpoint=f"{settings.checkpoint}/publish")
-    append = append_once(spark, gold, publish_settings, BY_COUNTRY)
+    def unpack(batch: DataFrame, batch_id: int) -> None:
+        # A batch lands in a folder of its own, so that reading it lists and scans no earlier file.
+        own_raw = f"{raw}/batch={batch_id}"
+        outcomes = ingest_raw(batch, own_raw, Web(responses=batch))
+        write_parquet(failed_urls(outcomes), f"{rejected}/batch={batch_id}")
+        rows = sales.cleaned(landed_files(outcomes, own_raw).table(sales.COLUMNS))
+        rows.write.mode("append").parquet(outbox)
+
+    return start(downloads, unpack, settings)
 
-    def unpack(batch: DataFrame, _: int) -> None:
-        files = landed_files(ingest_raw(batch, lake.raw, Web(responses=batch)), lake.raw)
-        sales.cleaned(files.table(sales.COLUMNS)).write.mode("append").parquet(cleaned_batches)
 
-    def register() -> None:
-        lake.database.register_table(table_name(dataset, "gold"), gold, sales.SCHEMA, stage="gold", partition_by=BY_COUNTRY)
+def _publish_new_rows(inbox: str, lake: Lake, dataset: str, settings: StreamSettings) -> StreamingQuery:
+    """Append the cleaned rows that gold has never had, and attach their partitions to its table."""
+    append = append_once(lake.spark, lake.folder("gold", dataset), settings, BY_COUNTRY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
-        register()
+        lake.register("gold", dataset, sales.SCHEMA, BY_COUNTRY)
+
+    # Each delivery is already free of duplicates, so no row can be hot.
+    return start(read_arrivals(lake.spark, inbox, sales.SCHEMA).dropDuplicates(), publish, settings)
+
 
-    for folder in (cleaned_batches, gold):
-        write_marker(spark, f"{folder}/_SUCCESS")
-    register()
-    unpacking = start(downloads, unpack, unpack_settings)
+def stream_archives_to_gold(
+    downloads: DataFrame, lake: Lake, settings: StreamSettings, dataset: str = sales.DATASET
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Unpack, clean and publish arriving downloads as the table ``<dataset>_gold``.
+
+    ``downloads`` has ``url``, ``http_status`` and ``body``, and names a URL at most once per batch. Those
+    that land nothing are listed with their reason in ``<reports>/<dataset>/rejected_archives``.
+
+    Returns two streams. The first unpacks and cleans; the second drops the rows that it has seen before
+    and publishes the rest, so it does no harm if the first repeats a batch.
+    """
+    handover = f"{settings.checkpoint}/cleaned"
+    for folder in (handover, lake.folder("gold", dataset)):
+        write_marker(lake.spark, f"{folder}/_SUCCESS")
+    lake.register("gold", dataset, sales.SCHEMA, BY_COUNTRY)
+
+    rejected = f"{lake.folder('reports', dataset)}/rejected_archives"
+    unpack_settings = replace(settings, checkpoint=f"{settings.checkpoint}/unpack")
+    unpacking = _unpack_archives(downloads, lake.folder("raw", dataset), rejected, handover, unpack_settings)
     if not settings.interval:
         unpacking.awaitTermination()
-    return unpacking, start(first_arrivals(read_arrivals(spark, cleaned_batches, sales.SCHEMA)), publish, publish_settings)
+    publish_settings = replace(settings, checkpoint=f"{settings.checkpoint}/publish")
+    return unpacking, _publish_new_rows(handover, lake, dataset, publish_settings)

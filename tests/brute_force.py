@@ -15,7 +15,13 @@ import pyarrow.parquet as pq
 from stagelake import sales
 
 _SPACE = " \t\n\r\x0b\x0c"
-_TYPE_NAMES = {pa.string(): "string", pa.date32(): "date", pa.int32(): "int", pa.int64(): "bigint", pa.float64(): "double"}
+_TYPE_NAMES = {
+    pa.string(): "string",
+    pa.date32(): "date",
+    pa.int32(): "int",
+    pa.int64(): "bigint",
+    pa.float64(): "double",
+}
 
 
 def table(tables, name) -> list[dict]:
@@ -45,7 +51,12 @@ def to_date(text):
 
 
 def typed(row: dict) -> tuple:
-    convert = {"string": lambda text: text or None, "date": to_date, "int": to_int, "decimal(10,2)": to_decimal}
+    convert = {
+        "string": lambda text: text or None,
+        "date": to_date,
+        "int": to_int,
+        "decimal(10,2)": to_decimal,
+    }
     return tuple(convert[data_type](row.get(name)) for name, data_type in sales.TYPES.items())
 
 

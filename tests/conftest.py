@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Hundreds of short jobs gain nothing from the JVM's slow, optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

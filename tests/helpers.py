@@ -29,7 +29,12 @@ def sale(**changes) -> dict:
 def update(update_id, sent_day, **changes) -> dict:
     """A raw update, sent on a day of January or at no known time."""
     sent_at = sent_day and datetime(2025, 1, sent_day)
-    return {"update_id": update_id, "sent_at": sent_at, "received_at": datetime(2025, 2, 1), **sale(**changes)}
+    return {
+        "update_id": update_id,
+        "sent_at": sent_at,
+        "received_at": datetime(2025, 2, 1),
+        **sale(**changes),
+    }
 
 
 def csv_of(*rows: dict) -> str:
@@ -57,7 +62,9 @@ def frame(spark, rows, schema):
 
 def web_of(spark, bodies: dict):
     """A URL list, and a web that answers each URL with its body; None answers 404."""
-    responses = frame(spark, [(url, 404 if body is None else 200, body) for url, body in bodies.items()], RESPONSE_SCHEMA)
+    responses = frame(
+        spark, [(url, 404 if body is None else 200, body) for url, body in bodies.items()], RESPONSE_SCHEMA
+    )
     return responses.select("url"), Web(responses=responses)
 
 
@@ -75,7 +82,9 @@ def data_files(location) -> dict[str, bytes]:
     """The visible files below a folder by relative path, with their content."""
     root = local(str(location))
     paths = (path.relative_to(root) for path in root.rglob("*") if path.is_file())
-    return {str(path): (root / path).read_bytes() for path in paths if not any(p[0] in "_." for p in path.parts)}
+    return {
+        str(path): (root / path).read_bytes() for path in paths if not any(p[0] in "_." for p in path.parts)
+    }
 
 
 def plan_of(rows) -> str:

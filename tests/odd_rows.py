@@ -1,4 +1,7 @@
-"""Odd rows for every input table. All of it, the corrupted text and files included, is made up for the tests."""
+"""Odd rows for every input table.
+
+All of it, the corrupted text and files included, is made up for the tests.
+"""
 
 import zipfile
 from datetime import date, datetime
@@ -16,19 +19,81 @@ FIRST_ID = 10**9
 NUMBERS = [
     *["12", " 12 ", "\t12\n", "12.", "12.7", "-12.7", "+7", "007", ".5", "-.5", ".", "-", "+", " ", "", None],
     *["2147483647", "2147483647.9", "2147483648", "-2147483648", "0" * 50 + "3", "9" * 50, "1." + "4" * 60],
-    *["1.005", "-1.005", "-0.004", "99999999.99", "99999999.995", "100000000", "1e3", "1.5E-2", "5e-3", "1e8"],
-    *["1,000", "$5", "NaN", "Infinity", "0x10", "1d", "1_0", "1 2", "e3", "1e", "١٢", "１２", "\x0112", "12\xa0"],
+    *[
+        "1.005",
+        "-1.005",
+        "-0.004",
+        "99999999.99",
+        "99999999.995",
+        "100000000",
+        "1e3",
+        "1.5E-2",
+        "5e-3",
+        "1e8",
+    ],
+    *[
+        "1,000",
+        "$5",
+        "NaN",
+        "Infinity",
+        "0x10",
+        "1d",
+        "1_0",
+        "1 2",
+        "e3",
+        "1e",
+        "١٢",
+        "１２",
+        "\x0112",
+        "12\xa0",
+    ],
 ]
 
 DATES = [
     *["1/5/2014", "01/05/2014", "2/29/2016", "2/29/2015", "13/1/2014", "0/1/2014", "1/1/0000", "1/1/0001"],
-    *["10/10/1582", "12/31/9999", "1/5/14", "1/5/02014", "001/5/2014", " 1/5/2014", "1/5/2014 ", "1/5/2014\n"],
+    *[
+        "10/10/1582",
+        "12/31/9999",
+        "1/5/14",
+        "1/5/02014",
+        "001/5/2014",
+        " 1/5/2014",
+        "1/5/2014 ",
+        "1/5/2014\n",
+    ],
     *["1/5/2014 10:00", "2014-01-05", "2014-1-5", "05.01.2014", "5.1.2014", "١/٥/٢٠١٤", "", None],
 ]
 
-COUNTRIES = ["a/b", "a%2Fb", "x=y", "a+b", " ", "008", "8", "NULL", "null", "_hidden", ".dot", "[a]*", "日本", "😀😀😀😀😀"]
+COUNTRIES = [
+    "a/b",
+    "a%2Fb",
+    "x=y",
+    "a+b",
+    " ",
+    "008",
+    "8",
+    "NULL",
+    "null",
+    "_hidden",
+    ".dot",
+    "[a]*",
+    "日本",
+    "😀😀😀😀😀",
+]
 
-TEXTS = ['say "hi"', '"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "#note", "x" * 9000]
+TEXTS = [
+    'say "hi"',
+    '"',
+    '""',
+    "a,b",
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    " padded ",
+    "#note",
+    "x" * 9000,
+]
 
 CSV_FILES = {
     "Odd.1.csv": f"{BOM}\n  \r\n{HEADER_LINE}\r\nNorth,Aland\r\n\r\n{HEADER_LINE}\r\n" + "," * 20,
@@ -46,9 +111,15 @@ _STORED = zip_of({"a.csv": csv_of(sale()), "notes.txt": "intact"}, zipfile.ZIP_S
 
 ARCHIVES = {
     "plain.zip": zip_of({"Sales Records.csv": csv_of(sale(order_id="z1"), sale(order_id="z1"))}),
-    "mixed.zip": zip_of({"a.csv": csv_of(sale()), "sub/": "", "sub/b.csv": "x", "../c.csv": "y", "D.CSV": "z"}),
-    "hidden.zip": zip_of({name: csv_of(sale(order_id=name[:9])) for name in ["_a.csv", ".csv", "a:b.csv", "n" * 300 + ".csv"]}),
-    "escapes.zip": zip_of({name: csv_of(sale(order_id=name)) for name in ["a+b.csv", "a%20b.csv", "[é]#?.csv"]}),
+    "mixed.zip": zip_of(
+        {"a.csv": csv_of(sale()), "sub/": "", "sub/b.csv": "x", "../c.csv": "y", "D.CSV": "z"}
+    ),
+    "hidden.zip": zip_of(
+        {name: csv_of(sale(order_id=name[:9])) for name in ["_a.csv", ".csv", "a:b.csv", "n" * 300 + ".csv"]}
+    ),
+    "escapes.zip": zip_of(
+        {name: csv_of(sale(order_id=name)) for name in ["a+b.csv", "a%20b.csv", "[é]#?.csv"]}
+    ),
     "dialect.zip": zip_of({name: content for name, content in CSV_FILES.items() if name.startswith("Odd")}),
     "no-lines.zip": zip_of({"empty.csv": ""}),
     "clash.zip": zip_of({"a b.csv": "x", "a-b.csv": "y"}),
@@ -88,7 +159,13 @@ OBJECTS = {
     "silver/Odd/country=A/part-0.parquet": 1,
 }
 
-FOLDERS = ["gold/Odd/country=Deep", "gold/Odd/country=Empty/", "gold/Odd/country=Empty", "gold/Odd/country=//", "gold/Stopped/country=A"]
+FOLDERS = [
+    "gold/Odd/country=Deep",
+    "gold/Odd/country=Empty/",
+    "gold/Odd/country=Empty",
+    "gold/Odd/country=//",
+    "gold/Stopped/country=A",
+]
 
 
 def _sales() -> list[dict]:
@@ -124,16 +201,29 @@ def write_tables(sample, folder) -> None:
     additions = {
         "raw_sales": _sales(),
         "sales_updates": _numbered("update_id", _updates()),
-        "source_urls": _numbered("source_id", ({"url": url, "listed_at": at} for url in urls for at in (NOON, None))),
+        "source_urls": _numbered(
+            "source_id", ({"url": url, "listed_at": at} for url in urls for at in (NOON, None))
+        ),
         "remote_files": [{"url": url, "http_status": 200, "body": body} for url, body in urls.items()],
         "raw_files": _numbered(
-            "file_id", ({"file_name": name, "landed_at": NOON, "content": text} for name, text in [*CSV_FILES.items()] * 2)
+            "file_id",
+            (
+                {"file_name": name, "landed_at": NOON, "content": text}
+                for name, text in [*CSV_FILES.items()] * 2
+            ),
+        ),
+        "parquet_files": _numbered(
+            "file_id", ({"dataset": dataset, "body": body} for dataset, body in PARQUET_FILES)
+        ),
+        "stage_objects": [
+            {"object_path": path, "size_bytes": size, "modified_at": NOON} for path, size in OBJECTS.items()
+        ],
+        "catalog_partitions": _numbered(
+            "partition_id", ({"dataset": path.split("/")[1], "folder": path} for path in FOLDERS)
         ),
-        "parquet_files": _numbered("file_id", ({"dataset": dataset, "body": body} for dataset, body in PARQUET_FILES)),
-        "stage_objects": [{"object_path": path, "size_bytes": size, "modified_at": NOON} for path, size in OBJECTS.items()],
-        "catalog_partitions": _numbered("partition_id", ({"dataset": path.split("/")[1], "folder": path} for path in FOLDERS)),
         "catalog_columns": _numbered(
-            "column_id", ({"dataset": "odd", "column_name": "whole", "data_type": kind} for kind in ("bigint", "string"))
+            "column_id",
+            ({"dataset": "odd", "column_name": "whole", "data_type": kind} for kind in ("bigint", "string")),
         ),
         "country_names": [
             {"spelling": " ALAND", "country": "Åland", "region": "North"},
@@ -143,4 +233,6 @@ def write_tables(sample, folder) -> None:
     }
     for name, rows in additions.items():
         table = pq.read_table(sample / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet"
+        )

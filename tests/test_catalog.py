@@ -6,7 +6,7 @@ import pytest
 from stagelake.plans import crawl, inventory
 from stagelake.plans.gold import publish_gold
 from stagelake.sources import catalog
-from stagelake.sources.csv_files import StoredCsv
+from stagelake.sources.stored_csv import StoredCsv
 from stagelake.sources.tables import scan_parquet, write_partitioned
 from tests.helpers import bag, data_files, frame, local, parquet_of, plan_of
 from tests.odd_rows import COUNTRIES
@@ -24,7 +24,9 @@ def test_a_crawl_keeps_partition_values_as_text_and_changes_no_file(spark, lake)
     for _ in range(2):
         table = crawl.crawl_table(lake.database, "t", lake.gold, "gold")
         assert bag(spark.table(table)) == bag(rows)
-        assert bag(catalog.list_partitions(spark, table, ["country"]).select("country")) == bag(rows.select("country"))
+        assert bag(
+            catalog.list_partitions(spark, table, ["country"]).select("country")
+        ) == bag(rows.select("country"))
     assert crawl.vanished_partitions(spark, table, lake.gold).isEmpty()
     assert catalog.table_properties(spark, table)["stage"] == "gold"
     assert data_files(lake.gold) == before
@@ -54,7 +56,9 @@ def test_a_managed_table_is_never_replaced(spark, lake):
 
 
 def test_parameters_are_data_and_only_their_partitions_and_columns_are_read(spark, lake):
-    table = publish_gold(frame(spark, [(1, 0, "d'Orvane"), (2, 0, "other")], "n int, unused int, country string"), lake)
+    table = publish_gold(
+        frame(spark, [(1, 0, "d'Orvane"), (2, 0, "other")], "n int, unused int, country string"), lake
+    )
     # This file is corrupted on purpose; reading it would fail the query.
     next(local(f"{lake.gold}/sales/country=other").glob("*.parquet")).write_bytes(b"unreadable")
     sql = f"SELECT n FROM {table} WHERE country = :country"
@@ -77,7 +81,9 @@ def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(sp
 
     crawl.crawl_silver(crawl.silver_files(spark, str(tmp_path)), lake.database, lake.reports)
 
-    assert bag(spark.table(f"{lake.database.name}.wide_silver").select("a", "b")) == bag([(1, None), (2**40, "x")])
+    assert bag(
+        spark.table(f"{lake.database.name}.wide_silver").select("a", "b")
+    ) == bag([(1, None), (2**40, "x")])
     assert not spark.catalog.tableExists(f"{lake.database.name}.mixed_silver")
     assert bag(scan_parquet(spark, f"{lake.reports}/conflicting_columns")) == bag([("Mixed", "a")])
     assert scan_parquet(spark, f"{lake.reports}/unreadable_files").first().file_id.endswith("cut.parquet")
@@ -86,7 +92,12 @@ def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(sp
 
 def test_a_second_schema_refresh_reports_only_missing_tables(spark, lake, tmp_path):
     (tmp_path / "a.csv").write_text("Kept,Changed,New\n1,x,2.5\n")
-    known = [(1, "a", "kept", "bigint"), (2, "a", "changed", "bigint"), (3, "a", "old", "string"), (4, "b", "x", "string")]
+    known = [
+        (1, "a", "kept", "bigint"),
+        (2, "a", "changed", "bigint"),
+        (3, "a", "old", "string"),
+        (4, "b", "x", "string"),
+    ]
     registered = frame(spark, known, "column_id bigint, dataset string, column_name string, data_type string")
     files, stored = StoredCsv.read(spark, str(tmp_path)), f"{lake.root}/columns"
 
@@ -96,7 +107,9 @@ def test_a_second_schema_refresh_reports_only_missing_tables(spark, lake, tmp_pa
     changes = [("changed", "retyped"), ("new", "added"), ("old", "removed"), ("x", "table_missing")]
     assert bag(first.select("column_name", "change")) == bag(changes)
     assert bag(second) == bag([("b", "x", "table_missing", "string", None)])
-    assert bag(scan_parquet(spark, stored).select("column_id", "column_name")) == bag([(1, "kept"), (2, "changed"), (4, "x"), (5, "new")])
+    assert bag(scan_parquet(spark, stored).select("column_id", "column_name")) == bag(
+        [(1, "kept"), (2, "changed"), (4, "x"), (5, "new")]
+    )
     assert bag(spark.table(f"{lake.database.name}.a_raw")) == bag([(1, "x", 2.5)])
 
 
@@ -104,8 +117,11 @@ def test_discovered_partitions_are_added_once_and_stale_entries_kept(spark, lake
     listing = [(f"gold/d/country={value}/part", 1, datetime(2025, 1, 1)) for value in ("old", "a%2Fb")]
     objects = frame(spark, listing, "object_path string, size_bytes bigint, modified_at timestamp_ntz")
     known = [(3, "d", "old", "gold/d/country=old/"), (7, "d", "stale", "gold/d/country=stale")]
-    registered, stored = frame(spark, known, "partition_id bigint, dataset string, country string, folder string"), f"{lake.root}/list"
+    registered = frame(spark, known, "partition_id bigint, dataset string, country string, folder string")
+    stored = f"{lake.root}/list"
 
     assert inventory.discover_partitions(objects, registered, stored).where("is_new").count() == 1
-    assert inventory.discover_partitions(objects, scan_parquet(spark, stored), stored).where("is_new").isEmpty()
+    assert inventory.discover_partitions(
+        objects, scan_parquet(spark, stored), stored
+    ).where("is_new").isEmpty()
     assert bag(scan_parquet(spark, stored)) == bag([*known, (8, "d", "a/b", "gold/d/country=a%2Fb")])

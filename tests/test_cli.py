@@ -1,18 +1,20 @@
 import pytest
 
 from stagelake import cli
-from tests.helpers import csv_of, data_files, sale, zip_of
+from tests.helpers import UPDATE_SCHEMA, bag, csv_of, data_files, frame, local, sale, update, zip_of
 
 
 @pytest.fixture
 def stagelake(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda **settings: spark)
     yield lambda *arguments: cli.main([str(argument) for argument in arguments])
     spark.catalog.setCurrentDatabase("default")
 
 
 def saved_lines(location):
-    return [line for _, content in sorted(data_files(location).items()) for line in content.decode().splitlines()]
+    return [
+        line for _, content in sorted(data_files(location).items()) for line in content.decode().splitlines()
+    ]
 
 
 def test_a_url_list_becomes_a_saved_report(stagelake, lake, tmp_path):
@@ -29,11 +31,43 @@ def test_stages_built_one_by_one_are_crawled_before_the_first_statement(stagelak
     (tmp_path / "Web-Orders.csv").write_text(csv_of(sale(country="008"), sale()))
     stagelake("clean", "Web-Orders.csv", "--source", tmp_path, "--target", lake.silver)
     stagelake("partition", "Web-Orders.csv", "--source", lake.silver, "--target", lake.gold)
-    statement = "SELECT country, total_profit FROM web_orders_gold WHERE country = :c"
-    stagelake("sql", statement, "--parameter", "c=008", "--save-as", "one", "--root", lake.root, "--database", lake.database.name)
+    statement = 'SELECT country, total_profit FROM "web_orders_gold" WHERE country = :c'
+    stagelake(
+        "sql",
+        statement,
+        "--parameter",
+        "c=008",
+        "--save-as",
+        "one",
+        "--root",
+        lake.root,
+        "--database",
+        lake.database.name,
+    )
     assert saved_lines(f"{lake.results}/one") == ["country,total_profit", "008,8.00"]
 
 
+def test_a_refreshed_dataset_takes_new_rows_and_corrections(stagelake, spark, lake, tmp_path):
+    local(lake.raw).mkdir()
+    (local(lake.raw) / "sales.csv").write_text(csv_of(sale()))
+    (tmp_path / "more.csv").write_text(csv_of(sale(), sale(order_id="2")))
+    frame(spark, [update(7, 5, country="Borland")], UPDATE_SCHEMA).write.parquet(str(tmp_path / "updates"))
+    where = ("--root", lake.root, "--database", lake.database.name)
+
+    stagelake("refresh", "sales.csv", *where)
+    stagelake("append", tmp_path / "more.csv", "--batch", 1, *where)
+    stagelake("upsert", tmp_path / "updates", *where)
+
+    silver, gold = (spark.table(lake.table(stage, "sales")) for stage in ("silver", "gold"))
+    assert bag(silver.select("order_id", "first_batch")) == bag([("1", None), ("2", 1)])
+    assert bag(gold.select("order_id", "country", "update_id")) == bag([("1", "Borland", 7)])
+
+
+def test_a_lake_without_tables_is_named_as_the_problem(stagelake, lake):
+    with pytest.raises(SystemExit, match="holds no tables"):
+        stagelake("report", "profit_by_region", "--root", lake.root, "--database", lake.database.name)
+
+
 def test_a_named_query_runs_on_a_folder_of_tables(stagelake, sample_tables, capsys):
     stagelake("query", "dataset_name", "--tables", sample_tables)
     assert "file_name" in capsys.readouterr().out

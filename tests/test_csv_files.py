@@ -3,8 +3,10 @@ import random
 import pytest
 
 from stagelake.plans import crawl, deliveries, silver
-from stagelake.sources import csv_files
-from stagelake.sources.csv_files import PackedCsv, StoredCsv, scan_csv
+from stagelake.sources import packed_csv
+from stagelake.sources.csv_files import scan_csv
+from stagelake.sources.packed_csv import PackedCsv
+from stagelake.sources.stored_csv import StoredCsv
 from tests import brute_force as plain
 from tests.helpers import bag, data_files, frame
 from tests.odd_rows import BOM, CSV_FILES
@@ -12,8 +14,14 @@ from tests.odd_rows import BOM, CSV_FILES
 
 def random_file(generator):
     fields = ["", '""', " ", "a", " b ", '"c,d"', '"e""f"', "é\\", "1", "-2.5", "#"]
-    lines = [",".join(generator.choices(["A", "b", '"C,x"', "D d", "d_d", "Net.Amt", ""], k=generator.randint(1, 4)))]
-    lines += [",".join(generator.choices(fields, k=generator.randint(0, 5))) for _ in range(generator.randint(0, 9))]
+    lines = [
+        ",".join(
+            generator.choices(["A", "b", '"C,x"', "D d", "d_d", "Net.Amt", ""], k=generator.randint(1, 4))
+        )
+    ]
+    lines += [
+        ",".join(generator.choices(fields, k=generator.randint(0, 5))) for _ in range(generator.randint(0, 9))
+    ]
     lines.insert(generator.randint(0, len(lines)), generator.choice(["", "  ", lines[0]]))
     ending = generator.choice(["\n", "\r\n"])
     return generator.choice(["", BOM]) + ending.join(lines) + generator.choice(["", ending])
@@ -28,7 +36,7 @@ def contents():
 
 @pytest.fixture(params=["packed", "stored"])
 def files(request, spark, contents, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(packed_csv, "LINES_PER_BLOCK", 3)
     if request.param == "stored":
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content.encode())
@@ -40,7 +48,20 @@ def files(request, spark, contents, tmp_path, monkeypatch):
 
 
 def lines_of(contents, dataset):
-    return [row for name, content in contents.items() if name.startswith(dataset) for row in plain.read_csv(content)[1]]
+    return [
+        row
+        for name, content in contents.items()
+        if name.startswith(dataset)
+        for row in plain.read_csv(content)[1]
+    ]
+
+
+def as_crawled(texts):
+    """A column's values: numbers if all of its texts are, else the texts."""
+    try:
+        return [text and float(text) for text in texts]
+    except ValueError:
+        return texts
 
 
 def test_each_file_is_read_under_its_own_header(files, contents):
@@ -49,16 +70,23 @@ def test_each_file_is_read_under_its_own_header(files, contents):
     assert sorted(columns) == sorted({name for names, _ in parsed.values() for name in names or []})
     expected = [(name, *map(row.get, columns)) for name, (_, rows) in parsed.items() for row in rows]
     assert bag(files.table(columns, keep=["file_name"])) == bag(expected)
-    assert {row.file_name for row in files.refused().collect()} == {name for name, (names, _) in parsed.items() if not names}
+    assert {row.file_name for row in files.refused().collect()} == {
+        name for name, (names, _) in parsed.items() if not names
+    }
 
 
-def test_crawled_datasets_are_queryable_by_name_and_the_files_unchanged(spark, lake, files, contents, tmp_path):
+def test_crawled_datasets_are_queryable_by_name_and_the_files_unchanged(
+    spark, lake, files, contents, tmp_path
+):
     before = data_files(tmp_path)
     assert bag(crawl.crawl_raw(files, lake.database)) == bag(crawl.crawl_raw(files, lake.database))
 
     table = spark.table(f"{lake.database.name}.set_1_raw")
-    assert bag(table) == bag(tuple(map(row.get, table.columns)) for row in lines_of(contents, "Set 1."))
-    typed = spark.table(f"{lake.database.name}.odd_raw").select("`größe`", "`back``tick`", "`it's_{x}`").dropna()
+    columns = [as_crawled([row.get(name) for row in lines_of(contents, "Set 1.")]) for name in table.columns]
+    assert bag(table) == bag(zip(*columns))
+    assert {data_type for _, data_type in table.dtypes} == {"string", "double"}
+    odd = spark.table(f"{lake.database.name}.odd_raw")
+    typed = odd.select("`größe`", "`back``tick`", "`it's_{x}`").where("`größe` IS NOT NULL")
     assert bag(typed) == bag([("lone\rcr", "#a", "a\\")])
     assert data_files(tmp_path) == before
 
@@ -73,9 +101,11 @@ def test_each_dataset_is_cleaned_into_a_table_of_its_own_columns(lake, files, co
 
 
 def test_line_numbers_count_blank_lines_and_run_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(packed_csv, "LINES_PER_BLOCK", 2)
     content = f'{BOM} \n\r\nA,B\n1,2\n\n1\r\n"A","B"\n"1,2",3\n1,2,'
-    packed = PackedCsv(frame(spark, [(1, "a.csv", content)], "file_id bigint, file_name string, content string"))
+    packed = PackedCsv(
+        frame(spark, [(1, "a.csv", content)], "file_id bigint, file_name string, content string")
+    )
     assert bag(deliveries.malformed_lines(packed).drop("file_id")) == bag(
         [(6, "short", 2, 1, "1"), (7, "repeated_header", 2, 2, '"A","B"'), (9, "long", 2, 3, "1,2,")]
     )

@@ -36,18 +36,26 @@ def test_distinct_orders_are_within_five_percent(spark, tables, silver):
     orders = defaultdict(set)
     for row in silver:
         year = row["order_date"] and row["order_date"].year
-        for key in [(0, None, None), (1, row["country"], None), (2, row["country"], year)] if row["order_id"] else []:
+        for key in [
+            (0, None, None), (1, row["country"], None), (2, row["country"], year)
+        ] if row["order_id"] else []:
             orders[key].add(row["order_id"])
-    estimated = {tuple(row[:3]): row.order_count for row in estimates.approx_distinct_orders(spark, tables).collect()}
+    estimated = {
+        tuple(row[:3]): row.order_count for row in estimates.approx_distinct_orders(spark, tables).collect()
+    }
     assert estimated == {key: pytest.approx(len(ids), rel=0.05, abs=2) for key, ids in orders.items()}
 
 
 def test_quantiles_lie_near_their_rank(spark, tables, silver):
     profits = defaultdict(list)
-    for row in sorted((row for row in silver if row["total_profit"] is not None), key=lambda row: row["total_profit"]):
+    for row in sorted(
+        (row for row in silver if row["total_profit"] is not None), key=lambda row: row["total_profit"]
+    ):
         profits[row["region"]].append(row["total_profit"])
     rows = estimates.approx_profit_quantiles(spark, tables).collect()
-    assert bag(row[:2] for row in rows) == bag((region, rank) for region in profits for rank in (1, 25, 50, 75, 99))
+    assert bag(row[:2] for row in rows) == bag(
+        (region, rank) for region in profits for rank in (1, 25, 50, 75, 99)
+    )
     for region, rank, count, profit in rows:
         places = range(bisect_left(profits[region], profit) + 1, bisect_right(profits[region], profit) + 1)
         assert count == len(profits[region])
@@ -57,15 +65,21 @@ def test_quantiles_lie_near_their_rank(spark, tables, silver):
 def test_frequent_values_are_all_found(spark, tables):
     raw = plain.table(tables, "raw_sales")
     counts = Counter((name, row[name]) for row in raw for name in sales.COLUMNS if row[name])
-    reported = {(name, text): rows for name, text, rows in estimates.approx_frequent_values(spark, tables).collect()}
+    reported = {
+        (name, text): rows for name, text, rows in estimates.approx_frequent_values(spark, tables).collect()
+    }
     assert {key for key, count in counts.items() if count >= 0.01 * len(raw)} <= set(reported)
     for key, rows in reported.items():
         assert counts[key] >= 0.005 * len(raw) >= abs(rows - counts[key])
 
 
 def test_a_frequent_value_stands_out_among_very_many_rare_ones(spark):
-    rows = spark.range(0, 300_000, numPartitions=9).selectExpr("if(id % 100 = 0, 'hot', CAST(id AS string)) AS text")
-    assert [tuple(row) for row in frequent_values(rows).collect()] == [("text", "hot", pytest.approx(3000, abs=300))]
+    rows = spark.range(0, 300_000, numPartitions=9).selectExpr(
+        "if(id % 100 = 0, 'hot', CAST(id AS string)) AS text"
+    )
+    assert [tuple(row) for row in frequent_values(rows).collect()] == [
+        ("text", "hot", pytest.approx(3000, abs=300))
+    ]
 
 
 def test_forecast_equals_least_squares(spark, tables, silver):
@@ -78,13 +92,19 @@ def test_forecast_equals_least_squares(spark, tables, silver):
     for country, profits in history.items():
         fit = np.linalg.lstsq(design[:72], profits)[0]
         for month in range(1, 13):
-            expected[country, date(2025, month, 1)] = pytest.approx((design[71 + month] @ fit, fit[1]), rel=1e-8, abs=1e-6)
-    assert {tuple(row[:2]): tuple(row[2:]) for row in estimates.forecast_monthly_profit(spark, tables).collect()} == expected
+            expected[country, date(2025, month, 1)] = pytest.approx(
+                (design[71 + month] @ fit, fit[1]), rel=1e-8, abs=1e-6
+            )
+    assert {
+        tuple(row[:2]): tuple(row[2:]) for row in estimates.forecast_monthly_profit(spark, tables).collect()
+    } == expected
 
 
 def test_shipping_predictions_beat_the_mean_on_later_orders(spark, tables, silver):
     dated = [row for row in silver if row["order_date"]]
-    baseline = mean(days for row in dated if row["order_date"].year < 2024 and (days := waited(row)) is not None)
+    baseline = mean(
+        days for row in dated if row["order_date"].year < 2024 and (days := waited(row)) is not None
+    )
     shown = ("order_id", "item_type", "region", "order_priority", "order_date")
 
     rows = estimates.predict_shipping_days(spark, tables).collect()
@@ -98,16 +118,25 @@ def test_shipping_predictions_beat_the_mean_on_later_orders(spark, tables, silve
 
 def test_a_stored_shipping_model_predicts_for_unknown_levels(spark, lake):
     day = date(2023, 1, 1)
-    history = [(priority, "North", None, day, day + timedelta(days)) for priority, days in [("High", 2), ("Low", 20)] * 200]
+    history = [
+        (priority, "North", None, day, day + timedelta(days))
+        for priority, days in [("High", 2), ("Low", 20)] * 200
+    ]
     ShippingModel.train(frame(spark, history, SHIPMENTS)).save(spark, f"{lake.root}/model")
 
     model = ShippingModel.load(spark, f"{lake.root}/model")
-    later = frame(spark, [(priority, "Mars", "Tents", day, None) for priority in ("High", "Low", None)], SHIPMENTS)
-    assert [days for (days,) in later.select(model.predicted_days()).collect()] == pytest.approx([2, 20, 11], abs=0.5)
+    later = frame(
+        spark, [(priority, "Mars", "Tents", day, None) for priority in ("High", "Low", None)], SHIPMENTS
+    )
+    assert [
+        days for (days,) in later.select(model.predicted_days()).collect()
+    ] == pytest.approx([2, 20, 11], abs=0.5)
 
 
 def test_item_types_are_recovered_on_held_out_rows(spark, tables, silver):
-    usable = [row for row in silver if row["order_date"] and min(row["unit_price"] or 0, row["unit_cost"] or 0) > 0]
+    usable = [
+        row for row in silver if row["order_date"] and min(row["unit_price"] or 0, row["unit_cost"] or 0) > 0
+    ]
     labels = {row["item_type"] for row in usable if row["item_type"] and row["order_date"].day <= 24}
     shown = ("order_id", "order_date", "unit_price", "unit_cost", "item_type")
 
@@ -122,7 +151,11 @@ def test_item_types_are_recovered_on_held_out_rows(spark, tables, silver):
 
 
 def test_item_types_for_unseen_years_and_without_training(spark):
-    training = frame(spark, [(label, date(2020, 1, 1), Decimal(p), Decimal(p)) for label, p in [("Nuts", 1), ("Looms", 900)]], PRICES)
+    training = frame(
+        spark,
+        [(label, date(2020, 1, 1), Decimal(p), Decimal(p)) for label, p in [("Nuts", 1), ("Looms", 900)]],
+        PRICES,
+    )
     unlabelled = frame(spark, [(None, date(2031, 1, 1), Decimal(p), Decimal(p)) for p in (2, 1000)], PRICES)
 
     def predictions(rows):

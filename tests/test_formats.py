@@ -41,7 +41,9 @@ SAMPLES = {
 
 
 def classified(files, key):
-    found = detect_formats(files).select(key, "compression", "format", "encoding", "delimiter", "column_count", "has_header")
+    found = detect_formats(files).select(
+        key, "compression", "format", "encoding", "delimiter", "column_count", "has_header"
+    )
     return {row[0]: tuple(row[1:]) for row in found.collect()}
 
 
@@ -54,4 +56,6 @@ def test_packed_files_are_classified_by_content(spark):
 def test_stored_files_are_classified_alike(spark, tmp_path):
     for name, sample in SAMPLES.items():
         (tmp_path / name).write_bytes(sample[0])
-    assert classified(list_files(spark, str(tmp_path)), "file_name") == {name: sample[1:] for name, sample in SAMPLES.items()}
+    assert classified(list_files(spark, str(tmp_path)), "file_name") == {
+        name: sample[1:] for name, sample in SAMPLES.items()
+    }

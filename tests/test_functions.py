@@ -11,11 +11,24 @@ from tests import brute_force as plain
 from tests.helpers import frame
 from tests.odd_rows import DATES, NUMBERS
 
-EXTREME_EXPONENTS = ["1e999999999", "1e-999999999", "0e999", "1e2147483647", "-1e-2147483648", "0.0001e4", "12345e-2"]
+EXTREME_EXPONENTS = [
+    "1e999999999",
+    "1e-999999999",
+    "0e999",
+    "1e2147483647",
+    "-1e-2147483648",
+    "0.0001e4",
+    "12345e-2",
+]
 
 
 def apply(spark, function, texts):
-    return [value for (value,) in frame(spark, [(text,) for text in texts], "text string").select(function("text")).collect()]
+    return [
+        value
+        for (value,) in frame(
+            spark, [(text,) for text in texts], "text string"
+        ).select(function("text")).collect()
+    ]
 
 
 def random_texts(pieces, count=3000):
@@ -24,7 +37,9 @@ def random_texts(pieces, count=3000):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("function, expected", [(conversion.to_int, plain.to_int), (conversion.to_decimal, plain.to_decimal)])
+@pytest.mark.parametrize(
+    "function, expected", [(conversion.to_int, plain.to_int), (conversion.to_decimal, plain.to_decimal)]
+)
 def test_numbers_are_read_like_plain_python_in_either_ansi_mode(spark, configure, ansi, function, expected):
     configure("spark.sql.ansi.enabled", ansi)
     texts = NUMBERS + EXTREME_EXPONENTS + random_texts([*"0159..e+- ", "995", "99999"])
@@ -33,7 +48,9 @@ def test_numbers_are_read_like_plain_python_in_either_ansi_mode(spark, configure
 
 def test_fractions_are_dropped_from_counts_and_rounded_in_amounts(spark):
     assert apply(spark, conversion.to_int, ["-12.7", ".", "1e3", "2147483648"]) == [-12, 0, None, None]
-    assert apply(spark, conversion.to_decimal, ["-1.005", "1e3", "99999999.995", "."]) == [Decimal("-1.01"), 1000, None, None]
+    assert apply(
+        spark, conversion.to_decimal, ["-1.005", "1e3", "99999999.995", "."]
+    ) == [Decimal("-1.01"), 1000, None, None]
 
 
 @pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
@@ -45,19 +62,24 @@ def test_dates_are_read_like_plain_python_under_any_parser_policy(spark, configu
 
 
 def test_the_first_format_that_names_a_real_day_wins(spark):
-    formats, texts = ["M/d/yyyy", "d/M/yyyy", "d MMM yyyy"], ["3/4/2021", "13/4/2021", "5 May 2021", "31/31/2021"]
+    formats = ["M/d/yyyy", "d/M/yyyy", "d MMM yyyy"]
+    texts = ["3/4/2021", "13/4/2021", "5 May 2021", "31/31/2021"]
     parsed = apply(spark, lambda text: conversion.parse_date_any(text, formats), texts)
     assert parsed == [date(2021, 3, 4), date(2021, 4, 13), date(2021, 5, 5), None]
     assert apply(spark, lambda text: conversion.date_format_number(text, formats), texts) == [1, 2, 3, None]
 
 
 @pytest.mark.parametrize("precision", [20, 28, 38])
-@pytest.mark.parametrize("rounding, expected", [("half_up", [3, 2, -3, 3, None]), ("truncate", [2, 2, -2, 2, None])])
+@pytest.mark.parametrize(
+    "rounding, expected", [("half_up", [3, 2, -3, 3, None]), ("truncate", [2, 2, -2, 2, None])]
+)
 def test_scaling_is_exact_to_the_cent(spark, precision, rounding, expected):
     def billions(text):
         return conversion.scale_to_int(F.col(text).cast(f"decimal({precision},2)"), 10**9, rounding)
 
-    assert apply(spark, billions, ["2500000000.00", "2499999999.99", "-2500000000.00", "2999999999.99", None]) == expected
+    assert apply(
+        spark, billions, ["2500000000.00", "2499999999.99", "-2500000000.00", "2999999999.99", None]
+    ) == expected
 
 
 def test_scaling_refuses_unknown_arguments(spark):
@@ -68,7 +90,9 @@ def test_scaling_refuses_unknown_arguments(spark):
 
 
 def test_file_and_dataset_names(spark):
-    assert apply(spark, names.url_file_name, ["h://a/b.zip?c=d", "h://a/", "b", None]) == ["b.zip?c=d", "", "b", None]
+    assert apply(
+        spark, names.url_file_name, ["h://a/b.zip?c=d", "h://a/", "b", None]
+    ) == ["b.zip?c=d", "", "b", None]
     assert apply(spark, names.safe_file_name, ["2m Sales  É.csv"]) == ["2m-Sales--É.csv"]
     assert apply(spark, names.dataset_name, ["a.v2.csv", "a", ".csv"]) == ["a", "a", ""]
     assert apply(spark, names.fold_name, ["  ÉIRE ", "\tA"]) == ["éire", "\ta"]
@@ -78,14 +102,18 @@ def test_awkward_names_become_storable_and_stay_distinct(spark):
     awkward = ["", ".", "..", "_a.csv", "a:b.csv", "a/b.csv", "a\0b.csv", "😀" * 200 + ".csv"]
     stored = apply(spark, names.storable_name, [*awkward, "a-b.csv", "é (1).csv"])
     assert stored[-2:] == ["a-b.csv", "é (1).csv"] and len(set(stored)) == len(stored)
-    assert all(name[0] not in "._" and not set(name) & set(":/\0") and len(name.encode()) < 250 for name in stored)
+    assert all(
+        name[0] not in "._" and not set(name) & set(":/\0") and len(name.encode()) < 250 for name in stored
+    )
 
 
 def test_paths(spark):
     escaped = ["a%2Fb", "%2525", "%e9+%", "008", "", paths.NULL_PARTITION]
     assert apply(spark, paths.partition_value, escaped) == ["a/b", "%25", "é+%", "008", "", None]
     assert apply(spark, paths.parent_folder, ["a/b/c", "a/", "/a", "a"]) == ["a/b", "a", "", None]
-    is_data = apply(spark, lambda path: paths.is_data_file(path, F.lit(1)), ["a/b_c", "_a/b", "a/.b", "a/x=_y/b"])
+    is_data = apply(
+        spark, lambda path: paths.is_data_file(path, F.lit(1)), ["a/b_c", "_a/b", "a/.b", "a/x=_y/b"]
+    )
     assert is_data == [True, False, False, True]
 
 

@@ -15,12 +15,18 @@ def cleaned(spark, *rows):
 def gold(spark, lake):
     """Order 1 lies in two countries, order 2 beside one of its rows, and order 3 alone."""
     lines = [("1", "d'Old"), ("1", None), ("2", None), ("3", "Calm")]
-    write_partitioned(cleaned(spark, *(sale(order_id=order, country=country) for order, country in lines)), lake.gold, ["country"])
+    write_partitioned(
+        cleaned(spark, *(sale(order_id=order, country=country) for order, country in lines)),
+        lake.gold,
+        ["country"],
+    )
     return lake.gold
 
 
 def upsert(spark, lake, *updates):
-    merged = incremental.upsert_gold(frame(spark, updates, UPDATE_SCHEMA), lake.gold, f"{lake.reports}/rejected")
+    merged = incremental.upsert_gold(
+        frame(spark, updates, UPDATE_SCHEMA), lake.gold, f"{lake.reports}/rejected"
+    )
     return bag(merged.select("order_id", "country", "update_id"))
 
 
@@ -41,7 +47,9 @@ def test_a_moved_line_leaves_its_old_countries_and_other_countries_keep_their_fi
     assert upsert(spark, lake, *updates) == bag([("1", "New", 1), ("2", None, None), ("3", "Calm", None)])
     assert data_files(f"{gold}/country=Calm") == calm
     assert not any("Old" in path for path in data_files(gold))
-    assert bag(scan_parquet(spark, f"{lake.reports}/rejected").select("update_id", "bad_columns")) == bag([(3, "order_id")])
+    assert bag(
+        scan_parquet(spark, f"{lake.reports}/rejected").select("update_id", "bad_columns")
+    ) == bag([(3, "order_id")])
 
     merged = data_files(gold)
     upsert(spark, lake, *updates, update(4, 4, country="Older"))
@@ -50,12 +58,18 @@ def test_a_moved_line_leaves_its_old_countries_and_other_countries_keep_their_fi
 
 def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, gold, monkeypatch):
     def stop_halfway(rows, location, by, replace):
-        rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{location}/country=__HIVE_DEFAULT_PARTITION__")
+        rows.drop(*by).limit(0).write.mode("overwrite").parquet(
+            f"{location}/country=__HIVE_DEFAULT_PARTITION__"
+        )
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(rewrites, "write_partitioned", stop_halfway)
         upsert(spark, lake, update(1, 5, country="New"))
 
-    assert upsert(spark, lake, update(1, 5, country="New")) == bag([("1", "New", 1), ("2", None, None), ("3", "Calm", None)])
-    assert upsert(spark, lake, update(2, 6, country="Calm")) == bag([("1", "Calm", 2), ("2", None, None), ("3", "Calm", None)])
+    assert upsert(spark, lake, update(1, 5, country="New")) == bag(
+        [("1", "New", 1), ("2", None, None), ("3", "Calm", None)]
+    )
+    assert upsert(spark, lake, update(2, 6, country="Calm")) == bag(
+        [("1", "Calm", 2), ("2", None, None), ("3", "Calm", None)]
+    )

@@ -1,11 +1,13 @@
 import io
 import urllib.error
 import zipfile
+from unittest.mock import Mock
 
 import pytest
 
 from stagelake.plans import extract
-from stagelake.sources import archives, files, web
+from stagelake.sources import archives, file_io, web
+from stagelake.sources.scratch import temporary_folder
 from tests.helpers import bag, data_files, frame, local, web_of, zip_of
 
 
@@ -26,7 +28,9 @@ def all_files(location):
 
 def test_requests_carry_a_user_agent_the_given_headers_and_a_timeout(monkeypatch):
     def answer(sent, timeout):
-        assert (sent.get_header("User-agent"), sent.get_header("Accept"), timeout) == (web.USER_AGENT, "*/*", 5)
+        assert (
+            sent.get_header("User-agent"), sent.get_header("Accept"), timeout
+        ) == (web.USER_AGENT, "*/*", 5)
         return Response(b"body")
 
     assert request(monkeypatch, answer, {"Accept": "*/*"}) == b"body"
@@ -60,18 +64,34 @@ def test_urls_are_requested_by_the_executors_and_stored_once_each(spark, lake, t
     downloads = web.fetch_files(frame(spark, zip(listed), "url string"), lake.raw)
 
     assert bag(downloads.select("status")) == bag([("ok",)] * 2 + [("unreachable",)] * 2)
-    assert sorted((path.name, path.read_bytes()) for path in all_files(lake.raw)) == [("export.gz", b"a"), ("export.gz", b"b")]
+    assert sorted(
+        (path.name, path.read_bytes()) for path in all_files(lake.raw)
+    ) == [("export.gz", b"a"), ("export.gz", b"b")]
+
+
+def test_a_download_that_breaks_off_leaves_the_earlier_file_and_nothing_else(spark, monkeypatch, tmp_path):
+    source = {"url": "https://files.example/a.zip", "target": f"{tmp_path}/a/file"}
+    for response, status in [(Response(b"whole"), "ok"), (Response(b"half", length=9), "unreachable")]:
+        monkeypatch.setattr("urllib.request.urlopen", Mock(return_value=response))
+        with temporary_folder(spark, str(tmp_path)) as staging:
+            assert [outcome["status"] for outcome in web._download(source, staging, {}, 5)] == [status]
+            assert data_files(tmp_path) == {"a/file": b"whole"}
+    assert [path.read_bytes() for path in all_files(str(tmp_path))] == [b"whole"]
 
 
-def test_a_write_that_breaks_off_leaves_the_earlier_file_and_nothing_else(tmp_path):
-    def breaking():
-        yield b"half"
-        raise web.FetchError("unreachable", "reset")
+def test_a_repeated_task_may_publish_a_file_again_but_a_lost_file_is_an_error(tmp_path):
+    staged = file_io.stage_file([b"wh", b"ole"], str(tmp_path))["staged"]
+    for _ in range(2):
+        file_io.publish_file(staged, f"{tmp_path}/a/file")
+    assert data_files(tmp_path) == {"a/file": b"whole"}
+    with pytest.raises(file_io.StorageError):
+        file_io.publish_file(staged, f"{tmp_path}/a/other")
 
-    files.write_file([b"whole"], f"{tmp_path}/a/file", str(tmp_path))
-    with pytest.raises(web.FetchError):
-        files.write_file(breaking(), f"{tmp_path}/a/file", str(tmp_path))
-    assert [path.read_bytes() for path in all_files(str(tmp_path))] == [b"whole"]
+
+def test_a_failure_to_write_is_not_taken_for_damage(tmp_path):
+    pack = {"body": zip_of({"a.csv": "x"}), "members": [{"position": 1, "selected": True}]}
+    with pytest.raises(file_io.StorageError):
+        list(archives._unpack(pack, f"{tmp_path}/no such folder"))
 
 
 def test_a_storage_failure_is_not_taken_for_a_damaged_archive(spark, lake):
@@ -84,13 +104,17 @@ def test_an_archive_shared_among_tasks_lands_whole_or_not_at_all(spark, lake):
     members = {f"../dir/part {n}.csv": f"content {n}" for n in range(7)}
     sound = zip_of(members, zipfile.ZIP_STORED)
     # The second archive is corrupted on purpose: its last member no longer matches its checksum.
-    urls, answers = web_of(spark, {"h://sound": sound, "h://damaged": sound.replace(b"content 6", b"content X")})
+    urls, answers = web_of(
+        spark, {"h://sound": sound, "h://damaged": sound.replace(b"content 6", b"content X")}
+    )
     stored = web.fetch_files(urls, f"{lake.raw}/archives", answers)
     assert archives.list_members(stored.select("url", "path"), 100_000).select("pack").distinct().count() > 2
 
     outcomes = archives.unzip_archives(stored, f"{lake.raw}/csv", pack_bytes=100_000)
 
-    assert bag(outcomes.select("url", "status")) == bag([("h://sound", "landed")] * 7 + [("h://damaged", "bad_archive")])
+    assert bag(outcomes.select("url", "status")) == bag(
+        [("h://sound", "landed")] * 7 + [("h://damaged", "bad_archive")]
+    )
     landed = sorted((path.name, path.read_text()) for path in all_files(f"{lake.raw}/csv"))
     assert landed == [(f"part-{n}.csv", f"content {n}") for n in range(7)]
     assert len(all_files(lake.root)) == len(landed) + 2
@@ -98,7 +122,9 @@ def test_an_archive_shared_among_tasks_lands_whole_or_not_at_all(spark, lake):
 
 def test_a_rerun_leaves_the_same_files(spark, lake):
     archive = zip_of({"a b.csv": "x"})
-    urls, answers = web_of(spark, {"h://one/a.zip": archive, "h://two/a.zip": archive, "h://page": b"<html>", "h://gone": None})
+    urls, answers = web_of(
+        spark, {"h://one/a.zip": archive, "h://two/a.zip": archive, "h://page": b"<html>", "h://gone": None}
+    )
 
     def stored():
         extract.ingest_raw(urls, lake.raw, answers)

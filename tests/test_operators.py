@@ -25,7 +25,10 @@ def scores():
     """Rows of which one team holds most, with many ties and nulls."""
     generator = random.Random(1)
     teams = ["hot"] * 6 + ["a", "b", None, None, None]
-    return [(generator.choice(teams), n, generator.choice([None, 0, generator.randint(-500, 500)])) for n in range(900)]
+    return [
+        (generator.choice(teams), n, generator.choice([None, 0, generator.randint(-500, 500)]))
+        for n in range(900)
+    ]
 
 
 def best_first(rows):
@@ -52,7 +55,9 @@ def test_names_are_normalized_but_not_trimmed(spark):
 
 
 def test_cleaning_passes_unknown_columns_through_and_skips_absent_ones(spark):
-    rows = frame(spark, [("1.0", " x"), ("1", " x"), ("1", ""), ("1", None)], "`Units Sold` string, `Net.Amt` string")
+    rows = frame(
+        spark, [("1.0", " x"), ("1", " x"), ("1", ""), ("1", None)], "`Units Sold` string, `Net.Amt` string"
+    )
     cleaned = cleaning.clean(rows, sales.TYPE_RULES)
     assert cleaned.dtypes == [("units_sold", "int"), ("net.amt", "string")]
     assert bag(cleaned) == bag([(1, " x"), (1, None)])
@@ -64,7 +69,9 @@ def test_the_sales_rules_give_the_declared_types(spark):
 
 def test_groups_are_numbered_and_summed_across_slices(spark, many_slices, scores):
     order = descending("score") + ascending("id")
-    numbered = ranking.number_in_group(frame(spark, scores, SCORES), ["team"], order, running_totals={"so_far": "score"})
+    numbered = ranking.number_in_group(
+        frame(spark, scores, SCORES), ["team"], order, running_totals={"so_far": "score"}
+    )
     expected = [
         (*row, n, so_far)
         for rows in per_team(scores).values()
@@ -75,15 +82,23 @@ def test_groups_are_numbered_and_summed_across_slices(spark, many_slices, scores
 
 def test_all_rows_are_numbered_in_order_and_spread_evenly(spark, many_slices, scores):
     numbered = ranking.number_rows(frame(spark, scores, SCORES), descending("score") + ascending("id"))
-    assert [tuple(row) for row in numbered.collect()] == [(n, *row) for n, row in enumerate(best_first(scores), start=1)]
-    assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) < len(scores) / 4
+    assert [tuple(row) for row in numbered.collect()] == [
+        (n, *row) for n, row in enumerate(best_first(scores), start=1)
+    ]
+    assert max(
+        size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()
+    ) < len(scores) / 4
 
 
 @pytest.mark.parametrize("limit_threshold", ["1000", "1"])
 def test_top_rows_per_group(spark, configure, scores, limit_threshold):
     configure("spark.sql.optimizer.windowGroupLimitThreshold", limit_threshold)
-    top = ranking.top_n_per_group(frame(spark, scores, SCORES), ["team"], descending("score") + ascending("id"), 3)
-    assert bag(top) == bag((*row, n) for rows in per_team(scores).values() for n, row in enumerate(rows[:3], start=1))
+    top = ranking.top_n_per_group(
+        frame(spark, scores, SCORES), ["team"], descending("score") + ascending("id"), 3
+    )
+    assert bag(top) == bag(
+        (*row, n) for rows in per_team(scores).values() for n, row in enumerate(rows[:3], start=1)
+    )
     assert ("Partial" in plan_of(top)) == (limit_threshold == "1000")
 
 
@@ -92,8 +107,13 @@ def test_quantiles_are_exact(spark, scores, band_width):
     histogram = frame(spark, scores, SCORES).dropna(subset="score").groupBy("team", "score").count()
     cumulated = aggregates.cumulate(histogram, ["team"], "score", band_width)
     found = cumulated.groupBy("team").agg(*(aggregates.quantile("score", percent) for percent in (1, 50, 95)))
-    values = {team: sorted(row[2] for row in rows if row[2] is not None) for team, rows in per_team(scores).items()}
-    expected = [(team, *(own[-(-len(own) * percent // 100) - 1] for percent in (1, 50, 95))) for team, own in values.items()]
+    values = {
+        team: sorted(row[2] for row in rows if row[2] is not None) for team, rows in per_team(scores).items()
+    }
+    expected = [
+        (team, *(own[-(-len(own) * percent // 100) - 1] for percent in (1, 50, 95)))
+        for team, own in values.items()
+    ]
     assert bag(found) == bag(expected)
 
 
@@ -114,10 +134,14 @@ def test_new_rows_are_found_with_nulls_equal_and_despite_equal_hashes(spark, mon
 @pytest.mark.parametrize("finishing_links", [0, 20, 1000])
 def test_components_of_a_chain_a_star_and_random_links(spark, finishing_links):
     generator = random.Random(2)
-    links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(7, 7), (999, 999), (2, 1)]
+    links = (
+        [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(7, 7), (999, 999), (2, 1)]
+    )
     links += [(generator.randint(200, 300), generator.randint(200, 300)) for _ in range(50)]
     labels = components.connected_components(frame(spark, links, "a int, b int"), finishing_links).collect()
-    groups = {component: frozenset(node for node, own in labels if own == component) for _, component in labels}
+    groups = {
+        component: frozenset(node for node, own in labels if own == component) for _, component in labels
+    }
     assert set(groups.values()) == plain.components(links)
     assert all(component in group for component, group in groups.items())
 
@@ -125,15 +149,19 @@ def test_components_of_a_chain_a_star_and_random_links(spark, finishing_links):
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_near_texts_equal_those_of_all_pairs(spark, max_edits):
     texts, candidates = words(3, 150), words(4, 150)
-    found = similarity.within_edits(frame(spark, zip(texts), "t string"), frame(spark, zip(candidates), "c string"), max_edits)
+    found = similarity.within_edits(
+        frame(spark, zip(texts), "t string"), frame(spark, zip(candidates), "c string"), max_edits
+    )
     pairs = ((text, other, plain.edit_distance(text, other)) for text in texts for other in candidates)
     assert bag(found) == bag(pair for pair in pairs if pair[2] <= max_edits)
 
 
 def test_one_edit_links_connect_what_all_pairs_connect(spark):
     texts = words(5, 400, alphabet="abcé😀")
-    links = similarity.one_edit_links(frame(spark, zip(texts), "text string")).collect()
-    assert plain.components(links) == plain.components(pair for pair in combinations(texts, 2) if plain.edit_distance(*pair) == 1)
+    links = similarity.one_edit_links(frame(spark, zip(texts, texts), "id string, text string")).collect()
+    assert plain.components(links) == plain.components(
+        pair for pair in combinations(texts, 2) if plain.edit_distance(*pair) == 1
+    )
 
 
 @pytest.mark.parametrize("min_percent", [50, 70, 100])
@@ -141,13 +169,21 @@ def test_overlap_links_connect_what_all_pairs_connect(spark, monkeypatch, min_pe
     monkeypatch.setattr(similarity, "SETS_PER_SHARE", 10)
     generator = random.Random(6)
     sets = [set(generator.sample(range(18), generator.randint(1, 10))) for _ in range(250)]
-    rows = frame(spark, [(n, list(elements)) for n, elements in enumerate(sets)], "id int, elements array<int>")
+    rows = frame(
+        spark, [(n, list(elements)) for n, elements in enumerate(sets)], "id int, elements array<int>"
+    )
     similar = (
-        (a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
     )
-    assert plain.components(similarity.overlap_links(rows, min_percent).collect()) == plain.components(similar)
+    assert plain.components(
+        similarity.overlap_links(rows, min_percent).collect()
+    ) == plain.components(similar)
 
 
 def test_a_crowd_of_near_copies_gets_linearly_many_links(spark):
-    crowd = spark.range(3000).select("id", F.array_append(F.sequence(F.lit(-13), F.lit(-1)), F.col("id").cast("int")))
+    crowd = spark.range(3000).select(
+        "id", F.array_append(F.sequence(F.lit(-13), F.lit(-1)), F.col("id").cast("int"))
+    )
     assert similarity.overlap_links(crowd, 70).count() <= 5 * 3000

@@ -64,7 +64,9 @@ def test_ingest_raw(spark, tables):
     expected = [
         (url, url.split("/")[-1], status, *file)
         for url, (status, landed) in plain.ingest(tables).items()
-        for file in [(name, *plain.fingerprint(content)) for _, name, content in landed] or [(None, None, None)]
+        for file in [
+            (name, *plain.fingerprint(content)) for _, name, content in landed
+        ] or [(None, None, None)]
     ]
     assert {row[2] for row in expected} == {"landed", "fetch_failed", "bad_archive", "no_csv", "name_clash"}
     assert bag(ingestion.ingest_raw(spark, tables)) == bag(expected)
@@ -81,12 +83,18 @@ def test_ingest_new_sources(spark, tables):
 
 
 def test_source_overlap(spark, tables):
-    rows = {url: list(map(plain.typed, plain.rows_of(landed))) for url, (_, landed) in plain.ingest(tables).items() if landed}
+    rows = {
+        url: list(map(plain.typed, plain.rows_of(landed)))
+        for url, (_, landed) in plain.ingest(tables).items()
+        if landed
+    }
     sources = Counter(row for own in rows.values() for row in set(own))
     expected = []
     for url, own in rows.items():
         alone = [row for row in set(own) if sources[row] == 1]
-        expected.append((url, len(own), len(set(own)), len(alone), plain.total(row[-1] for row in alone) or 0))
+        expected.append(
+            (url, len(own), len(set(own)), len(alone), plain.total(row[-1] for row in alone) or 0)
+        )
     assert bag(ingestion.source_overlap(spark, tables)) == bag(expected)
 
 
@@ -97,8 +105,12 @@ def test_run_workflow(spark, tables):
 
 
 def test_stream_archives_to_gold(spark, tables):
-    landed = [file for body in plain.downloads(tables).values() for file in plain.unzip(body, nested=False)[1]]
-    assert bag(streams.stream_archives_to_gold(spark, tables)) == bag(set(map(plain.typed, plain.rows_of(landed))))
+    landed = [
+        file for body in plain.downloads(tables).values() for file in plain.unzip(body, nested=False)[1]
+    ]
+    assert bag(streams.stream_archives_to_gold(spark, tables)) == bag(
+        set(map(plain.typed, plain.rows_of(landed)))
+    )
 
 
 def test_clean_datasets(spark, tables):
@@ -168,5 +180,7 @@ def test_detect_file_formats(spark, tables):
         names, lines = plain.read_csv(file["content"])
         if len(lines) > 5:
             row = found["raw_files", str(file["file_id"])]
-            assert (row.format, row.delimiter, row.column_count, row.has_header) == ("csv", ",", len(names), True)
+            assert (
+                row.format, row.delimiter, row.column_count, row.has_header
+            ) == ("csv", ",", len(names), True)
             assert row.line_count == len(lines) + 1

@@ -21,7 +21,9 @@ def database(tables):
 def test_query_returns_what_its_sql_states(spark, tables, database, name):
     result = all_queries()[name](spark, tables)
     cursor = database.execute(equivalent_sql(name))
-    columns, expected, rows = [column[0] for column in cursor.description], cursor.fetchall(), result.collect()
+    columns = [column[0] for column in cursor.description]
+    expected = cursor.fetchall()
+    rows = result.collect()
 
     assert result.columns == columns
     assert expected

@@ -4,7 +4,13 @@ import pytest
 from stagelake.queries.directory import all_queries
 
 # These describe columns or rules, which exist without any row.
-FIXED_ROWS = {"conversion_losses": 8, "quality_checks": 7, "profile_columns": 13, "register_table": 13, "discover_schema": 13}
+FIXED_ROWS = {
+    "conversion_losses": 8,
+    "quality_checks": 7,
+    "profile_columns": 13,
+    "register_table": 13,
+    "discover_schema": 13,
+}
 
 
 @pytest.fixture(scope="module")

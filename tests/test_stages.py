@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.plans import audits, gold, reports, silver, workflow
+from stagelake.plans import audits, crawl, gold, reports, silver, workflow
+from stagelake.plans.lake import Lake
 from stagelake.sources.catalog import Database
 from tests.helpers import RAW_SCHEMA, bag, csv_of, data_files, frame, local, sale, web_of, zip_of
 
@@ -22,7 +23,11 @@ def run(spark, lake, exports=EXPORTS, **options):
 
 def row_counts(spark, lake):
     tables = {stage: f"{lake.database.name}.sales_{stage}" for stage in ("raw", "silver", "gold")}
-    return {stage: spark.table(table).count() for stage, table in tables.items() if spark.catalog.tableExists(table)}
+    return {
+        stage: spark.table(table).count()
+        for stage, table in tables.items()
+        if spark.catalog.tableExists(table)
+    }
 
 
 def test_one_raw_file_becomes_silver_and_gold_under_its_dataset_name(spark, lake, tmp_path):
@@ -58,12 +63,25 @@ def test_the_workflow_registers_three_tables_and_a_later_run_replaces_them(spark
     first = run(spark, lake)
     assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
     assert bag(first.failed_urls.select("url", "status")) == bag([("h://gone", "fetch_failed")])
-    assert bag(spark.table(first.tables["gold"]).select("country", "note").dropna()) == bag([("Borland", "x"), ("Borland", "y")])
+    assert bag(
+        spark.table(first.tables["gold"]).select("country", "note").dropna()
+    ) == bag([("Borland", "x"), ("Borland", "y")])
 
     run(spark, lake, {"h://first": zip_of({"renamed.csv": csv_of(sale())})})
     assert row_counts(spark, lake) == {"raw": 1, "silver": 1, "gold": 1}
 
 
+def test_two_datasets_share_a_lake_and_a_new_catalog_finds_all_their_tables(spark, lake):
+    run(spark, lake)
+    run(spark, lake, {"h://first": zip_of({"a.csv": csv_of(sale())})}, dataset="Web Orders")
+    assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
+
+    reopened = Lake(spark, lake.root, f"{lake.database.name}_reopened")
+    assert len(crawl.crawl_lake(reopened)) == 6
+    assert row_counts(spark, reopened) == {"raw": 5, "silver": 4, "gold": 4}
+    assert spark.table(reopened.table("raw", "Web Orders")).count() == 1
+
+
 def test_a_stage_that_fails_while_writing_starts_nothing_and_a_restart_completes(spark, lake):
     def fail_on_a_row(text):
         return F.when(text == "008", F.raise_error("made-up fault")).otherwise(text)
@@ -89,13 +107,23 @@ def test_a_failed_registration_does_not_hold_up_the_data(spark, lake, monkeypatc
 def test_reconciliation_notices_a_row_lost_on_the_way_to_gold(spark):
     raw = frame(spark, [sale(), sale(), sale(country="Borland")], RAW_SCHEMA)
     figures = audits.reconcile_stages(raw, sales.cleaned(raw), sales.cleaned(raw).where("country = 'Aland'"))
-    assert bag(figures.select("country", "duplicate_rows", "balanced")) == bag([("Aland", 1, True), ("Borland", 0, False)])
+    assert bag(figures.select("country", "duplicate_rows", "balanced")) == bag(
+        [("Aland", 1, True), ("Borland", 0, False)]
+    )
 
 
 def test_countries_rank_by_rounded_millions_and_then_by_name(spark):
     profits = {"A": 2_600_000, "B": 3_400_000, "C": 2_500_000, "D": 3_000_000}
     rows = [("R", country, Decimal(profit)) for country, profit in profits.items()]
     rows += [(None, "E", Decimal(-2_500_000)), (None, "F", None)]
-    top = reports.top_countries_by_region(frame(spark, rows, "region string, country string, total_profit decimal(10,2)"))
-    expected = [("R", "A", 3, 1), ("R", "B", 3, 2), ("R", "C", 3, 3), (None, "E", -3, 1), (None, "F", None, 2)]
+    top = reports.top_countries_by_region(
+        frame(spark, rows, "region string, country string, total_profit decimal(10,2)")
+    )
+    expected = [
+        ("R", "A", 3, 1),
+        ("R", "B", 3, 2),
+        ("R", "C", 3, 3),
+        (None, "E", -3, 1),
+        (None, "F", None, 2),
+    ]
     assert [tuple(row) for row in top.collect()] == expected

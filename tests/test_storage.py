@@ -27,15 +27,27 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
     configure("spark.sql.shuffle.partitions", "50")
-    rows = spark.range(0, 200_000, numPartitions=8).withColumn("country", F.expr("if(id % 1000 = 0, 'small', 'hot')"))
+    rows = spark.range(0, 1_200_000, numPartitions=8).withColumn(
+        "country", F.expr("if(id % 1000 = 0, 'small', 'hot')")
+    )
     tables.write_partitioned(rows, lake.gold, ["country"])
     folders = [path.split("/")[0] for path in data_files(lake.gold)]
     assert folders.count("country=small") == 1 and folders.count("country=hot") > 3
 
 
+def test_the_folders_of_a_small_table_are_shared_among_tasks_and_get_one_file_each(spark, lake):
+    rows = spark.range(0, 400, numPartitions=8).withColumn("country", F.col("id") % 20)
+    tables.write_partitioned(rows, lake.gold, ["country"])
+    folders, names = zip(*(path.split("/") for path in data_files(lake.gold)))
+    writing_tasks = {name.split("-")[1] for name in names}
+    assert len(folders) == len(set(folders)) == 20 and len(writing_tasks) > 1
+
+
 def test_saved_text_survives_and_other_results_stay(spark, lake):
     generator = random.Random(3)
-    texts = TEXTS + ["".join(generator.choices('"\\,\n\r\t #aé', k=generator.randint(1, 5))) for _ in range(3000)]
+    texts = (
+        TEXTS + ["".join(generator.choices('"\\,\n\r\t #aé', k=generator.randint(1, 5))) for _ in range(3000)]
+    )
     rows = frame(spark, [*zip(texts, reversed(texts)), (None, None), ("a", "b")], "a string, b string")
     other = results.save_result(spark.range(3), lake.results, "other")
     results.save_result(spark.range(9), lake.results, "texts")
@@ -89,14 +101,20 @@ def test_compaction_gives_even_files_replaces_its_copy_and_keeps_the_sources(spa
         (tmp_path / dataset).mkdir()
         for n, size in enumerate(sizes):
             (tmp_path / dataset / f"{n}.parquet").write_bytes(parquet_of(n=pa.array([n] * size, pa.int32())))
-    before, files, schema = data_files(tmp_path), crawl.silver_files(spark, str(tmp_path)), StructType().add("n", "long")
+    before = data_files(tmp_path)
+    files = crawl.silver_files(spark, str(tmp_path))
+    schema = StructType().add("n", "long")
 
     compaction.compact_files(files, schema, lake.silver, lake.reports, rows_per_file=100)
     written, _ = compaction.compact_files(files, schema, lake.silver, lake.reports, rows_per_file=300)
 
     sizes = written.groupBy("dataset", "file").count().orderBy("dataset").collect()
-    assert [(row.dataset, row["count"]) for row in sizes] == [("large", pytest.approx(262, abs=15))] * 4 + [("small", 5)]
-    assert bag(written.select("dataset", "n")) == bag(compaction.combine_schemas(files, schema, lake.reports).drop("file_id"))
+    assert [
+        (row.dataset, row["count"]) for row in sizes
+    ] == [("large", pytest.approx(262, abs=15))] * 4 + [("small", 5)]
+    assert bag(written.select("dataset", "n")) == bag(
+        compaction.combine_schemas(files, schema, lake.reports).drop("file_id")
+    )
     assert data_files(tmp_path) == before
     with pytest.raises(ValueError, match="source files"):
         compaction.compact_files(files, schema, str(tmp_path), lake.reports)

@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stagelake.plans.extract import source_history
 from stagelake.sources.tables import scan_parquet
 from stagelake.streaming import reports, runtime, stages
 from stagelake.streaming.runtime import StreamSettings, read_arrivals
 from tests.helpers import RESPONSE_SCHEMA, UPDATE_SCHEMA, bag, csv_of, frame, sale, update, zip_of
 
 DELIVERIES = [
-    [update(1, 5, country="Old", total_profit="9000000"), update(2, None, order_id="2", total_profit="1000000")],
+    [
+        update(1, 5, country="Old", total_profit="9000000"),
+        update(2, None, order_id="2", total_profit="1000000"),
+    ],
     [update(3, 7, country="New", total_profit="2000000"), update(4, 5, order_id=None, total_profit="n/a")],
     [update(5, 5, country="Old", total_profit="9000000.00"), update(6, 5, country="Old", total_profit="9e6")],
 ]
@@ -36,8 +38,9 @@ def deliver(spark, lake, monkeypatch):
     monkeypatch.setattr(reports, "start", start_with_fault)
 
     def run_to_end(job, schema):
+        settings = StreamSettings(f"{lake.root}/checkpoint", state_partitions=2)
         try:
-            job(read_arrivals(spark, f"{lake.root}/inbox", schema), StreamSettings(f"{lake.root}/checkpoint", state_partitions=2)).awaitTermination()
+            job(read_arrivals(spark, f"{lake.root}/inbox", schema), settings).awaitTermination()
         except StreamingQueryException as failure:
             assert "made-up outage" in str(failure)
             run_to_end(job, schema)
@@ -77,7 +80,11 @@ def test_a_replaced_version_stops_counting_for_its_old_country(spark, lake, deli
 def test_late_rows_count_for_the_day_they_were_sent(spark, lake, deliver):
     deliver(lambda rows, settings: reports.stream_delivery_monitor(rows, lake.results, settings))
     assert bag(scan_parquet(spark, lake.results)) == bag(
-        [(date(2025, 1, 5), 4, 4, 27 * 86400, 1), (date(2025, 1, 7), 1, 1, 25 * 86400, 0), (None, 1, 0, None, 0)]
+        [
+            (date(2025, 1, 5), 4, 4, 27 * 86400, 1),
+            (date(2025, 1, 7), 1, 1, 25 * 86400, 0),
+            (None, 1, 0, None, 0),
+        ]
     )
 
 
@@ -86,9 +93,15 @@ def test_archives_reach_gold_once_and_unusable_ones_are_set_aside(spark, lake, d
         [("h://1", 200, zip_of({"a.csv": csv_of(sale())})), ("h://2", 404, None)],
         [("h://3", 200, zip_of({"a.csv": csv_of(sale(), sale(country="008"))})), ("h://4", 200, b"<html>")],
     ]
-    deliver(lambda rows, settings: stages.stream_archives_to_gold(rows, lake, settings)[-1], downloads, RESPONSE_SCHEMA)
-    assert bag(spark.table(f"{lake.database.name}.sales_gold").select("country")) == bag([("Aland",), ("008",)])
-    set_aside = source_history(spark, lake.raw).where("status != 'landed'").select("url", "status")
+    deliver(
+        lambda rows, settings: stages.stream_archives_to_gold(rows, lake, settings)[-1],
+        downloads,
+        RESPONSE_SCHEMA,
+    )
+    assert bag(
+        spark.table(f"{lake.database.name}.sales_gold").select("country")
+    ) == bag([("Aland",), ("008",)])
+    set_aside = scan_parquet(spark, f"{lake.reports}/sales/rejected_archives").select("url", "status")
     assert bag(set_aside) == bag([("h://2", "fetch_failed"), ("h://4", "bad_archive")])
 
 
