@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.operators.cleaning import clean as clean_rows
+from stagelake.operators.joins import small_table
 from stagelake.plans import gold, incremental, reports, silver, workflow
 from stagelake.plans.crawl import crawl_lake
 from stagelake.plans.extract import ingest_new_sources, ingest_raw
@@ -50,7 +51,9 @@ def _cataloged_lake(spark: SparkSession, options: Namespace) -> Lake:
 
 
 def _urls(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.text(options.urls).select(F.trim("value").alias("url")).where("url != ''")
+    if options.url:
+        return small_table(spark, zip(options.url), "url string")
+    return spark.read.text(options.url_list).select(F.trim("value").alias("url")).where("url != ''")
 
 
 def _deliver(rows: DataFrame, results: str | None, name: str | None) -> None:
@@ -142,7 +145,9 @@ def _dataset_options(parser: ArgumentParser) -> None:
 
 
 def _url_options(parser: ArgumentParser) -> None:
-    parser.add_argument("urls", help="a text file, or a folder of them, with one URL per line")
+    sources = parser.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--url", action="append", help="the URL of a ZIP file; may be repeated")
+    sources.add_argument("--url-list", help="a text file, or a folder of them, with one URL per line")
     parser.add_argument("--resume", action="store_true", help="skip URLs that have landed before")
 
 

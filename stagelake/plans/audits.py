@@ -114,24 +114,26 @@ def reconcile_stages(raw_rows: DataFrame, silver: DataFrame, gold: DataFrame) ->
 def source_overlap(files: CsvFiles) -> DataFrame:
     """Per ``url`` of the files: its rows, its distinct rows, and those, with their profit, that no other has.
 
-    A row has one owner if its least and greatest URL agree, so the sources of a widely repeated row are
-    never paired or gathered.
+    The files are read once. Their distinct pairs of a source and a row are grouped both ways at the same
+    time, and the sources of a widely repeated row are only counted, never paired or gathered.
     """
     rows = enforce_types(files.table(sales.COLUMNS, keep=["url"]), {**sales.TYPE_RULES, "url": column})
-    per_source = rows.groupBy("url", *sales.COLUMNS).count()
-    sizes = per_source.groupBy("url").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
+    pairs = rows.groupBy("url", *sales.COLUMNS).count().withColumn("source", F.col("url"))
+    groups = pairs.groupingSets([["source"], list(sales.COLUMNS)], "source", *sales.COLUMNS).agg(
+        (F.grouping("source") == 0).alias("is_source"),
+        F.min("url").alias("url"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("pairs"),
     )
-    # The filter keeps every row. Using the count on both sides lets them share one scan and shuffle.
-    owned = (
-        per_source.where("count > 0")
-        .groupBy(*sales.COLUMNS)
-        .agg(F.min("url").alias("url"), F.count("*").alias("sources"))
-        .where("sources = 1")
+    is_source = F.col("is_source")
+    is_own_row = ~is_source & (F.col("pairs") == 1)
+    return (
+        groups.unionByName(files.headers.select("url"), allowMissingColumns=True)
         .groupBy("url")
-        .agg(F.count("*").alias("own_rows"), F.sum("total_profit").alias("own_profit"))
+        .agg(
+            sum_or_zero(F.when(is_source, F.col("copies"))).alias("row_count"),
+            sum_or_zero(F.when(is_source, F.col("pairs"))).alias("distinct_rows"),
+            F.count_if(is_own_row).alias("own_rows"),
+            sum_or_zero(F.when(is_own_row, F.col("total_profit"))).alias("own_profit"),
+        )
     )
-    figures = ["row_count", "distinct_rows", "own_rows", "own_profit"]
-    stacked = sizes.unionByName(owned, allowMissingColumns=True)
-    every_url = stacked.unionByName(files.headers.select("url"), allowMissingColumns=True)
-    return every_url.groupBy("url").agg(*(sum_or_zero(name).alias(name) for name in figures))

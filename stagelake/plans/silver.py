@@ -15,7 +15,7 @@ from stagelake.functions.names import storable_name
 from stagelake.functions.quoting import column
 from stagelake.operators.cleaning import TypeRules, bad_columns, clean, enforce_types, normalize_names
 from stagelake.sources.csv_files import CsvFiles, scan_csv
-from stagelake.sources.locations import child, require_apart
+from stagelake.sources.locations import child, exists, literal, require_apart
 from stagelake.sources.results import report_findings
 from stagelake.sources.tables import write_parquet
 
@@ -42,14 +42,20 @@ def build_silver(
     num_files: int | None = None,
     **csv_options: str | bool,
 ) -> DataFrame:
-    """Clean ``<source>/<raw_file_name>`` into the dataset's folder in ``target``, replacing what it held.
+    """Clean a raw file of ``source`` into its dataset's folder in ``target``, replacing what that held.
 
-    The raw file may be a folder of parts with one header. ``num_files=1`` gives a single output file;
-    by default the write is as parallel as the cleaning. Returns the written table.
+    ``<source>/<raw_file_name>`` may be a file, or a folder of parts with one header. If there is neither,
+    the files of that name are read from any depth, which is where the extract job lands them.
+
+    ``num_files=1`` gives a single output file; by default the write is as parallel as the cleaning.
+    Returns the written table.
     """
-    raw_file, folder = child(source, raw_file_name), dataset_folder(target, raw_file_name)
-    require_apart(spark, raw_file, folder)
-    return write_parquet(clean(scan_csv(spark, raw_file, **csv_options), rules), folder, num_files)
+    location, folder = child(source, raw_file_name), dataset_folder(target, raw_file_name)
+    if not exists(spark, location):
+        location = source
+        csv_options = {"recursiveFileLookup": True, "pathGlobFilter": literal(raw_file_name), **csv_options}
+    require_apart(spark, location, folder)
+    return write_parquet(clean(scan_csv(spark, location, **csv_options), rules), folder, num_files)
 
 
 def quarantine_bad_rows(

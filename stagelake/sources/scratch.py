@@ -21,6 +21,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the session. Only a local session may go without; it gets a temporary one."""
     context = spark.sparkContext
@@ -28,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="stagelake-")
+        folder = "file:" + tempfile.mkdtemp(prefix="stagelake-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -60,8 +66,7 @@ def scratch_folder(spark: SparkSession) -> str:
     scope = _scope.get()
     folder = _new_folder(spark, scope or shared_folder(spark), "stagelake")
     if not scope:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.deleteOnExit(path)
+        _remove_at_exit(spark, folder)
     return folder
 
 

@@ -11,6 +11,8 @@ from tests import odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/Los_Angeles",

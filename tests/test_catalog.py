@@ -12,6 +12,12 @@ from tests.helpers import bag, data_files, frame, local, parquet_of, plan_of
 from tests.odd_rows import COUNTRIES
 
 
+def listing_of(spark, *objects):
+    """A storage listing of paths, each with its size and the day of January on which it was written."""
+    rows = [(path, size, datetime(2025, 1, day)) for path, size, day in objects]
+    return frame(spark, rows, "object_path string, size_bytes bigint, modified_at timestamp_ntz")
+
+
 def test_datasets_that_would_share_a_table_name_are_kept_apart():
     names = catalog.table_names(["Web-Orders", "web orders", "Price-List"], "raw")
     assert names["Price-List"] == "price_list_raw" and len(set(names.values())) == 3
@@ -114,8 +120,7 @@ def test_a_second_schema_refresh_reports_only_missing_tables(spark, lake, tmp_pa
 
 
 def test_discovered_partitions_are_added_once_and_stale_entries_kept(spark, lake):
-    listing = [(f"gold/d/country={value}/part", 1, datetime(2025, 1, 1)) for value in ("old", "a%2Fb")]
-    objects = frame(spark, listing, "object_path string, size_bytes bigint, modified_at timestamp_ntz")
+    objects = listing_of(spark, ("gold/d/country=old/part", 1, 1), ("gold/d/country=a%2Fb/part", 1, 1))
     known = [(3, "d", "old", "gold/d/country=old/"), (7, "d", "stale", "gold/d/country=stale")]
     registered = frame(spark, known, "partition_id bigint, dataset string, country string, folder string")
     stored = f"{lake.root}/list"
@@ -125,3 +130,28 @@ def test_discovered_partitions_are_added_once_and_stale_entries_kept(spark, lake
         objects, scan_parquet(spark, stored), stored
     ).where("is_new").isEmpty()
     assert bag(scan_parquet(spark, stored)) == bag([*known, (8, "d", "a/b", "gold/d/country=a%2Fb")])
+
+
+def test_a_stage_is_stale_if_it_is_older_than_its_source_or_missing(spark):
+    days = {
+        "fresh": (1, 1, 2),
+        "old silver": (3, 2, 4),
+        "old gold": (1, 3, 2),
+        "no gold": (1, 2),
+        "new": (1,),
+    }
+    files = [
+        (f"{stage}/{dataset}/part", 1, day)
+        for dataset, own_days in days.items()
+        for stage, day in zip(("raw", "silver", "gold"), own_days)
+    ]
+    report = inventory.stale_stages(listing_of(spark, *files, ("gold/no gold/_temporary/part", 1, 9)))
+    expected = {"fresh": None, "old silver": "silver", "old gold": "gold", "no gold": "gold", "new": "silver"}
+    assert dict(report.select("dataset", "rerun_from").collect()) == expected
+
+
+def test_partitions_save_nothing_below_the_smallest_scan_that_counts(spark):
+    sizes = {"large/country=A": 90, "large/country=B": 10, "tiny/country=A": 5, "tiny/country=B": 5}
+    objects = listing_of(spark, *((f"gold/{folder}/part", size, 1) for folder, size in sizes.items()))
+    report = inventory.partition_scan_sizes(objects, min_scan_bytes=30)
+    assert bag(report) == bag([("large", 2, 100, 90, 0.4), ("tiny", 2, 10, 5, 0.0)])

@@ -21,8 +21,11 @@ def test_a_url_list_becomes_a_saved_report(stagelake, lake, tmp_path):
     (tmp_path / "a.zip").write_bytes(zip_of({"a.csv": csv_of(sale(total_profit="2600000"))}))
     (tmp_path / "urls.txt").write_text(f"{(tmp_path / 'a.zip').as_uri()}\n\n")
     where = ("--root", lake.root, "--database", lake.database.name)
-    stagelake("extract", tmp_path / "urls.txt", *where)
-    stagelake("run", tmp_path / "urls.txt", "--resume", *where)
+    stagelake("extract", "--url", (tmp_path / "a.zip").as_uri(), *where)
+    stagelake("clean", "a.csv", "--source", lake.raw, "--target", lake.silver, "--num-files", 1)
+    assert len(data_files(lake.folder("silver", "a"))) == 1
+
+    stagelake("run", "--url-list", tmp_path / "urls.txt", "--resume", *where)
     stagelake("report", "top_countries_by_region", "--save-as", "top", *where)
     assert saved_lines(f"{lake.results}/top") == ["region,country,profit_millions,n", "North,Aland,3,1"]
 

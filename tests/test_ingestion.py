@@ -4,6 +4,7 @@ import zipfile
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from stagelake.plans import extract
 from stagelake.sources import archives, file_io, web
@@ -136,6 +137,29 @@ def test_a_rerun_leaves_the_same_files(spark, lake):
     assert stored() == (downloads, landed)
 
 
+def test_tasks_that_are_lost_after_writing_leave_each_file_once(spark, lake, monkeypatch):
+    def lost_on_first_attempt(write):
+        def write_then_fail(*arguments):
+            result = write(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise LookupError("made-up loss of the executor")
+            return result
+
+        return write_then_fail
+
+    for module, name in [(web, "publish_file"), (archives, "stage_file"), (archives, "publish_file")]:
+        monkeypatch.setattr(module, name, lost_on_first_attempt(getattr(module, name)))
+    urls, answers = web_of(
+        spark, {f"h://{n}": zip_of({"a.csv": f"a{n}", "b.csv": f"b{n}"}) for n in range(5)}
+    )
+
+    outcomes = extract.ingest_raw(urls, lake.raw, answers).collect()
+
+    expected = [f"{name}{n}" for name in "ab" for n in range(5)]
+    assert sorted(local(row.path).read_text() for row in outcomes) == expected
+    assert (len(all_files(f"{lake.raw}/archives")), len(all_files(f"{lake.raw}/csv"))) == (5, 10)
+
+
 def test_only_new_and_failed_urls_are_fetched_again(spark, lake):
     urls, answers = web_of(spark, {"h://landed": zip_of({"a.csv": "first"}), "h://late": None})
     extract.ingest_new_sources(urls, lake.raw, answers)
