@@ -6,11 +6,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column
 from stagelake.operators.joins import join_null_safe, lookup_table
 
 
+def add_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``rows`` the columns of ``schema`` that they lack, as null."""
+    missing = [field for field in schema if field.name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
+
+
 def rows_not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``batch`` that ``stored`` lacks, comparing all of the batch's columns, nulls being equal.
 

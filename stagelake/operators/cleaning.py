@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from stagelake.functions.conversion import empty_to_null
 from stagelake.functions.quoting import column
 
-TypeRules = Mapping[str, Callable[[Column], Column]]
+Conversion = Callable[[Column], Column]
+
+TypeRules = Mapping[str, Conversion]
 """Maps a normalized column name to the conversion of its text."""
 
 
@@ -30,6 +33,12 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+@lru_cache(maxsize=256)
+def _converted(name: str, conversion: Conversion) -> Column:
+    """Building an expression takes many calls to the JVM, which a stream would repeat for every batch."""
+    return conversion(column(name))
+
+
 def enforce_types(rows: DataFrame, rules: TypeRules) -> DataFrame:
     """Convert text columns by name, keeping every row and the column order.
 
@@ -37,12 +46,12 @@ def enforce_types(rows: DataFrame, rules: TypeRules) -> DataFrame:
     typed pass through, and a rule for an absent column is no error.
     """
 
-    def converted(name: str, data_type: str) -> Column:
+    def typed(name: str, data_type: str) -> Column:
         if data_type != "string":
             return column(name)
-        return rules.get(name, empty_to_null)(column(name)).alias(name)
+        return _converted(name, rules.get(name, empty_to_null)).alias(name)
 
-    return rows.select(*(converted(name, data_type) for name, data_type in rows.dtypes))
+    return rows.select(*(typed(name, data_type) for name, data_type in rows.dtypes))
 
 
 def drop_duplicates(rows: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def is_missing(name: str) -> Column:
 
 def is_unreadable(name: str, rules: TypeRules) -> Column:
     """Tell whether a column holds text that its rule turns into null."""
-    return ~is_missing(name) & rules[name](column(name)).isNull()
+    return ~is_missing(name) & _converted(name, rules[name]).isNull()
 
 
 def bad_columns(names: Sequence[str], rules: TypeRules, required: Sequence[str] = ()) -> Column:
@@ -74,7 +83,7 @@ def bad_columns(names: Sequence[str], rules: TypeRules, required: Sequence[str]
     def is_bad(name: str) -> Column:
         if name not in rules:
             return is_missing(name)
-        return rules[name](column(name)).isNull() if name in required else is_unreadable(name, rules)
+        return _converted(name, rules[name]).isNull() if name in required else is_unreadable(name, rules)
 
     checked = [name for name in names if name in rules or name in required]
     return F.concat_ws(",", *(F.when(is_bad(name), name) for name in checked))

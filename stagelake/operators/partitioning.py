@@ -10,8 +10,14 @@ _TASKS_PER_CORE = 4
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough tasks to keep the cluster busy: the shuffle partitions, but between one and a few per core.
+
+    Under dynamic allocation the present cores set no upper bound, as more tasks bring more executors.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return tasks if may_grow else min(tasks, _TASKS_PER_CORE * cores)
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,29 +10,27 @@ from pyspark.sql import functions as F
 from stagelake import sales
 from stagelake.functions.quoting import column
 from stagelake.operators.aggregates import sum_or_zero
-from stagelake.operators.changes import compare_rows, latest_versions, rows_not_in
+from stagelake.operators.changes import add_missing_columns, compare_rows, latest_versions, rows_not_in
 from stagelake.operators.cleaning import bad_columns, enforce_types
 from stagelake.operators.joins import lookup_table
-from stagelake.sources.locations import exists
 from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.scratch import materialize, scratch_scope
-from stagelake.sources.tables import scan_parquet, write_parquet
+from stagelake.sources.tables import scan_parquet, stored_schema, write_parquet
 
 
 def append_new_rows(cleaned_batch: DataFrame, silver: str, batch_number: int) -> DataFrame:
     """Append the rows that ``silver`` does not hold yet, marked with their ``first_batch``; return the table.
 
     Earlier files are never rewritten. What is new is decided against the table itself, so repeating a
-    stopped or finished load neither loses nor doubles a row.
+    stopped or finished load neither loses nor doubles a row. A column that either side lacks counts as null.
     """
     spark = cleaned_batch.sparkSession
+    known_columns = stored_schema(spark, silver)
+    rows = add_missing_columns(cleaned_batch, known_columns).drop("first_batch")
     with scratch_scope(spark):
-        new_rows = cleaned_batch
-        if exists(spark, silver):
-            new_rows = rows_not_in(
-                materialize(cleaned_batch), scan_parquet(spark, silver, cleaned_batch.schema)
-            )
-        marked = new_rows.withColumn("first_batch", F.lit(batch_number))
+        if known_columns.fields:
+            rows = rows_not_in(materialize(rows), scan_parquet(spark, silver, rows.schema))
+        marked = rows.withColumn("first_batch", F.lit(batch_number))
         marked.write.mode("append").parquet(silver)
     return scan_parquet(spark, silver, marked.schema)
 
@@ -78,15 +76,14 @@ def merge_versions(
 ) -> None:
     """Leave one row for each incoming key: the latest version, stored or incoming, in whichever partition.
 
-    Only partitions that gain, lose or change a row are rewritten. ``incoming`` has the table's columns
-    and no null keys. A ``counter`` column is added up over all versions; as that must not happen twice,
-    a merge whose ``change_id`` has been applied does nothing.
+    Only partitions that gain, lose or change a row are rewritten. ``incoming`` has no null keys, and
+    counts as null in the table's other columns. A ``counter`` column is added up over all versions; as
+    that must not happen twice, a merge whose ``change_id`` has been applied does nothing.
     """
-    table.recover()
     if change_id and table.has_applied(change_id):
         return
     with scratch_scope(table.spark):
-        stored = table.read()
+        stored, incoming = table.read(), add_missing_columns(incoming, table.schema)
         incoming_keys = lookup_table(incoming.select(*key).distinct())
         matched = stored.join(incoming_keys, list(key), "left_semi")
         winners = materialize(_winners(matched, incoming, key, version, table.by, counter))
@@ -97,12 +94,16 @@ def merge_versions(
             table.rewrite(touched, content.where(table.within(touched)), change_id)
 
 
-def keyed_updates(updates: DataFrame, rejected: str) -> DataFrame:
-    """Type the updates that name their order line. The others replace ``rejected``, as they came."""
+def keyed_updates(updates: DataFrame) -> DataFrame:
+    """The typed sales and version columns of the raw updates that name their order line."""
+    typed = enforce_types(updates.select(*sales.COLUMNS, *sales.VERSION_COLUMNS), sales.TYPE_RULES)
+    return typed.dropna(subset=list(sales.LINE_KEY))
+
+
+def set_aside_keyless(updates: DataFrame, rejected: str) -> None:
+    """Replace ``rejected`` with the updates that name no line, as they came, and their ``bad_columns``."""
     judged = updates.withColumn("bad_columns", bad_columns(updates.columns, {}, required=sales.LINE_KEY))
     write_parquet(judged.where("bad_columns != ''"), rejected)
-    usable = judged.where("bad_columns = ''").select(*sales.COLUMNS, *sales.VERSION_COLUMNS)
-    return enforce_types(usable, sales.TYPE_RULES)
 
 
 def upsert_gold(updates: DataFrame, gold: str, rejected: str) -> DataFrame:
@@ -111,8 +112,9 @@ def upsert_gold(updates: DataFrame, gold: str, rejected: str) -> DataFrame:
     Merged rows keep their ``sent_at`` and ``update_id``, so an older correction that turns up in a later
     merge does not replace a newer one. Both are null for rows of the original export.
     """
-    incoming = keyed_updates(updates, rejected)
-    table = RewritableTable(updates.sparkSession, gold, incoming.schema, sales.PARTITION_COLUMN)
+    set_aside_keyless(updates, rejected)
+    incoming = keyed_updates(updates)
+    table = RewritableTable.open(updates.sparkSession, gold, incoming.schema, sales.PARTITION_COLUMN)
     merge_versions(table, incoming, sales.LINE_KEY, sales.VERSION_COLUMNS)
     return table.read()
 

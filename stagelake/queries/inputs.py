@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelake import sales
+from stagelake.sources.locations import literal
 from stagelake.sources.packed_csv import PackedCsv
-from stagelake.sources.tables import scan_parquet
 from stagelake.sources.web import Web
 
+SCHEMAS = {
+    "raw_sales": sales.TEXT_SCHEMA,
+    "sales_updates": f"update_id long, sent_at timestamp_ntz, received_at timestamp_ntz, {sales.TEXT_SCHEMA}",
+    "source_urls": "source_id long, url string, listed_at timestamp_ntz",
+    "remote_files": "url string, http_status int, body binary",
+    "raw_files": "file_id long, file_name string, landed_at timestamp_ntz, content string",
+    "parquet_files": "file_id long, dataset string, body binary",
+    "stage_objects": "object_path string, size_bytes long, modified_at timestamp_ntz",
+    "catalog_partitions": "partition_id long, dataset string, country string, folder string",
+    "catalog_columns": "column_id long, dataset string, column_name string, data_type string",
+    "country_names": "spelling string, country string, region string",
+}
+
 # The type in which queries deliver sums of money.
 MONEY_TOTAL = "decimal(20,2)"
 
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One input table."""
-    return scan_parquet(spark, f"{tables}/{name}.parquet")
+    """One input table, under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{tables}/{name}.parquet"))
 
 
 def cleaned_sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,7 +38,7 @@ def cleaned_sales(spark: SparkSession, tables: str) -> DataFrame:
 
 def raw_files(spark: SparkSession, tables: str) -> PackedCsv:
     """The CSV files packed into ``raw_files``."""
-    return PackedCsv.read(spark, f"{tables}/raw_files.parquet")
+    return PackedCsv(load(spark, tables, "raw_files"), f"{tables}/raw_files.parquet")
 
 
 def recorded_web(spark: SparkSession, tables: str) -> Web:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.operators.joins import small_table
 from stagelake.operators.ranking import ascending
 from stagelake.plans import gold, silver, workflow
 from stagelake.plans.crawl import partition_folders
@@ -17,13 +14,18 @@ from stagelake.plans.reports import most_profitable_line_first
 from stagelake.queries.inputs import MONEY_TOTAL, cleaned_sales, load, raw_files, recorded_web
 from stagelake.sources.results import write_csv
 from stagelake.sources.scratch import materialize
-from stagelake.sources.tables import write_parquet
+from stagelake.sources.tables import empty_table, write_parquet
 
 EXPORT_NAME = "sales.csv"
 
 # Exported values may hold line breaks.
 _EXPORT_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
+_SUMMARY_SCHEMA = (
+    "dataset string, file_count bigint, column_count int, raw_rows bigint, silver_rows bigint, "
+    f"units_sold bigint, total_profit {MONEY_TOTAL}"
+)
+
 
 def _export(rows: DataFrame, lake: Lake) -> None:
     write_csv(rows.select(*sales.COLUMNS).toDF(*sales.HEADER), f"{lake.raw}/{EXPORT_NAME}")
@@ -77,26 +79,25 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _summary(cleaned: silver.CleanedDataset) -> DataFrame:
+    columns = cleaned.table.columns
+    return cleaned.table.agg(
+        F.lit(cleaned.dataset).alias("dataset"),
+        F.lit(cleaned.file_count).alias("file_count"),
+        F.lit(len(columns)).alias("column_count"),
+        F.lit(cleaned.raw_rows).alias("raw_rows"),
+        F.count("*").alias("silver_rows"),
+        *(F.sum(name).alias(name) for name in ("units_sold", "total_profit") if name in columns),
+    )
+
+
 def clean_datasets(spark: SparkSession, tables: str) -> DataFrame:
     """Clean every dataset of ``raw_files`` into its own silver table, and sum each table up."""
     lake = Lake.scratch(spark)
-    measures = {"units_sold": "bigint", "total_profit": MONEY_TOTAL}
-
-    def summary(cleaned: silver.CleanedDataset) -> DataFrame:
-        columns = cleaned.table.columns
-        return cleaned.table.agg(
-            F.lit(cleaned.dataset),
-            F.lit(cleaned.file_count),
-            F.lit(len(columns)),
-            F.lit(cleaned.raw_rows),
-            F.count("*"),
-            *(F.sum(name) if name in columns else F.lit(None) for name in measures),
-        )
-
-    counts = "dataset string, file_count bigint, column_count int, raw_rows bigint, silver_rows bigint"
-    nothing = small_table(spark, [], ", ".join([counts, *map(" ".join, measures.items())]))
-    datasets = silver.clean_datasets(raw_files(spark, tables), lake.silver, lake.reports)
-    return reduce(DataFrame.union, map(summary, datasets), nothing)
+    summaries = empty_table(spark, _SUMMARY_SCHEMA)
+    for cleaned in silver.clean_datasets(raw_files(spark, tables), lake.silver, lake.reports):
+        summaries = summaries.unionByName(_summary(cleaned), allowMissingColumns=True)
+    return summaries
 
 
 def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:

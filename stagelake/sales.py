@@ -34,6 +34,7 @@ TYPES = {
 }
 COLUMNS = tuple(TYPES)
 SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in TYPES.items())
+TEXT_SCHEMA = ", ".join(f"{name} string" for name in COLUMNS)
 
 # How exports spell the column names in their header line.
 HEADER = tuple(name.replace("_", " ").title() for name in COLUMNS)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+HEADER_WARNINGS_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def _local_settings(cores: int) -> dict[str, str]:
     """Spark's defaults assume a cluster: 200 tasks per shuffle, and one task per folder that it lists."""
@@ -31,10 +33,18 @@ def _local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def _silence_header_warnings(spark: SparkSession) -> None:
+    """Landed files are read as whole lines, for which Spark would warn about every file's header."""
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(HEADER_WARNINGS_LOGGER, log4j.Level.ERROR)
+
+
 def build_session(
     app_name: str = "stagelake", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
     local = _local_settings(local_cores) if local_cores else {}
     chosen = {**SETTINGS, **local, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    _silence_header_warnings(spark)
+    return spark

@@ -13,8 +13,8 @@ import io
 import lzma
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -48,7 +48,8 @@ _XML_START = r"\A\s*<[?\w]"
 _JSON_START = r'\A\s*(\{\s*("|\}|\z)|\[\s*([-\d"{\[\]]|\z))'
 
 _BLOCK_SCHEMA = (
-    "compression string, kind string, encoding string, first_line string, block_number int, block string"
+    "compression string, position int, member string, kind string, "
+    "encoding string, first_line string, block_number int, block string"
 )
 _BLOCK_CHARACTERS = 256 << 10
 _BLOCKS_PER_BATCH = 64
@@ -61,12 +62,9 @@ def _marked(stream: BinaryIO, marks: Mapping[bytes, str]) -> str | None:
     return next((kind for mark, kind in marks.items() if start.startswith(mark)), None)
 
 
-def _unwrap(stream: BinaryIO, compression: str) -> BinaryIO:
-    """The uncompressed content; of a ZIP, that of its largest member."""
-    if compression == "zip":
-        archive = zipfile.ZipFile(stream)
-        largest = max(archive.infolist(), key=lambda member: member.file_size, default=None)
-        return archive.open(largest) if largest else io.BytesIO()
+def _unwrap(stream: BinaryIO, compression: str | None) -> BinaryIO:
+    if compression is None:
+        return stream
     if compression == "zstd":
         return pa.CompressedInputStream(stream, "zstd")
     return {"gzip": gzip, "bzip2": bz2, "xz": lzma}[compression].open(stream)
@@ -102,23 +100,43 @@ def _text_blocks(stream: BinaryIO) -> Iterator[FileRow]:
         block, number = "", number + 1
 
 
-def _inspect(file: FileRow) -> Iterator[FileRow]:
-    """Yield a file's ``kind`` if it is not text, else its text in blocks of whole lines."""
-    compression = None
+def _inspect_content(open_content: Callable[[], BinaryIO], is_compressed: bool) -> Iterator[FileRow]:
+    """Yield the content's ``kind`` if it is not text, else its text in blocks of whole lines."""
     try:
-        with ExitStack() as stack:
-            stream = stack.enter_context(io.BufferedReader(open_file(file)))
-            if compression := _marked(stream, COMPRESSION_MARKS):
-                stream = stack.enter_context(io.BufferedReader(_unwrap(stream, compression)))
+        with io.BufferedReader(open_content()) as stream:
             kind = _marked(stream, FORMAT_MARKS)
             if kind == "orc" and not _BINARY_CHARACTER.search(stream.peek().decode("latin-1")):
                 kind = None
-            if kind == "parquet" and not _ends_like_parquet(stream, compression is not None):
+            if kind == "parquet" and not _ends_like_parquet(stream, is_compressed):
                 kind = "damaged"
-            for row in [{"kind": kind}] if kind else _text_blocks(stream):
-                yield {"compression": compression, **row}
+            yield from [{"kind": kind}] if kind else _text_blocks(stream)
     except DAMAGE:
-        yield {"compression": compression, "kind": "damaged"}
+        yield {"kind": "damaged"}
+
+
+def _inspect_members(stream: BinaryIO) -> Iterator[FileRow]:
+    try:
+        archive = zipfile.ZipFile(stream)
+    except DAMAGE:
+        yield {"kind": "damaged"}
+        return
+    if all(entry.is_dir() for entry in archive.infolist()):
+        yield {"kind": "empty"}
+    for position, entry in enumerate(archive.infolist(), start=1):
+        if not entry.is_dir():
+            for finding in _inspect_content(partial(archive.open, entry), is_compressed=True):
+                yield {"position": position, "member": entry.filename, **finding}
+
+
+def _inspect(file: FileRow) -> Iterator[FileRow]:
+    with io.BufferedReader(open_file(file)) as stream:
+        compression = _marked(stream, COMPRESSION_MARKS)
+        if compression == "zip":
+            findings = _inspect_members(stream)
+        else:
+            findings = _inspect_content(partial(_unwrap, stream, compression), compression is not None)
+        for finding in findings:
+            yield {"compression": compression, **finding}
 
 
 def _outside_quotes(line: str) -> Column:
@@ -163,17 +181,18 @@ def detect_formats(files: DataFrame) -> DataFrame:
 
     Adds ``format`` (csv, json, html, xml, text, parquet, orc, avro, binary, empty or damaged) and
     ``compression``; for text the ``encoding`` and ``line_count``; and for csv the ``delimiter``,
-    ``column_count`` and ``has_header``. Compressed files are classified by what they hold.
+    ``column_count`` and ``has_header``. Compressed files are classified by what they hold; a ZIP gives
+    one row per ``member``, with its ``position``.
     """
     keys = [name for name in files.columns if name != "body"]
     blocks = map_files(files, _inspect, _BLOCK_SCHEMA, rows_per_batch=_BLOCKS_PER_BATCH)
     if has_few_splits(files):
-        blocks = spread_by(blocks, "file_id", "block_number")
+        blocks = spread_by(blocks, "file_id", "position", "block_number")
     per_file = (
         blocks.withColumn("bare_first_line", _outside_quotes("first_line"))
         .withColumn("line", F.explode_outer(F.split("block", "\n")))
         .withColumn("bare_line", _outside_quotes("line"))
-        .groupBy(*keys, "compression")
+        .groupBy(*keys, "position", "member", "compression")
         .agg(
             # A single block that is not UTF-8 makes the whole file latin-1, which sorts first.
             *(F.min(name).alias(name) for name in ("kind", "encoding", "first_line")),
@@ -184,6 +203,8 @@ def detect_formats(files: DataFrame) -> DataFrame:
     is_text, is_csv = F.col("kind").isNull(), F.col("format") == "csv"
     return per_file.withColumn("format", _file_format()).select(
         *keys,
+        "position",
+        "member",
         "format",
         F.coalesce("compression", F.lit("none")).alias("compression"),
         F.when(is_text, F.col("encoding")).alias("encoding"),

@@ -1,9 +1,9 @@
 """Replacing some partitions of a Parquet table in a way that survives a stop at any point.
 
 Spark replaces a partition by deleting its folder and moving another in, so a stop between the two
-would lose rows that exist nowhere else. Here the new content is first staged in a hidden folder of the
-table. Once it is complete the change counts as decided, and whoever opens the table next finishes it.
-One writer at a time is assumed.
+would lose rows that exist nowhere else. Here the new content is first staged in the table's hidden
+``_rewrites`` folder. Once it is complete the change counts as decided, and whoever opens the table next
+finishes it. What a stopped run had staged stays in that folder. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -18,18 +18,34 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
 from stagelake.sources.locations import entry_names, exists, hadoop_path, literal, read_marker, write_marker
-from stagelake.sources.tables import empty_table, scan_parquet, scan_parquet_or_empty, write_partitioned
+from stagelake.sources.tables import (
+    empty_table,
+    scan_parquet,
+    scan_parquet_or_empty,
+    stored_schema,
+    write_partitioned,
+)
 
 
 @dataclass(frozen=True)
 class RewritableTable:
-    """A table at ``location`` that is partitioned by the text column ``by``. It need not exist yet."""
+    """A table at ``location`` that is partitioned by the text column ``by``."""
 
     spark: SparkSession
     location: str
     schema: StructType
     by: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, schema: StructType, by: str) -> RewritableTable:
+        """Open a table that need not exist yet, finishing any change that was decided but not completed.
+
+        It has the columns of ``schema`` and any others that its files hold, so a rewrite drops none.
+        """
+        cls(spark, location, schema, by)._recover()
+        others = [field for field in stored_schema(spark, location) if field.name not in schema.names]
+        return cls(spark, location, StructType([*schema, *others]), by)
+
     def read(self) -> DataFrame:
         """The table's rows. Columns that older files lack are null."""
         return scan_parquet_or_empty(self.spark, self.location, self.schema)
@@ -43,13 +59,6 @@ class RewritableTable:
         """Tell whether a change was completed."""
         return exists(self.spark, self._applied_marker(change_id))
 
-    def recover(self) -> None:
-        """Finish a change that was decided but not completed. Call this before preparing a new one."""
-        for attempt in entry_names(self.spark, self._staging):
-            staged, change_id = f"{self._staging}/{attempt}", attempt.rpartition(".")[0]
-            if exists(self.spark, f"{staged}/decided") and not self.has_applied(change_id):
-                self._publish(staged, change_id)
-
     def rewrite(
         self, partitions: Collection[str | None], rows: DataFrame, change_id: str | None = None
     ) -> None:
@@ -60,7 +69,8 @@ class RewritableTable:
         change_id = change_id or uuid.uuid4().hex
         staged = f"{self._staging}/{change_id}.{uuid.uuid4().hex}"
         rows.write.parquet(f"{staged}/rows")
-        write_marker(self.spark, f"{staged}/partitions.json", json.dumps(list(partitions)))
+        change = {"partitions": list(partitions), "schema": rows.schema.jsonValue()}
+        write_marker(self.spark, f"{staged}/change.json", json.dumps(change))
         write_marker(self.spark, f"{staged}/decided")
         self._publish(staged, change_id)
         file_system, path = hadoop_path(self.spark, staged)
@@ -73,11 +83,17 @@ class RewritableTable:
     def _applied_marker(self, change_id: str) -> str:
         return f"{self.location}/_rewrites/applied/{change_id}"
 
+    def _recover(self) -> None:
+        for attempt in entry_names(self.spark, self._staging):
+            staged, change_id = f"{self._staging}/{attempt}", attempt.rpartition(".")[0]
+            if exists(self.spark, f"{staged}/decided") and not self.has_applied(change_id):
+                self._publish(staged, change_id)
+
     def _publish(self, staged: str, change_id: str) -> None:
-        rows = scan_parquet(self.spark, f"{staged}/rows", self.schema)
+        change = json.loads(read_marker(self.spark, f"{staged}/change.json"))
+        rows = scan_parquet(self.spark, f"{staged}/rows", StructType.fromJson(change["schema"]))
         write_partitioned(rows, self.location, [self.by], replace="partitions")
-        rewritten = json.loads(read_marker(self.spark, f"{staged}/partitions.json"))
-        if emptied := set(rewritten) - self._partitions_of(rows):
+        if emptied := set(change["partitions"]) - self._partitions_of(rows):
             self._empty(emptied)
         write_marker(self.spark, self._applied_marker(change_id))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,18 @@ def scan_parquet(spark: SparkSession, location: str, schema: StructType | str |
     return spark.read.schema(schema).parquet(literal(location)).select(*map(sql_name, schema.names))
 
 
+def stored_schema(spark: SparkSession, location: str) -> StructType:
+    """The columns in any of a table's files, read from all footers; none if it has no files."""
+    if not exists(spark, location):
+        return StructType()
+    try:
+        return spark.read.parquet(literal(location), mergeSchema=True, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return StructType()
+        raise
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, which then drops the work on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagelake import sales
 from stagelake.operators.changes import latest_versions
-from stagelake.operators.cleaning import bad_columns, enforce_types
+from stagelake.operators.cleaning import bad_columns
+from stagelake.plans.incremental import keyed_updates
 from stagelake.plans.reports import region_totals, top_countries_by_region
 from stagelake.sources.tables import write_parquet
 from stagelake.streaming.distinct import first_arrivals
@@ -32,7 +33,7 @@ def stream_top_countries(
     The state holds that version's region, country and profit. It is summed where it lies after each
     batch, so a replaced version needs no retraction.
     """
-    lines = enforce_types(updates, sales.TYPE_RULES).dropna(subset=list(sales.LINE_KEY))
+    lines = keyed_updates(updates)
     needed = lines.select(*sales.LINE_KEY, *sales.VERSION_COLUMNS, "region", "country", "total_profit")
     current = latest_versions(needed, sales.LINE_KEY, sales.VERSION_COLUMNS)
 

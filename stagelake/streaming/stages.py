@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stagelake import sales
 from stagelake.plans.extract import failed_urls, ingest_raw, landed_files
 from stagelake.plans.gold import BY_COUNTRY
-from stagelake.plans.incremental import keyed_updates, merge_versions
+from stagelake.plans.incremental import keyed_updates, merge_versions, set_aside_keyless
 from stagelake.plans.lake import Lake
 from stagelake.sources.locations import read_marker, write_marker
 from stagelake.sources.rewrites import RewritableTable
@@ -37,15 +37,18 @@ def stream_upsert_gold(
     """
     spark = updates.sparkSession
 
+    def counted(rows: DataFrame) -> DataFrame:
+        return keyed_updates(rows).withColumn("deliveries", F.lit(1).cast("bigint"))
+
+    table = RewritableTable.open(spark, gold, counted(updates).schema, sales.PARTITION_COLUMN)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        usable = keyed_updates(batch, f"{rejected}/batch={batch_id}")
-        incoming = usable.withColumn("deliveries", F.lit(1).cast("bigint"))
-        table = RewritableTable(spark, gold, incoming.schema, sales.PARTITION_COLUMN)
+        set_aside_keyless(batch, f"{rejected}/batch={batch_id}")
         # Batch ids start again with every new checkpoint, whose metadata holds an id of its own.
         stream_id = json.loads(read_marker(spark, f"{settings.checkpoint}/metadata"))["id"]
         merge_versions(
             table,
-            incoming,
+            counted(batch),
             sales.LINE_KEY,
             sales.VERSION_COLUMNS,
             counter="deliveries",

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 
 from stagelake import sales
 from stagelake.operators.joins import small_table
+from stagelake.queries.inputs import SCHEMAS
 from stagelake.sources.web import Web
 
 HEADER_LINE = ",".join(sales.HEADER)
-RAW_SCHEMA = ", ".join(f"{name} string" for name in sales.COLUMNS)
-UPDATE_SCHEMA = f"update_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, {RAW_SCHEMA}"
-RESPONSE_SCHEMA = "url string, http_status int, body binary"
+RAW_SCHEMA = SCHEMAS["raw_sales"]
+UPDATE_SCHEMA = SCHEMAS["sales_updates"]
+RESPONSE_SCHEMA = SCHEMAS["remote_files"]
 
 _SOUND_SALE = "North,Aland,Pumps,High,1/5/2023,1,1/9/2023,2,10.00,6.00,20.00,12.00,8.00"
 
@@ -74,6 +75,11 @@ def bag(rows) -> Counter:
     return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def tuples(rows) -> list[tuple]:
+    """A DataFrame's rows in their order."""
+    return [tuple(row) for row in rows.collect()]
+
+
 def local(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 

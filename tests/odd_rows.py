@@ -19,48 +19,15 @@ FIRST_ID = 10**9
 NUMBERS = [
     *["12", " 12 ", "\t12\n", "12.", "12.7", "-12.7", "+7", "007", ".5", "-.5", ".", "-", "+", " ", "", None],
     *["2147483647", "2147483647.9", "2147483648", "-2147483648", "0" * 50 + "3", "9" * 50, "1." + "4" * 60],
-    *[
-        "1.005",
-        "-1.005",
-        "-0.004",
-        "99999999.99",
-        "99999999.995",
-        "100000000",
-        "1e3",
-        "1.5E-2",
-        "5e-3",
-        "1e8",
-    ],
-    *[
-        "1,000",
-        "$5",
-        "NaN",
-        "Infinity",
-        "0x10",
-        "1d",
-        "1_0",
-        "1 2",
-        "e3",
-        "1e",
-        "١٢",
-        "１２",
-        "\x0112",
-        "12\xa0",
-    ],
+    *["1.005", "-1.005", "-0.004", "99999999.99", "99999999.995", "100000000"],
+    *["1e3", "1.5E-2", "5e-3", "1e8", "e3", "1e"],
+    *["1,000", "$5", "NaN", "Infinity", "0x10", "1d", "1_0", "1 2", "١٢", "１２", "\x0112", "12\xa0"],
 ]
 
 DATES = [
     *["1/5/2014", "01/05/2014", "2/29/2016", "2/29/2015", "13/1/2014", "0/1/2014", "1/1/0000", "1/1/0001"],
-    *[
-        "10/10/1582",
-        "12/31/9999",
-        "1/5/14",
-        "1/5/02014",
-        "001/5/2014",
-        " 1/5/2014",
-        "1/5/2014 ",
-        "1/5/2014\n",
-    ],
+    *["10/10/1582", "12/31/9999", "1/5/14", "1/5/02014", "001/5/2014"],
+    *[" 1/5/2014", "1/5/2014 ", "1/5/2014\n"],
     *["1/5/2014 10:00", "2014-01-05", "2014-1-5", "05.01.2014", "5.1.2014", "١/٥/٢٠١٤", "", None],
 ]
 
@@ -195,44 +162,35 @@ def _numbered(name: str, rows) -> list[dict]:
     return [{name: number, **row} for number, row in enumerate(rows, start=FIRST_ID)]
 
 
-def write_tables(sample, folder) -> None:
-    """Write each table of ``sample`` to ``folder`` with its odd rows added."""
+def _rows_by_table() -> dict[str, list[dict]]:
     urls = {f"https://odd.example/{name}": body for name, body in ARCHIVES.items()}
-    additions = {
+    listed = [{"url": url, "listed_at": at} for url in urls for at in (NOON, None)]
+    csv_files = [{"file_name": name, "landed_at": NOON, "content": text} for name, text in CSV_FILES.items()]
+    parquet_files = [{"dataset": dataset, "body": body} for dataset, body in PARQUET_FILES]
+    objects = [{"object_path": path, "size_bytes": n, "modified_at": NOON} for path, n in OBJECTS.items()]
+    partitions = [{"dataset": path.split("/")[1], "folder": path} for path in FOLDERS]
+    columns = [{"dataset": "odd", "column_name": "whole", "data_type": kind} for kind in ("bigint", "string")]
+    return {
         "raw_sales": _sales(),
         "sales_updates": _numbered("update_id", _updates()),
-        "source_urls": _numbered(
-            "source_id", ({"url": url, "listed_at": at} for url in urls for at in (NOON, None))
-        ),
+        "source_urls": _numbered("source_id", listed),
         "remote_files": [{"url": url, "http_status": 200, "body": body} for url, body in urls.items()],
-        "raw_files": _numbered(
-            "file_id",
-            (
-                {"file_name": name, "landed_at": NOON, "content": text}
-                for name, text in [*CSV_FILES.items()] * 2
-            ),
-        ),
-        "parquet_files": _numbered(
-            "file_id", ({"dataset": dataset, "body": body} for dataset, body in PARQUET_FILES)
-        ),
-        "stage_objects": [
-            {"object_path": path, "size_bytes": size, "modified_at": NOON} for path, size in OBJECTS.items()
-        ],
-        "catalog_partitions": _numbered(
-            "partition_id", ({"dataset": path.split("/")[1], "folder": path} for path in FOLDERS)
-        ),
-        "catalog_columns": _numbered(
-            "column_id",
-            ({"dataset": "odd", "column_name": "whole", "data_type": kind} for kind in ("bigint", "string")),
-        ),
+        "raw_files": _numbered("file_id", csv_files * 2),
+        "parquet_files": _numbered("file_id", parquet_files),
+        "stage_objects": objects,
+        "catalog_partitions": _numbered("partition_id", partitions),
+        "catalog_columns": _numbered("column_id", columns),
         "country_names": [
             {"spelling": " ALAND", "country": "Åland", "region": "North"},
             {"spelling": "aland", "country": "Other", "region": "South"},
             {"spelling": "😀", "country": "😀😀😀😀", "region": "South"},
         ],
     }
-    for name, rows in additions.items():
+
+
+def write_tables(sample, folder) -> None:
+    """Write each table of ``sample`` to ``folder`` with its odd rows added."""
+    for name, rows in _rows_by_table().items():
         table = pq.read_table(sample / f"{name}.parquet")
-        pq.write_table(
-            pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet"
-        )
+        odd = pa.Table.from_pylist(rows, table.schema)
+        pq.write_table(pa.concat_tables([table, odd]), folder / f"{name}.parquet")

@@ -30,9 +30,8 @@ def test_a_crawl_keeps_partition_values_as_text_and_changes_no_file(spark, lake)
     for _ in range(2):
         table = crawl.crawl_table(lake.database, "t", lake.gold, "gold")
         assert bag(spark.table(table)) == bag(rows)
-        assert bag(
-            catalog.list_partitions(spark, table, ["country"]).select("country")
-        ) == bag(rows.select("country"))
+        partitions = catalog.list_partitions(spark, table, ["country"])
+        assert bag(partitions.select("country")) == bag(rows.select("country"))
     assert crawl.vanished_partitions(spark, table, lake.gold).isEmpty()
     assert catalog.table_properties(spark, table)["stage"] == "gold"
     assert data_files(lake.gold) == before
@@ -87,9 +86,7 @@ def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(sp
 
     crawl.crawl_silver(crawl.silver_files(spark, str(tmp_path)), lake.database, lake.reports)
 
-    assert bag(
-        spark.table(f"{lake.database.name}.wide_silver").select("a", "b")
-    ) == bag([(1, None), (2**40, "x")])
+    assert bag(spark.table(lake.table("silver", "Wide")).select("a", "b")) == bag([(1, None), (2**40, "x")])
     assert not spark.catalog.tableExists(f"{lake.database.name}.mixed_silver")
     assert bag(scan_parquet(spark, f"{lake.reports}/conflicting_columns")) == bag([("Mixed", "a")])
     assert scan_parquet(spark, f"{lake.reports}/unreadable_files").first().file_id.endswith("cut.parquet")
@@ -126,9 +123,8 @@ def test_discovered_partitions_are_added_once_and_stale_entries_kept(spark, lake
     stored = f"{lake.root}/list"
 
     assert inventory.discover_partitions(objects, registered, stored).where("is_new").count() == 1
-    assert inventory.discover_partitions(
-        objects, scan_parquet(spark, stored), stored
-    ).where("is_new").isEmpty()
+    again = inventory.discover_partitions(objects, scan_parquet(spark, stored), stored)
+    assert again.where("is_new").isEmpty()
     assert bag(scan_parquet(spark, stored)) == bag([*known, (8, "d", "a/b", "gold/d/country=a%2Fb")])
 
 

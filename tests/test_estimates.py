@@ -16,7 +16,7 @@ from stagelake.models.shipping import ShippingModel
 from stagelake.operators.sketches import frequent_values
 from stagelake.queries import estimates
 from tests import brute_force as plain
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, tuples
 
 SHIPMENTS = "order_priority string, region string, item_type string, order_date date, ship_date date"
 PRICES = "item_type string, order_date date, unit_price decimal(10,2), unit_cost decimal(10,2)"
@@ -36,10 +36,9 @@ def test_distinct_orders_are_within_five_percent(spark, tables, silver):
     orders = defaultdict(set)
     for row in silver:
         year = row["order_date"] and row["order_date"].year
-        for key in [
-            (0, None, None), (1, row["country"], None), (2, row["country"], year)
-        ] if row["order_id"] else []:
-            orders[key].add(row["order_id"])
+        if row["order_id"]:
+            for key in [(0, None, None), (1, row["country"], None), (2, row["country"], year)]:
+                orders[key].add(row["order_id"])
     estimated = {
         tuple(row[:3]): row.order_count for row in estimates.approx_distinct_orders(spark, tables).collect()
     }
@@ -48,9 +47,8 @@ def test_distinct_orders_are_within_five_percent(spark, tables, silver):
 
 def test_quantiles_lie_near_their_rank(spark, tables, silver):
     profits = defaultdict(list)
-    for row in sorted(
-        (row for row in silver if row["total_profit"] is not None), key=lambda row: row["total_profit"]
-    ):
+    with_profit = [row for row in silver if row["total_profit"] is not None]
+    for row in sorted(with_profit, key=lambda row: row["total_profit"]):
         profits[row["region"]].append(row["total_profit"])
     rows = estimates.approx_profit_quantiles(spark, tables).collect()
     assert bag(row[:2] for row in rows) == bag(
@@ -77,9 +75,7 @@ def test_a_frequent_value_stands_out_among_very_many_rare_ones(spark):
     rows = spark.range(0, 300_000, numPartitions=9).selectExpr(
         "if(id % 100 = 0, 'hot', CAST(id AS string)) AS text"
     )
-    assert [tuple(row) for row in frequent_values(rows).collect()] == [
-        ("text", "hot", pytest.approx(3000, abs=300))
-    ]
+    assert tuples(frequent_values(rows)) == [("text", "hot", pytest.approx(3000, abs=300))]
 
 
 def test_forecast_equals_least_squares(spark, tables, silver):
@@ -95,9 +91,7 @@ def test_forecast_equals_least_squares(spark, tables, silver):
             expected[country, date(2025, month, 1)] = pytest.approx(
                 (design[71 + month] @ fit, fit[1]), rel=1e-8, abs=1e-6
             )
-    assert {
-        tuple(row[:2]): tuple(row[2:]) for row in estimates.forecast_monthly_profit(spark, tables).collect()
-    } == expected
+    assert {row[:2]: row[2:] for row in tuples(estimates.forecast_monthly_profit(spark, tables))} == expected
 
 
 def test_shipping_predictions_beat_the_mean_on_later_orders(spark, tables, silver):
@@ -128,9 +122,8 @@ def test_a_stored_shipping_model_predicts_for_unknown_levels(spark, lake):
     later = frame(
         spark, [(priority, "Mars", "Tents", day, None) for priority in ("High", "Low", None)], SHIPMENTS
     )
-    assert [
-        days for (days,) in later.select(model.predicted_days()).collect()
-    ] == pytest.approx([2, 20, 11], abs=0.5)
+    predicted = [days for (days,) in later.select(model.predicted_days()).collect()]
+    assert predicted == pytest.approx([2, 20, 11], abs=0.5)
 
 
 def test_item_types_are_recovered_on_held_out_rows(spark, tables, silver):

@@ -1,12 +1,13 @@
 import bz2
 import gzip
 import lzma
+import zipfile
 
 import pyarrow as pa
 
 from stagelake.sources.files import list_files
 from stagelake.sources.formats import detect_formats
-from tests.helpers import frame, parquet_of, zip_of
+from tests.helpers import bag, frame, parquet_of, zip_of
 
 TABLE = 'Name,Größe\n"a,b",1\n\nc,2\n'
 CSV = ("csv", "utf-8", ",", 2, True)
@@ -19,7 +20,8 @@ SAMPLES = {
     "bzip2": (bz2.compress(TABLE.encode()), "bzip2", *CSV),
     "xz": (lzma.compress(TABLE.encode()), "xz", *CSV),
     "zstd": (pa.compress(TABLE.encode(), "zstd", asbytes=True), "zstd", *CSV),
-    "zip": (zip_of({"a.txt": "hi", "b": TABLE}), "zip", *CSV),
+    "zip": (zip_of({"a/": "", "b": TABLE}), "zip", *CSV),
+    "empty zip": (zip_of({}), "zip", "empty", *NOT_TEXT),
     "mark": (TABLE.encode("utf-8-sig"), "none", "csv", "utf-8-sig", ",", 2, True),
     "wide": (TABLE.encode("utf-16"), "none", "csv", "utf-16", ",", 2, True),
     "late latin": (b"a,b\n" * 100_000 + "é,b\n".encode("latin-1"), "none", "csv", "latin-1", ",", 2, True),
@@ -59,3 +61,10 @@ def test_stored_files_are_classified_alike(spark, tmp_path):
     assert classified(list_files(spark, str(tmp_path)), "file_name") == {
         name: sample[1:] for name, sample in SAMPLES.items()
     }
+
+
+def test_each_member_of_an_archive_is_classified_on_its_own(spark):
+    archive = zip_of({"a.txt": "hi", "b": "intact", "c": TABLE}, zipfile.ZIP_STORED)
+    files = frame(spark, [(1, archive.replace(b"intact", b"broken"))], "file_id int, body binary")
+    found = detect_formats(files).select("position", "member", "format")
+    assert bag(found) == bag([(1, "a.txt", "text"), (2, "b", "damaged"), (3, "c", "csv")])

@@ -23,12 +23,8 @@ EXTREME_EXPONENTS = [
 
 
 def apply(spark, function, texts):
-    return [
-        value
-        for (value,) in frame(
-            spark, [(text,) for text in texts], "text string"
-        ).select(function("text")).collect()
-    ]
+    rows = frame(spark, zip(texts), "text string").select(function("text"))
+    return [value for (value,) in rows.collect()]
 
 
 def random_texts(pieces, count=3000):
@@ -48,9 +44,8 @@ def test_numbers_are_read_like_plain_python_in_either_ansi_mode(spark, configure
 
 def test_fractions_are_dropped_from_counts_and_rounded_in_amounts(spark):
     assert apply(spark, conversion.to_int, ["-12.7", ".", "1e3", "2147483648"]) == [-12, 0, None, None]
-    assert apply(
-        spark, conversion.to_decimal, ["-1.005", "1e3", "99999999.995", "."]
-    ) == [Decimal("-1.01"), 1000, None, None]
+    amounts = apply(spark, conversion.to_decimal, ["-1.005", "1e3", "99999999.995", "."])
+    assert amounts == [Decimal("-1.01"), 1000, None, None]
 
 
 @pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
@@ -77,9 +72,8 @@ def test_scaling_is_exact_to_the_cent(spark, precision, rounding, expected):
     def billions(text):
         return conversion.scale_to_int(F.col(text).cast(f"decimal({precision},2)"), 10**9, rounding)
 
-    assert apply(
-        spark, billions, ["2500000000.00", "2499999999.99", "-2500000000.00", "2999999999.99", None]
-    ) == expected
+    amounts = ["2500000000.00", "2499999999.99", "-2500000000.00", "2999999999.99", None]
+    assert apply(spark, billions, amounts) == expected
 
 
 def test_scaling_refuses_unknown_arguments(spark):
@@ -90,9 +84,8 @@ def test_scaling_refuses_unknown_arguments(spark):
 
 
 def test_file_and_dataset_names(spark):
-    assert apply(
-        spark, names.url_file_name, ["h://a/b.zip?c=d", "h://a/", "b", None]
-    ) == ["b.zip?c=d", "", "b", None]
+    urls = ["h://a/b.zip?c=d", "h://a/", "b", None]
+    assert apply(spark, names.url_file_name, urls) == ["b.zip?c=d", "", "b", None]
     assert apply(spark, names.safe_file_name, ["2m Sales  É.csv"]) == ["2m-Sales--É.csv"]
     assert apply(spark, names.dataset_name, ["a.v2.csv", "a", ".csv"]) == ["a", "a", ""]
     assert apply(spark, names.fold_name, ["  ÉIRE ", "\tA"]) == ["éire", "\ta"]

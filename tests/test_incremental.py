@@ -1,11 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
 from stagelake import sales
+from stagelake.functions.paths import NULL_PARTITION
 from stagelake.plans import incremental
 from stagelake.sources import rewrites
 from stagelake.sources.tables import scan_parquet, write_partitioned
 from tests.helpers import RAW_SCHEMA, UPDATE_SCHEMA, bag, data_files, frame, sale, update
 
+UNTOUCHED = [("2", None, None, "exported"), ("3", "Calm", None, "exported")]
+
 
 def cleaned(spark, *rows):
     return sales.cleaned(frame(spark, rows, RAW_SCHEMA))
@@ -13,21 +17,19 @@ def cleaned(spark, *rows):
 
 @pytest.fixture
 def gold(spark, lake):
-    """Order 1 lies in two countries, order 2 beside one of its rows, and order 3 alone."""
+    """Order 1 lies in two countries, order 2 beside one of its rows, and order 3 alone.
+
+    All have a ``note``, a column that updates lack.
+    """
     lines = [("1", "d'Old"), ("1", None), ("2", None), ("3", "Calm")]
-    write_partitioned(
-        cleaned(spark, *(sale(order_id=order, country=country) for order, country in lines)),
-        lake.gold,
-        ["country"],
-    )
+    rows = cleaned(spark, *(sale(order_id=order, country=country) for order, country in lines))
+    write_partitioned(rows.withColumn("note", F.lit("exported")), lake.gold, ["country"])
     return lake.gold
 
 
 def upsert(spark, lake, *updates):
-    merged = incremental.upsert_gold(
-        frame(spark, updates, UPDATE_SCHEMA), lake.gold, f"{lake.reports}/rejected"
-    )
-    return bag(merged.select("order_id", "country", "update_id"))
+    merged = incremental.upsert_gold(frame(spark, updates, UPDATE_SCHEMA), lake.gold, lake.reports)
+    return bag(merged.select("order_id", "country", "update_id", "note"))
 
 
 def test_appending_keeps_earlier_files_and_a_repeated_load_adds_only_what_is_missing(spark, lake):
@@ -40,36 +42,44 @@ def test_appending_keeps_earlier_files_and_a_repeated_load_adds_only_what_is_mis
     assert before.items() <= data_files(lake.silver).items()
 
 
+def test_a_column_that_a_batch_or_the_table_lacks_counts_as_null(spark, lake):
+    line = cleaned(spark, sale())
+    batches = [line.withColumn("note", F.lit("x")), line, line.withColumn("tag", F.lit(None).cast("string"))]
+    for number, batch in enumerate(batches):
+        table = incremental.append_new_rows(batch, lake.silver, number)
+    assert bag(table.select("note", "tag", "first_batch")) == bag([("x", None, 0), (None, None, 1)])
+
+
 def test_a_moved_line_leaves_its_old_countries_and_other_countries_keep_their_files(spark, lake, gold):
     calm = data_files(f"{gold}/country=Calm")
     updates = [update(1, 5, country="New"), update(2, None, country="Undated"), update(3, 9, order_id="")]
 
-    assert upsert(spark, lake, *updates) == bag([("1", "New", 1), ("2", None, None), ("3", "Calm", None)])
+    assert upsert(spark, lake, *updates) == bag([("1", "New", 1, None), *UNTOUCHED])
     assert data_files(f"{gold}/country=Calm") == calm
     assert not any("Old" in path for path in data_files(gold))
-    assert bag(
-        scan_parquet(spark, f"{lake.reports}/rejected").select("update_id", "bad_columns")
-    ) == bag([(3, "order_id")])
+    assert bag(scan_parquet(spark, lake.reports).select("update_id", "bad_columns")) == bag([(3, "order_id")])
 
     merged = data_files(gold)
     upsert(spark, lake, *updates, update(4, 4, country="Older"))
     assert data_files(gold) == merged
 
 
+def test_emptying_awkward_countries_leaves_those_with_similar_names(spark, lake):
+    emptied, kept = [None, "008", "a%2Fb", "[a]*", "é "], ["null", "8", "a/b", "a", "é"]
+    lines = [sale(country=name) for name in emptied] + [sale(country=name, order_id="2") for name in kept]
+    write_partitioned(cleaned(spark, *lines).withColumn("note", F.lit("x")), lake.gold, ["country"])
+    expected = [("1", "New", 1, None), *(("2", name, None, "x") for name in kept)]
+    assert upsert(spark, lake, update(1, 5, country="New")) == bag(expected)
+
+
 def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, gold, monkeypatch):
     def stop_halfway(rows, location, by, replace):
-        rows.drop(*by).limit(0).write.mode("overwrite").parquet(
-            f"{location}/country=__HIVE_DEFAULT_PARTITION__"
-        )
+        rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{location}/country={NULL_PARTITION}")
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(rewrites, "write_partitioned", stop_halfway)
         upsert(spark, lake, update(1, 5, country="New"))
 
-    assert upsert(spark, lake, update(1, 5, country="New")) == bag(
-        [("1", "New", 1), ("2", None, None), ("3", "Calm", None)]
-    )
-    assert upsert(spark, lake, update(2, 6, country="Calm")) == bag(
-        [("1", "Calm", 2), ("2", None, None), ("3", "Calm", None)]
-    )
+    assert upsert(spark, lake, update(1, 5, country="New")) == bag([("1", "New", 1, None), *UNTOUCHED])
+    assert upsert(spark, lake, update(2, 6, country="Calm")) == bag([("1", "Calm", 2, None), *UNTOUCHED])

@@ -29,9 +29,8 @@ def all_files(location):
 
 def test_requests_carry_a_user_agent_the_given_headers_and_a_timeout(monkeypatch):
     def answer(sent, timeout):
-        assert (
-            sent.get_header("User-agent"), sent.get_header("Accept"), timeout
-        ) == (web.USER_AGENT, "*/*", 5)
+        assert sent.get_header("User-agent") == web.USER_AGENT
+        assert (sent.get_header("Accept"), timeout) == ("*/*", 5)
         return Response(b"body")
 
     assert request(monkeypatch, answer, {"Accept": "*/*"}) == b"body"
@@ -65,9 +64,8 @@ def test_urls_are_requested_by_the_executors_and_stored_once_each(spark, lake, t
     downloads = web.fetch_files(frame(spark, zip(listed), "url string"), lake.raw)
 
     assert bag(downloads.select("status")) == bag([("ok",)] * 2 + [("unreachable",)] * 2)
-    assert sorted(
-        (path.name, path.read_bytes()) for path in all_files(lake.raw)
-    ) == [("export.gz", b"a"), ("export.gz", b"b")]
+    stored = sorted((path.name, path.read_bytes()) for path in all_files(lake.raw))
+    assert stored == [("export.gz", b"a"), ("export.gz", b"b")]
 
 
 def test_a_download_that_breaks_off_leaves_the_earlier_file_and_nothing_else(spark, monkeypatch, tmp_path):

@@ -9,7 +9,7 @@ from stagelake import sales
 from stagelake.operators import aggregates, changes, cleaning, components, joins, ranking, similarity
 from stagelake.operators.ranking import ascending, descending
 from tests import brute_force as plain
-from tests.helpers import RAW_SCHEMA, bag, frame, plan_of, sale
+from tests.helpers import RAW_SCHEMA, bag, frame, plan_of, sale, tuples
 
 SCORES = "team string, id int, score int"
 
@@ -82,12 +82,9 @@ def test_groups_are_numbered_and_summed_across_slices(spark, many_slices, scores
 
 def test_all_rows_are_numbered_in_order_and_spread_evenly(spark, many_slices, scores):
     numbered = ranking.number_rows(frame(spark, scores, SCORES), descending("score") + ascending("id"))
-    assert [tuple(row) for row in numbered.collect()] == [
-        (n, *row) for n, row in enumerate(best_first(scores), start=1)
-    ]
-    assert max(
-        size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()
-    ) < len(scores) / 4
+    assert tuples(numbered) == [(n, *row) for n, row in enumerate(best_first(scores), start=1)]
+    slice_sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(slice_sizes) < len(scores) / 4
 
 
 @pytest.mark.parametrize("limit_threshold", ["1000", "1"])
@@ -177,9 +174,8 @@ def test_overlap_links_connect_what_all_pairs_connect(spark, monkeypatch, min_pe
         for a, b in combinations(range(len(sets)), 2)
         if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
     )
-    assert plain.components(
-        similarity.overlap_links(rows, min_percent).collect()
-    ) == plain.components(similar)
+    links = similarity.overlap_links(rows, min_percent).collect()
+    assert plain.components(links) == plain.components(similar)
 
 
 def test_a_crowd_of_near_copies_gets_linearly_many_links(spark):

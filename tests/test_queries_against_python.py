@@ -170,7 +170,14 @@ def test_detect_file_formats(spark, tables):
     rows = files.detect_file_formats(spark, tables).collect()
     found = {(row.source, row.file_id): row for row in rows}
     sources = ("remote_files", "raw_files", "parquet_files")
-    assert len(rows) == len(found) == sum(len(plain.table(tables, source)) for source in sources)
+    assert len(rows) == len({(row.source, row.file_id, row.position) for row in rows})
+    assert bag((row.file_id, row.position, row.member) for row in rows if row.position) == bag(
+        (download["url"], position, entry.filename)
+        for download in plain.table(tables, "remote_files")
+        for position, entry in directory_of(download["body"])
+        if not entry.is_dir()
+    )
+    assert len(found) == sum(len(plain.table(tables, source)) for source in sources)
 
     readable = {("parquet_files", str(file_id)) for _, file_id, _ in plain.readable_parquet(tables)}
     assert {key for key, row in found.items() if row.format == "parquet"} == readable
@@ -180,7 +187,5 @@ def test_detect_file_formats(spark, tables):
         names, lines = plain.read_csv(file["content"])
         if len(lines) > 5:
             row = found["raw_files", str(file["file_id"])]
-            assert (
-                row.format, row.delimiter, row.column_count, row.has_header
-            ) == ("csv", ",", len(names), True)
-            assert row.line_count == len(lines) + 1
+            assert (row.format, row.delimiter, row.has_header) == ("csv", ",", True)
+            assert (row.column_count, row.line_count) == (len(names), len(lines) + 1)

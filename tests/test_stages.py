@@ -63,9 +63,8 @@ def test_the_workflow_registers_three_tables_and_a_later_run_replaces_them(spark
     first = run(spark, lake)
     assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
     assert bag(first.failed_urls.select("url", "status")) == bag([("h://gone", "fetch_failed")])
-    assert bag(
-        spark.table(first.tables["gold"]).select("country", "note").dropna()
-    ) == bag([("Borland", "x"), ("Borland", "y")])
+    noted = spark.table(first.tables["gold"]).select("country", "note").dropna()
+    assert bag(noted) == bag([("Borland", "x"), ("Borland", "y")])
 
     run(spark, lake, {"h://first": zip_of({"renamed.csv": csv_of(sale())})})
     assert row_counts(spark, lake) == {"raw": 1, "silver": 1, "gold": 1}

@@ -109,9 +109,8 @@ def test_compaction_gives_even_files_replaces_its_copy_and_keeps_the_sources(spa
     written, _ = compaction.compact_files(files, schema, lake.silver, lake.reports, rows_per_file=300)
 
     sizes = written.groupBy("dataset", "file").count().orderBy("dataset").collect()
-    assert [
-        (row.dataset, row["count"]) for row in sizes
-    ] == [("large", pytest.approx(262, abs=15))] * 4 + [("small", 5)]
+    expected = [("large", pytest.approx(262, abs=15))] * 4 + [("small", 5)]
+    assert [(row.dataset, row["count"]) for row in sizes] == expected
     assert bag(written.select("dataset", "n")) == bag(
         compaction.combine_schemas(files, schema, lake.reports).drop("file_id")
     )

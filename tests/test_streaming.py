@@ -98,9 +98,7 @@ def test_archives_reach_gold_once_and_unusable_ones_are_set_aside(spark, lake, d
         downloads,
         RESPONSE_SCHEMA,
     )
-    assert bag(
-        spark.table(f"{lake.database.name}.sales_gold").select("country")
-    ) == bag([("Aland",), ("008",)])
+    assert bag(spark.table(lake.table("gold", "sales")).select("country")) == bag([("Aland",), ("008",)])
     set_aside = scan_parquet(spark, f"{lake.reports}/sales/rejected_archives").select("url", "status")
     assert bag(set_aside) == bag([("h://2", "fetch_failed"), ("h://4", "bad_archive")])
 
