@@ -7,12 +7,15 @@ over all years for the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.operators.joins import lookup_table
 from stagelake.operators.ranking import ascending, descending
-from stagelake.sources.scratch import materialize
 
 # Labels that are not among the commonest, or far rarer than the commonest, are taken for stray text.
 MAX_LABELS = 200
@@ -23,66 +26,75 @@ _QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_ACCURACY = 1000
 _MIN_ROWS_PER_YEAR = 3
 _MIN_SPREAD = 0.02
-_ANY_YEAR = -1
 
 
-def _labels(training: DataFrame) -> list[str]:
+def _label_counts(training: DataFrame) -> dict[str, int]:
     counts = training.groupBy("item_type").count()
-    commonest = counts.orderBy(descending("count") + ascending("item_type")).take(MAX_LABELS)
-    return [label for label, rows in commonest if rows >= MIN_SHARE_OF_COMMONEST * commonest[0]["count"]]
-
+    commonest = dict(counts.orderBy(descending("count") + ascending("item_type")).take(MAX_LABELS))
+    min_rows = MIN_SHARE_OF_COMMONEST * max(commonest.values(), default=0)
+    return {label: rows for label, rows in commonest.items() if rows >= min_rows}
 
-def train_profiles(training: DataFrame) -> DataFrame:
-    """Learn from labelled, dated rows with a positive price and cost; they are read twice.
 
-    Returns the model: per ``year``, the ``profiles`` of all labels. The year -1 stands for any other.
-    """
-    year = F.col("year")
-    quartiles = F.struct(
-        *(F.percentile_approx(F.log(name), _QUARTILES, _QUARTILE_ACCURACY).alias(name) for name in _MEASURES)
-    )
-    profiles = materialize(
-        training.where(F.col("item_type").isin(_labels(training)))
-        .withColumn("year", F.explode(F.array(F.year("order_date"), F.lit(_ANY_YEAR))))
-        .groupBy("item_type", "year")
-        .agg(F.count("*").alias("rows"), quartiles.alias("quartiles"))
-        .where((year == _ANY_YEAR) | (F.col("rows") >= _MIN_ROWS_PER_YEAR))
+def _profiles(training: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The ``quartiles`` of each measure per ``item_type`` and ``year``; a null year stands for all years."""
+    quartiles = F.array(
+        *(F.percentile_approx(F.log(name), _QUARTILES, _QUARTILE_ACCURACY) for name in _MEASURES)
     )
-
-    years = F.lit([row.year for row in profiles.select("year").distinct().collect()]).cast("array<int>")
-    yearly = profiles.select("item_type", "year", F.col("quartiles").alias("yearly"))
-    profile = F.struct("item_type", "rows", F.coalesce("yearly", "quartiles").alias("quartiles"))
     return (
-        profiles.where(year == _ANY_YEAR)
-        .withColumn("year", F.explode(years))
-        .join(yearly, ["item_type", "year"], "left")
-        .groupBy("year")
-        .agg(F.collect_list(profile).alias("profiles"))
+        training.where(F.col("item_type").isin(labels))
+        .withColumn("year", F.year("order_date"))
+        .groupingSets([["item_type", "year"], ["item_type"]], "item_type", "year")
+        .agg(F.count("*").alias("rows"), quartiles.alias("quartiles"))
+        .where(F.isnull("year") | (F.col("rows") >= _MIN_ROWS_PER_YEAR))
     )
 
 
-def _misfit(profile: Column) -> Column:
-    """The negative log probability of a row under a profile, with Laplace noise around each median."""
-    total = -F.log(profile["rows"])
-    for name in _MEASURES:
-        lower, median, upper = (profile["quartiles"][name][index] for index in range(len(_QUARTILES)))
-        spread = F.greatest(upper - lower, F.lit(_MIN_SPREAD))
-        total += F.abs(F.col(f"_log_{name}") - median) / spread + F.log(spread)
-    return F.struct(total.alias("misfit"), profile["item_type"].alias("item_type"))
+@dataclass(frozen=True)
+class ItemTypeModel:
+    """The learned labels with their training rows, and ``quartiles[year, label, measure]``.
 
+    The first index runs over ``years``, and then has one more place for any other year.
+    """
 
-def predict_item_type(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_item_type``, the label that fits best; null if the model has learned none."""
-    model = lookup_table(model.toDF("_year", "_profiles"))
-    known_years = [year for (year,) in model.select("_year").collect()]
-    order_year = F.year("order_date")
-    best_fit = F.array_min(F.transform("_profiles", _misfit))
-    return (
-        rows.withColumn("_year", F.when(order_year.isin(known_years), order_year).otherwise(_ANY_YEAR))
-        .withColumns({f"_log_{name}": F.log(name) for name in _MEASURES})
-        .join(model, "_year", "left")
-        .select(*rows.columns, best_fit["item_type"].alias("predicted_item_type"))
-    )
+    labels: Sequence[str]
+    row_counts: Sequence[int]
+    years: Sequence[int]
+    quartiles: np.ndarray
+
+    @classmethod
+    def train(cls, training: DataFrame) -> ItemTypeModel:
+        """Learn from labelled, dated rows with a positive price and cost; they are read twice."""
+        counts = _label_counts(training)
+        labels = list(counts)
+        profiles = {(row.year, row.item_type): row.quartiles for row in _profiles(training, labels).collect()}
+        years = sorted({year for year, _ in profiles if year is not None})
+        quartiles = [
+            [profiles.get((year, label), profiles[None, label]) for label in labels]
+            for year in [*years, None]
+        ]
+        return cls(labels, list(counts.values()), years, np.array(quartiles))
+
+    def predicted_item_type(self) -> Column:
+        """The label under which a row is most probable, with Laplace noise around each median.
+
+        It is null if the model has learned no label.
+        """
+        if not self.labels:
+            return F.lit(None).cast("string")
+
+        @F.pandas_udf("string")
+        def best_label(rows: pd.DataFrame) -> pd.Series:
+            # A year without profiles of its own gets the index -1, which is the last place.
+            places = pd.Index(self.years, dtype="int32").get_indexer(rows["year"])
+            lower, median, upper = np.moveaxis(self.quartiles, -1, 0)
+            spread = np.maximum(upper - lower, _MIN_SPREAD)
+            logs = np.log(rows[list(_MEASURES)].to_numpy())[:, np.newaxis]
+            misfit = np.abs(logs - median[places]) / spread[places] + np.log(spread)[places]
+            best = (misfit.sum(axis=2) - np.log(self.row_counts)).argmin(axis=1)
+            return pd.Series(np.array(self.labels, dtype=object)[best])
+
+        measures = (F.col(name).cast("double").alias(name) for name in _MEASURES)
+        return best_label(F.struct(F.year("order_date").alias("year"), *measures))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

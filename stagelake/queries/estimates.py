@@ -84,8 +84,10 @@ def impute_item_type(spark: SparkSession, tables: str) -> DataFrame:
     role = F.when(F.isnull("item_type"), "missing").when(F.day("order_date") > LAST_TRAINING_DAY, "held_out")
     with_role = usable.withColumn("row_role", role)
 
-    model = item_types.train_profiles(with_role.where("row_role IS NULL"))
-    predictions = materialize(item_types.predict_item_type(with_role.dropna(subset="row_role"), model))
+    model = item_types.ItemTypeModel.train(with_role.where("row_role IS NULL"))
+    predictions = with_role.dropna(subset="row_role").withColumn(
+        "predicted_item_type", model.predicted_item_type()
+    )
     report = save_result(item_types.accuracy(predictions), Lake.scratch(spark).reports, "item_type_accuracy")
     log.info("item type model: %s", report.first())
     return predictions

@@ -26,9 +26,14 @@ SCHEMAS = {
 MONEY_TOTAL = "decimal(20,2)"
 
 
+def location_of(tables: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{tables}/{name}.parquet"
+
+
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{tables}/{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(location_of(tables, name)))
 
 
 def cleaned_sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +43,7 @@ def cleaned_sales(spark: SparkSession, tables: str) -> DataFrame:
 
 def raw_files(spark: SparkSession, tables: str) -> PackedCsv:
     """The CSV files packed into ``raw_files``."""
-    return PackedCsv(load(spark, tables, "raw_files"), f"{tables}/raw_files.parquet")
+    return PackedCsv(load(spark, tables, "raw_files"), location_of(tables, "raw_files"))
 
 
 def recorded_web(spark: SparkSession, tables: str) -> Web:

@@ -12,7 +12,7 @@ from stagelake.operators.aggregates import sum_by
 from stagelake.operators.profiling import text_counts
 from stagelake.operators.ranking import ascending, descending
 from stagelake.plans.lake import Lake
-from stagelake.queries.inputs import MONEY_TOTAL, cleaned_sales, load, with_types
+from stagelake.queries.inputs import MONEY_TOTAL, cleaned_sales, load, location_of, with_types
 from stagelake.sources import tables as parquet
 from stagelake.sources.archives import list_members
 
@@ -22,7 +22,7 @@ _AMOUNT_COLUMNS = [name for name, data_type in sales.TYPES.items() if data_type.
 def scan_parquet(spark: SparkSession, tables: str) -> DataFrame:
     """Read the updates by path under a declared schema, which leaves all other columns unread."""
     schema = "update_id bigint, received_at timestamp_ntz, order_id string, item_type string"
-    return parquet.scan_parquet(spark, f"{tables}/sales_updates.parquet", schema)
+    return parquet.scan_parquet(spark, location_of(tables, "sales_updates"), schema)
 
 
 def write_parquet(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagelake import sales
 from stagelake.plans.lake import Lake
-from stagelake.queries.inputs import MONEY_TOTAL, load, with_types
+from stagelake.queries.inputs import MONEY_TOTAL, SCHEMAS, location_of, with_types
 from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty
 from stagelake.streaming import reports, stages
 from stagelake.streaming.runtime import StreamSettings, replay
@@ -14,7 +14,7 @@ from stagelake.streaming.runtime import StreamSettings, replay
 
 def _replayed(spark: SparkSession, tables: str, name: str) -> tuple[Lake, DataFrame, StreamSettings]:
     lake = Lake.scratch(spark)
-    return lake, *replay(load(spark, tables, name), f"{lake.root}/stream")
+    return lake, *replay(spark, location_of(tables, name), SCHEMAS[name], f"{lake.root}/stream")
 
 
 def stream_archives_to_gold(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,10 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagelake.functions.names import fingerprint
+from stagelake.functions.quoting import column
 from stagelake.operators.changes import rows_not_in
 from stagelake.sources.locations import exists, write_marker
 from stagelake.sources.scratch import materialize
@@ -20,13 +23,18 @@ def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from by_whole_row.aggregate([]).to_batches()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop every row that the stream has delivered before, however long ago.
 
+    The state holds only each row's SHA-256 fingerprint. The result has the ``keep`` columns, or all.
+
     Spark shuffles a stream's rows to their state without combining them first, so all copies of a hot
     row would meet in one task. Each task therefore collapses the copies within its own Arrow batches.
     """
-    return stream.mapInArrow(_collapse_copies, stream.schema).dropDuplicates()
+    row_fingerprint = fingerprint(F.to_json(F.struct("*"))).alias("_fingerprint")
+    marked = stream.select(row_fingerprint, *map(column, keep or stream.columns))
+    collapsed = marked.mapInArrow(_collapse_copies, marked.schema)
+    return collapsed.dropDuplicates(["_fingerprint"]).drop("_fingerprint")
 
 
 def append_once(

@@ -22,7 +22,8 @@ def _keep_saved(aggregate: DataFrame, report: str, settings: StreamSettings) ->
 
 def stream_profit_by_region(raw_rows: DataFrame, report: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the lines and profit per region current. A row counts once, whenever its copies come."""
-    return _keep_saved(region_totals(first_arrivals(sales.typed(raw_rows))), report, settings)
+    new_rows = first_arrivals(sales.typed(raw_rows), keep=["region", "total_profit"])
+    return _keep_saved(region_totals(new_rows), report, settings)
 
 
 def stream_top_countries(

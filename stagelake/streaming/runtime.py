@@ -49,19 +49,23 @@ def read_arrivals(
     return reader.parquet(literal(inbox))
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> tuple[DataFrame, StreamSettings]:
-    """Feed a stored table to a streaming job in several batches, as a backfill does.
+def replay(
+    spark: SparkSession, location: str, schema: StructType | str, folder: str, batches: int = 3
+) -> tuple[DataFrame, StreamSettings]:
+    """Feed a stored Parquet table to a streaming job in several batches, as a backfill does.
 
-    A stream takes whole files, so the table is first cut, without a shuffle, into enough files to keep the
-    cluster busy in every batch. Returns the stream, and settings that suit the table's size.
+    A stream takes whole files, so a table with too few of them is first cut into more, in ``folder``.
+    Returns the stream, and settings that suit the table's size, with a checkpoint in that folder.
     """
-    spark, inbox = table.sparkSession, f"{folder}/inbox"
+    reader = spark.read.schema(schema)
+    table = reader.parquet(literal(location))
     tasks = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-    rows_per_file = math.ceil(table.count() / (tasks * batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-
-    file_count = len(spark.read.schema(table.schema).parquet(literal(inbox)).inputFiles())
-    stream = read_arrivals(spark, inbox, table.schema, math.ceil(file_count / batches))
+    if len(table.inputFiles()) < batches:
+        location = f"{folder}/inbox"
+        rows_per_file = math.ceil(table.count() / (tasks * batches))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        table = reader.parquet(literal(location))
+    stream = read_arrivals(spark, location, schema, math.ceil(len(table.inputFiles()) / batches))
     return stream, StreamSettings(f"{folder}/checkpoint", state_partitions=min(tasks, task_count(spark)))
 
 

@@ -82,8 +82,7 @@ def _publish_new_rows(inbox: str, lake: Lake, dataset: str, settings: StreamSett
         append(batch, batch_id)
         lake.register("gold", dataset, sales.SCHEMA, BY_COUNTRY)
 
-    # Each delivery is already free of duplicates, so no row can be hot.
-    return start(read_arrivals(lake.spark, inbox, sales.SCHEMA).dropDuplicates(), publish, settings)
+    return start(first_arrivals(read_arrivals(lake.spark, inbox, sales.SCHEMA)), publish, settings)
 
 
 def stream_archives_to_gold(
@@ -94,8 +93,8 @@ def stream_archives_to_gold(
     ``downloads`` has ``url``, ``http_status`` and ``body``, and names a URL at most once per batch. Those
     that land nothing are listed with their reason in ``<reports>/<dataset>/rejected_archives``.
 
-    Returns two streams. The first unpacks and cleans; the second drops the rows that it has seen before
-    and publishes the rest, so it does no harm if the first repeats a batch.
+    Returns two streams. The first unpacks and cleans, and leaves its rows in the checkpoint folder. The
+    second publishes those that it has not seen before, so it does no harm if the first repeats a batch.
     """
     handover = f"{settings.checkpoint}/cleaned"
     for folder in (handover, lake.folder("gold", dataset)):

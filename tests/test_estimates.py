@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from stagelake import sales
-from stagelake.models import item_types
+from stagelake.models.item_types import ItemTypeModel
 from stagelake.models.shipping import ShippingModel
 from stagelake.operators.sketches import frequent_values
 from stagelake.queries import estimates
@@ -152,8 +152,16 @@ def test_item_types_for_unseen_years_and_without_training(spark):
     unlabelled = frame(spark, [(None, date(2031, 1, 1), Decimal(p), Decimal(p)) for p in (2, 1000)], PRICES)
 
     def predictions(rows):
-        predicted = item_types.predict_item_type(unlabelled, item_types.train_profiles(rows))
-        return [row.predicted_item_type for row in predicted.orderBy("unit_price").collect()]
+        predicted = unlabelled.withColumn("predicted", ItemTypeModel.train(rows).predicted_item_type())
+        return [row.predicted for row in predicted.orderBy("unit_price").collect()]
 
     assert predictions(training) == ["Nuts", "Looms"]
     assert predictions(training.limit(0)) == [None, None]
+
+
+def test_the_same_price_means_other_goods_in_another_year(spark):
+    prices = [("Nuts", 2020, 10), ("Looms", 2020, 20), ("Nuts", 2024, 20), ("Looms", 2024, 40)]
+    lines = [(label, date(year, 1, 1), Decimal(price), Decimal(price)) for label, year, price in prices]
+    rows = frame(spark, lines * 3, PRICES)
+    predicted = rows.select(ItemTypeModel.train(rows).predicted_item_type())
+    assert tuples(predicted) == tuples(rows.select("item_type"))

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from stagelake.sources.tables import scan_parquet
 from stagelake.streaming import reports, runtime, stages
+from stagelake.streaming.distinct import first_arrivals
 from stagelake.streaming.runtime import StreamSettings, read_arrivals
-from tests.helpers import RESPONSE_SCHEMA, UPDATE_SCHEMA, bag, csv_of, frame, sale, update, zip_of
+from tests.helpers import RESPONSE_SCHEMA, UPDATE_SCHEMA, bag, csv_of, frame, local, sale, update, zip_of
 
 DELIVERIES = [
     [
@@ -103,9 +104,17 @@ def test_archives_reach_gold_once_and_unusable_ones_are_set_aside(spark, lake, d
     assert bag(set_aside) == bag([("h://2", "fetch_failed"), ("h://4", "bad_archive")])
 
 
-def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, lake):
+@pytest.mark.parametrize("file_count, is_copied", [(1, True), (6, False)])
+def test_a_replay_comes_in_several_batches_and_leaves_the_session_alone(spark, lake, file_count, is_copied):
+    spark.range(0, 1000, numPartitions=file_count).write.parquet(lake.silver)
     before, sizes = spark.conf.getAll, []
-    stream, settings = runtime.replay(spark.range(1000), lake.root, batches=3)
+    stream, settings = runtime.replay(spark, lake.silver, "id bigint", lake.root, batches=3)
+    assert local(f"{lake.root}/inbox").exists() == is_copied
     runtime.start(stream, lambda batch, _: sizes.append(batch.count()), settings).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 1000
     assert spark.conf.getAll == before
+
+
+def test_fingerprints_keep_apart_rows_that_differ_only_in_where_their_text_stands(spark):
+    rows = [("x", None), (None, "x"), ("x", ""), ("a", "bc"), ("ab", "c"), ('a","b":"bc', None), (None, None)]
+    assert bag(first_arrivals(frame(spark, rows * 3, "a string, b string"))) == bag(rows)
