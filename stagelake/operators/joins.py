@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from stagelake.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
+# What a value takes in a row beside its content, with room to spare.
 _BYTES_PER_VALUE = 16
 
 
@@ -32,14 +34,19 @@ def _size_in_memory(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
 
 
-def broadcast_if_small(stored: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it fits the limit in memory.
+def join_strategy(stored: DataFrame, limit_bytes: int | None = None) -> Literal["broadcast", "merge"]:
+    """Measure a stored table, and name the join hint for it: a broadcast if it fits the limit in memory.
 
-    A larger one is marked for a sort-merge join, where adaptive execution splits hot keys.
+    A larger one gets a sort-merge join, where adaptive execution splits hot keys.
     """
     limit_bytes = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
     size = stored.agg(F.sum(_size_in_memory(F.struct("*"), stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored.hint("merge")
+    return "broadcast" if size <= limit_bytes else "merge"
+
+
+def broadcast_if_small(stored: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Mark a stored table with the hint that ``join_strategy`` picks for it."""
+    return stored.hint(join_strategy(stored, limit_bytes))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

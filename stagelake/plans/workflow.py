@@ -59,6 +59,14 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
+def _register(stage: str, action: Callable[[], str]) -> str:
+    try:
+        return action()
+    except Exception as error:
+        log.error("the %s table could not be registered: %s", stage, error)
+        raise
+
+
 def _registered_tables(registrations: Mapping[str, Future[str]]) -> dict[str, str]:
     errors = {stage: outcome.exception() for stage, outcome in registrations.items() if outcome.exception()}
     if errors:
@@ -95,7 +103,9 @@ def run_workflow(
     with ThreadPoolExecutor(max_workers=1) as background:
 
         def register(stage: str, action: Callable[[], str]) -> None:
-            registrations[stage] = background.submit(inheritable_thread_target(lake.spark)(action))
+            registrations[stage] = background.submit(
+                inheritable_thread_target(lake.spark)(_register), stage, action
+            )
 
         with _stage("raw"):
             outcomes = extract(urls, raw, web)

@@ -75,6 +75,7 @@ class _StoredFile(io.RawIOBase):
         with _storage_access(location):
             file_system, path = _resolve(location)
             if for_writing:
+                file_system.create_dir(posixpath.dirname(path))
                 self._file = file_system.open_output_stream(path, compression=None)
             else:
                 self._file = file_system.open_input_file(path)
@@ -122,7 +123,9 @@ def chunks(stream: BinaryIO) -> Iterator[bytes]:
 
 def stage_file(content: Iterable[bytes], staging: str) -> FileRow:
     """Write a new file in a staging folder; return its ``staged`` location, ``size_bytes`` and ``sha256``."""
-    staged = f"{staging}/{uuid.uuid4().hex}"
+    name = uuid.uuid4().hex
+    # File systems limit the entries of a folder, so the files are dealt out over 256 of them.
+    staged = f"{staging}/{name[:2]}/{name}"
     digest, size = hashlib.sha256(), 0
     with _StoredFile(staged, for_writing=True) as output:
         for chunk in content:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stagelake.functions import csv_text
 from stagelake.functions.names import dataset_name
-from stagelake.operators.joins import broadcast_if_small
+from stagelake.operators.joins import broadcast_if_small, join_strategy
 from stagelake.operators.partitioning import spread_by
 from stagelake.sources.catalog import Database
 from stagelake.sources.csv_files import CsvFiles, describe_headers
@@ -25,6 +25,9 @@ from stagelake.sources.locations import literal
 from stagelake.sources.scratch import scratch_folder
 from stagelake.sources.tables import write_parquet
 
+# Room for the headers of about a million files. It is generous because the other way shuffles every line.
+HEADERS_BROADCAST_BYTES = 512 << 20
+
 _FILE_PATTERN = "*.csv"
 
 # Makes Spark's CSV reader deliver whole lines and leave out the first of each file: the separator is
@@ -96,9 +99,10 @@ class StoredCsv(CsvFiles):
         header_lines = readable.select(
             *per_file, F.lit(True).alias("is_header"), F.col("header").alias("fields")
         )
+        by_path = readable.select(F.col("path").alias("_path"), *per_file)
         data_lines = (
             self._lines()
-            .join(broadcast_if_small(readable.select(F.col("path").alias("_path"), *per_file)), "_path")
+            .join(broadcast_if_small(by_path, HEADERS_BROADCAST_BYTES), "_path")
             .withColumn("line", F.expr(csv_text.without_carriage_return("line")))
             .withColumns({"is_header": F.lit(False), "fields": F.expr(csv_text.fields("line"))})
         )
@@ -112,10 +116,11 @@ class StoredCsv(CsvFiles):
             f"{name}_lines", self.folder, "line string", stage="raw", file_format="csv", options=_WHOLE_LINES
         )
         line = csv_text.without_carriage_return("line")
+        hint = join_strategy(self.headers.select("path", "dataset", "names"), HEADERS_BROADCAST_BYTES)
         return f"""
-            SELECT dataset, names, {csv_text.fields("line")} AS fields
+            SELECT /*+ {hint}(headers) */ dataset, names, {csv_text.fields("line")} AS fields
             FROM (SELECT {_LINE_PATH} AS path, {line} AS line FROM {lines})
-            JOIN {headers} USING (path)
+            JOIN {headers} AS headers USING (path)
             WHERE problem IS NULL
         """
 

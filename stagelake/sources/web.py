@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import http.client
+import string
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -48,8 +50,10 @@ LIVE_WEB = Web()
 
 
 def _request(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Iterator[bytes]:
+    # Spaces and accented letters are escaped as a browser would; existing escapes stay.
+    escaped = urllib.parse.quote(url, safe=string.punctuation)
     try:
-        request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, **headers})
+        request = urllib.request.Request(escaped, headers={"User-Agent": USER_AGENT, **headers})
         with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
             if response.status not in (200, None):
                 raise FetchError("http_error", f"HTTP status {response.status}")

@@ -73,6 +73,7 @@ def test_parameters_are_data_and_only_their_partitions_and_columns_are_read(spar
 
 
 def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(spark, lake, tmp_path):
+    # The files are made up, and one is cut short on purpose.
     contents = {
         "Wide/old.parquet": parquet_of(a=pa.array([1], pa.int32())),
         "Wide/new.parquet": parquet_of(b=["x"], a=[2**40]),

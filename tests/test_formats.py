@@ -65,6 +65,7 @@ def test_stored_files_are_classified_alike(spark, tmp_path):
 
 def test_each_member_of_an_archive_is_classified_on_its_own(spark):
     archive = zip_of({"a.txt": "hi", "b": "intact", "c": TABLE}, zipfile.ZIP_STORED)
+    # The second member is corrupted on purpose.
     files = frame(spark, [(1, archive.replace(b"intact", b"broken"))], "file_id int, body binary")
     found = detect_formats(files).select("position", "member", "format")
     assert bag(found) == bag([(1, "a.txt", "text"), (2, "b", "damaged"), (3, "c", "csv")])

@@ -20,7 +20,7 @@ class Response(io.BytesIO):
 
 def request(monkeypatch, answer, headers=None):
     monkeypatch.setattr("urllib.request.urlopen", answer)
-    return b"".join(web._request("https://files.example/a.zip", headers or {}, 5))
+    return b"".join(web._request("https://files.example/é a%2B.zip?x=1", headers or {}, 5))
 
 
 def all_files(location):
@@ -29,6 +29,7 @@ def all_files(location):
 
 def test_requests_carry_a_user_agent_the_given_headers_and_a_timeout(monkeypatch):
     def answer(sent, timeout):
+        assert sent.full_url == "https://files.example/%C3%A9%20a%2B.zip?x=1"
         assert sent.get_header("User-agent") == web.USER_AGENT
         assert (sent.get_header("Accept"), timeout) == ("*/*", 5)
         return Response(b"body")
@@ -89,8 +90,9 @@ def test_a_repeated_task_may_publish_a_file_again_but_a_lost_file_is_an_error(tm
 
 def test_a_failure_to_write_is_not_taken_for_damage(tmp_path):
     pack = {"body": zip_of({"a.csv": "x"}), "members": [{"position": 1, "selected": True}]}
+    (tmp_path / "no folder").touch()
     with pytest.raises(file_io.StorageError):
-        list(archives._unpack(pack, f"{tmp_path}/no such folder"))
+        list(archives._unpack(pack, f"{tmp_path}/no folder"))
 
 
 def test_a_storage_failure_is_not_taken_for_a_damaged_archive(spark, lake):

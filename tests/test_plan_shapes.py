@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.operators import changes, profiling
-from stagelake.plans import audits, reports
+from stagelake.plans import audits, crawl, reports
 from stagelake.plans.gold import publish_gold
 from stagelake.plans.lake import Lake
 from stagelake.queries.inputs import load, raw_files
+from stagelake.sources import stored_csv
 from stagelake.sources.files import list_files
 from stagelake.sources.stored_csv import StoredCsv
 from stagelake.streaming.distinct import first_arrivals
-from tests.helpers import RAW_SCHEMA, csv_of, frame, plan_of, sale
+from tests.helpers import RAW_SCHEMA, csv_of, frame, plan_of, sale, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,16 @@ def test_csv_lines_are_parsed_in_the_jvm_and_stored_ones_are_not_shuffled(spark,
     assert shuffles(stored) == []
 
 
+@pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_headers_are_broadcast_only_while_they_fit(spark, lake, tmp_path, monkeypatch, limit, join):
+    monkeypatch.setattr(stored_csv, "HEADERS_BROADCAST_BYTES", limit)
+    (tmp_path / "a.csv").write_text(csv_of(sale()))
+    files = StoredCsv.read(spark, str(tmp_path))
+    view = spark.table(crawl.register_raw_text(files, lake.database, "sales_raw", ["country"]))
+    for rows in (files.table(["country"]), view):
+        assert join in plan_of(rows) and tuples(rows) == [("Aland",)]
+
+
 @pytest.mark.parametrize(
     "report, needed, shuffle_count",
     [
