@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stagelake import sales
 from stagelake.operators.cleaning import clean as clean_rows
 from stagelake.operators.joins import small_table
-from stagelake.plans import gold, incremental, reports, silver, workflow
+from stagelake.plans import compaction, gold, incremental, reports, silver, workflow
 from stagelake.plans.crawl import crawl_lake
 from stagelake.plans.extract import ingest_new_sources, ingest_raw
 from stagelake.plans.lake import Lake
@@ -111,6 +111,13 @@ def upsert(spark: SparkSession, options: Namespace) -> None:
     print(lake.register("gold", options.dataset, table.schema, gold.BY_COUNTRY))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files in each country folder of gold."""
+    folder = _lake(spark, options).folder("gold", options.dataset)
+    files = compaction.compact_partitions(spark, folder, sales.PARTITION_COLUMN)
+    files.agg(*(F.sum(name).alias(name) for name in ("files_before", "files_after"))).show()
+
+
 def crawl(spark: SparkSession, options: Namespace) -> None:
     """Register every table of a lake as storage shows it."""
     print("\n".join(crawl_lake(_lake(spark, options))))
@@ -203,6 +210,7 @@ def build_parser() -> ArgumentParser:
     parser = add(upsert, _dataset_options)
     parser.add_argument("updates", help="a Parquet table of the sales columns as text, sent_at and update_id")
 
+    add(compact, _dataset_options)
     add(crawl, _lake_options)
 
     parser = add(sql, _lake_options, _saving_options)

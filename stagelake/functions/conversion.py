@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.quoting import column
 
-_PLAIN_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_EXPONENT = r"[eE][+-]?+\d++"
-NUMBER_PATTERN = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?+"
+# A decimal number with an optional sign and exponent, such as 12., -.5 or 1e3.
+NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+
+# How nearly all counts and amounts are written. Trying these first is faster than the full patterns.
+_USUAL_COUNT = r"\d+"
+_USUAL_AMOUNT = r"\d+\.\d\d"
 
 # The digits that each field of a numeric date format accepts. The calendar has no year 0.
 _DATE_FIELD_DIGITS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
@@ -40,8 +43,8 @@ def to_int(text: Column | str) -> Column:
     text = column(text)
     whole_part = F.regexp_replace(text, r"(\d*+)\.\d*+", "0$1")
     return (
-        F.when(matches(text, r"\s*+[+-]?+\d++\s*+"), text)
-        .when(matches(text, r"\s*+[+-]?+\d*+\.\d*+\s*+"), whole_part)
+        F.when(matches(text, _USUAL_COUNT), text)
+        .when(matches(text, r"\s*+[+-]?+(?:\d*+\.\d*+|\d++)\s*+"), whole_part)
         .try_cast("int")
     )
 
@@ -49,12 +52,12 @@ def to_int(text: Column | str) -> Column:
 def to_decimal(text: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Read a decimal number, rounding halves away from zero. Numbers that do not fit give null."""
     text = column(text)
-    # Exponents are sized up as doubles first: rounding 1e-999999999 exactly would stall the task.
+    # Unusual numbers are sized up as doubles first: rounding 1e-999999999 exactly would stall the task.
     magnitude = F.abs(text.try_cast("double"))
     tamed = F.when(magnitude < 10.0 ** -(scale + 1), "0").when(magnitude <= 10.0 ** (precision - scale), text)
     return (
-        F.when(matches(text, rf"\s*+{_PLAIN_NUMBER}\s*+"), text)
-        .when(matches(text, rf"\s*+{_PLAIN_NUMBER}{_EXPONENT}\s*+"), tamed)
+        F.when(matches(text, _USUAL_AMOUNT), text)
+        .when(matches(text, rf"\s*+{NUMBER_PATTERN}\s*+"), tamed)
         .try_cast(f"decimal({precision},{scale})")
     )
 

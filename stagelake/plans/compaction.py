@@ -1,21 +1,25 @@
-"""Many small Parquet files whose schemas drifted, read as one table and rewritten as few files.
+"""Many small Parquet files, read as one table and rewritten as few.
 
-Both jobs take a file table with ``file_id`` and ``dataset``.
+``combine_schemas`` and ``compact_files`` are for files whose schemas drifted, and take a file table with
+``file_id`` and ``dataset``. ``compact_partitions`` tidies a partitioned table that was appended to often.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagelake.operators.joins import broadcast_if_small, small_table
-from stagelake.sources.files import spread_files
+from stagelake.functions.paths import parent_folder, partition_value
+from stagelake.operators.joins import broadcast_if_small, join_null_safe, small_table
+from stagelake.plans.inventory import SMALL_FILE_BYTES
+from stagelake.sources.files import list_files, spread_files
 from stagelake.sources.locations import qualified
 from stagelake.sources.parquet_files import read_footers, read_rows
 from stagelake.sources.results import report_findings
+from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.scratch import materialize
 from stagelake.sources.tables import scan_parquet_or_empty
 
@@ -102,3 +106,31 @@ def compact_files(
     # A dataset named by empty text is stored, and so read back, as null.
     written = written.withColumn("file", F.input_file_name()).fillna("", "dataset")
     return written, ranges.select("dataset", "files_before")
+
+
+def _files_per_partition(table: RewritableTable) -> DataFrame:
+    value = partition_value(F.substring_index(parent_folder("path"), "=", -1))
+    return (
+        list_files(table.spark, table.location)
+        .groupBy(value.alias(table.by))
+        .agg(F.count("*").alias("files"), F.avg("size_bytes").alias("mean_bytes"))
+    )
+
+
+def compact_partitions(
+    spark: SparkSession, location: str, by: str, small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Rewrite, in place, each partition whose several files are on average below ``small_file_bytes``.
+
+    Other partitions are not read. A compaction that stopped loses no row, and the next one finishes it.
+    Returns every partition with its ``files_before`` and ``files_after``.
+    """
+    table = RewritableTable.open(spark, location, StructType().add(by, "string"), by)
+    before = materialize(_files_per_partition(table))
+    fragmented = before.where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
+    if partitions := [row[by] for row in fragmented.collect()]:
+        table.rewrite(partitions, table.read().where(table.within(partitions)))
+
+    after = _files_per_partition(table).select(by, F.col("files").alias("files_after"))
+    both = join_null_safe(before.select(by, F.col("files").alias("files_before")), after, [by], "left")
+    return both.fillna(0, "files_after")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.names import url_file_name
 from stagelake.sources.archives import unzip_archives
-from stagelake.sources.locations import entry_names, exists
+from stagelake.sources.locations import exists, folder_names
 from stagelake.sources.results import log_findings
 from stagelake.sources.stored_csv import StoredCsv
 from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, write_parquet
@@ -36,7 +36,7 @@ def _ledger(spark: SparkSession, raw: str) -> DataFrame:
 
 
 def _next_ledger_entry(spark: SparkSession, raw: str) -> str:
-    entries = entry_names(spark, f"{raw}/ledger")
+    entries = folder_names(spark, f"{raw}/ledger")
     runs = [int(name.removeprefix("run=")) for name in entries if name.startswith("run=")]
     return f"{raw}/ledger/run={max(runs, default=0) + 1}"
 

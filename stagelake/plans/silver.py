@@ -15,6 +15,7 @@ from stagelake.functions.names import storable_name
 from stagelake.functions.quoting import column
 from stagelake.operators.cleaning import TypeRules, bad_columns, clean, enforce_types, normalize_names
 from stagelake.sources.csv_files import CsvFiles, scan_csv
+from stagelake.sources.files import list_files
 from stagelake.sources.locations import child, exists, literal, require_apart
 from stagelake.sources.results import report_findings
 from stagelake.sources.tables import write_parquet
@@ -52,8 +53,10 @@ def build_silver(
     """
     location, folder = child(source, raw_file_name), dataset_folder(target, raw_file_name)
     if not exists(spark, location):
-        location = source
-        csv_options = {"recursiveFileLookup": True, "pathGlobFilter": literal(raw_file_name), **csv_options}
+        location, pattern = source, literal(raw_file_name)
+        if list_files(spark, source, pattern).isEmpty():
+            raise FileNotFoundError(f"{source} holds no file named {raw_file_name}")
+        csv_options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **csv_options}
     require_apart(spark, location, folder)
     return write_parquet(clean(scan_csv(spark, location, **csv_options), rules), folder, num_files)
 
@@ -74,7 +77,7 @@ def quarantine_bad_rows(
     rows = normalize_names(raw_rows)
     judged = rows.withColumn("bad_columns", bad_columns(rows.columns, rules, required))
     set_aside = write_parquet(judged.where("bad_columns != ''"), quarantine)
-    # A filter before the grouping would convert each value twice: once to judge it, once to keep it.
+    # A filter before the grouping would convert each value twice: once to check it, once to keep it.
     sound = (
         enforce_types(judged, rules)
         .groupBy(*map(column, rows.columns))

@@ -25,13 +25,14 @@ from stagelake.sources.scratch import materialize, temporary_folder
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The file table of a folder: its data files at any depth whose names match a glob pattern.
 
-    Columns: ``file_id`` and ``path`` (both the location), ``file_name`` and ``landed_at``.
+    Columns: ``file_id`` and ``path`` (both the location), ``file_name``, ``size_bytes`` and ``landed_at``.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load(literal(folder)).select(
         F.col("path").alias("file_id"),
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("landed_at"),
     )
 

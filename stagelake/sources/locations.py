@@ -27,12 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it does not exist."""
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    return [status.getPath().getName() for status in file_system.listStatus(path) if status.isDirectory()]
 
 
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:

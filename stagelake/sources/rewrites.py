@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
-from stagelake.sources.locations import entry_names, exists, hadoop_path, literal, read_marker, write_marker
+from stagelake.sources.locations import exists, folder_names, hadoop_path, literal, read_marker, write_marker
 from stagelake.sources.tables import (
     empty_table,
+    partition_columns,
     scan_parquet,
     scan_parquet_or_empty,
     stored_schema,
@@ -43,7 +44,10 @@ class RewritableTable:
         It has the columns of ``schema`` and any others that its files hold, so a rewrite drops none.
         """
         cls(spark, location, schema, by)._recover()
-        others = [field for field in stored_schema(spark, location) if field.name not in schema.names]
+        stored = stored_schema(spark, location)
+        if stored.fields and partition_columns(spark, location) != [by]:
+            raise ValueError(f"{location} is not partitioned by {by} alone")
+        others = [field for field in stored if field.name not in schema.names]
         return cls(spark, location, StructType([*schema, *others]), by)
 
     def read(self) -> DataFrame:
@@ -84,7 +88,7 @@ class RewritableTable:
         return f"{self.location}/_rewrites/applied/{change_id}"
 
     def _recover(self) -> None:
-        for attempt in entry_names(self.spark, self._staging):
+        for attempt in folder_names(self.spark, self._staging):
             staged, change_id = f"{self._staging}/{attempt}", attempt.rpartition(".")[0]
             if exists(self.spark, f"{staged}/decided") and not self.has_applied(change_id):
                 self._publish(staged, change_id)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
 from stagelake.operators.partitioning import estimated_bytes, spread_by
-from stagelake.sources.locations import exists, literal
+from stagelake.sources.locations import exists, folder_names, literal
 
 # Up to this size, a partitioned write spends its time on creating files, not on filling them.
 SMALL_TABLE_BYTES = 8 << 20
@@ -41,6 +41,15 @@ def stored_schema(spark: SparkSession, location: str) -> StructType:
         raise
 
 
+def partition_columns(spark: SparkSession, location: str) -> list[str]:
+    """The columns that a table's ``key=value`` folders name, outermost first."""
+    columns = []
+    while folder := next((name for name in folder_names(spark, location) if "=" in name), None):
+        columns.append(folder.partition("=")[0])
+        location = f"{location}/{folder}"
+    return columns
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, which then drops the work on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -59,6 +59,7 @@ def test_a_refreshed_dataset_takes_new_rows_and_corrections(stagelake, spark, la
 
     stagelake("refresh", "sales.csv", *where)
     stagelake("append", tmp_path / "more.csv", "--batch", 1, *where)
+    stagelake("compact", *where)
     stagelake("upsert", tmp_path / "updates", *where)
 
     silver, gold = (spark.table(lake.table(stage, "sales")) for stage in ("silver", "gold"))

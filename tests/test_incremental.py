@@ -83,3 +83,12 @@ def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, g
 
     assert upsert(spark, lake, update(1, 5, country="New")) == bag([("1", "New", 1, None), *UNTOUCHED])
     assert upsert(spark, lake, update(2, 6, country="Calm")) == bag([("1", "Calm", 2, None), *UNTOUCHED])
+
+
+@pytest.mark.parametrize("by", [[], ["region"], ["country", "region"]])
+def test_a_table_with_other_folders_is_refused_untouched(spark, lake, by):
+    write_partitioned(cleaned(spark, sale()), lake.gold, by)
+    before = data_files(lake.gold)
+    with pytest.raises(ValueError, match="not partitioned by country"):
+        upsert(spark, lake, update(1, 5))
+    assert data_files(lake.gold) == before

@@ -50,6 +50,11 @@ def test_a_stage_refuses_to_replace_its_source_or_a_whole_stage(spark, lake):
         silver.build_silver(spark, ".csv", lake.raw, lake.silver)
 
 
+def test_a_missing_raw_file_is_named(spark, lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        silver.build_silver(spark, "absent.csv", str(tmp_path), lake.silver)
+
+
 def test_every_row_goes_to_either_silver_or_the_quarantine(spark, lake):
     bad = sale(country="", units_sold="many")
     rows = frame(spark, [sale(), sale(), sale(ship_date=""), bad, bad], RAW_SCHEMA)

@@ -117,3 +117,20 @@ def test_compaction_gives_even_files_replaces_its_copy_and_keeps_the_sources(spa
     assert data_files(tmp_path) == before
     with pytest.raises(ValueError, match="source files"):
         compaction.compact_files(files, schema, str(tmp_path), lake.reports)
+
+
+def test_only_partitions_of_several_small_files_are_compacted(spark, lake):
+    loads = [[("a=b", 1), (None, 1), ("tidy", 1)], [("a=b", 1), (None, 2)]]
+    for rows in loads:
+        tables.write_partitioned(
+            frame(spark, rows, "country string, n int"), lake.gold, ["country"], "nothing"
+        )
+    before = data_files(lake.gold)
+
+    compaction.compact_partitions(spark, lake.gold, "country", small_file_bytes=1)
+    assert data_files(lake.gold) == before
+
+    files = compaction.compact_partitions(spark, lake.gold, "country")
+    assert bag(files) == bag([("a=b", 2, 1), (None, 2, 1), ("tidy", 1, 1)])
+    assert bag(tables.scan_parquet(spark, lake.gold, "country string, n int")) == bag(loads[0] + loads[1])
+    assert [path.split("/")[0] for path in data_files(lake.gold) if path in before] == ["country=tidy"]

@@ -104,6 +104,23 @@ def test_archives_reach_gold_once_and_unusable_ones_are_set_aside(spark, lake, d
     assert bag(set_aside) == bag([("h://2", "fetch_failed"), ("h://4", "bad_archive")])
 
 
+def test_running_streams_make_each_new_country_queryable(spark, lake):
+    inbox = f"{lake.root}/inbox"
+    local(inbox).mkdir()
+    settings = StreamSettings(f"{lake.root}/checkpoint", interval="200 milliseconds", state_partitions=2)
+    streams = stages.stream_archives_to_gold(read_arrivals(spark, inbox, RESPONSE_SCHEMA), lake, settings)
+    try:
+        for countries in (["Aland"], ["Aland", "Borland"]):
+            body = zip_of({"a.csv": csv_of(*(sale(country=country) for country in countries))})
+            frame(spark, [("h://1", 200, body)], RESPONSE_SCHEMA).coalesce(1).write.parquet(inbox, "append")
+            for stream in streams:
+                stream.processAllAvailable()
+            assert bag(spark.table(lake.table("gold", "sales")).select("country")) == bag(zip(countries))
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 @pytest.mark.parametrize("file_count, is_copied", [(1, True), (6, False)])
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_alone(spark, lake, file_count, is_copied):
     spark.range(0, 1000, numPartitions=file_count).write.parquet(lake.silver)
