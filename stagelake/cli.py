@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.operators.cleaning import clean as clean_rows
-from stagelake.operators.joins import small_table
 from stagelake.plans import compaction, gold, incremental, reports, silver, workflow
 from stagelake.plans.crawl import crawl_lake
 from stagelake.plans.extract import ingest_new_sources, ingest_raw
@@ -21,7 +20,7 @@ from stagelake.session import build_session
 from stagelake.sources.catalog import query_tables
 from stagelake.sources.csv_files import scan_csv
 from stagelake.sources.results import save_result
-from stagelake.sources.tables import scan_parquet
+from stagelake.sources.tables import scan_parquet, small_table
 
 Command = Callable[[SparkSession, Namespace], None]
 

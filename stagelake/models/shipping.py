@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.operators.joins import small_table
 from stagelake.operators.ranking import ascending, descending, top_n_per_group
 from stagelake.sources.scratch import materialize
-from stagelake.sources.tables import scan_parquet, write_parquet
+from stagelake.sources.tables import scan_parquet, small_table, write_parquet
 
 FEATURES = ("order_priority", "region", "item_type")
 

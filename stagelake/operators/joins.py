@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stagelake.functions.quoting import column
 from stagelake.sources.scratch import materialize
@@ -29,6 +27,9 @@ def _size_in_memory(value: Column, data_type: DataType) -> Column:
         element_type = data_type.elementType
         zero = F.lit(0).cast("bigint")
         content = F.aggregate(value, zero, lambda total, item: total + _size_in_memory(item, element_type))
+    elif isinstance(data_type, MapType):
+        keys = _size_in_memory(F.map_keys(value), ArrayType(data_type.keyType))
+        content = keys + _size_in_memory(F.map_values(value), ArrayType(data_type.valueType))
     else:
         return F.lit(_BYTES_PER_VALUE)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
@@ -59,10 +60,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     condition = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few rows of metadata into a table whose size the planner knows."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

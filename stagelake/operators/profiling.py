@@ -11,7 +11,8 @@ from stagelake.functions.conversion import date_format_number, parse_date_any
 from stagelake.functions.quoting import column
 from stagelake.operators.aggregates import cumulate, quantile, sum_or_zero
 from stagelake.operators.cleaning import TypeRules, enforce_types, is_missing, is_unreadable
-from stagelake.operators.joins import lookup_table, small_table
+from stagelake.operators.joins import lookup_table
+from stagelake.sources.tables import small_table
 
 
 def _one_row_each(rows: Sequence[Mapping[str, Column]]) -> Column:

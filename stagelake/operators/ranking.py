@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelake.functions.quoting import column
-from stagelake.operators.joins import join_null_safe, small_table
+from stagelake.operators.joins import join_null_safe
 from stagelake.sources.scratch import checkpoint
+from stagelake.sources.tables import small_table
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagelake.functions.paths import parent_folder, partition_value
-from stagelake.operators.joins import broadcast_if_small, join_null_safe, small_table
+from stagelake.operators.joins import broadcast_if_small, join_null_safe
 from stagelake.plans.inventory import SMALL_FILE_BYTES
 from stagelake.sources.files import list_files, spread_files
 from stagelake.sources.locations import qualified
@@ -21,7 +21,7 @@ from stagelake.sources.parquet_files import read_footers, read_rows
 from stagelake.sources.results import report_findings
 from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.scratch import materialize
-from stagelake.sources.tables import scan_parquet_or_empty
+from stagelake.sources.tables import scan_parquet_or_empty, small_table
 
 ROWS_PER_FILE = 2_000_000
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.names import url_file_name
 from stagelake.sources.archives import unzip_archives
-from stagelake.sources.locations import exists, folder_names
+from stagelake.sources.locations import folder_names
 from stagelake.sources.results import log_findings
 from stagelake.sources.stored_csv import StoredCsv
-from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, write_parquet
+from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, stored_schema, write_parquet
 from stagelake.sources.web import LIVE_WEB, Web, fetch_files
 
 _OUTCOME_TYPES = {
@@ -92,9 +92,8 @@ def landed_files(outcomes: DataFrame, raw: str) -> StoredCsv:
 def current_files(spark: SparkSession, raw: str) -> StoredCsv | None:
     """Open the files that ``landed_files`` listed last, as a later session must; None if it never ran."""
     headers = f"{raw}/headers"
-    if not exists(spark, headers):
-        return None
-    return StoredCsv(f"{raw}/csv", scan_parquet(spark, headers), headers)
+    schema = stored_schema(spark, headers)
+    return StoredCsv(f"{raw}/csv", scan_parquet(spark, headers, schema), headers) if schema.fields else None
 
 
 def source_history(spark: SparkSession, raw: str) -> DataFrame:

@@ -23,13 +23,16 @@ HEADER_WARNINGS_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 
 
 def _local_settings(cores: int) -> dict[str, str]:
-    """Spark's defaults assume a cluster: 200 tasks per shuffle, and one task per folder that it lists."""
+    """Cut the fixed cost of a job. Spark's defaults, such as 200 tasks per shuffle, assume a cluster."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        # With one class loader for all sessions, generated code is compiled once.
+        # With one class loader for all sessions and a larger cache, generated code is compiled once.
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The web page is off, so plans need not be formatted for it.
+        "spark.sql.ui.explainMode": "simple",
     }
 
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.paths import partition_value, path_segment
 from stagelake.functions.quoting import sql_name, sql_text
-from stagelake.operators.joins import small_table
 from stagelake.sources.locations import qualified
+from stagelake.sources.tables import small_table
 
 COLUMN_DESCRIPTION = "position int, column_name string, data_type string, is_partition boolean"
 

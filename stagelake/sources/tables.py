@@ -1,12 +1,14 @@
-"""Parquet tables, plain or partitioned."""
+"""Parquet tables, plain or partitioned, and small tables of metadata."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column, sql_name
@@ -50,6 +52,13 @@ def partition_columns(spark: SparkSession, location: str) -> list[str]:
     return columns
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn a few rows of metadata into a table whose size the planner knows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, which then drops the work on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stagelake import sales
-from stagelake.operators.joins import small_table
 from stagelake.queries.inputs import SCHEMAS
+from stagelake.sources.tables import small_table
 from stagelake.sources.web import Web
 
 HEADER_LINE = ",".join(sales.HEADER)

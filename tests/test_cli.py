@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from stagelake import cli
+from stagelake.queries.directory import all_queries
 from tests.helpers import UPDATE_SCHEMA, bag, csv_of, data_files, frame, local, sale, update, zip_of
 
 
@@ -75,3 +78,8 @@ def test_a_lake_without_tables_is_named_as_the_problem(stagelake, lake):
 def test_a_named_query_runs_on_a_folder_of_tables(stagelake, sample_tables, capsys):
     stagelake("query", "dataset_name", "--tables", sample_tables)
     assert "file_name" in capsys.readouterr().out
+
+
+def test_every_named_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in documentation] == []

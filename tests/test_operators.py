@@ -114,8 +114,13 @@ def test_quantiles_are_exact(spark, scores, band_width):
     assert bag(found) == bag(expected)
 
 
-def test_only_a_measured_small_table_is_broadcast(spark):
-    lookup = frame(spark, [(1, ["x" * 500]), (2, None)], "id bigint, texts array<string>")
+@pytest.mark.parametrize(
+    "value, data_type",
+    [("x" * 500, "string"), (["x" * 500], "array<string>"), ({"key": "x" * 500}, "map<string, string>")],
+    ids=["text", "array", "map"],
+)
+def test_only_a_measured_small_table_is_broadcast(spark, value, data_type):
+    lookup = frame(spark, [(1, value), (2, None)], f"id bigint, texts {data_type}")
     assert "BroadcastHashJoin" in plan_of(spark.range(9).join(joins.broadcast_if_small(lookup, 1000), "id"))
     assert "Broadcast" not in plan_of(spark.range(9).join(joins.broadcast_if_small(lookup, 500), "id"))
 
