@@ -72,22 +72,32 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
 
 
+def _is_enough(shared: Column, first: str, second: str, min_percent: int) -> Column:
+    """Tell whether two sets would be similar if they had ``shared`` elements in common."""
+    return shared * (100 + min_percent) >= (F.array_size(first) + F.array_size(second)) * min_percent
+
+
 def _similar(first: str, second: str, min_percent: int) -> Column:
-    shared = F.array_size(F.array_intersect(first, second))
-    return shared * 100 >= (F.array_size(first) + F.array_size(second) - shared) * min_percent
+    return _is_enough(F.array_size(F.array_intersect(first, second)), first, second, min_percent)
 
 
 def _by_rare_element(sets: DataFrame, min_percent: int) -> DataFrame:
-    """One row per set and ``element`` among its rarest few, of which two similar sets must share one."""
-    elements = sets.toDF("id", "elements").select("id", F.explode("elements").alias("element"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
-    ordered = (
-        elements.join(elements.groupBy("element").count(), "element")
-        .groupBy("id")
-        .agg(rarest_first.alias("elements"))
+    """One row per set and ``element`` among its rarest few, of which two similar sets must share one.
+
+    Elements become numbers, which are faster to compare. ``remaining`` counts them from this one on.
+    """
+    values = sets.toDF("id", "values").select("id", F.explode("values").alias("value"))
+    numbers = materialize(
+        values.groupBy("value").count().withColumn("number", F.monotonically_increasing_id())
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
+    ordered = materialize(values.join(numbers, "value").groupBy("id").agg(rarest_first.alias("elements")))
+
     may_differ = F.expr(f"CAST(size(elements) * {100 - min_percent} DIV 100 AS int)")
-    return materialize(ordered).withColumn("element", F.explode(F.slice("elements", 1, may_differ + 1)))
+    rarest = ordered.select(
+        "*", F.posexplode(F.slice("elements", 1, may_differ + 1)).alias("place", "element")
+    )
+    return rarest.withColumn("remaining", F.array_size("elements") - F.col("place")).drop("place")
 
 
 def _try_leaders(members: DataFrame, min_percent: int) -> DataFrame:
@@ -106,14 +116,17 @@ def _links_of_leaderless(tried: DataFrame, min_percent: int) -> DataFrame:
     others = tried.select(
         "element",
         F.pmod(F.xxhash64("id"), "shares").alias("share"),
-        F.struct("id", "elements", "leader").alias("other"),
+        F.struct("id", "elements", "remaining", "leader").alias("other"),
     )
     leaderless = tried.where("leader IS NULL").withColumn("share", _each(0, F.col("shares") - 1))
     once_per_pair = F.col("other.leader").isNotNull() | (F.col("id") < F.col("other.id"))
+    # A pair need only be found under the first element it shares, and none before that can count.
+    most_shared = F.least("remaining", "other.remaining")
+    is_candidate = once_per_pair & _is_enough(most_shared, "elements", "other.elements", min_percent)
     return (
         spread_by(leaderless, *keys)
         .join(spread_by(others, *keys), keys)
-        .where(once_per_pair & _similar("elements", "other.elements", min_percent))
+        .where(is_candidate & _similar("elements", "other.elements", min_percent))
         .select("id", "other.id")
     )
 
@@ -125,9 +138,9 @@ def overlap_links(sets: DataFrame, min_percent: int) -> DataFrame:
     share are at least ``min_percent`` of those that either has.
 
     With the elements of each set ordered rarest first, similar sets share one of their first few
-    (Chaudhuri and others, 2006), so only sets with such an element in common are candidates. Each is
-    first tried against one leader among them. Those that pass are connected through the leader and
-    are not compared with each other, so a crowd of near copies costs one comparison apiece.
+    (Chaudhuri and others, 2006) and have enough left after it (Xiao and others, 2008). Only such sets are
+    candidates. Each is first tried against one leader among them. Those that pass are connected through
+    the leader and are not compared with each other, so a crowd of near copies costs one comparison apiece.
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
