@@ -1,18 +1,12 @@
-"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components, by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.sources.scratch import materialize
 
-# Once a graph has shrunk to this many links, one more task is cheaper than further passes.
-FINISHING_LINKS = 100_000
-
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
@@ -21,54 +15,32 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the one that a hash ranks first among itself and its neighbours."""
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
-
-    first_end = F.least(ranked("a"), ranked("b"))
-    choices = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
-    return materialize(choices.groupBy("node").agg(F.min("choice")["id"].alias("parent")))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the links that contraction has left into pairs of a node and its component's root."""
-    parent, schema = {}, None
-
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
+    """Map each node to the one that a hash ranks first among those at most two links away."""
+    arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in arcs.columns]
+    nearby = arcs.groupBy("neighbour").agg(F.min(F.least(*ranked)).alias("choice"))
+    return materialize(arcs.join(nearby, "neighbour").groupBy("node").agg(F.min("choice")["id"].alias("parent")))
 
 
-def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another a ``component``: the id of one node in it.
 
-    ``links`` has two columns of node ids. Each pass merges nodes into a neighbour, which shrinks any
-    graph by a constant share, so even a long chain takes only logarithmically many passes. No pass
-    gathers a node's neighbours or a component in one place.
+    ``links`` has two columns of node ids. Each pass merges nodes into one nearby, until no link is left.
+    A star or a clique takes one pass, and even a long chain only logarithmically many. No pass gathers a
+    node's neighbours or a component in one place.
     """
     links, passes = _distinct_links(links), []
-    while links.count() > finishing_links:
+    while not links.isEmpty():
         parents = _parents(links, seed=len(passes))
         passes.append(parents)
         merged = links.join(parents.toDF("a", "parent_a"), "a").join(parents.toDF("b", "parent_b"), "b")
         links = _distinct_links(merged.select("parent_a", "parent_b"))
 
-    labels = materialize(links.coalesce(1).mapInArrow(_union_find, links.schema).toDF("node", "component"))
+    labels = (passes.pop() if passes else links).toDF("node", "component")
     for parents in reversed(passes):
         labelled = parents.join(labels.toDF("parent", "component"), "parent", "left")
-        labels = materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
-    return labels
+        labels = labelled.select("node", F.coalesce("component", "parent").alias("component"))
+    return materialize(labels) if passes else labels
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:

@@ -133,14 +133,13 @@ def test_new_rows_are_found_with_nulls_equal_and_despite_equal_hashes(spark, mon
     assert bag(changes.rows_not_in(batch, stored)) == bag([(None, "x"), ("x", "")])
 
 
-@pytest.mark.parametrize("finishing_links", [0, 20, 1000])
-def test_components_of_a_chain_a_star_and_random_links(spark, finishing_links):
+def test_components_of_a_chain_a_star_and_random_links(spark):
     generator = random.Random(2)
     links = (
         [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(7, 7), (999, 999), (2, 1)]
     )
     links += [(generator.randint(200, 300), generator.randint(200, 300)) for _ in range(50)]
-    labels = components.connected_components(frame(spark, links, "a int, b int"), finishing_links).collect()
+    labels = components.connected_components(frame(spark, links, "a int, b int")).collect()
     groups = {
         component: frozenset(node for node, own in labels if own == component) for _, component in labels
     }
