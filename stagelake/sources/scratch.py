@@ -81,14 +81,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read that back in ``spark`` or their own session.
 
     Later plans neither repeat the work nor its side effects, and they know the table's true size.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
