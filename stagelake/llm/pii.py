@@ -48,7 +48,7 @@ class PiiTagger:
     """A trained field. It adds a token when the probability of one kind is at least ``confidence``."""
 
     field: RandomField
-    confidence: float = 0.7
+    confidence: float = 0.8
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiTagger:

@@ -28,8 +28,6 @@ _INTRODUCTIONS = {
 _HARMLESS = "{}|{}|{}|in {}|the {}|from {}|by {}|is {}|commit {}|order {}|version {}|number {}|id = \"{}\"|title: {}"
 
 _ASSIGNED_SECRET = re.compile(r"""(?i)(?:token|secret|password|api_key)\s*[:=]\s*["']?([A-Za-z0-9_+/-]{8,})""")
-# Stands in for the corpus where that has too few texts.
-_FILLER = "The report came late. It was short, and we read it twice.\nNothing in it was new. Then we all went home."
 
 
 def _word(chance: random.Random) -> str:
@@ -37,6 +35,12 @@ def _word(chance: random.Random) -> str:
     return "".join(syllables)[chance.randrange(2) :].capitalize()
 
 
+def _sentence(chance: random.Random) -> str:
+    """Invented prose, so that even a corpus with few texts shows what the start of a sentence looks like."""
+    words = (_word(chance)[: chance.randint(1, 12)] for _ in range(chance.randint(1, 12)))
+    return " ".join(words).capitalize() + chance.choice([". ", ". ", ". ", ".\n", "? ", "! "])
+
+
 def _number(chance: random.Random, *layouts: str) -> str:
     return "".join(chance.choice(string.digits) if mark == "#" else mark for mark in chance.choice(layouts))
 
@@ -65,6 +69,11 @@ def _insertions(chance: random.Random) -> list[list[tuple[str, str | None]]]:
         stem = _number(chance, "#" * 15)
         card = next(stem + digit for digit in string.digits if is_card_number(stem + digit))
         return [[(card, "card"), (" ", None), (_number(chance, "#####", "#" * 13), None)][:: chance.choice([1, -1])]]
+    if chance.random() < 0.08:
+        # Words with capitals that name nobody: a heading, or one word over and over.
+        word, count = _word(chance) + chance.choice(["", "", ",", "."]), chance.randint(4, 12)
+        words = " ".join(chance.choice([[word] * count, [_word(chance) for _ in range(count)]]))
+        return [[(chance.choice([words, words, words.upper()]), None)]]
     (kind,) = chance.choices(list(_INTRODUCTIONS), weights=[9, 4, 3, 2, 1])
     value, forms = _invent(kind, chance)
     label = kind if kind == "email" or chance.random() < 0.6 else None
@@ -76,8 +85,9 @@ def _insertions(chance: random.Random) -> list[list[tuple[str, str | None]]]:
 def annotate(text: str, seed: int) -> tuple[str, list[Span]]:
     """A text with the mentions of a few values written between its words, and all spans known in it."""
     chance = random.Random(seed)
-    groups = [[(word, None)] for word in (text or _FILLER).split(" ")]
-    for _ in range(3):
+    prose = "".join(_sentence(chance) for _ in range(2 if text else 20)) + text
+    groups = [[(word, None)] for word in prose.split(" ")]
+    for _ in range(5):
         for mention in _insertions(chance):
             groups.insert(chance.randint(0, len(groups)), mention)
     pieces, spans, length = [], [], 0

@@ -72,10 +72,11 @@ class RandomField:
         return _softmax(self._propagate(graph, find_sorted(self.known, graph.features))[0])
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.3) -> RandomField:
+    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.1) -> RandomField:
         """Maximize the penalized likelihood of ``labels``, with beliefs in place of the exact marginals.
 
-        A feature that occurs once could only memorize its node, and is left out.
+        A feature that occurs once could only memorize its node, and is left out. An edge only learns what
+        disagreement costs: a reward for agreeing on a rare label would let mere repetition earn that label.
         """
         features, counts = np.unique(graph.features, return_counts=True)
         known = features[counts > 1]
@@ -95,7 +96,7 @@ class RandomField:
                 left = _softmax(beliefs[:, first] - messages[2 * index])
                 right = _softmax(beliefs[:, second] - messages[2 * index + 1])
                 expected = potential * ((left / (left * (potential @ right)).sum(axis=0)) @ right.T)
-                slopes.append(expected - truth[:, first] @ truth[:, second].T)
+                slopes.append((expected - truth[:, first] @ truth[:, second].T) * (1 - np.eye(n_labels)))
             return np.concatenate([slope.ravel() for slope in slopes]) + penalty * weights
 
-        return field(descend(gradient, n_labels * (len(known) + len(graph.edges) * n_labels), steps, rate=0.3))
+        return field(descend(gradient, n_labels * (len(known) + len(graph.edges) * n_labels), steps, rate=0.4))

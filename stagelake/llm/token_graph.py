@@ -133,8 +133,14 @@ def build_graph(texts: Sequence[str], given: Sequence[Sequence[Span]]) -> tuple[
     gap_before = hash_of(beside(ends, -1, bounds[text[at]]), starts[at])
     gap_after = hash_of(ends[at], beside(starts, 1, bounds[text[at] + 1]))
     last, last_but_one = beside(words, -1), beside(words, -2)
+    stutters = ((words[at] == last) | (words[at] == beside(words, 1))).astype(np.uint64)
+    # That most tokens are ordinary should weigh on an entity once, and not again at each later mention.
+    skips = _skip_edges(keys, np.flatnonzero((length >= _MIN_LINKED_LENGTH) & (stutters == 0)))
+    recurs = np.zeros(len(at), np.uint64)
+    recurs[skips[1]] = 1
+    recurs[skips[1, last[skips[0]] == last[skips[1]]]] = 2
     conjunctions = [
-        (form,),
+        (recurs, stutters),
         (form, size, is_card),
         (form, also_small),
         (form, gap_before),
@@ -154,7 +160,6 @@ def build_graph(texts: Sequence[str], given: Sequence[Sequence[Span]]) -> tuple[
     adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text[at]) == 0))
     chain = np.array([adjacent, adjacent + 1])
     spaced = (starts[at[chain[1]]] - ends[at[chain[0]]] == 1) & (codes[ends[at[chain[0]]]] == ord(" "))
-    skips = _skip_edges(keys, np.flatnonzero(length >= _MIN_LINKED_LENGTH))
     identical = exact[skips[0]] == exact[skips[1]]
     edges = [chain[:, spaced], chain[:, ~spaced], skips[:, identical], skips[:, ~identical]]
     return Graph(features, fixed[at], edges), Nodes(*(values[at] for values in tokens))
