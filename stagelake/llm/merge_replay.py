@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
 
@@ -22,13 +22,15 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stagelake.llm.arrays import bounds_of, factorize, find_sorted, join_runs, owners, pack, starts_run, unpack
 from stagelake.llm.texts import blocks, map_blocks
-from stagelake.llm.tokenizing import ID_TYPE, SHARED_CHUNK_BYTES, CorpusEncoder
+from stagelake.llm.tokenizing import ID_TYPE, SHARED_CHUNK_BYTES, prepare_encoder
 
 # What byte-level vocabularies take for a word. No token crosses the end of a match.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NONE = -1
-_REPLAY_BYTES = 2 << 20
+# A replay costs some time for each rank however few words it has, so it is given many texts and words at once.
+_TEXT_BYTES = 6 << 20
+_REPLAY_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -165,7 +167,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int
             encoded.append(join_runs(ids, bounds_of(list(map(len, matches)))))
         return pa.concat_arrays(encoded)
 
-    return CorpusEncoder.prepare(docs, encode_chunks, len(vocabulary.tokens), shared_bytes).encode(docs)
+    encoder = prepare_encoder(docs, encode_chunks, len(vocabulary.tokens), shared_bytes)
+    return replace(encoder, block_bytes=_TEXT_BYTES).encode(docs)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

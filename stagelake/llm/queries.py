@@ -12,7 +12,7 @@ from stagelake.llm.grouping import in_id_order
 from stagelake.llm.language_id import LanguageIdentifier
 from stagelake.llm.pii import bootstrap_tagger
 from stagelake.llm.pii_patterns import PATTERN_KINDS
-from stagelake.llm.tokenizing import CorpusEncoder, token_count, tokenizer_file
+from stagelake.llm.tokenizing import library_encoder, token_count, tokenizer_file
 from stagelake.queries.inputs import location_of
 from stagelake.sources.scratch import scratch_folder
 from stagelake.sources.tables import scan_parquet
@@ -44,7 +44,7 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, tables: str) -> toxicit
 
 def pack(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2048 byte-level BPE ids, in id order, each document ending in 1."""
-    encoder = CorpusEncoder.from_tokenizer_file(docs, tokenizer_file("byte_bpe_50k.json"))
+    encoder = library_encoder(docs, tokenizer_file("byte_bpe_50k.json"))
     pieces = packing.cut_pieces(encoder.encode(in_id_order(docs), end_id=1), sequence_length=2048)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents' ids to a token store, and give each document's place and checksum as read back."""
     docs, store = load(spark, tables, "documents"), scratch_folder(spark)
-    encoder = CorpusEncoder.from_tokenizer_file(docs, tokenizer_file("word_bpe_49k.json"))
+    encoder = library_encoder(docs, tokenizer_file("word_bpe_49k.json"))
     token_store.write_tokens(docs, store, encoder, end_id=2)
     stored = token_store.read_tokens(spark, store)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

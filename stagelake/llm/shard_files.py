@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stagelake.llm.texts import BatchStep
 from stagelake.sources.file_io import FileRow, publish_file, stage_file
 from stagelake.sources.files import map_files
 from stagelake.sources.locations import hadoop_path, qualified
@@ -30,18 +31,26 @@ def unused_folder(spark: SparkSession, location: str) -> str:
     return qualified(spark, location)
 
 
-def write_shards(rows: DataFrame, folder: str, suffix: str, writer: FileWriter, summary: str) -> DataFrame:
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def write_shards(
+    rows: DataFrame, folder: str, suffix: str, writer: FileWriter, summary: str, prepare: BatchStep = iter
+) -> DataFrame:
     """Write ``rows`` as files whose names sort in row order; return ``file_name`` and the summary of each.
 
     Every attempt of a task stages files of its own. Only those of the attempts that Spark accepted are
-    moved into ``folder``, so a lost executor leaves neither a partial nor a doubled file.
+    moved into ``folder``, so a lost executor leaves neither a partial nor a doubled file. ``prepare``
+    changes the rows on their way to the writer.
     """
     schema = StructType.fromDDL(f"file_name string, staged string, size_bytes bigint, {summary}")
     arrow_schema = to_arrow_schema(schema)
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        records = chain.from_iterable(portion.to_pylist() for portion in portions)
+        records = _records(prepare(batches))
         for number, first in enumerate(records):
             noted = {"file_name": f"{TaskContext.get().partitionId():08d}-{number:06d}{suffix}"}
             staged = stage_file(writer(chain([first], records), noted), staging)

@@ -17,6 +17,9 @@ from stagelake.llm.arrays import bounds_of, unpack
 
 BLOCK_BYTES = 1 << 20
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+"""Work on a task's batches that can be chained with more inside one Python worker."""
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

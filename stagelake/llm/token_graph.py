@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stagelake.llm.arrays import HASH_BASE, bounds_of, mix, owners, run_sums, starts_run
+from stagelake.llm.arrays import SpanHasher, bounds_of, mix, owners, run_sums, starts_run
 from stagelake.llm.pii_patterns import KINDS, Span, is_card_number
 from stagelake.llm.skip_chain import Graph
 from stagelake.llm.texts import code_points, map_characters
@@ -41,19 +41,6 @@ def _character_class(character: str) -> int:
     return _JOINER if character in "._-+@/" else 0
 
 
-class _Hasher:
-    """Hashes any span of an array in constant time, from prefix sums of a polynomial."""
-
-    def __init__(self, codes: np.ndarray):
-        self._powers = np.cumprod(np.full(len(codes) + 1, HASH_BASE, np.uint64))
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * self._powers[:-1], out=self._sums[1:])
-        self._unshift = np.uint64(pow(HASH_BASE, -len(codes), 1 << 64))
-
-    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._powers[-1 - starts] * self._unshift)
-
-
 def _token_spans(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and united classes of the runs of letters and digits, with single joiners inside."""
     solid = (classes & (_SMALL | _CAPITAL | _DIGIT)) > 0
@@ -81,8 +68,8 @@ def _spellings(codes: np.ndarray, lowered: np.ndarray, classes: np.ndarray, star
     at_signs = np.cumsum(codes[places] == ord("@"))
     counts = (classes[places] != _JOINER) & (at_signs == at_signs[bounds[:-1]][token])
     loose_bounds = bounds_of(run_sums(counts, bounds))
-    exact = _Hasher(codes[places])(bounds[:-1], bounds[1:])
-    return exact, _Hasher(lowered[places[counts]])(loose_bounds[:-1], loose_bounds[1:])
+    exact = SpanHasher(codes[places])(bounds[:-1], bounds[1:])
+    return exact, SpanHasher(lowered[places[counts]])(loose_bounds[:-1], loose_bounds[1:])
 
 
 def _skip_edges(keys: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -112,7 +99,7 @@ def build_graph(texts: Sequence[str], given: Sequence[Sequence[Span]]) -> tuple[
     is_node = (mixture != _SMALL) | (fixed >= 0)
     at = np.flatnonzero(is_node)
 
-    hash_of = _Hasher(lowered)
+    hash_of = SpanHasher(lowered)
     words = hash_of(starts, ends)
     forms = (16 * classes[starts] + mixture).astype(np.uint64)
 

@@ -116,7 +116,8 @@ def write_tokens(
         publish_file(stage_file([dictionary], staging)["staged"], f"{location}/dictionary.zdict")
 
     writer = partial(_file_content, dictionary=dictionary, width=width, file_bytes=file_bytes)
-    files = write_shards(encoder.encode(in_id_order(docs), end_id), location, ".tokens", writer, _SUMMARY)
+    encode = partial(encoder.encode_batches, end_id=end_id)
+    files = write_shards(in_id_order(docs), location, ".tokens", writer, _SUMMARY, prepare=encode)
     return _write_manifest(files, location)
 
 

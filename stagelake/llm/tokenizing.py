@@ -13,9 +13,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -27,15 +27,26 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stagelake.functions.quoting import column
-from stagelake.llm.arrays import WHITE_SPACE, bounds_of, byte_set, factorize, join_runs, pack, unpack
-from stagelake.llm.texts import document_id, map_blocks, whole_text
+from stagelake.llm.arrays import (
+    WHITE_SPACE,
+    SpanHasher,
+    bounds_of,
+    byte_set,
+    factorize,
+    find_sorted,
+    join_runs,
+    pack,
+    unpack,
+)
+from stagelake.llm.texts import BLOCK_BYTES, blocks, document_id, map_blocks, whole_text
 from stagelake.operators.partitioning import task_count
 from stagelake.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 SHARED_CHUNK_BYTES = 10 << 20
 
-_BLOCK_BYTES = 16 << 20
+# Large blocks repeat fewer chunks, and so send fewer rows into the count.
+_COUNTING_BLOCK_BYTES = 32 << 20
 _CHUNKS_PER_CALL = 2000
 
 _LETTERS = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -151,9 +162,10 @@ def _widespread_chunks(docs: DataFrame, limit_bytes: int) -> DataFrame:
     """The chunks that the most blocks of the corpus have in common, as many as fit into ``limit_bytes``."""
 
     def distinct_chunks(block: pa.RecordBatch) -> list[pa.Array]:
-        return [split_chunks(block["text"])[0].unique()]
+        parts = [split_chunks(block["text"][part])[0].unique() for part in blocks(block["text"], BLOCK_BYTES)]
+        return [pa.chunked_array(parts).unique()]
 
-    seen = map_blocks(docs.select(whole_text()), distinct_chunks, "chunk binary", block_bytes=_BLOCK_BYTES)
+    seen = map_blocks(docs.select(whole_text()), distinct_chunks, "chunk binary", block_bytes=_COUNTING_BLOCK_BYTES)
     # Counts are graded on a logarithmic scale, so that there are at most a few hundred grades to collect.
     grade = F.floor(8 * F.log2("count")).alias("grade")
     shared = materialize(seen.groupBy("chunk").count().where("count > 1").select("chunk", grade))
@@ -164,60 +176,67 @@ def _widespread_chunks(docs: DataFrame, limit_bytes: int) -> DataFrame:
     return shared.where(F.col("grade").isin(grades)).select("chunk")
 
 
+def _hashes(chunks: pa.Array) -> np.ndarray:
+    data, bounds = unpack(chunks)
+    return SpanHasher(data)(bounds[:-1], bounds[1:]).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class CorpusEncoder:
     """Encodes blocks of texts. It is fastest on the corpus it was prepared for, and right on any."""
 
     encode_block: Callable[[pa.Array], pa.Array]
     vocabulary_size: int
+    block_bytes: int = BLOCK_BYTES
 
-    @classmethod
-    def prepare(
-        cls, docs: DataFrame, encode_chunks: ChunkEncoder, vocabulary_size: int, shared_bytes: int
-    ) -> CorpusEncoder:
-        """Encode the widespread chunks of ``docs`` once. At most ``shared_bytes`` of them are broadcast."""
-        spark = docs.sparkSession
-        chunks = _widespread_chunks(docs, shared_bytes).repartition(task_count(spark))
-
-        def with_ids(block: pa.RecordBatch) -> list[pa.Array]:
-            return [block["chunk"], encode_chunks(block["chunk"])]
-
-        table = map_blocks(chunks, with_ids, "chunk binary, ids binary", "chunk", _BLOCK_BYTES).toArrow()
-        shared = spark.sparkContext.broadcast([part.combine_chunks().cast(pa.binary()) for part in table.columns])
-
-        def encode_block(texts: pa.Array) -> pa.Array:
-            shared_chunks, shared_ids = shared.value
-            occurrences, bounds = split_chunks(texts)
-            codes, distinct = factorize(occurrences)
-            places = pc.index_in(distinct, shared_chunks).fill_null(-1).to_numpy().copy()
-            missing = places < 0
-            places[missing] = len(shared_ids) + np.arange(missing.sum())
-            known = pa.concat_arrays([shared_ids, encode_chunks(distinct.filter(missing))]).take(places)
-            return join_runs(known.take(codes), bounds)
-
-        return cls(encode_block, vocabulary_size)
-
-    @classmethod
-    def from_tokenizer_file(
-        cls, docs: DataFrame, path: Path | str, shared_bytes: int = SHARED_CHUNK_BYTES
-    ) -> CorpusEncoder:
-        """Encode as the ``tokenizers`` library does with this file and ``add_special_tokens=False``.
-
-        A tokenizer whose tokens might cross the ends of chunks is given whole texts instead.
-        """
-        definition = Path(path).read_text("utf-8")
-        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        if _respects_chunks(json.loads(definition)):
-            return cls.prepare(docs, _LibraryEncoder(definition), size, shared_bytes)
-        return cls(_LibraryEncoder(definition), size)
+    def encode_batches(self, batches: Iterator[pa.RecordBatch], end_id: int | None) -> Iterator[pa.RecordBatch]:
+        """What ``encode`` does in a task, for tasks that use the ids at once and need no second Python worker."""
+        ending = b"" if end_id is None else np.array([end_id], ID_TYPE).tobytes()
+        for batch in batches:
+            for block in blocks(batch["text"], self.block_bytes):
+                ids = pc.binary_join_element_wise(self.encode_block(batch["text"][block]), ending, b"")
+                yield pa.record_batch([batch["doc_id"][block], ids], ["doc_id", "ids"])
 
     def encode(self, docs: DataFrame, end_id: int | None = None) -> DataFrame:
         """``doc_id`` and binary ``ids`` for every row, in the same order, with ``end_id`` after each text."""
-        encode_block = self.encode_block
-        ending = b"" if end_id is None else np.array([end_id], ID_TYPE).tobytes()
+        texts = docs.select(document_id(), whole_text())
+        return texts.mapInArrow(partial(self.encode_batches, end_id=end_id), "doc_id bigint, ids binary")
 
-        def with_ids(block: pa.RecordBatch) -> list[pa.Array]:
-            return [block["doc_id"], pc.binary_join_element_wise(encode_block(block["text"]), ending, b"")]
 
-        texts = docs.select(document_id(), whole_text())
-        return map_blocks(texts, with_ids, "doc_id bigint, ids binary", block_bytes=_BLOCK_BYTES)
+def prepare_encoder(
+    docs: DataFrame, encode_chunks: ChunkEncoder, vocabulary_size: int, shared_bytes: int
+) -> CorpusEncoder:
+    """Encode the widespread chunks of ``docs`` once. At most ``shared_bytes`` of them are broadcast."""
+    spark = docs.sparkSession
+    chunks = _widespread_chunks(docs, shared_bytes).repartition(task_count(spark))
+
+    def with_ids(block: pa.RecordBatch) -> list:
+        return [_hashes(block["chunk"]), block["chunk"], encode_chunks(block["chunk"])]
+
+    table = map_blocks(chunks, with_ids, "hash bigint, chunk binary, ids binary", "chunk").toArrow()
+    shared = spark.sparkContext.broadcast([part.combine_chunks() for part in table.sort_by("hash").columns])
+
+    def encode_block(texts: pa.Array) -> pa.Array:
+        shared_hashes, shared_chunks, shared_ids = shared.value
+        occurrences, bounds = split_chunks(texts)
+        codes, distinct = factorize(occurrences)
+        found = find_sorted(shared_hashes.to_numpy(), _hashes(distinct))
+        places = pa.array(found, mask=found == len(shared_hashes))
+        missing = pc.not_equal(shared_chunks.take(places), distinct).fill_null(True)
+        known = shared_ids.take(places).cast(pa.binary())
+        ids = pc.replace_with_mask(known, missing, encode_chunks(distinct.filter(missing)))
+        return join_runs(ids.take(codes), bounds)
+
+    return CorpusEncoder(encode_block, vocabulary_size)
+
+
+def library_encoder(docs: DataFrame, path: Path | str, shared_bytes: int = SHARED_CHUNK_BYTES) -> CorpusEncoder:
+    """Encode as the ``tokenizers`` library does with this file and ``add_special_tokens=False``.
+
+    A tokenizer whose tokens might cross the ends of chunks is given whole texts instead.
+    """
+    definition = Path(path).read_text("utf-8")
+    size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    if _respects_chunks(json.loads(definition)):
+        return prepare_encoder(docs, _LibraryEncoder(definition), size, shared_bytes)
+    return CorpusEncoder(_LibraryEncoder(definition), size)
