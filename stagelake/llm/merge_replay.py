@@ -108,25 +108,35 @@ class _Replay:
         order = np.arange(len(positions))
         return positions[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
 
+    def _merge(self, positions: np.ndarray, rank: int) -> None:
+        absorbed = self.after[positions]
+        self.token[positions] = rank
+        self.token[absorbed] = self.pair_rank[absorbed] = _NONE
+        self.after[positions] = self.after[absorbed]
+        self.before[self.after[positions]] = positions
+
     def run(self, one_by_one: bool) -> np.ndarray:
         """Apply all merges; return the words in which a merge made a pair that outranks it."""
         disordered = np.zeros(len(self.bounds) - 1, bool)
+
+        def watch(positions: np.ndarray, ranks: np.ndarray) -> None:
+            disordered[self.word[positions[(ranks != _NONE) & (ranks < rank)]]] = True
+
         while self.waiting:
             rank = heapq.heappop(self.waiting)
-            positions = np.sort(np.concatenate(self.postings.pop(rank)))
-            positions = positions[(self.pair_rank[positions] == rank) & starts_run(positions)]
-            if not len(positions):
+            due = np.sort(np.concatenate(self.postings.pop(rank)))
+            due = due[(self.pair_rank[due] == rank) & starts_run(due)]
+            if not len(due):
                 continue
-            merged = positions[starts_run(self.word[positions])] if one_by_one else self._without_overlaps(positions)
-            absorbed = self.after[merged]
-            self.token[merged] = rank
-            self.token[absorbed] = self.pair_rank[absorbed] = _NONE
-            self.after[merged] = self.after[absorbed]
-            self.before[self.after[merged]] = merged
+            merged = due[starts_run(self.word[due])] if one_by_one else self._without_overlaps(due)
+            # Between two merges side by side, the first one's token and the second one's left half form a pair.
+            seconds = merged[1:][self.after[self.after[merged[:-1]]] == merged[1:]]
+            if len(seconds):
+                watch(seconds, self.vocabulary.merged(np.full_like(seconds, rank), self.token[seconds]))
+            self._merge(merged, rank)
             neighbours = self.before[merged]
-            touched = np.concatenate([positions if one_by_one else merged, neighbours[neighbours != _NONE]])
-            ranks = self._index(touched)
-            disordered[self.word[touched[(ranks != _NONE) & (ranks < rank)]]] = True
+            touched = np.concatenate([due if one_by_one else merged, neighbours[neighbours != _NONE]])
+            watch(touched, self._index(touched))
         return disordered
 
     def ids(self) -> pa.Array:
