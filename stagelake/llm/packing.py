@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.llm.arrays import unpack
-from stagelake.llm.texts import document_id
-from stagelake.llm.tokenizing import ID_TYPE, id_list, token_count
+from stagelake.llm.grouping import in_id_order
+from stagelake.llm.texts import BatchStep, document_id
+from stagelake.llm.tokenizing import ID_TYPE, CorpusEncoder, id_list, token_count
 from stagelake.sources.scratch import materialize
 from stagelake.sources.tables import small_table
 
@@ -28,33 +30,25 @@ def _count_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.append_column("part", pa.array(part)).append_column("before", pa.array(bounds[:-1]))
 
 
-def _with_global_offsets(encoded: DataFrame) -> DataFrame:
+def _with_global_offsets(rows: DataFrame, encode: BatchStep) -> DataFrame:
     """Add ``position``, the number of ids before each document in the whole table.
 
     The first pass stores every row with its offset in its partition, so that the second sees the same
     partitions even after the loss of an executor. Between them only one total per partition is collected.
     """
     schema = "doc_id bigint, ids binary, part int, before bigint"
-    counted = encoded.mapInArrow(_count_in_partition, schema).withColumn("doc_tokens", token_count())
-    stored = materialize(counted, codec="zstd")
+    counted = rows.mapInArrow(lambda batches: _count_in_partition(encode(batches)), schema)
+    stored = materialize(counted.withColumn("doc_tokens", token_count()), codec="zstd")
     totals = sorted(stored.groupBy("part").agg(F.sum("doc_tokens")).collect())
     starts = zip((part for part, _ in totals), accumulate((total for _, total in totals), initial=0))
     offsets = F.broadcast(small_table(encoded.sparkSession, starts, "part int, part_start bigint"))
     return stored.join(offsets, "part").withColumn("position", F.col("part_start") + F.col("before"))
 
 
-def cut_pieces(encoded: DataFrame, sequence_length: int = 2048) -> DataFrame:
-    """Concatenate the binary ``ids`` of all rows in the table's order, and cut them into sequences.
-
-    Returns a boundary record for each piece of a document: ``doc_id``, ``start`` (the document's ids before
-    the piece), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` (from 0) and ``offset`` in the sequence.
-    Every sequence but the last is full. No ids are shuffled.
-
-    A row with null or no ids gives no piece. Rows with null or repeated ``doc_id`` are packed like any other.
-    """
+def _cut(rows: DataFrame, encode: BatchStep, sequence_length: int) -> DataFrame:
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one id")
-    placed = _with_global_offsets(encoded.select(document_id(), "ids").where(F.octet_length("ids") > 0))
+    placed = _with_global_offsets(rows, encode)
     first, last = (f"({edge}) DIV {sequence_length}" for edge in ("position", "position + doc_tokens - 1"))
     windows = placed.withColumn("sequence_id", F.expr(f"explode(sequence({first}, {last}))"))
 
@@ -74,6 +68,27 @@ def cut_pieces(encoded: DataFrame, sequence_length: int = 2048) -> DataFrame:
     )
 
 
+def cut_pieces(encoded: DataFrame, sequence_length: int = 2048) -> DataFrame:
+    """Concatenate the binary ``ids`` of all rows in the table's order, and cut them into sequences.
+
+    Returns a boundary record for each piece of a document: ``doc_id``, ``start`` (the document's ids before
+    the piece), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` (from 0) and ``offset`` in the sequence.
+    Every sequence but the last is full. No ids are shuffled.
+
+    A row with null or no ids gives no piece. Rows with null or repeated ``doc_id`` are packed like any other.
+    """
+    return _cut(encoded.select(document_id(), "ids").where(F.octet_length("ids") > 0), iter, sequence_length)
+
+
+def pack_documents(docs: DataFrame, encoder: CorpusEncoder, end_id: int, sequence_length: int = 2048) -> DataFrame:
+    """Encode every text, append ``end_id`` and ``cut_pieces`` in ascending ``doc_id`` order.
+
+    So the result does not depend on how the input is partitioned. A null or empty text is ``end_id`` alone.
+    Null ids come first, and rows that share an id are ordered by a hash of their text.
+    """
+    return _cut(in_id_order(docs), partial(encoder.encode_batches, end_id=end_id), sequence_length)
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
     """Join the result of ``cut_pieces`` into one row per sequence, as a trainer reads it.
 

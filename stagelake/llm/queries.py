@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.llm import exact_dedup, merge_replay, packing, quality, simhash, token_store, toxicity, warc
-from stagelake.llm.grouping import in_id_order
 from stagelake.llm.language_id import LanguageIdentifier
 from stagelake.llm.pii import bootstrap_tagger
 from stagelake.llm.pii_patterns import PATTERN_KINDS
@@ -45,7 +44,7 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, tables: str) -> toxicit
 def pack(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2048 byte-level BPE ids, in id order, each document ending in 1."""
     encoder = library_encoder(docs, tokenizer_file("byte_bpe_50k.json"))
-    pieces = packing.cut_pieces(encoder.encode(in_id_order(docs), end_id=1), sequence_length=2048)
+    pieces = packing.pack_documents(docs, encoder, end_id=1, sequence_length=2048)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
