@@ -14,6 +14,17 @@ from stagelake.llm.fitting import sigmoid
 
 _MAX_ITERATIONS = 100
 _MAX_LABEL_BOOST = 20
+# A weaker link is cut from the tree, or it would explain away agreement that is owed to the class.
+_MIN_SHARED_INFORMATION = 0.1
+# Fitting starts from the rows that win by any lead, and from those that win by more than one voter's.
+_STARTING_LEADS = (0, 1.01)
+
+
+def _redundancy(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each voter, about how many voters cast its votes, itself included."""
+    together = votes.T @ (votes * counts[:, None].astype(float)) + np.eye(votes.shape[1])
+    alone = np.diag(together)
+    return ((together / (alone[:, None] + alone - together)) ** 2).sum(axis=1)
 
 
 def _spanning_tree(dependence: np.ndarray) -> np.ndarray:
@@ -49,7 +60,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_positive: np.ndarray) -> LabelModel:
-        """Fit patterns of ``votes`` (rows of booleans) that occur ``counts`` times, from the majority vote on.
+        """Fit patterns of ``votes`` (rows of booleans) that occur ``counts`` times.
 
         ``labels`` is NaN where the class is unknown. Known ones hold their rows in their class, and are
         weighted up toward the unknown ones' total so that they keep the hidden class on its meaning.
@@ -57,13 +68,22 @@ class LabelModel:
         known = ~np.isnan(labels)
         boost = np.clip(counts[~known].sum() / max(counts[known].sum(), 1), 1, _MAX_LABEL_BOOST)
         counts = np.where(known, boost * counts, counts)
-        posterior = np.where(known, labels, votes @ np.where(says_positive, 1, -1) > 0)
-        for _ in range(_MAX_ITERATIONS):
-            model = cls._from_posterior(votes, counts, posterior, says_positive)
-            previous, posterior = posterior, np.where(known, labels, model.posterior(votes))
-            if np.allclose(previous, posterior, atol=1e-4):
-                break
-        return model
+
+        def climb(start: np.ndarray) -> LabelModel:
+            posterior = np.where(known, labels, start)
+            for _ in range(_MAX_ITERATIONS):
+                model = cls._from_posterior(votes, counts, posterior, says_positive)
+                previous, posterior = posterior, np.where(known, labels, model.posterior(votes))
+                if np.allclose(previous, posterior, atol=1e-4):
+                    break
+            return model
+
+        def likelihood(model: LabelModel) -> float:
+            negative, positive = model._log_chances(votes)
+            return counts @ np.where(known, np.where(labels == 1, positive, negative), np.logaddexp(negative, positive))
+
+        margin = votes @ (np.where(says_positive, 1, -1) / _redundancy(votes, counts))
+        return max((climb(margin > lead) for lead in _STARTING_LEADS), key=likelihood)
 
     @property
     def _single(self) -> np.ndarray:
@@ -87,11 +107,18 @@ class LabelModel:
         apart = np.einsum("yia,yjb,y->yiajb", single, single, 1 / single[:, 0].sum(axis=1))
         return (self.joint * np.log(self.joint / apart)).sum(axis=(0, 2, 4))
 
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        states, single, dependence = votes.astype(np.uint8), self._single, self.dependence
+        log_chances = np.log(single[:, 0, states[:, 0]])
+        for voter, parent in list(enumerate(_spanning_tree(dependence)))[1:]:
+            if dependence[voter, parent] < _MIN_SHARED_INFORMATION * dependence.diagonal()[[voter, parent]].min():
+                log_chances += np.log(single[:, voter, states[:, voter]] / single[:, voter].sum(axis=1, keepdims=True))
+            else:
+                given_parent = self.joint[:, voter, :, parent] / single[:, parent, None]
+                log_chances += np.log(given_parent[:, states[:, voter], states[:, parent]])
+        return log_chances
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""
-        states, single = votes.astype(np.uint8), self._single
-        log_chances = np.log(single[:, 0, states[:, 0]])
-        for voter, parent in list(enumerate(_spanning_tree(self.dependence)))[1:]:
-            given_parent = self.joint[:, voter, :, parent] / single[:, parent, None]
-            log_chances += np.log(given_parent[:, states[:, voter], states[:, parent]])
-        return sigmoid(log_chances[1] - log_chances[0])
+        negative, positive = self._log_chances(votes)
+        return sigmoid(positive - negative)
