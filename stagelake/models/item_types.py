@@ -1,100 +1,75 @@
-"""The kind of goods, told from price and cost by a naive Bayes classifier.
+"""The kind of goods, told from the labelled lines of about the same price and cost.
 
-A label's profile is the median and spread of its log price and log cost, which discounts and slipped
-decimal points hardly move. Prices rise, so a label has a profile for each year with enough rows, and one
-over all years for the rest.
+Grids of several widths lie over the log price and the log cost, and each cell remembers its commonest label.
+A line gets the label of the narrowest cell that training has filled. The model is a table of cells, so it
+learns any number of labels, and a prediction is a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.operators.ranking import ascending, descending
+from stagelake.operators.joins import join_null_safe, lookup_table
+from stagelake.sources.scratch import materialize
 
-# Labels that are not among the commonest, or far rarer than the commonest, are taken for stray text.
-MAX_LABELS = 200
-MIN_SHARE_OF_COMMONEST = 0.005
+# One step is a change of about 0.1%. Steps count from a cent, so that a wide enough cell holds every amount.
+_STEPS_PER_LOG_UNIT = 1000
+_ANY = 1 << 20
 
-_MEASURES = ("unit_price", "unit_cost")
-_QUARTILES = [0.25, 0.5, 0.75]
-_QUARTILE_ACCURACY = 1000
-_MIN_ROWS_PER_YEAR = 3
-_MIN_SPREAD = 0.02
+# In the order in which they are asked: whether the year must match, then the steps of price and of cost in a
+# cell. Prices rise by the year, and a discount or a slipped decimal point changes only one of the two.
+_GRIDS = (
+    (True, 1, 1),
+    (True, _ANY, 1),
+    (True, 1, _ANY),
+    (True, 20, 20),
+    (True, 100, 100),
+    (False, 100, 100),
+    (False, 500, 500),
+    (False, 2000, 2000),
+    (False, _ANY, _ANY),
+)
 
+_POINT = ["_year", "_price", "_cost"]
 
-def _label_counts(training: DataFrame) -> dict[str, int]:
-    counts = training.groupBy("item_type").count()
-    commonest = dict(counts.orderBy(descending("count") + ascending("item_type")).take(MAX_LABELS))
-    min_rows = MIN_SHARE_OF_COMMONEST * max(commonest.values(), default=0)
-    return {label: rows for label, rows in commonest.items() if rows >= min_rows}
 
+def _with_point(rows: DataFrame) -> DataFrame:
+    steps = (F.floor(_STEPS_PER_LOG_UNIT * F.log(100 * F.col(name))) for name in ("unit_price", "unit_cost"))
+    return rows.withColumns(dict(zip(_POINT, [F.year("order_date"), *steps])))
 
-def _profiles(training: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The ``quartiles`` of each measure per ``item_type`` and ``year``; a null year stands for all years."""
-    quartiles = F.array(
-        *(F.percentile_approx(F.log(name), _QUARTILES, _QUARTILE_ACCURACY) for name in _MEASURES)
-    )
-    return (
-        training.where(F.col("item_type").isin(labels))
-        .withColumn("year", F.year("order_date"))
-        .groupingSets([["item_type", "year"], ["item_type"]], "item_type", "year")
-        .agg(F.count("*").alias("rows"), quartiles.alias("quartiles"))
-        .where(F.isnull("year") | (F.col("rows") >= _MIN_ROWS_PER_YEAR))
+
+def _cells() -> Column:
+    """One row per ``grid``, with the ``cell`` in which the point lies."""
+    cells = (
+        f"array({'_year' if by_year else 0}, _price DIV {price_steps}, _cost DIV {cost_steps})"
+        for by_year, price_steps, cost_steps in _GRIDS
     )
+    return F.posexplode(F.array(*map(F.expr, cells))).alias("grid", "cell")
 
 
 @dataclass(frozen=True)
 class ItemTypeModel:
-    """The learned labels with their training rows, and ``quartiles[year, label, measure]``.
-
-    The first index runs over ``years``, and then has one more place for any other year.
-    """
+    """A stored table with the ``label`` of every ``grid`` and ``cell`` that training has filled."""
 
-    labels: Sequence[str]
-    row_counts: Sequence[int]
-    years: Sequence[int]
-    quartiles: np.ndarray
+    cells: DataFrame
 
     @classmethod
     def train(cls, training: DataFrame) -> ItemTypeModel:
-        """Learn from labelled, dated rows with a positive price and cost; they are read twice."""
-        counts = _label_counts(training)
-        labels = list(counts)
-        profiles = {(row.year, row.item_type): row.quartiles for row in _profiles(training, labels).collect()}
-        years = sorted({year for year, _ in profiles if year is not None})
-        quartiles = [
-            [profiles.get((year, label), profiles[None, label]) for label in labels]
-            for year in [*years, None]
-        ]
-        return cls(labels, list(counts.values()), years, np.array(quartiles))
-
-    def predicted_item_type(self) -> Column:
-        """The label under which a row is most probable, with Laplace noise around each median.
-
-        It is null if the model has learned no label.
-        """
-        if not self.labels:
-            return F.lit(None).cast("string")
-
-        @F.pandas_udf("string")
-        def best_label(rows: pd.DataFrame) -> pd.Series:
-            # A year without profiles of its own gets the index -1, which is the last place.
-            places = pd.Index(self.years, dtype="int32").get_indexer(rows["year"])
-            lower, median, upper = np.moveaxis(self.quartiles, -1, 0)
-            spread = np.maximum(upper - lower, _MIN_SPREAD)
-            logs = np.log(rows[list(_MEASURES)].to_numpy())[:, np.newaxis]
-            misfit = np.abs(logs - median[places]) / spread[places] + np.log(spread)[places]
-            best = (misfit.sum(axis=2) - np.log(self.row_counts)).argmin(axis=1)
-            return pd.Series(np.array(self.labels, dtype=object)[best])
-
-        measures = (F.col(name).cast("double").alias(name) for name in _MEASURES)
-        return best_label(F.struct(F.year("order_date").alias("year"), *measures))
+        """Learn from all labelled, dated rows with a positive price and cost."""
+        points = _with_point(training).groupBy(*_POINT, "item_type").count()
+        votes = points.select("*", _cells()).groupBy("grid", "cell", "item_type").agg(F.sum("count").alias("rows"))
+        commonest = F.min(F.struct(-F.col("rows"), "item_type"))["item_type"]
+        return cls(materialize(votes.groupBy("grid", "cell").agg(commonest.alias("label"))))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted_item_type``; it is null if no label was learned. ``rows`` are read twice."""
+        placed = _with_point(rows)
+        found = placed.select(*_POINT).distinct().select("*", _cells()).join(self.cells, ["grid", "cell"])
+        labels = found.groupBy(*_POINT).agg(F.min_by("label", "grid").alias("predicted_item_type"))
+        return join_null_safe(placed, lookup_table(labels), _POINT, "left").drop(*_POINT)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -4,93 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.operators.ranking import ascending, descending, top_n_per_group
+from stagelake.operators.joins import broadcast_if_small
 from stagelake.sources.scratch import materialize
 from stagelake.sources.tables import scan_parquet, small_table, write_parquet
 
 FEATURES = ("order_priority", "region", "item_type")
 
-# Only a feature's commonest levels get an effect, which bounds the model however dirty the text is.
-MAX_LEVELS = 100
-
 # Each effect is pulled toward 0 as if this many further rows had shown none.
-_SHRINKAGE_ROWS = 5.0
+_SHRINKAGE_ROWS = 2.0
 
 _STORED_SCHEMA = "feature string, level string, days double"
 
-Term = tuple[str, str]
-"""A feature and one of its levels, such as ``("order_priority", "High")``."""
-
-
-def _by_level(feature: str, values: Mapping[Term, float], data_type: str) -> Column:
-    """Look a row's level up among the entries of ``values`` for this feature; null if it has none."""
-    own = {level: value for (name, level), value in values.items() if name == feature}
-    levels = F.lit(list(own)).cast("array<string>")
-    found = F.lit(list(own.values())).cast(f"array<{data_type}>")
-    return F.try_element_at(F.map_from_arrays(levels, found), F.col(feature))
-
-
-def _common_terms(cells: DataFrame, features: Sequence[str]) -> list[Term]:
-    sizes = (
-        cells.unpivot("lines", list(features), "feature", "level")
-        .dropna()
-        .groupBy("feature", "level")
-        .agg(F.sum("lines").alias("lines"))
-    )
-    common = top_n_per_group(sizes, ["feature"], descending("lines") + ascending("level"), MAX_LEVELS)
-    return sorted((row.feature, row.level) for row in common.collect())
-
-
-def _fit_effects(cells: DataFrame, features: Sequence[str], mean_days: float) -> dict[Term, float]:
-    """Sum the normal equations up in Spark, with one entry per two terms, and solve them."""
-    numbers = {term: number for number, term in enumerate(_common_terms(cells, features))}
-    active = F.array_compact(F.array(*(_by_level(feature, numbers, "int") for feature in features)))
-    products = (
-        cells.select("lines", "days", active.alias("active"))
-        .withColumn("first", F.explode("active"))
-        .withColumn("second", F.explode("active"))
-        .groupBy("first", "second")
-        .sum("lines", "days")
-    )
-    gram, moments = _SHRINKAGE_ROWS * np.eye(len(numbers)), np.zeros(len(numbers))
-    for first, second, lines, days in products.collect():
-        gram[first, second] += lines
-        if first == second:
-            moments[first] = days - lines * mean_days
-    return dict(zip(numbers, np.linalg.solve(gram, moments).tolist()))
+
+def _with_sum_of_effects(rows: DataFrame, effects: Mapping[str, DataFrame], base: float, name: str) -> DataFrame:
+    rows = rows.withColumn(name, F.lit(base))
+    for feature, table in effects.items():
+        joined = rows.join(table.toDF("_level", "_days"), F.col(feature) == F.col("_level"), "left")
+        rows = joined.withColumn(name, F.col(name) + F.coalesce("_days", F.lit(0.0))).drop("_level", "_days")
+    return rows
 
 
 @dataclass(frozen=True)
 class ShippingModel:
-    """The mean wait in training, and the days that each (feature, level) adds to it."""
+    """The mean wait in training, and for each feature a table of the ``days`` that every ``level`` adds."""
 
     mean_days: float
-    effects: Mapping[Term, float]
+    effects: Mapping[str, DataFrame]
 
     @classmethod
-    def train(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> ShippingModel:
-        """Fit a ridge regression to all rows with a plausible wait.
+    def train(cls, rows: DataFrame, features: Sequence[str] = FEATURES, sweeps: int = 3) -> ShippingModel:
+        """Fit a ridge regression to all rows with a plausible wait, by backfitting.
 
-        Spark reduces the rows to the normal equations, whose size depends only on ``MAX_LEVELS``.
+        In each sweep, every feature's effects become the shrunken means of what the others leave unexplained.
         """
         timed = rows.select(*features, sales.shipping_days().alias("days")).dropna(subset="days")
-        cells = materialize(
-            timed.groupBy(*features).agg(F.count("*").alias("lines"), F.sum("days").alias("days"))
-        )
+        cells = materialize(timed.groupBy(*features).agg(F.count("*").alias("lines"), F.sum("days").alias("days")))
         mean_days = cells.agg(F.sum("days") / F.sum("lines")).first()[0] or 0.0
-        return cls(mean_days, _fit_effects(cells, features, mean_days))
 
-    def predicted_days(self) -> Column:
-        """The expected wait of a row, never negative. A null or unknown level adds nothing."""
-        features = sorted({feature for feature, _ in self.effects})
-        added = (F.coalesce(_by_level(feature, self.effects, "double"), F.lit(0.0)) for feature in features)
-        return F.greatest(sum(added, F.lit(self.mean_days)), F.lit(0.0))
+        effect = F.expr("sum(days - lines * explained)") / (F.sum("lines") + _SHRINKAGE_ROWS)
+        effects: dict[str, DataFrame] = {}
+        for feature in list(features) * sweeps:
+            effects.pop(feature, None)
+            explained = _with_sum_of_effects(cells.dropna(subset=feature), effects, mean_days, "explained")
+            effects[feature] = materialize(explained.groupBy(feature).agg(effect).toDF("level", "days"))
+        return cls(mean_days, effects)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the expected wait as ``predicted_days``, never negative. A null or unknown level adds nothing."""
+        effects = {feature: broadcast_if_small(table) for feature, table in self.effects.items()}
+        predicted = _with_sum_of_effects(rows, effects, self.mean_days, "predicted_days")
+        return predicted.withColumn("predicted_days", F.greatest("predicted_days", F.lit(0.0)))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """The mean absolute error of ``predicted_days``, and that of always predicting the mean."""
@@ -103,12 +72,14 @@ class ShippingModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model as a table. The row without a feature holds the mean."""
-        rows = [(None, None, self.mean_days), *((*term, days) for term, days in self.effects.items())]
-        write_parquet(small_table(spark, rows, _STORED_SCHEMA), location)
+        mean = small_table(spark, [(None, None, self.mean_days)], _STORED_SCHEMA)
+        effects = (table.select(F.lit(feature), "level", "days") for feature, table in self.effects.items())
+        write_parquet(reduce(DataFrame.union, effects, mean), location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ShippingModel:
         """Read a model that ``save`` stored."""
-        stored = scan_parquet(spark, location, _STORED_SCHEMA).collect()
-        effects = {(row.feature, row.level): row.days for row in stored}
-        return cls(effects.pop((None, None)), effects)
+        stored = scan_parquet(spark, location, _STORED_SCHEMA)
+        features = dict(stored.groupBy("feature").agg(F.max("days")).collect())
+        mean_days = features.pop(None)
+        return cls(mean_days, {name: stored.where(F.col("feature") == name).drop("feature") for name in features})

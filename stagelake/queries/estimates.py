@@ -62,14 +62,14 @@ def predict_shipping_days(spark: SparkSession, tables: str) -> DataFrame:
     model = ShippingModel.train(silver.where(~is_recent))
     model.save(spark, f"{lake.root}/models/shipping")
 
-    predictions = silver.where(is_recent).select(
+    predictions = model.predict(silver.where(is_recent)).select(
         "order_id",
         "item_type",
         "region",
         "order_priority",
         "order_date",
         sales.shipping_days().alias("actual_days"),
-        model.predicted_days().alias("predicted_days"),
+        "predicted_days",
     )
     report = save_result(model.errors(predictions), lake.reports, "shipping_errors")
     log.info("shipping model: %s", report.first())
@@ -85,9 +85,7 @@ def impute_item_type(spark: SparkSession, tables: str) -> DataFrame:
     with_role = usable.withColumn("row_role", role)
 
     model = item_types.ItemTypeModel.train(with_role.where("row_role IS NULL"))
-    predictions = with_role.dropna(subset="row_role").withColumn(
-        "predicted_item_type", model.predicted_item_type()
-    )
+    predictions = materialize(model.predict(with_role.dropna(subset="row_role")))
     report = save_result(item_types.accuracy(predictions), Lake.scratch(spark).reports, "item_type_accuracy")
     log.info("item type model: %s", report.first())
     return predictions

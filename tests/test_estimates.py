@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from stagelake import sales
-from stagelake.models.item_types import ItemTypeModel
+from stagelake.models.item_types import ItemTypeModel, accuracy
 from stagelake.models.shipping import ShippingModel
 from stagelake.operators.sketches import frequent_values
 from stagelake.queries import estimates
@@ -122,7 +122,7 @@ def test_a_stored_shipping_model_predicts_for_unknown_levels(spark, lake):
     later = frame(
         spark, [(priority, "Mars", "Tents", day, None) for priority in ("High", "Low", None)], SHIPMENTS
     )
-    predicted = [days for (days,) in later.select(model.predicted_days()).collect()]
+    predicted = [days for (days,) in model.predict(later).select("predicted_days").collect()]
     assert predicted == pytest.approx([2, 20, 11], abs=0.5)
 
 
@@ -152,8 +152,8 @@ def test_item_types_for_unseen_years_and_without_training(spark):
     unlabelled = frame(spark, [(None, date(2031, 1, 1), Decimal(p), Decimal(p)) for p in (2, 1000)], PRICES)
 
     def predictions(rows):
-        predicted = unlabelled.withColumn("predicted", ItemTypeModel.train(rows).predicted_item_type())
-        return [row.predicted for row in predicted.orderBy("unit_price").collect()]
+        predicted = ItemTypeModel.train(rows).predict(unlabelled)
+        return [row.predicted_item_type for row in predicted.orderBy("unit_price").collect()]
 
     assert predictions(training) == ["Nuts", "Looms"]
     assert predictions(training.limit(0)) == [None, None]
@@ -163,5 +163,23 @@ def test_the_same_price_means_other_goods_in_another_year(spark):
     prices = [("Nuts", 2020, 10), ("Looms", 2020, 20), ("Nuts", 2024, 20), ("Looms", 2024, 40)]
     lines = [(label, date(year, 1, 1), Decimal(price), Decimal(price)) for label, year, price in prices]
     rows = frame(spark, lines * 3, PRICES)
-    predicted = rows.select(ItemTypeModel.train(rows).predicted_item_type())
+    predicted = ItemTypeModel.train(rows).predict(rows).select("predicted_item_type")
     assert tuples(predicted) == tuples(rows.select("item_type"))
+
+
+def test_both_models_learn_five_hundred_kinds_of_goods(spark):
+    rows = spark.range(10_000).selectExpr(
+        "id",
+        "concat('goods ', id % 500) AS item_type",
+        "string(id % 3) AS order_priority",
+        "string(id % 7) AS region",
+        "DATE '2023-01-01' AS order_date",
+        "date_add(order_date, int(id % 500 % 41 + id % 3 + id % 7)) AS ship_date",
+        "CAST(id % 500 + 1 AS decimal(10,2)) AS unit_cost",
+        "CAST(unit_cost * if(id >= 9900, 1.31, 1.5) AS decimal(10,2)) AS unit_price",
+    )
+    training, later = rows.where("id < 8000"), rows.where("id >= 8000")
+    assert accuracy(ItemTypeModel.train(training).predict(later)).first().accuracy > 0.99
+    shipping = ShippingModel.train(training)
+    errors = shipping.errors(shipping.predict(later).withColumn("actual_days", sales.shipping_days())).first()
+    assert errors.model_error < 0.2 * errors.baseline_error
