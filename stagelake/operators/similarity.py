@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from stagelake.functions.names import fingerprint
 from stagelake.operators.partitioning import spread_by
 from stagelake.sources.scratch import materialize
 
-# Sets that share an element are compared in shares of about this many.
+# Sets that share a signature are compared in shares of about this many.
 SETS_PER_SHARE = 1000
 
+# A signature combines up to four elements: as many as give a set no more than this many signatures.
+_MAX_DEPTH = 4
+_MAX_SIGNATURES = 256
+
 
 def _each(first: Column | int, last: Column | int) -> Column:
     """One row for every whole number from ``first`` to ``last``."""
@@ -81,10 +87,20 @@ def _similar(first: str, second: str, min_percent: int) -> Column:
     return _is_enough(F.array_size(F.array_intersect(first, second)), first, second, min_percent)
 
 
-def _by_rare_element(sets: DataFrame, min_percent: int) -> DataFrame:
-    """One row per set and ``element`` among its rarest few, of which two similar sets must share one.
+def _depth(size: str, min_percent: int) -> str:
+    """SQL for the number of elements in the signatures under which a set meets those at least as large."""
+    cases = []
+    for depth in range(_MAX_DEPTH, 1, -1):
+        spare = max(n for n in range(_MAX_SIGNATURES) if math.comb(n + depth, depth) <= _MAX_SIGNATURES)
+        shares_enough = f"{size} * {min_percent} > {100 * (depth - 1)}"
+        cases.append(f"WHEN {shares_enough} AND {size} * {100 - min_percent} <= {spare * min_percent} THEN {depth}")
+    return f"CASE {' '.join(cases)} ELSE 1 END"
+
 
-    Elements become numbers, which are faster to compare. ``remaining`` counts them from this one on.
+def signatures(sets: DataFrame, min_percent: int) -> DataFrame:
+    """One row per set and ``signature``: a choice among its rarest elements. Similar sets share one.
+
+    Elements become numbers, which are faster to compare. ``remaining`` counts those chosen and those after them.
     """
     values = sets.toDF("id", "values").select("id", F.explode("values").alias("value"))
     numbers = materialize(
@@ -93,34 +109,39 @@ def _by_rare_element(sets: DataFrame, min_percent: int) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
     ordered = materialize(values.join(numbers, "value").groupBy("id").agg(rarest_first.alias("elements")))
 
+    partner_sizes = f"sequence((size(elements) * {min_percent} + 99) DIV 100, size(elements))"
+    depths = F.expr(f"array_distinct(transform({partner_sizes}, n -> {_depth('n', min_percent)}))")
+    chosen = ordered.select("*", F.explode(depths).alias("depth"), F.lit(-1).alias("place"), F.expr("0L AS signature"))
     may_differ = F.expr(f"CAST(size(elements) * {100 - min_percent} DIV 100 AS int)")
-    rarest = ordered.select(
-        "*", F.posexplode(F.slice("elements", 1, may_differ + 1)).alias("place", "element")
-    )
-    return rarest.withColumn("remaining", F.array_size("elements") - F.col("place")).drop("place")
+    for step in range(_MAX_DEPTH):
+        onward = F.when(F.col("depth") > step, F.sequence(F.col("place") + 1, may_differ + step))
+        chosen = chosen.withColumn("place", F.explode(onward.otherwise(F.array("place"))))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("elements", "place")))
+    remaining = F.col("depth") + F.array_size("elements") - F.col("place") - 1
+    return chosen.select("id", "elements", "signature", remaining.alias("remaining"))
 
 
 def _try_leaders(members: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each element's sets with the smallest of them, and name that ``leader`` if it is similar."""
-    leaders = members.groupBy("element").agg(
+    """Compare each signature's sets with the smallest of them, and name that ``leader`` if it is similar."""
+    leaders = members.groupBy("signature").agg(
         F.min(F.struct(F.array_size("elements"), "id", "elements")).alias("smallest"),
         F.ceil(F.count("*") / SETS_PER_SHARE).alias("shares"),
     )
     leader = F.when(_similar("elements", "smallest.elements", min_percent), F.col("smallest.id"))
-    return materialize(members.join(leaders, "element").withColumn("leader", leader).drop("smallest"))
+    return materialize(members.join(leaders, "signature").withColumn("leader", leader).drop("smallest"))
 
 
 def _links_of_leaderless(tried: DataFrame, min_percent: int) -> DataFrame:
-    """Compare the sets that found no leader with the other sets of their element, share by share."""
-    keys = ["element", "share"]
+    """Compare the sets that found no leader with the other sets of their signature, share by share."""
+    keys = ["signature", "share"]
     others = tried.select(
-        "element",
+        "signature",
         F.pmod(F.xxhash64("id"), "shares").alias("share"),
         F.struct("id", "elements", "remaining", "leader").alias("other"),
     )
     leaderless = tried.where("leader IS NULL").withColumn("share", _each(0, F.col("shares") - 1))
     once_per_pair = F.col("other.leader").isNotNull() | (F.col("id") < F.col("other.id"))
-    # A pair need only be found under the first element it shares, and none before that can count.
+    # A pair need only be found under the first elements it shares, and no other before their last can count.
     most_shared = F.least("remaining", "other.remaining")
     is_candidate = once_per_pair & _is_enough(most_shared, "elements", "other.elements", min_percent)
     return (
@@ -137,13 +158,13 @@ def overlap_links(sets: DataFrame, min_percent: int) -> DataFrame:
     ``sets`` has a unique id and an array without repeats. Two sets are similar if the elements they
     share are at least ``min_percent`` of those that either has.
 
-    With the elements of each set ordered rarest first, similar sets share one of their first few
-    (Chaudhuri and others, 2006) and have enough left after it (Xiao and others, 2008). Only such sets are
+    With the elements of each set ordered rarest first, similar sets share several of their first few
+    (Wang, Li and Feng, 2012) and have enough left after those (Xiao and others, 2008). Only such sets are
     candidates. Each is first tried against one leader among them. Those that pass are connected through
     the leader and are not compared with each other, so a crowd of near copies costs one comparison apiece.
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
-    tried = _try_leaders(_by_rare_element(sets, min_percent), min_percent)
+    tried = _try_leaders(signatures(sets, min_percent), min_percent)
     to_leaders = tried.select("id", F.col("leader").alias("other")).dropna()
-    return to_leaders.union(_links_of_leaderless(tried, min_percent))
+    return to_leaders.union(_links_of_leaderless(tried, min_percent)).where("id != other").distinct()

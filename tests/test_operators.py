@@ -187,3 +187,22 @@ def test_a_crowd_of_near_copies_gets_linearly_many_links(spark):
         "id", F.array_append(F.sequence(F.lit(-13), F.lit(-1)), F.col("id").cast("int"))
     )
     assert similarity.overlap_links(crowd, 70).count() <= 5 * 3000
+
+
+def test_overlap_links_are_exact_for_sets_of_very_different_sizes(spark):
+    generator = random.Random(8)
+    bases = [generator.sample(range(300), size) for size in (3, 9, 14, 17, 23, 30, 48, 55, 90)]
+    sets = [set(generator.sample(base, generator.randint(len(base) * 2 // 3, len(base)))) for base in bases * 4]
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, first), (b, second) in pairs if 10 * len(first & second) >= 7 * len(first | second)]
+    rows = frame(spark, enumerate(map(list, sets)), "id int, elements array<int>")
+    signatures = dict(similarity.signatures(rows, 70).groupBy("id").agg(F.collect_set("signature")).collect())
+    assert all(set(signatures[a]) & set(signatures[b]) for a, b in similar)
+    assert plain.components(similarity.overlap_links(rows, 70).collect()) == plain.components(similar)
+
+
+def test_many_dissimilar_sets_give_few_candidate_pairs(spark):
+    generator = random.Random(7)
+    rows = frame(spark, [(n, generator.sample(range(213), 13)) for n in range(4000)], "id int, elements array<int>")
+    sizes = similarity.signatures(rows, 70).groupBy("signature").count()
+    assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 5 * 4000
