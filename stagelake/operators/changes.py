@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column
-from stagelake.operators.joins import join_null_safe, lookup_table
+from stagelake.operators.joins import join_null_safe, split_by_keys
+from stagelake.sources.scratch import materialize
 
 
 def add_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -21,13 +22,12 @@ def add_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 def rows_not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``batch`` that ``stored`` lacks, comparing all of the batch's columns, nulls being equal.
 
-    The stored table is first narrowed to the rows whose hash occurs in the batch. While those hashes
-    are few enough to broadcast, the table is scanned but not shuffled. ``batch`` is read twice.
+    The stored table is first narrowed to the rows whose hash occurs in the batch, so it is scanned but not
+    shuffled. ``batch`` is read twice.
     """
     columns = [column(name) for name in batch.columns]
-    row_hash = F.xxhash64(*columns)
-    hashes = lookup_table(batch.select(row_hash.alias("_row_hash")))
-    suspects = stored.select(*columns).join(hashes, row_hash == F.col("_row_hash"), "left_semi")
+    row_hash = F.xxhash64(*columns).alias("_row_hash")
+    suspects, _ = split_by_keys(stored.select(*columns, row_hash), materialize(batch.select(row_hash)))
     return join_null_safe(batch, suspects, batch.columns, "left_anti")
 
 
@@ -53,7 +53,7 @@ def apply_updates(
 ) -> DataFrame:
     """Replace all rows of each updated key by its latest update. Updates with a null key are ignored."""
     updates = updates.dropna(subset=list(key))
-    untouched = rows.join(lookup_table(updates.select(*key).distinct()), list(key), "left_anti")
+    _, untouched = split_by_keys(rows, materialize(updates.select(*key).distinct()))
     winners = latest_versions(updates, key, version)
     return untouched.select(*map(column, rows.columns)).unionByName(winners, allowMissingColumns=True)
 

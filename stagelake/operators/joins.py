@@ -17,6 +17,9 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 # What a value takes in a row beside its content, with room to spare.
 _BYTES_PER_VALUE = 16
 
+# A Bloom filter of so many 64-bit words passes 1% of other keys at ten million keys, and a third at fifty.
+_BLOOM_WORDS = 1 << 21
+
 
 def _size_in_memory(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
@@ -55,6 +58,26 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in a stored table of ``keys``, and the other rows. A null key matches nothing.
+
+    Keys too many to broadcast are summed up in a Bloom filter of bounded size. Only the rows that pass it are
+    shuffled, so the cost follows the number of keys and not that of the rows.
+    """
+    if join_strategy(keys) == "broadcast":
+        return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+    hashed = F.xxhash64(*map(column, keys.columns))
+    word = F.pmod(hashed, F.lit(_BLOOM_WORDS))
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    suspects, cleared = (rows.join(bloom, passes, how) for how in ("left_semi", "left_anti"))
+    matched, mistaken = (suspects.join(keys.hint("merge"), keys.columns, how) for how in ("left_semi", "left_anti"))
+    return matched, mistaken.unionByName(cleared)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, null matching null. The result has the left side's key columns only."""
     aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}

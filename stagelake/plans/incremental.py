@@ -12,7 +12,7 @@ from stagelake.functions.quoting import column
 from stagelake.operators.aggregates import sum_or_zero
 from stagelake.operators.changes import add_missing_columns, compare_rows, latest_versions, rows_not_in
 from stagelake.operators.cleaning import bad_columns, enforce_types
-from stagelake.operators.joins import lookup_table
+from stagelake.operators.joins import split_by_keys
 from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.scratch import materialize, scratch_scope
 from stagelake.sources.tables import scan_parquet, stored_schema, write_parquet
@@ -84,12 +84,10 @@ def merge_versions(
         return
     with scratch_scope(table.spark):
         stored, incoming = table.read(), add_missing_columns(incoming, table.schema)
-        incoming_keys = lookup_table(incoming.select(*key).distinct())
-        matched = stored.join(incoming_keys, list(key), "left_semi")
+        matched, unmatched = split_by_keys(stored, materialize(incoming.select(*key).distinct()))
         winners = materialize(_winners(matched, incoming, key, version, table.by, counter))
         touched = [value for (value,) in winners.select(F.inline("_partitions")).distinct().collect()]
         if touched:
-            unmatched = stored.join(incoming_keys, list(key), "left_anti")
             content = winners.drop("_partitions").unionByName(unmatched)
             table.rewrite(touched, content.where(table.within(touched)), change_id)
 
