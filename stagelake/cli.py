@@ -40,10 +40,14 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
     return Lake(spark, options.root, options.database)
 
 
+def _crawled_tables(lake: Lake) -> list[str]:
+    return [found.table for found in crawl_lake(lake) if found.table]
+
+
 def _cataloged_lake(spark: SparkSession, options: Namespace) -> Lake:
     """The lake, with its database made current. Without a metastore, each new session must crawl it first."""
     lake = _lake(spark, options)
-    if not spark.catalog.databaseExists(lake.database.name) and not crawl_lake(lake):
+    if not spark.catalog.databaseExists(lake.database.name) and not _crawled_tables(lake):
         raise SystemExit(f"{lake.root} holds no tables")
     spark.catalog.setCurrentDatabase(lake.database.name)
     return lake
@@ -119,7 +123,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def crawl(spark: SparkSession, options: Namespace) -> None:
     """Register every table of a lake as storage shows it."""
-    print("\n".join(crawl_lake(_lake(spark, options))))
+    print("\n".join(_crawled_tables(_lake(spark, options))))
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from stagelake.functions.quoting import sql_text
 
 _PREAMBLE = r"\A\x{FEFF}?+(?: *+\r?\n)*+"
+_VISIBLE_CHARACTER = r"[^\x00-\x20]"
 _FIELD_AFTER_COMMA = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
@@ -21,6 +22,11 @@ def is_filled(line: str) -> str:
     return f"trim({line}) != ''"
 
 
+def is_visible(line: str) -> str:
+    """Whether a line is more than spaces and control characters, such as tabs."""
+    return f"{line} RLIKE {sql_text(_VISIBLE_CHARACTER)}"
+
+
 def header_line(content: str) -> str:
     """A file's header line; blank or null if it has none."""
     pattern = _PREAMBLE + r"([^\n]*?)\r?(?:\n|\z)"
@@ -32,10 +38,14 @@ def header_line_number(content: str) -> str:
     return rf"regexp_count(regexp_extract({content}, {sql_text(_PREAMBLE)}, 0), '\n') + 1"
 
 
+def split_lines(text: str) -> str:
+    """A text's lines without their endings. Blank ones are still among them."""
+    return rf"split(replace({text} || '\n', '\r\n', '\n'), '\n')"
+
+
 def lines(content: str) -> str:
-    """A file's lines from the header on, without their endings. Blank ones are still among them."""
-    from_header = f"regexp_extract({content}, {sql_text(_PREAMBLE + '(?s)(.*+)')}, 1)"
-    return rf"split(replace({from_header} || '\n', '\r\n', '\n'), '\n')"
+    """A file's ``split_lines`` from the header on."""
+    return split_lines(f"regexp_extract({content}, {sql_text(_PREAMBLE + '(?s)(.*+)')}, 1)")
 
 
 def without_carriage_return(line: str) -> str:

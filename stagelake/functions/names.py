@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.quoting import column
 
-_MAX_NAME_BYTES = 200
+# What common file systems allow in the name of a file or folder.
+MAX_NAME_BYTES = 255
+_REFUSED = r"\p{Cntrl}:/"
 _ENDING_CHARACTERS = 40
 
 
@@ -37,15 +39,30 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def storable_name(name: Column | str) -> Column:
-    """The name itself, if it can name a file or folder.
+    """The name itself, if storage accepts it for a file.
 
-    A name that storage would refuse or that Spark would take for hidden (empty, very long, starting
-    with ``_`` or ``.``, holding ``:`` or ``/``) is replaced by its hash and its ending.
+    A name that it refuses (empty, ``.``, ``..``, too long, holding a control character, ``:`` or ``/``) is
+    replaced by its hash and its ending.
     """
-    name, awkward = column(name), r"\p{Cntrl}:/\\"
-    is_plain = name.rlike(rf"\A(?![_.])[^{awkward}]++\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    ending = F.regexp_replace(F.right(name, F.lit(_ENDING_CHARACTERS)), f"[{awkward}]", "-")
-    return F.when(is_plain, name).otherwise(F.concat_ws("-", _short_hash(name), ending))
+    name = column(name)
+    is_accepted = name.rlike(rf"\A(?!\.\.?\z)[^{_REFUSED}]++\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
+    return F.when(is_accepted, name).otherwise(_hashed_name(name))
+
+
+def dataset_folder_name(dataset: Column | str) -> Column:
+    """The name of a dataset's folder: its own, or ``%`` and its bytes in hex if that would be refused or hidden.
+
+    Only a name too long for either gets a hash, from which ``dataset_of_folder`` cannot recover it.
+    """
+    name = column(dataset)
+    spelled = F.when(name.rlike(rf"\A(?![_.%])[^{_REFUSED}]++\z"), name).otherwise(F.concat(F.lit("%"), F.hex(name)))
+    return F.when(F.octet_length(spelled) <= MAX_NAME_BYTES, spelled).otherwise(_hashed_name(name))
+
+
+def dataset_of_folder(folder_name: Column | str) -> Column:
+    """The inverse of ``dataset_folder_name``."""
+    name = column(folder_name)
+    return F.when(name.rlike(r"\A%([0-9A-F]{2})*\z"), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)
 
 
 def landing_path(folder: str, url: Column | str, file_name: Column | str) -> Column:
@@ -60,3 +77,8 @@ def landing_path(folder: str, url: Column | str, file_name: Column | str) -> Col
 
 def _short_hash(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
+
+
+def _hashed_name(name: Column) -> Column:
+    ending = F.regexp_replace(F.right(name, F.lit(_ENDING_CHARACTERS)), f"[{_REFUSED}]", "-")
+    return F.concat_ws("-", _short_hash(name), ending)

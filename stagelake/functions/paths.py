@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stagelake.functions.names import MAX_NAME_BYTES
 from stagelake.functions.quoting import column
 
 # The folder value under which Spark stores rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The location of the file that a row comes from. Spark gives it percent-encoded, but leaves ``+`` as it is.
+SCANNED_FILE_SQL = """
+    CASE WHEN contains(_metadata.file_path, '%') THEN url_decode(replace(_metadata.file_path, '+', '%2B'))
+    ELSE _metadata.file_path END
+"""
+
 _ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that Spark writes as %XX in a partition's folder name.
+_ESCAPED_CHARACTER = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 def path_segment(path: Column | str, index: int) -> Column:
@@ -46,3 +55,12 @@ def partition_value(escaped: Column | str) -> Column:
 
     tokens = F.regexp_extract_all(escaped, F.lit(f"{_ESCAPE}|%|[^%]+"), 0)
     return F.when(escaped != NULL_PARTITION, F.array_join(F.transform(tokens, decode), ""))
+
+
+def fits_partition_folder(name: str, value: Column | str) -> Column:
+    """Tell whether a value can name a ``name=value`` folder and be read back from it."""
+    value = column(value).cast("string")
+    size = len(name.encode()) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED_CHARACTER))
+    is_short = F.when(3 * F.octet_length(value) + len(name.encode()) < MAX_NAME_BYTES, True)
+    fits = is_short.otherwise(size <= MAX_NAME_BYTES) & (value != NULL_PARTITION) & ~value.contains("\0")
+    return F.coalesce(fits, F.lit(True))

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelake.functions.quoting import column
 
 _TASKS_PER_CORE = 4
+_CONCURRENT_JOBS = 8
+
+Result = TypeVar("Result")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -28,11 +36,13 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *map(column, keys))
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Tell whether a scan gives each core so few tasks that one long task would set the pace."""
-    return scan.rdd.getNumPartitions() < _TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a table's size, taken from the sizes of its files. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs side by side, so that small ones fill the gaps that large ones leave."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [run.result() for run in runs]

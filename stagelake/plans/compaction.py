@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 from stagelake.functions.paths import parent_folder, partition_value
 from stagelake.operators.joins import broadcast_if_small, join_null_safe
 from stagelake.plans.inventory import SMALL_FILE_BYTES
-from stagelake.sources.files import list_files, spread_files
-from stagelake.sources.locations import qualified
-from stagelake.sources.parquet_files import read_footers, read_rows
+from stagelake.sources.files import list_files
+from stagelake.sources.locations import exists, qualified
+from stagelake.sources.parquet_files import decode_files
 from stagelake.sources.results import report_findings
 from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.scratch import materialize
-from stagelake.sources.tables import scan_parquet_or_empty, small_table
+from stagelake.sources.tables import scan_parquet_or_empty, small_table, write_empty_partitions
 
 ROWS_PER_FILE = 2_000_000
 
@@ -38,19 +38,13 @@ def _conflicting_columns(footers: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _accept(files: DataFrame, schema: StructType, reports: str) -> tuple[DataFrame, DataFrame]:
-    """Report unreadable files and conflicting datasets. Return the remaining files, and their footers."""
-    files = spread_files(files)
-    footers = materialize(read_footers(files, check_pages=True))
-    errors = footers.select("dataset", "file_id", "error").dropna(subset="error")
-    unreadable = report_findings(errors, reports, "unreadable_files")
-    conflicts = report_findings(_conflicting_columns(footers, schema), reports, "conflicting_columns")
-
+    """Report unreadable files and conflicting datasets. Return the remaining rows, and their files' footers."""
+    footers, rows = decode_files(files, schema, keep=["dataset"])
+    report_findings(footers.select("dataset", "file_id", "error").dropna(subset="error"), reports, "unreadable_files")
+    readable = footers.where("error IS NULL")
+    conflicts = report_findings(_conflicting_columns(readable, schema), reports, "conflicting_columns")
     refused = broadcast_if_small(conflicts.select("dataset"))
-    readable = files.join(broadcast_if_small(unreadable.select("file_id")), "file_id", "left_anti")
-    return (
-        readable.join(refused, "dataset", "left_anti"),
-        footers.where("error IS NULL").join(refused, "dataset", "left_anti"),
-    )
+    return rows.join(refused, "dataset", "left_anti"), readable.join(refused, "dataset", "left_anti")
 
 
 def combine_schemas(files: DataFrame, schema: StructType, reports: str) -> DataFrame:
@@ -59,13 +53,12 @@ def combine_schemas(files: DataFrame, schema: StructType, reports: str) -> DataF
     Columns may be absent, reordered or stored as int for bigint. A dataset with any other type in any
     file is refused whole. Refused datasets and unreadable files are reported and give no rows.
     """
-    accepted, _ = _accept(files, schema, reports)
-    return read_rows(accepted, schema, keep=["dataset", "file_id"]).drop("row_index")
+    return _accept(files, schema, reports)[0].drop("row_index")
 
 
 def _number_new_files(footers: DataFrame, rows_per_file: int) -> tuple[DataFrame, int]:
-    """Give each dataset with rows a range of file numbers. Returns the ranges and the number of all files."""
-    sizes = footers.groupBy("dataset").agg(F.count("*"), F.sum("row_count").alias("rows")).where("rows > 0")
+    """Give each dataset a range of file numbers. Returns the ranges and the number of all files."""
+    sizes = footers.groupBy("dataset").agg(F.count("*"), F.sum("row_count"))
     ranges, total = [], 0
     for dataset, files_before, rows in sorted(sizes.collect()):
         file_count = math.ceil(rows / rows_per_file)
@@ -86,21 +79,24 @@ def compact_files(
 ) -> tuple[DataFrame, DataFrame]:
     """Rewrite each dataset that ``combine_schemas`` accepts as one file per ``rows_per_file`` rows.
 
-    Each replaces ``<target>/dataset=<name>`` once it is complete; the source files stay. All datasets
-    share one shuffle, in which each source file deals its rows out evenly over its dataset's new files.
+    Each replaces ``<target>/dataset=<name>`` once it is complete, even with no rows; the source files stay.
+    All datasets share one shuffle, in which each source file deals its rows out evenly over its dataset's new files.
     Returns the written rows with the ``file`` each lies in, and each dataset's ``files_before``.
     """
     _require_sources_outside(files, target)
     accepted, footers = _accept(files, schema, reports)
     ranges, total = _number_new_files(footers, rows_per_file)
 
-    routed = accepted.join(broadcast_if_small(ranges), "dataset")
-    rows = read_rows(routed, schema, keep=["dataset", "file_id", "first_file", "file_count"])
+    rows = accepted.join(broadcast_if_small(ranges.drop("files_before")), "dataset")
     new_file = F.col("first_file") + F.pmod(F.hash("file_id") + F.col("row_index"), F.col("file_count"))
     dealt = rows.repartitionById(max(total, 1), new_file.cast("int"))
     dealt = dealt.drop("file_id", "first_file", "file_count", "row_index")
     writer = dealt.write.partitionBy("dataset").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(target)
+    emptied = [row.dataset for row in ranges.where("file_count = 0").collect()]
+    if emptied and exists(files.sparkSession, target):
+        has_no_rows = F.coalesce("dataset", F.lit("")).isin(emptied)
+        write_empty_partitions(files.sparkSession, target, dealt.schema, "dataset", has_no_rows)
 
     written = scan_parquet_or_empty(files.sparkSession, target, dealt.schema)
     # A dataset named by empty text is stored, and so read back, as null.

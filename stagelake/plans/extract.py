@@ -1,7 +1,7 @@
 """The extract job: from a list of URLs to CSV files in the raw stage.
 
-The raw location holds ``archives/`` (the downloads, unchanged), ``csv/`` (their CSV files), ``headers/``
-(the current files with their column names) and ``ledger/run=<n>/`` (what each run did with each URL). A run
+The raw location holds ``archives/`` (the downloads, unchanged), ``csv/`` (their CSV files), ``current/``
+(the files that make up the dataset now) and ``ledger/run=<n>/`` (what each run did with each URL). A run
 enters the ledger after its files are complete, so a URL that the ledger calls landed needs no second look.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from stagelake.functions.names import url_file_name
 from stagelake.sources.archives import unzip_archives
-from stagelake.sources.locations import folder_names
+from stagelake.sources.locations import exists, folder_names
 from stagelake.sources.results import log_findings
 from stagelake.sources.stored_csv import StoredCsv
-from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, stored_schema, write_parquet
+from stagelake.sources.tables import scan_parquet, scan_parquet_or_empty, write_parquet
 from stagelake.sources.web import LIVE_WEB, Web, fetch_files
 
 _OUTCOME_TYPES = {
@@ -28,11 +28,11 @@ _OUTCOME_TYPES = {
     "path": "string",
     "error": "string",
 }
+_OUTCOME_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_TYPES.items())
 
 
 def _ledger(spark: SparkSession, raw: str) -> DataFrame:
-    outcome = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_TYPES.items())
-    return scan_parquet_or_empty(spark, f"{raw}/ledger", f"{outcome}, run int")
+    return scan_parquet_or_empty(spark, f"{raw}/ledger", f"{_OUTCOME_SCHEMA}, run int")
 
 
 def _next_ledger_entry(spark: SparkSession, raw: str) -> str:
@@ -41,13 +41,7 @@ def _next_ledger_entry(spark: SparkSession, raw: str) -> str:
     return f"{raw}/ledger/run={max(runs, default=0) + 1}"
 
 
-def ingest_raw(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
-    """Download each distinct ``url``, keep the archive and land its top-level ``.csv`` members in ``raw``.
-
-    Returns the outcomes: one ``landed`` row per file, and for every other URL one row with an ``error``
-    and the status ``fetch_failed``, ``bad_archive``, ``no_csv`` or ``name_clash``. A failed URL does
-    not hold up the others, and a rerun writes the same files again.
-    """
+def _land(urls: DataFrame, raw: str, web: Web) -> DataFrame:
     downloads = fetch_files(urls, f"{raw}/archives", web)
     unpacked = unzip_archives(downloads.where("status = 'ok'"), f"{raw}/csv", nested=False)
     unfetched = downloads.where("status != 'ok'").withColumn("status", F.lit("fetch_failed"))
@@ -59,9 +53,34 @@ def ingest_raw(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
     entry = _next_ledger_entry(urls.sparkSession, raw)
     recorded = write_parquet(outcomes.hint("rebalance"), entry)
     log_findings(failed_urls(recorded), f"failed URLs are listed in {entry}")
+    renamed = recorded.where("status = 'landed' AND NOT endswith(path, '/' || file_name)")
+    log_findings(renamed.select("file_name", "path"), f"storage refused some file names; their paths are in {entry}")
     return recorded
 
 
+def is_outage(outcomes: DataFrame) -> bool:
+    """Tell whether URLs were listed and none of them landed."""
+    return outcomes.agg(F.every(F.col("status") != "landed")).first()[0] is True
+
+
+def _made_current(outcomes: DataFrame, raw: str) -> DataFrame:
+    """List the landed files as the dataset's current ones. An outage leaves the earlier list standing."""
+    current = f"{raw}/current"
+    if not (exists(outcomes.sparkSession, current) and is_outage(outcomes)):
+        write_parquet(outcomes.where("status = 'landed'"), current)
+    return outcomes
+
+
+def ingest_raw(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
+    """Download each distinct ``url``, keep the archive and land its top-level ``.csv`` members in ``raw``.
+
+    Returns the outcomes: one ``landed`` row per file, and for every other URL one row with an ``error``
+    and the status ``fetch_failed``, ``bad_archive``, ``no_csv`` or ``name_clash``. A failed URL does
+    not hold up the others, and a rerun writes the same files again.
+    """
+    return _made_current(_land(urls, raw, web), raw)
+
+
 def ingest_new_sources(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFrame:
     """Like ``ingest_raw``, but URLs that have landed in ``raw`` are neither downloaded nor written again.
 
@@ -71,7 +90,7 @@ def ingest_new_sources(urls: DataFrame, raw: str, web: Web = LIVE_WEB) -> DataFr
     ledger = _ledger(urls.sparkSession, raw)
     last_runs = ledger.groupBy("url").agg(F.max("run").alias("run")).join(listed, "url")
     landed = ledger.where("status = 'landed'").join(last_runs, ["url", "run"], "left_semi").drop("run")
-    return ingest_raw(listed.join(landed, "url", "left_anti"), raw, web).unionByName(landed)
+    return _made_current(_land(listed.join(landed, "url", "left_anti"), raw, web).unionByName(landed), raw)
 
 
 def failed_urls(outcomes: DataFrame) -> DataFrame:
@@ -80,20 +99,15 @@ def failed_urls(outcomes: DataFrame) -> DataFrame:
 
 
 def landed_files(outcomes: DataFrame, raw: str) -> StoredCsv:
-    """Open the files that the outcomes name, and list them in ``headers/`` as the current ones.
-
-    Files that other runs left in ``raw`` give no rows.
-    """
+    """Open the files that the outcomes name. Those that other runs left in ``raw`` are not read."""
     landed = outcomes.where("status = 'landed'")
     files = landed.select(F.col("path").alias("file_id"), "path", "file_name", "url")
-    return StoredCsv.read(outcomes.sparkSession, f"{raw}/csv", files, f"{raw}/headers")
+    return StoredCsv.read(outcomes.sparkSession, f"{raw}/csv", files)
 
 
-def current_files(spark: SparkSession, raw: str) -> StoredCsv | None:
-    """Open the files that ``landed_files`` listed last, as a later session must; None if it never ran."""
-    headers = f"{raw}/headers"
-    schema = stored_schema(spark, headers)
-    return StoredCsv(f"{raw}/csv", scan_parquet(spark, headers, schema), headers) if schema.fields else None
+def current_outcomes(spark: SparkSession, raw: str) -> DataFrame | None:
+    """The outcomes of the dataset's current files, as a later session finds them; None if no extract job ran."""
+    return scan_parquet(spark, f"{raw}/current", _OUTCOME_SCHEMA) if exists(spark, f"{raw}/current") else None
 
 
 def source_history(spark: SparkSession, raw: str) -> DataFrame:

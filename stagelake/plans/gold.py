@@ -12,10 +12,13 @@ from stagelake.operators.ranking import number_rows
 from stagelake.plans.lake import Lake
 from stagelake.plans.silver import dataset_folder
 from stagelake.sources.locations import require_apart
-from stagelake.sources.tables import scan_parquet, write_parquet, write_partitioned
+from stagelake.sources.tables import scan_parquet, stored_schema, write_partitioned
 
 BY_COUNTRY = (sales.PARTITION_COLUMN,)
 
+# Spark pads file numbers to five digits only. Within a folder of a power of ten of them, all are equally long.
+FILES_PER_FOLDER = 10_000
+
 
 def build_gold(
     spark: SparkSession, raw_file_name: str, source: str, target: str, by: Sequence[str] = BY_COUNTRY
@@ -23,11 +26,11 @@ def build_gold(
     """Rewrite a dataset of the silver stage ``source`` into ``target``, with one folder per country.
 
     The dataset's whole folder is replaced, so countries that no longer occur vanish. Returns the
-    written table with silver's columns and types.
+    written table with the columns and types of all silver's files.
     """
     silver_folder, gold_folder = dataset_folder(source, raw_file_name), dataset_folder(target, raw_file_name)
     require_apart(spark, silver_folder, gold_folder)
-    silver = scan_parquet(spark, silver_folder)
+    silver = scan_parquet(spark, silver_folder, stored_schema(spark, silver_folder) or None)
     write_partitioned(silver, gold_folder, by)
     return scan_parquet(spark, gold_folder, silver.schema)
 
@@ -48,5 +51,9 @@ def repartition_by_period(rows: DataFrame, target: str) -> DataFrame:
 
 
 def export_sorted(rows: DataFrame, target: str, order: Sequence[Column]) -> DataFrame:
-    """Replace ``target`` with files that give ``order`` when read by name, each row with its ``position``."""
-    return write_parquet(number_rows(rows, order), target)
+    """Replace ``target`` with files that give ``order`` when read by path, each row with its ``position``."""
+    numbered = number_rows(rows, order)
+    folder = F.format_string("%06d", F.floor(F.spark_partition_id() / FILES_PER_FOLDER))
+    filed = numbered.withColumn("file_group", folder).sortWithinPartitions("file_group", "position")
+    filed.write.partitionBy("file_group").option("partitionOverwriteMode", "static").parquet(target, "overwrite")
+    return scan_parquet(rows.sparkSession, target, numbered.schema)

@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.functions.names import storable_name
+from stagelake.functions.names import dataset_folder_name
 from stagelake.functions.quoting import column
 from stagelake.operators.cleaning import TypeRules, bad_columns, clean, enforce_types, normalize_names
+from stagelake.operators.partitioning import run_concurrently
+from stagelake.plans.extract import current_outcomes, landed_files
 from stagelake.sources.csv_files import CsvFiles, scan_csv
 from stagelake.sources.files import list_files
-from stagelake.sources.locations import child, exists, literal, require_apart
+from stagelake.sources.locations import child, exists, folder_names, literal, require_apart
 from stagelake.sources.results import report_findings
 from stagelake.sources.tables import write_parquet
 
-# Datasets are cleaned by concurrent jobs, so that small ones fill the gaps that large ones leave.
-CONCURRENT_DATASETS = 8
-
 
 def dataset_of(raw_file_name: str) -> str:
     """The dataset that a raw file belongs to: its name up to the first dot."""
@@ -34,6 +32,23 @@ def dataset_folder(stage: str, raw_file_name: str) -> str:
     return child(stage, dataset_of(raw_file_name))
 
 
+def _read_by_name(spark: SparkSession, raw_file_name: str, source: str, csv_options: dict) -> DataFrame:
+    """Read the files of a name from any depth of a raw stage.
+
+    The extract job's lists are asked first. They know the files that Spark's reader takes for hidden and those
+    whose name storage refused, but their reader knows one dialect only and takes no options.
+    """
+    folders = [] if csv_options else [source, *(f"{source}/{name}" for name in folder_names(spark, source))]
+    if lists := [found for folder in folders if (found := current_outcomes(spark, folder))]:
+        files = landed_files(reduce(DataFrame.union, lists).where(F.col("file_name") == raw_file_name), source)
+        if names := files.columns():
+            return replace(files, visible_only=True).table(names)
+    pattern = literal(raw_file_name)
+    if list_files(spark, source, pattern).isEmpty():
+        raise FileNotFoundError(f"{source} holds no file named {raw_file_name}")
+    return scan_csv(spark, source, **{"recursiveFileLookup": True, "pathGlobFilter": pattern, **csv_options})
+
+
 def build_silver(
     spark: SparkSession,
     raw_file_name: str,
@@ -52,13 +67,13 @@ def build_silver(
     Returns the written table.
     """
     location, folder = child(source, raw_file_name), dataset_folder(target, raw_file_name)
-    if not exists(spark, location):
-        location, pattern = source, literal(raw_file_name)
-        if list_files(spark, source, pattern).isEmpty():
-            raise FileNotFoundError(f"{source} holds no file named {raw_file_name}")
-        csv_options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **csv_options}
-    require_apart(spark, location, folder)
-    return write_parquet(clean(scan_csv(spark, location, **csv_options), rules), folder, num_files)
+    is_at_top = exists(spark, location)
+    require_apart(spark, location if is_at_top else source, folder)
+    if is_at_top:
+        rows = scan_csv(spark, location, **csv_options)
+    else:
+        rows = _read_by_name(spark, raw_file_name, source, csv_options)
+    return write_parquet(clean(rows, rules), folder, num_files)
 
 
 def quarantine_bad_rows(
@@ -108,7 +123,7 @@ def clean_datasets(
     """
     spark = files.headers.sparkSession
     report_findings(files.refused(), reports, "refused_files")
-    datasets = files.datasets().withColumn("folder", storable_name("dataset")).orderBy("dataset").collect()
+    datasets = files.datasets().withColumn("folder", dataset_folder_name("dataset")).orderBy("dataset").collect()
 
     def clean_one(summary: Row, own_files: CsvFiles) -> CleanedDataset:
         location = child(silver, summary.folder)
@@ -116,9 +131,4 @@ def clean_datasets(
         return CleanedDataset(summary.dataset, summary.file_count, summary.row_count, location, table)
 
     files_of_each = files.by_dataset([summary.dataset for summary in datasets])
-    with ThreadPoolExecutor(CONCURRENT_DATASETS) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(clean_one), summary, own_files)
-            for summary, own_files in zip(datasets, files_of_each)
-        ]
-        return [run.result() for run in runs]
+    return run_concurrently(spark, (partial(clean_one, *own) for own in zip(datasets, files_of_each)))

@@ -6,21 +6,22 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stagelake import sales
 from stagelake.operators.cleaning import TypeRules, clean
-from stagelake.plans.crawl import TableLayout, crawl_table, register_raw_text, vanished_partitions
-from stagelake.plans.extract import failed_urls, ingest_new_sources, ingest_raw, landed_files
+from stagelake.plans.crawl import TableLayout, crawl_raw_dataset, crawl_table, vanished_partitions
+from stagelake.plans.extract import failed_urls, ingest_new_sources, ingest_raw, is_outage, landed_files
 from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.lake import Lake
 from stagelake.plans.silver import build_silver, dataset_of
 from stagelake.sources.catalog import table_name
 from stagelake.sources.results import report_findings
-from stagelake.sources.tables import write_parquet, write_partitioned
+from stagelake.sources.tables import scan_parquet_or_empty, write_parquet, write_partitioned
 from stagelake.sources.web import LIVE_WEB, Web
 
 log = logging.getLogger(__name__)
@@ -74,6 +75,11 @@ def _registered_tables(registrations: Mapping[str, Future[str]]) -> dict[str, st
     return {stage: outcome.result() for stage, outcome in registrations.items()}
 
 
+def _holds_rows(lake: Lake, dataset: str) -> bool:
+    folders = (lake.folder(stage, dataset) for stage in ("silver", "gold"))
+    return any(not scan_parquet_or_empty(lake.spark, folder, StructType()).isEmpty() for folder in folders)
+
+
 def run_workflow(
     urls: DataFrame,
     root: str,
@@ -90,6 +96,7 @@ def run_workflow(
 
     All landed CSV files form one dataset, with ``columns`` first and any further ones as text. Silver
     and gold replace those of the last run. With ``resume``, URLs that have landed are not fetched again.
+    If no listed URL lands, tables that have rows are kept and the raw stage fails.
 
     A stage starts only once the one before has succeeded; there are no retries, and a failure raises
     ``StageFailed``. Each stage is registered while the next one runs, so a slow or failing catalog does
@@ -109,13 +116,16 @@ def run_workflow(
 
         with _stage("raw"):
             outcomes = extract(urls, raw, web)
-            files = landed_files(outcomes, raw)
+            if _holds_rows(lake, dataset) and is_outage(outcomes):
+                raise ConnectionError(f"none of the listed URLs landed; the ledger in {raw} tells why")
+            files = landed_files(outcomes, raw).as_dataset(dataset)
             report_findings(files.refused(), lake.folder("reports", dataset), "refused_files")
             names = files.columns(first=columns)
-        register("raw", lambda: register_raw_text(files, lake.database, table_name(dataset, "raw"), names))
+        register("raw", lambda: crawl_raw_dataset(files, lake.database, table_name(dataset, "raw"), columns)[0])
 
         with _stage("silver"):
-            silver = write_parquet(clean(files.table(names), rules), lake.folder("silver", dataset))
+            rows = replace(files, visible_only=True).table(names)
+            silver = write_parquet(clean(rows, rules), lake.folder("silver", dataset))
         register("silver", lambda: lake.register("silver", dataset, silver.schema))
 
         with _stage("gold"):

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake import sales
+from stagelake.functions.names import dataset_name
+from stagelake.functions.paths import parent_folder
+from stagelake.functions.quoting import column
 from stagelake.operators.joins import join_null_safe
+from stagelake.operators.partitioning import run_concurrently
 from stagelake.plans import crawl, inventory
+from stagelake.plans.extract import ingest_raw
 from stagelake.plans.gold import BY_COUNTRY, publish_gold
 from stagelake.plans.lake import Lake
-from stagelake.queries.inputs import cleaned_sales, load, raw_files
+from stagelake.queries.inputs import cleaned_sales, load, raw_files, recorded_web
 from stagelake.sources import catalog
 from stagelake.sources.files import store_files
-from stagelake.sources.tables import write_partitioned
+from stagelake.sources.tables import small_table, write_partitioned
+
+_COUNTS = "row_count bigint, filled_count bigint"
+_CENSUS = f"column_name string, data_type string, {_COUNTS}"
+_LAKE_COLUMNS = f"stage string, dataset string, column_name string, data_type string, is_partition boolean, {_COUNTS}"
 
 SALES_OF_TWO_COUNTRIES = """
     SELECT country, item_type, count(*) AS line_count, sum(units_sold) AS units_sold,
@@ -38,13 +49,54 @@ def crawl_raw(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.crawl_raw(raw_files(spark, tables), Lake.scratch(spark).database)
 
 
+def _store_silver(spark: SparkSession, tables: str, lake: Lake) -> DataFrame:
+    file_name = F.format_string("part-%d.parquet", "file_id")
+    return store_files(load(spark, tables, "parquet_files"), lake.silver, "dataset", file_name)
+
+
 def crawl_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the schemas of each dataset in ``parquet_files``, and register those without a conflict."""
-    lake, file_name = Lake.scratch(spark), F.format_string("part-%d.parquet", "file_id")
-    files = store_files(load(spark, tables, "parquet_files"), lake.silver, "dataset", file_name)
+    lake = Lake.scratch(spark)
+    files = _store_silver(spark, tables, lake).withColumns({"file_id": F.col("path"), "folder": parent_folder("path")})
     return crawl.crawl_silver(files, lake.database, lake.reports)
 
 
+def _census(spark: SparkSession, table: str) -> list[tuple]:
+    """For each column of a table: its name and type in the catalog, the table's rows and the column's values."""
+    rows = spark.table(table)
+    total, *filled = rows.agg(F.count("*"), *(F.count(column(name)) for name in rows.columns)).first()
+    return [(name, data_type, total, count) for (name, data_type), count in zip(rows.dtypes, filled)]
+
+
+def crawl_lake(spark: SparkSession, tables: str) -> DataFrame:
+    """Store all three stages, crawl them knowing only the root, and describe every dataset's columns."""
+    lake, _, _ = _store_gold(spark, tables)
+    _store_silver(spark, tables, lake)
+    deliveries = load(spark, tables, "raw_files").selectExpr("file_id", "file_name", "CAST(content AS binary) AS body")
+    store_files(deliveries, lake.raw, dataset_name("file_name"), F.format_string("part-%d.csv", "file_id"))
+
+    def describe(found: crawl.CrawledDataset) -> list[tuple]:
+        columns = _census(spark, found.table) if found.table else found.types.items()
+        return [
+            (found.stage, found.dataset, name, data_type, name in found.partition_by, *counts)
+            for name, data_type, *counts in columns
+        ]
+
+    described = run_concurrently(spark, (partial(describe, found) for found in crawl.crawl_lake(lake)))
+    return small_table(spark, chain.from_iterable(described), _LAKE_COLUMNS)
+
+
+def extract_and_crawl(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the extract job alone, then catalog what it landed as a typed raw table, and describe that."""
+    lake = Lake.scratch(spark)
+    raw = lake.folder("raw", sales.DATASET)
+    ingest_raw(load(spark, tables, "source_urls"), raw, recorded_web(spark, tables))
+    table, columns = crawl.crawl_raw_folder(lake, sales.DATASET, catalog.table_name(sales.DATASET, "raw"))
+    census = small_table(spark, _census(spark, table) if table else [], _CENSUS)
+    described = census.join(columns.select("column_name", "file_count"), "column_name")
+    return described.select("column_name", "data_type", "file_count", "row_count", "filled_count")
+
+
 def crawl_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Register gold from its files and folders alone, and sum up each partition that the catalog lists."""
     lake, folder, layout = _store_gold(spark, tables)

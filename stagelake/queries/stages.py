@@ -12,14 +12,15 @@ from stagelake.plans.crawl import partition_folders
 from stagelake.plans.lake import Lake
 from stagelake.plans.reports import most_profitable_line_first
 from stagelake.queries.inputs import MONEY_TOTAL, cleaned_sales, load, raw_files, recorded_web
+from stagelake.sources.csv_files import escape_line_breaks
 from stagelake.sources.results import write_csv
 from stagelake.sources.scratch import materialize
 from stagelake.sources.tables import empty_table, write_parquet
 
 EXPORT_NAME = "sales.csv"
 
-# Exported values may hold line breaks.
-_EXPORT_OPTIONS = {"multiLine": True, "lineSep": "\n"}
+# Line breaks in exported values are escaped, so that a large export is read by many tasks.
+_EXPORT_OPTIONS = {"escaped_breaks": True, "lineSep": "\n"}
 
 _SUMMARY_SCHEMA = (
     "dataset string, file_count bigint, column_count int, raw_rows bigint, silver_rows bigint, "
@@ -28,7 +29,7 @@ _SUMMARY_SCHEMA = (
 
 
 def _export(rows: DataFrame, lake: Lake) -> None:
-    write_csv(rows.select(*sales.COLUMNS).toDF(*sales.HEADER), f"{lake.raw}/{EXPORT_NAME}")
+    write_csv(escape_line_breaks(rows.select(*sales.COLUMNS)).toDF(*sales.HEADER), f"{lake.raw}/{EXPORT_NAME}")
 
 
 def build_silver(spark: SparkSession, tables: str) -> DataFrame:

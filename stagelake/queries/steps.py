@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.functions import conversion, names
+from stagelake.functions.paths import fits_partition_folder
 from stagelake.operators import cleaning, ranking
 from stagelake.operators.aggregates import sum_by
 from stagelake.operators.profiling import text_counts
@@ -37,7 +38,8 @@ def write_partitioned(spark: SparkSession, tables: str) -> DataFrame:
     Regions are free text, which may be too long to name a folder, so the folders get a derived name.
     """
     folder = Lake.scratch(spark).folder("gold", "sales_by_region")
-    rows = cleaned_sales(spark, tables).withColumn("region_folder", names.storable_name("region"))
+    region_folder = F.when(fits_partition_folder("region_folder", "region"), F.col("region"))
+    rows = cleaned_sales(spark, tables).withColumn("region_folder", region_folder.otherwise(F.sha2("region", 256)))
     parquet.write_partitioned(rows, folder, ["region_folder"])
     return parquet.scan_parquet(spark, folder, rows.schema).drop("region_folder")
 

@@ -27,6 +27,7 @@ def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # With one class loader for all sessions and a larger cache, generated code is compiled once.
         "spark.sql.artifact.isolation.enabled": "false",

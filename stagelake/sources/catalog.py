@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stagelake.functions.paths import partition_value, path_segment
 from stagelake.functions.quoting import sql_name, sql_text
-from stagelake.sources.locations import qualified
+from stagelake.sources.locations import folder_names, qualified
 from stagelake.sources.tables import small_table
 
 COLUMN_DESCRIPTION = "position int, column_name string, data_type string, is_partition boolean"
@@ -80,9 +81,10 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}{location}")
 
     def _forget(self, name: str) -> None:
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
             raise ValueError(f"{name} is not an external table; replacing it could delete its data")
-        self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
     def register_table(
         self,
@@ -121,6 +123,8 @@ class Database:
         """Make a query available as a table, replacing an earlier definition, and return its full name."""
         self._create()
         name = f"{self.name}.{table}"
+        if self.spark.catalog.tableExists(name) and _DEFINITION_PROPERTY in table_properties(self.spark, name):
+            self._forget(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES {_pairs({'stage': stage})} AS {query}")
         return name
 
@@ -146,6 +150,20 @@ def list_partitions(spark: SparkSession, table: str, partition_by: Sequence[str]
     return spark.sql(f"SHOW PARTITIONS {table}").toDF("folder").select("folder", *values)
 
 
+def attach_new_partitions(spark: SparkSession, table: str, location: str, by: str) -> None:
+    """Attach the ``by=value`` folders that a table lacks, without listing the files of any partition."""
+    known = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    folders = (name for name in folder_names(spark, location) if name.startswith(f"{by}=") and name not in known)
+    clauses = [
+        f"PARTITION ({sql_name(by)} = {sql_text(unquote(name.partition('=')[2]))})"
+        f" LOCATION {sql_text(qualified(spark, f'{location}/{name}'))}"
+        for name in folders
+    ]
+    if clauses:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+    spark.catalog.refreshTable(table)
+
+
 def query_tables(spark: SparkSession, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run SQL on catalog tables. ``:name`` markers take ``parameters`` as data, never as SQL text."""
     return spark.sql(sql, args=dict(parameters) if parameters else None)

@@ -9,26 +9,45 @@ the files' text. Their dialect is described in ``stagelake.functions.csv_text``.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.functions import csv_text
 from stagelake.functions.names import dataset_name
+from stagelake.functions.quoting import column
 from stagelake.sources.catalog import Database
 from stagelake.sources.locations import literal
 
+# How values keep their line breaks in a file with one record per line. The escape character comes first.
+LINE_BREAK_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
-def scan_csv(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
+
+def _replace_in_texts(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: column(name) for name, data_type in rows.dtypes if data_type == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
+def escape_line_breaks(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a CSV file that many tasks can read, because no value spans lines."""
+    return _replace_in_texts(rows, LINE_BREAK_ESCAPES.items())
+
+
+def scan_csv(spark: SparkSession, location: str, escaped_breaks: bool = False, **options: str | bool) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
-    A file with another header fails the read; it is never matched by position. ``options`` go to
-    Spark's reader: pass ``multiLine=True`` if values hold line breaks, which keeps it from splitting
-    large files.
+    A file with another header fails the read; it is never matched by position. ``escaped_breaks`` undoes
+    ``escape_line_breaks``. ``options`` go to Spark's reader: ``multiLine=True`` reads values with plain line
+    breaks, but keeps it from splitting large files.
     """
     settings = {"header": True, "escape": '"', "enforceSchema": False, **options}
-    return spark.read.options(**settings).csv(literal(location))
+    rows = spark.read.options(**settings).csv(literal(location))
+    if not escaped_breaks:
+        return rows
+    return _replace_in_texts(rows, ((escape, plain) for plain, escape in reversed(LINE_BREAK_ESCAPES.items())))
 
 
 def describe_headers(files: DataFrame) -> DataFrame:

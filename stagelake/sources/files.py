@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stagelake.functions.names import storable_name
-from stagelake.operators.partitioning import has_few_splits, spread_by
+from stagelake.functions.names import dataset_folder_name, storable_name
+from stagelake.operators.partitioning import spread_by
 from stagelake.sources.file_io import FileRow, publish_file, stage_file
 from stagelake.sources.locations import literal, qualified
 from stagelake.sources.scratch import materialize, temporary_folder
@@ -37,11 +37,6 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core some files, by ``file_id``, if the scan of the file table does not already."""
-    return spread_by(files, "file_id") if has_few_splits(files) else files
-
-
 def map_files(
     files: DataFrame,
     handle: Callable[[FileRow], Iterable[FileRow]],
@@ -69,13 +64,13 @@ def map_files(
     return files.mapInArrow(run, StructType([files.schema[name] for name in kept] + added.fields))
 
 
-def store_files(files: DataFrame, root: str, folder_name: Column | str, file_name: Column | str) -> DataFrame:
-    """Unpack a file table: write each ``body`` to ``<root>/<folder_name>/<file_name>``.
+def store_files(files: DataFrame, root: str, dataset: Column | str, file_name: Column | str) -> DataFrame:
+    """Unpack a file table: write each ``body`` to ``<root>/<folder of dataset>/<file_name>``.
 
     Returns the same table with a ``path`` in place of the body.
     """
     root = qualified(files.sparkSession, root)
-    path = F.concat_ws("/", F.lit(root), storable_name(folder_name), storable_name(file_name))
+    path = F.concat_ws("/", F.lit(root), dataset_folder_name(dataset), storable_name(file_name))
     with temporary_folder(files.sparkSession, root) as staging:
 
         def store(file: FileRow) -> Iterator[FileRow]:
@@ -83,5 +78,5 @@ def store_files(files: DataFrame, root: str, folder_name: Column | str, file_nam
             publish_file(written["staged"], file["path"])
             yield written
 
-        located = spread_files(files).withColumn("path", path)
+        located = spread_by(files, "file_id").withColumn("path", path)
         return materialize(map_files(located, store, "size_bytes bigint"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelake.operators.partitioning import has_few_splits, spread_by
+from stagelake.operators.partitioning import spread_by
 from stagelake.sources.file_io import DAMAGE, FileRow, chunks, open_file
 from stagelake.sources.files import map_files
 
@@ -54,7 +54,7 @@ _BLOCK_SCHEMA = (
 _BLOCK_CHARACTERS = 256 << 10
 _BLOCKS_PER_BATCH = 64
 _BINARY_CHARACTER = re.compile("[\x00-\x08\x0e-\x19]")
-_QUOTED_TEXT = '"[^"]*+"'
+_QUOTED_TEXT = r'"[^"\n]*+"'
 
 
 def _marked(stream: BinaryIO, marks: Mapping[bytes, str]) -> str | None:
@@ -155,13 +155,25 @@ def _looks_like_header(line: str, delimiter: str) -> Column:
     return ~has_figure & (worded * 2 > F.array_size(fields))
 
 
-def _delimiter_fit(delimiter: str) -> Column:
-    """Aggregate a file's lines to how many of them have as many of this delimiter as the first."""
-    expected = _occurrences("bare_first_line", delimiter)
-    consistent = F.count_if((expected > 0) & (_occurrences("bare_line", delimiter) == expected))
-    return F.struct(
-        consistent.alias("lines"), (F.max(expected) + 1).alias("columns"), F.lit(delimiter).alias("mark")
-    )
+def _count_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Replace each block with its ``line_count`` and, for every delimiter, the lines that fit the first."""
+
+    def fit(delimiter: str) -> Column:
+        expected = _occurrences("bare_first_line", delimiter)
+        counts = F.transform("bare_lines", lambda line: _occurrences(line, delimiter))
+        lines = F.array_size("bare_lines") - F.array_size(F.array_remove(counts, expected))
+        return F.struct(F.when(expected > 0, lines).otherwise(0).alias("lines"), (expected + 1).alias("columns"))
+
+    filled = F.filter(F.split("block", "\n"), lambda line: F.trim(line) != "")
+    bare = {"bare_first_line": _outside_quotes("first_line"), "bare_lines": F.split(_outside_quotes("block"), "\n")}
+    counted = {"line_count": F.array_size(filled), "fits": F.array(*map(fit, DELIMITERS))}
+    return blocks.withColumns(bare).withColumns(counted).drop("block", *bare)
+
+
+def _delimiter_fit(place: int) -> Column:
+    """Aggregate a file's blocks to how many lines have as many of this delimiter as the first."""
+    fit, mark = F.col("fits")[place], F.lit(DELIMITERS[place])
+    return F.struct(F.sum(fit["lines"]).alias("lines"), F.max(fit["columns"]).alias("columns"), mark.alias("mark"))
 
 
 def _file_format() -> Column:
@@ -186,18 +198,14 @@ def detect_formats(files: DataFrame) -> DataFrame:
     """
     keys = [name for name in files.columns if name != "body"]
     blocks = map_files(files, _inspect, _BLOCK_SCHEMA, rows_per_batch=_BLOCKS_PER_BATCH)
-    if has_few_splits(files):
-        blocks = spread_by(blocks, "file_id", "position", "block_number")
     per_file = (
-        blocks.withColumn("bare_first_line", _outside_quotes("first_line"))
-        .withColumn("line", F.explode_outer(F.split("block", "\n")))
-        .withColumn("bare_line", _outside_quotes("line"))
+        _count_in_blocks(spread_by(blocks, "file_id", "position", "block_number"))
         .groupBy(*keys, "position", "member", "compression")
         .agg(
             # A single block that is not UTF-8 makes the whole file latin-1, which sorts first.
             *(F.min(name).alias(name) for name in ("kind", "encoding", "first_line")),
-            F.count_if(F.trim("line") != "").alias("line_count"),
-            F.greatest(*map(_delimiter_fit, DELIMITERS)).alias("best"),
+            F.sum("line_count").alias("line_count"),
+            F.greatest(*map(_delimiter_fit, range(len(DELIMITERS)))).alias("best"),
         )
     )
     is_text, is_csv = F.col("kind").isNull(), F.col("format") == "csv"

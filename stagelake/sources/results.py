@@ -42,7 +42,8 @@ def save_result(
 ) -> DataFrame:
     """Save rows as ``<results>/<name>``, replacing only that result, and return the saved copy.
 
-    Sorted rows keep their order across the files, taken in name order.
+    Sorted rows keep their order across up to 100,000 files, taken in name order; beyond that, use
+    ``stagelake.plans.gold.export_sorted``.
     """
     location = child(results, name)
     if file_format == "parquet":

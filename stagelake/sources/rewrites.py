@@ -16,14 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagelake.functions.quoting import column, sql_name
-from stagelake.sources.locations import exists, folder_names, hadoop_path, literal, read_marker, write_marker
+from stagelake.functions.quoting import column
+from stagelake.sources.locations import exists, folder_names, hadoop_path, read_marker, write_marker
 from stagelake.sources.tables import (
-    empty_table,
     partition_columns,
     scan_parquet,
     scan_parquet_or_empty,
     stored_schema,
+    write_empty_partitions,
     write_partitioned,
 )
 
@@ -98,16 +98,8 @@ class RewritableTable:
         rows = scan_parquet(self.spark, f"{staged}/rows", StructType.fromJson(change["schema"]))
         write_partitioned(rows, self.location, [self.by], replace="partitions")
         if emptied := set(change["partitions"]) - self._partitions_of(rows):
-            self._empty(emptied)
+            write_empty_partitions(self.spark, self.location, self.schema, self.by, self.within(emptied))
         write_marker(self.spark, self._applied_marker(change_id))
 
     def _partitions_of(self, rows: DataFrame) -> set[str | None]:
         return {value for (value,) in rows.select(column(self.by)).distinct().collect()}
-
-    def _empty(self, partitions: Collection[str | None]) -> None:
-        """Overwrite partitions with nothing. A dynamic overwrite only reaches those that get rows."""
-        table = self.spark.read.schema(self.schema).parquet(literal(self.location))
-        no_rows = empty_table(self.spark, table.drop(self.by).schema)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({sql_name(self.by)} = :value) TABLE {{no_rows}}"
-        for value in self._partitions_of(table.where(self.within(partitions))):
-            self.spark.sql(statement, {"value": value}, table=table, no_rows=no_rows)

@@ -1,12 +1,13 @@
 """CSV files in storage.
 
-Only the headers are read in Python. Spark scans the lines, splitting large files as usual, and joins them
-with the headers by path. Its reader also takes a line of only tabs or other control characters for blank.
+Tasks fetch byte ranges of exactly the listed files, and hand them to Spark as blocks of whole lines that
+already carry their file's header. So lines are split and parsed inside the JVM, and never joined or shuffled.
 """
 
 from __future__ import annotations
 
 import codecs
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,21 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelake.functions import csv_text
-from stagelake.functions.names import dataset_name
-from stagelake.operators.joins import broadcast_if_small, join_strategy
-from stagelake.operators.partitioning import spread_by
+from stagelake.functions.paths import SCANNED_FILE_SQL
+from stagelake.operators.joins import join_strategy
+from stagelake.operators.partitioning import split_bytes, spread_by, task_count
 from stagelake.sources.catalog import Database
 from stagelake.sources.csv_files import CsvFiles, describe_headers
-from stagelake.sources.file_io import FileRow, open_file
+from stagelake.sources.file_io import CHUNK_BYTES, FileRow, open_file
 from stagelake.sources.files import list_files, map_files
-from stagelake.sources.locations import literal
-from stagelake.sources.scratch import scratch_folder
+from stagelake.sources.scratch import materialize, scratch_folder
 from stagelake.sources.tables import write_parquet
 
-# Room for the headers of about a million files. It is generous because the other way shuffles every line.
+# Room in a catalog view for the headers of about a million files. Beyond it, querying the view shuffles lines.
 HEADERS_BROADCAST_BYTES = 512 << 20
 
 _FILE_PATTERN = "*.csv"
+_BLOCKS_PER_BATCH = 32
 
 # Makes Spark's CSV reader deliver whole lines and leave out the first of each file: the separator is
 # a character that Unicode keeps out of text, and quoting is off.
@@ -41,91 +42,102 @@ _WHOLE_LINES = {
     "pathGlobFilter": _FILE_PATTERN,
 }
 
-# That reader skips lines that hold nothing but these.
-_SPACE_AND_CONTROLS = bytes(range(33))
-
-# The location of the file a line comes from. Spark gives it percent-encoded, but leaves ``+`` as it is.
-_LINE_PATH = """
-    CASE WHEN contains(_metadata.file_path, '%') THEN url_decode(replace(_metadata.file_path, '+', '%2B'))
-    ELSE _metadata.file_path END
+# Whether Spark's reader sees a file at all, and takes the same line for its header.
+_SUITS_SPARK = f"""
+    left(substring_index(path, '/', -1), 1) NOT IN ('_', '.') AND endswith(path, '.csv')
+    AND {csv_text.is_visible("array_join(header, ',')")}
 """
 
 
 def _read_header_line(file: FileRow) -> Iterator[FileRow]:
+    def content(line: bytes) -> bytes:
+        return line.removesuffix(b"\n").removesuffix(b"\r")
+
     with open_file(file) as stream:
         line = stream.readline().removeprefix(codecs.BOM_UTF8)
-        while line and not line.strip(_SPACE_AND_CONTROLS):
+        while line and not content(line).strip(b" "):
             line = stream.readline()
-    yield {"header_line": line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")}
+        data_range = {"data_start": stream.tell(), "data_end": stream.seek(0, io.SEEK_END)}
+    yield {"header_line": content(line).decode(errors="replace"), **data_range}
+
+
+def _read_blocks(part: FileRow) -> Iterator[FileRow]:
+    """Yield the lines that start within a byte range. The line that runs into it belongs to the range before."""
+    with open_file({"path": part["_path"]}) as stream:
+        stream.seek(part["_start"] - 1)
+        stream.readline()
+        while (remaining := part["_end"] - stream.tell()) > 0:
+            if not (block := stream.read(min(remaining, CHUNK_BYTES) - 1) + stream.readline()):
+                raise OSError(f"{part['_path']} has shrunk since its header was read")
+            yield {"_block": block.decode(errors="replace")}
 
 
 @dataclass(frozen=True)
 class StoredCsv(CsvFiles):
-    """The uncompressed UTF-8 files below ``folder`` that ``headers`` lists, or those of one ``dataset``."""
+    """The uncompressed UTF-8 files below ``folder`` that ``headers`` lists.
+
+    With ``visible_only``, data lines that hold nothing but spaces and control characters are skipped.
+    """
 
     folder: str
     headers: DataFrame
-    headers_location: str
-    dataset: str | None = None
+    visible_only: bool = False
 
     @classmethod
-    def read(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        files: DataFrame | None = None,
-        headers_location: str | None = None,
-    ) -> StoredCsv:
-        """Open the ``*.csv`` files below a folder, or those of them that a file table names.
-
-        Catalog views look the headers up whenever they are queried. If views are to outlive the
-        session, pass a lasting ``headers_location``.
-        """
+    def read(cls, spark: SparkSession, folder: str, files: DataFrame | None = None) -> StoredCsv:
+        """Open the ``*.csv`` files below a folder, or those that a file table names."""
         files = list_files(spark, folder, _FILE_PATTERN) if files is None else files
-        header_lines = map_files(spread_by(files, "path"), _read_header_line, "header_line string")
-        location = headers_location or scratch_folder(spark)
-        return cls(folder, write_parquet(describe_headers(header_lines), location), location)
-
-    def _lines(self) -> DataFrame:
-        reader = self.headers.sparkSession.read.schema("line string").options(**_WHOLE_LINES)
-        lines = reader.csv(literal(self.folder)).withColumn("_path", F.expr(_LINE_PATH))
-        if self.dataset is None:
-            return lines
-        # A filter on the path lets Spark skip the files of other datasets.
-        return lines.where(dataset_name(F.substring_index("_path", "/", -1)) == self.dataset)
+        schema = "header_line string, data_start bigint, data_end bigint"
+        header_lines = map_files(spread_by(files, "path"), _read_header_line, schema)
+        return cls(folder, materialize(describe_headers(header_lines)))
+
+    def _lines(self, *per_file: Column | str) -> DataFrame:
+        """One row per data ``line`` of the files without a problem, after ``per_file``."""
+        spark, files = self.headers.sparkSession, self.headers.where("problem IS NULL AND data_start < data_end")
+        size, kept = split_bytes(spark), files.select(*per_file).columns
+        starts = F.explode(F.sequence("data_start", F.col("data_end") - 1, F.lit(size))).alias("_start")
+        parts = files.select(*per_file, F.col("path").alias("_path"), F.col("data_end").alias("_end"), starts)
+        parts = parts.withColumn("_end", F.least("_end", F.col("_start") + size))
+
+        tasks = max(task_count(spark), (files.agg(F.sum("data_end")).first()[0] or 0) // size)
+        blocks = map_files(parts.repartition(tasks), _read_blocks, "_block string", kept, _BLOCKS_PER_BATCH)
+        lines = blocks.select(*kept, F.explode(F.expr(csv_text.split_lines("_block"))).alias("line"))
+        return lines.where((csv_text.is_visible if self.visible_only else csv_text.is_filled)("line"))
 
     def records(self, *per_file: Column | str) -> DataFrame:
         readable = self.headers.where("problem IS NULL")
-        header_lines = readable.select(
-            *per_file, F.lit(True).alias("is_header"), F.col("header").alias("fields")
-        )
-        by_path = readable.select(F.col("path").alias("_path"), *per_file)
-        data_lines = (
-            self._lines()
-            .join(broadcast_if_small(by_path, HEADERS_BROADCAST_BYTES), "_path")
-            .withColumn("line", F.expr(csv_text.without_carriage_return("line")))
-            .withColumns({"is_header": F.lit(False), "fields": F.expr(csv_text.fields("line"))})
-        )
-        return header_lines.union(data_lines.select(*header_lines.columns))
+        header_lines = readable.select(*per_file, F.lit(True).alias("is_header"), F.col("header").alias("fields"))
+        parsed = {"is_header": F.lit(False), "fields": F.expr(csv_text.fields("line"))}
+        return header_lines.union(self._lines(*per_file).withColumns(parsed).select(*header_lines.columns))
 
     def records_sql(self, database: Database, name: str) -> str:
-        headers = database.register_table(
-            f"{name}_headers", self.headers_location, self.headers.schema, stage="raw"
-        )
+        """A view can only use Spark's own reader. The few lines which that one misses are stored beside it."""
+        index = database.location or scratch_folder(database.spark)
+
+        def stored(rows: DataFrame, table: str) -> str:
+            schema = write_parquet(rows, f"{index}/{table}").schema
+            return database.register_table(table, f"{index}/{table}", schema, stage="raw")
+
+        suited = self.headers.where(f"problem IS NULL AND {_SUITS_SPARK}").select("path", "dataset", "names")
+        all_lines = self._lines("dataset", "names", F.expr(_SUITS_SPARK).alias("suits"))
+        missed = all_lines.where(f"NOT (suits AND {csv_text.is_visible('line')})").drop("suits")
         lines = database.register_table(
             f"{name}_lines", self.folder, "line string", stage="raw", file_format="csv", options=_WHOLE_LINES
         )
         line = csv_text.without_carriage_return("line")
-        hint = join_strategy(self.headers.select("path", "dataset", "names"), HEADERS_BROADCAST_BYTES)
         return f"""
-            SELECT /*+ {hint}(headers) */ dataset, names, {csv_text.fields("line")} AS fields
-            FROM (SELECT {_LINE_PATH} AS path, {line} AS line FROM {lines})
-            JOIN {headers} AS headers USING (path)
-            WHERE problem IS NULL
+            SELECT dataset, names, {csv_text.fields("line")} AS fields
+            FROM (
+                SELECT /*+ {join_strategy(suited, HEADERS_BROADCAST_BYTES)}(headers) */ dataset, names, line
+                FROM (SELECT {SCANNED_FILE_SQL} AS path, {line} AS line FROM {lines})
+                JOIN {stored(suited, f"{name}_headers")} AS headers USING (path)
+                UNION ALL TABLE {stored(missed, f"{name}_further_lines")}
+            )
         """
 
     def by_dataset(self, datasets: Sequence[str]) -> list[CsvFiles]:
-        return [
-            replace(self, headers=self.headers.where(F.col("dataset") == dataset), dataset=dataset)
-            for dataset in datasets
-        ]
+        return [replace(self, headers=self.headers.where(F.col("dataset") == dataset)) for dataset in datasets]
+
+    def as_dataset(self, dataset: str) -> StoredCsv:
+        """The same files as one dataset, whatever their names."""
+        return replace(self, headers=self.headers.withColumn("dataset", F.lit(dataset)))

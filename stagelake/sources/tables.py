@@ -6,17 +6,19 @@ from collections.abc import Iterable, Sequence
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stagelake.functions.paths import fits_partition_folder, parent_folder, partition_value
 from stagelake.functions.quoting import column, sql_name
-from stagelake.operators.partitioning import estimated_bytes, spread_by
-from stagelake.sources.locations import exists, folder_names, literal
-
-# Up to this size, a partitioned write spends its time on creating files, not on filling them.
-SMALL_TABLE_BYTES = 8 << 20
+from stagelake.sources.files import list_files
+from stagelake.sources.locations import exists, folder_names, literal, qualified
+from stagelake.sources.parquet_files import merge_columns, read_footers
+from stagelake.sources.scratch import materialize, scratch_scope
 
 
 def scan_parquet(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
@@ -31,15 +33,28 @@ def scan_parquet(spark: SparkSession, location: str, schema: StructType | str |
     return spark.read.schema(schema).parquet(literal(location)).select(*map(sql_name, schema.names))
 
 
+def _widened_schema(spark: SparkSession, location: str) -> StructType:
+    footers = read_footers(list_files(spark, location)).withColumn("dataset", F.lit(location))
+    columns = sorted(merge_columns(footers).select("place", "column_name", "data_type").collect())
+    if conflicts := [name for _, name, data_type in columns if data_type == "conflict"]:
+        raise ValueError(f"the files of {location} disagree on the type of {', '.join(conflicts)}")
+    return StructType.fromDDL(", ".join(f"{sql_name(name)} {data_type}" for _, name, data_type in columns))
+
+
 def stored_schema(spark: SparkSession, location: str) -> StructType:
-    """The columns in any of a table's files, read from all footers; none if it has no files."""
+    """The columns in any of a table's files, read from all footers; none if it has no files.
+
+    A column that is int in some files and bigint in others is bigint.
+    """
     if not exists(spark, location):
         return StructType()
     try:
         return spark.read.parquet(literal(location), mergeSchema=True, recursiveFileLookup=True).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+    except (Py4JJavaError, PySparkException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return StructType()
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return _widened_schema(spark, location)
         raise
 
 
@@ -80,15 +95,23 @@ def write_parquet(rows: DataFrame, location: str, num_files: int | None = None)
     return scan_parquet(rows.sparkSession, location, rows.schema)
 
 
-def _grouped_by_folder(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that a small folder gets one file and not one from every task.
+def _checked(name: str) -> Column:
+    """A partition column that fails the job, naming the value, where a folder could not hold it."""
+    complaint = F.concat(F.lit(f"no folder can be named after this {name}: "), column(name))
+    return F.when(fits_partition_folder(name, name), column(name)).otherwise(F.raise_error(complaint))
 
-    Rebalancing splits a large folder over as many tasks as its size calls for. It would leave all folders
-    of a small table to a single task, so those are dealt out over the cluster instead.
-    """
-    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
-        return spread_by(rows, *by)
-    return rows.hint("rebalance", *map(column, by))
+
+def _refills_every_folder(rows: DataFrame, location: str, by: Sequence[str]) -> bool:
+    """Tell whether each data file in ``location`` lies in a partition for which there are new rows."""
+    spark = rows.sparkSession
+    inside = F.substr(parent_folder("path"), F.lit(len(qualified(spark, location)) + 2))
+    folders = list_files(spark, location).select(F.split(inside, "/").alias("levels")).distinct()
+
+    def parsed(level: Column) -> Column:
+        return F.array(F.substring_index(level, "=", 1), partition_value(F.substring_index(level, "=", -1)))
+
+    filled = F.array(*(F.array(F.lit(name), F.nullif(column(name).cast("string"), F.lit(""))) for name in by))
+    return folders.select(F.transform("levels", parsed)).subtract(rows.select(filled).distinct()).isEmpty()
 
 
 def write_partitioned(
@@ -99,13 +122,36 @@ def write_partitioned(
 ) -> None:
     """Write one ``key=value`` folder per value of the ``by`` columns.
 
-    The write replaces the whole table, only the partitions that get rows, or nothing. Empty text in a
-    ``by`` column is stored as null.
+    The write replaces the whole table, only the partitions that get rows, or nothing. The rows are rebalanced,
+    so a small folder gets one file and a large one as many tasks as its size calls for.
+
+    Empty text in a ``by`` column is stored as null, and a value that no folder can be named after fails the
+    write. Neither that nor a failure to compute the rows harms an earlier table: Spark swaps its folders only
+    when their successors are complete, and if folders must vanish, the rows are stored elsewhere first.
     """
-    output = _grouped_by_folder(rows, by) if by else rows
-    (
-        output.write.partitionBy(*by)
-        .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
-        .mode({"table": "overwrite", "partitions": "overwrite", "nothing": "append"}[replace])
-        .parquet(location)
-    )
+    spark = rows.sparkSession
+    output = rows.withColumns({name: _checked(name) for name in by})
+    with scratch_scope(spark):
+        if replace == "table" and exists(spark, location):
+            if by and _refills_every_folder(output, location, by):
+                replace = "partitions"
+            else:
+                output = materialize(output)
+        (
+            (output.hint("rebalance", *map(column, by)) if by else output)
+            .write.partitionBy(*by)
+            .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
+            .mode("append" if replace == "nothing" else "overwrite")
+            .parquet(location)
+        )
+
+
+def write_empty_partitions(
+    spark: SparkSession, location: str, schema: StructType, by: str, partitions: Column
+) -> None:
+    """Overwrite the partitions that meet a condition with no rows, which a dynamic overwrite cannot do."""
+    table = spark.read.schema(schema).parquet(literal(location))
+    no_rows = empty_table(spark, table.drop(by).schema)
+    statement = f"INSERT OVERWRITE {{table}} PARTITION ({sql_name(by)} = :value) TABLE {{no_rows}}"
+    for (value,) in table.where(partitions).select(column(by)).distinct().collect():
+        spark.sql(statement, {"value": value}, table=table, no_rows=no_rows)

@@ -73,10 +73,12 @@ def total(values):
     return sum(values) if values else None
 
 
-def read_csv(content) -> tuple[list[str] | None, list[dict]]:
+def read_csv(content, visible_only=False) -> tuple[list[str] | None, list[dict]]:
     """A file's normalized names, None if it is refused, and its rows."""
     lines = re.split(r"\r?\n", (content or "").removeprefix("\N{BYTE ORDER MARK}"))
-    records = [next(csv.reader([line.replace("\r", "\0")])) for line in lines if line.strip(" ")]
+    lines = [line for line in lines if line.strip(" ")]
+    lines = lines[:1] + [line for line in lines[1:] if max(line) > " " or not visible_only]
+    records = [next(csv.reader([line.replace("\r", "\0")])) for line in lines]
     records = [[field.replace("\0", "\r") for field in record] for record in records]
     names = [name.replace(" ", "_").lower() for name in records[0]] if records else []
     if not names or len(set(names)) < len(names):
@@ -111,8 +113,22 @@ def ingest(tables) -> dict[str, tuple[str, list]]:
     return {url: unzip(bodies[url], nested=False) if url in bodies else ("fetch_failed", []) for url in urls}
 
 
-def rows_of(files) -> list[dict]:
-    return [row for _, _, content in files for row in read_csv(content.decode())[1]]
+def rows_of(files, visible_only=False) -> list[dict]:
+    return [row for _, _, content in files for row in read_csv(content.decode(), visible_only)[1]]
+
+
+def raw_columns(contents) -> list[tuple]:
+    """For each column of some CSV files: its name, crawled type, files, their rows and its values."""
+    files = [(names, rows) for names, rows in map(read_csv, contents) if names]
+    rows = [row for _, own in files for row in own]
+    forms = {"bigint": r"[+-]?[0-9]{1,18}", "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"}
+    columns = []
+    for name in {name for names, _ in files for name in names}:
+        values = [row[name] for row in rows if row.get(name)]
+        fitting = (kind for kind, form in forms.items() if values and all(re.fullmatch(form, v) for v in values))
+        file_count = sum(name in names for names, _ in files)
+        columns.append((name, next(fitting, "string"), file_count, len(rows), len(values)))
+    return columns
 
 
 def fingerprint(content: bytes) -> tuple[int, str]:

@@ -56,6 +56,11 @@ def parquet_of(**columns) -> bytes:
     return buffer.getvalue()
 
 
+def with_damaged_pages(parquet: bytes) -> bytes:
+    """A file with a sound footer whose first page is corrupted on purpose."""
+    return parquet[:4] + b"\xff" * 20 + parquet[24:]
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples, or of dicts in the schema's order."""
     return small_table(spark, (tuple(row.values()) if isinstance(row, dict) else row for row in rows), schema)

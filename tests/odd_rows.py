@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stagelake import sales
-from tests.helpers import HEADER_LINE, csv_of, parquet_of, sale, zip_of
+from tests.helpers import HEADER_LINE, csv_of, parquet_of, sale, with_damaged_pages, zip_of
 
 BOM = "\N{BYTE ORDER MARK}"
 NOON = datetime(2025, 2, 1, 12)
@@ -68,6 +68,8 @@ CSV_FILES = {
     "Odd.3.csv": "Item Type,item_type\n1,2,3\n",
     "Odd.4.csv": "  \n\n",
     "Odd.5.csv": "Größe,TOTAL PROFIT,Back`tick,It's {x}\nlone\rcr,1.005,#a,a\\\n",
+    "Odd.6.csv": "Region,Country\nSouth,Aland\n\t\n \x01\r\n  \n",
+    "Odd.7.csv": "\t\nunder a tab\n",
     "odd.csv": "Whole,Wide,Empty\n123456789012345678,1234567890123456789,\n-1,1,\n",
     "no-dot": "Only Header",
     ".csv": "Region\nNorth\n",
@@ -99,11 +101,14 @@ ARCHIVES = {
     "": None,
 }
 
+DAMAGED_PAGES = with_damaged_pages(parquet_of(country=[1, 2], only_here=[3, 4]))
+
 PARQUET_FILES = [
     ("Odd", parquet_of(units_sold=pa.array([1, None], pa.int32()), country=["", "A"], unknown=[1.5, 2.5])),
     ("Odd", parquet_of(country=["B"], units_sold=[2**40])),
     ("Odd", parquet_of(unknown=[3.5])),
     ("Odd", b"PAR1 cut"),
+    ("Odd", DAMAGED_PAGES),
     ("odd", parquet_of(order_date=[date(2020, 1, 1)])),
     ("odd", parquet_of(order_date=pa.array([], pa.string()))),
     ("", parquet_of(region=["North"])),

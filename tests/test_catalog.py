@@ -8,7 +8,7 @@ from stagelake.plans.gold import publish_gold
 from stagelake.sources import catalog
 from stagelake.sources.stored_csv import StoredCsv
 from stagelake.sources.tables import scan_parquet, write_partitioned
-from tests.helpers import bag, data_files, frame, local, parquet_of, plan_of
+from tests.helpers import bag, data_files, frame, local, parquet_of, plan_of, with_damaged_pages
 from tests.odd_rows import COUNTRIES
 
 
@@ -73,11 +73,12 @@ def test_parameters_are_data_and_only_their_partitions_and_columns_are_read(spar
 
 
 def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(spark, lake, tmp_path):
-    # The files are made up, and one is cut short on purpose.
+    # The files are made up, and two are damaged on purpose.
     contents = {
         "Wide/old.parquet": parquet_of(a=pa.array([1], pa.int32())),
         "Wide/new.parquet": parquet_of(b=["x"], a=[2**40]),
         "Wide/cut.parquet": parquet_of(a=[3])[:-5],
+        "Wide/pages.parquet": with_damaged_pages(parquet_of(a=[4])),
         "Mixed/dates.parquet": parquet_of(a=[date(2020, 1, 1)]),
         "Mixed/texts.parquet": parquet_of(a=["x"]),
     }
@@ -85,15 +86,37 @@ def test_silver_tables_have_the_merged_schema_and_conflicts_stay_unregistered(sp
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    crawl.crawl_silver(crawl.silver_files(spark, str(tmp_path)), lake.database, lake.reports)
+    crawl.crawl_silver(crawl.stage_files(spark, str(tmp_path)), lake.database, lake.reports)
 
     assert bag(spark.table(lake.table("silver", "Wide")).select("a", "b")) == bag([(1, None), (2**40, "x")])
     assert not spark.catalog.tableExists(f"{lake.database.name}.mixed_silver")
     assert bag(scan_parquet(spark, f"{lake.reports}/conflicting_columns")) == bag([("Mixed", "a")])
-    assert scan_parquet(spark, f"{lake.reports}/unreadable_files").first().file_id.endswith("cut.parquet")
+    unreadable = scan_parquet(spark, f"{lake.reports}/unreadable_files").collect()
+    assert {row.file_id.rpartition("/")[2] for row in unreadable} == {"cut.parquet", "pages.parquet"}
+    assert spark.table(lake.table("silver", "Wide")).count() == 2
     assert data_files(tmp_path) == contents
 
 
+def test_a_lake_crawl_widens_types_passes_over_conflicts_and_follows_repairs(spark, lake):
+    contents = {
+        "gold/sales/country=008/old.parquet": parquet_of(n=pa.array([1], pa.int32())),
+        "gold/sales/country=B/new.parquet": parquet_of(n=[2**40]),
+        "silver/mixed/number.parquet": parquet_of(a=[1]),
+        "silver/mixed/text.parquet": parquet_of(a=["x"]),
+    }
+    for name, content in contents.items():
+        local(f"{lake.root}/{name}").parent.mkdir(parents=True, exist_ok=True)
+        local(f"{lake.root}/{name}").write_bytes(content)
+    assert crawl.discover_layout(spark, f"{lake.gold}/sales").schema.simpleString() == "struct<n:bigint,country:string>"
+
+    rows = [(1, "008"), (2**40, "B")]
+    states = {parquet_of(n=[7]): [(7, "B")], b"damaged on purpose": [], parquet_of(n=[8]): [(8, "B")]}
+    for content, added in states.items():
+        local(f"{lake.gold}/sales/country=B/changing.parquet").write_bytes(content)
+        tables = {found.dataset: found.table for found in crawl.crawl_lake(lake)}
+        assert tables["mixed"] is None and bag(spark.table(tables["sales"])) == bag(rows + added)
+
+
 def test_a_second_schema_refresh_reports_only_missing_tables(spark, lake, tmp_path):
     (tmp_path / "a.csv").write_text("Kept,Changed,New\n1,x,2.5\n")
     known = [

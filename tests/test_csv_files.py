@@ -1,11 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagelake.plans import crawl, deliveries, silver
 from stagelake.sources import packed_csv
-from stagelake.sources.csv_files import scan_csv
+from stagelake.sources.csv_files import escape_line_breaks, scan_csv
 from stagelake.sources.packed_csv import PackedCsv
+from stagelake.sources.results import write_csv
 from stagelake.sources.stored_csv import StoredCsv
 from tests import brute_force as plain
 from tests.helpers import bag, data_files, frame
@@ -124,3 +126,19 @@ def test_the_plain_reader_refuses_to_match_columns_by_position(spark, tmp_path):
     (tmp_path / "second.csv").write_text("B,A\n2,1\n")
     with pytest.raises(Exception, match="header does not conform"):
         scan_csv(spark, str(tmp_path)).collect()
+
+
+def test_one_large_export_is_split_and_keeps_the_line_breaks_in_its_values(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    rows = frame(spark, [(str(n), f'a\n"b",\r\n%0A %25 {n}%\r') for n in range(500)], "n string, `a.b` string")
+    write_csv(escape_line_breaks(rows).coalesce(1), str(tmp_path))
+    table = scan_csv(spark, str(tmp_path), escaped_breaks=True)
+    assert table.rdd.getNumPartitions() > 3 and bag(table) == bag(rows)
+
+
+def test_a_giant_packed_file_among_many_splits_is_parsed_by_several_tasks(spark):
+    content = F.concat(F.lit("N\n"), F.repeat(F.lit("1\n"), F.when(F.col("id") == 0, 40_000).otherwise(1)))
+    files = spark.range(0, 40, 1, 40).select("id", F.lit("a.csv"), content).toDF("file_id", "file_name", "content")
+    giant = PackedCsv(files).table(["n"], keep=["file_id"]).where("file_id = 0")
+    sizes = [size for _, size in giant.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 2

@@ -91,13 +91,20 @@ def test_file_and_dataset_names(spark):
     assert apply(spark, names.fold_name, ["  ÉIRE ", "\tA"]) == ["éire", "\ta"]
 
 
-def test_awkward_names_become_storable_and_stay_distinct(spark):
-    awkward = ["", ".", "..", "_a.csv", "a:b.csv", "a/b.csv", "a\0b.csv", "😀" * 200 + ".csv"]
-    stored = apply(spark, names.storable_name, [*awkward, "a-b.csv", "é (1).csv"])
-    assert stored[-2:] == ["a-b.csv", "é (1).csv"] and len(set(stored)) == len(stored)
-    assert all(
-        name[0] not in "._" and not set(name) & set(":/\0") and len(name.encode()) < 250 for name in stored
-    )
+def test_only_names_that_storage_refuses_are_changed_and_they_stay_distinct(spark):
+    refused = ["", ".", "..", "a:b.csv", "a/b.csv", "a\0b.csv", "😀" * 200 + ".csv"]
+    accepted = ["a-b.csv", "é (1).csv", "_a.csv", ".csv", "n" * 251 + ".csv"]
+    stored = apply(spark, names.storable_name, refused + accepted)
+    assert stored[len(refused) :] == accepted and len(set(stored)) == len(stored)
+    changed = stored[: len(refused)]
+    assert all(name[0] not in "._" and not set(name) & set(":/\0") and len(name.encode()) < 250 for name in changed)
+
+
+def test_a_dataset_is_recovered_from_the_name_of_its_folder(spark):
+    datasets = ["Web Orders", "", "_hidden", "../up", "a:b", "%41", "é"]
+    folders = apply(spark, names.dataset_folder_name, datasets)
+    assert folders[0] == "Web Orders" and all(name[0] not in "._" and not set(name) & set(":/") for name in folders)
+    assert apply(spark, names.dataset_of_folder, folders) == datasets
 
 
 def test_paths(spark):

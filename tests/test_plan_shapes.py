@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.operators import changes, profiling
+from stagelake.operators import changes, joins, profiling
 from stagelake.plans import audits, crawl, reports
 from stagelake.plans.gold import publish_gold
 from stagelake.plans.lake import Lake
 from stagelake.queries.inputs import load, raw_files
 from stagelake.sources import stored_csv
 from stagelake.sources.files import list_files
+from stagelake.sources.formats import detect_formats
 from stagelake.sources.stored_csv import StoredCsv
 from stagelake.streaming.distinct import first_arrivals
-from tests.helpers import RAW_SCHEMA, csv_of, frame, plan_of, sale, tuples
+from tests.helpers import RAW_SCHEMA, bag, csv_of, frame, plan_of, sale, tuples
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,10 @@ def test_csv_lines_are_parsed_in_the_jvm_and_stored_ones_are_not_shuffled(spark,
     (tmp_path / "a.csv").write_text(csv_of(sale()))
     stored = StoredCsv.read(spark, str(tmp_path)).table(sales.COLUMNS)
     packed = raw_files(spark, str(sample_tables)).table(sales.COLUMNS)
-    assert not re.search("Python|Arrow|Pandas", plan_of(stored) + plan_of(packed))
-    assert shuffles(stored) == []
+    after_fetching = plan_of(stored).partition("MapInArrow")[0]
+    assert "split(_block" in after_fetching.replace("replace(concat(", "")
+    assert not re.search("Python|Arrow|Pandas", after_fetching + plan_of(packed))
+    assert not re.search("Exchange|Join", after_fetching)
 
 
 @pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
@@ -52,9 +55,9 @@ def test_headers_are_broadcast_only_while_they_fit(spark, lake, tmp_path, monkey
     monkeypatch.setattr(stored_csv, "HEADERS_BROADCAST_BYTES", limit)
     (tmp_path / "a.csv").write_text(csv_of(sale()))
     files = StoredCsv.read(spark, str(tmp_path))
-    view = spark.table(crawl.register_raw_text(files, lake.database, "sales_raw", ["country"]))
-    for rows in (files.table(["country"]), view):
-        assert join in plan_of(rows) and tuples(rows) == [("Aland",)]
+    view = spark.table(crawl.crawl_raw_dataset(files, lake.database, "sales_raw")[0]).select("country")
+    assert join in plan_of(view) and "Join" not in plan_of(files.table(["country"]))
+    assert tuples(view) == tuples(files.table(["country"])) == [("Aland",)]
 
 
 @pytest.mark.parametrize(
@@ -92,12 +95,27 @@ def test_a_stored_table_is_narrowed_by_a_broadcast_before_it_is_shuffled(configu
         assert re.search("BroadcastHashJoin.*LeftSemi", below_last_shuffle)
 
 
+def test_keys_too_many_to_broadcast_narrow_a_stored_table_through_a_bloom_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 4)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    matched, others = joins.split_by_keys(rows, spark.range(900, 1010).toDF("key"))
+    for side in (matched, others):
+        shuffled = plan_of(side).partition("Exchange hashpartitioning")[2].partition("Range (0")[0]
+        assert re.search("BroadcastHashJoin.*LeftSemi", shuffled)
+    assert bag(matched) == bag(zip(range(900, 1000))) and bag(others) == bag(zip([None, *range(1, 900)]))
+
+
+def test_format_detection_counts_within_blocks_and_makes_no_row_per_line(spark):
+    assert "Generate" not in plan_of(detect_formats(frame(spark, [(1, b"a,b\n")], "file_id int, body binary")))
+
+
 def test_the_sources_of_all_rows_are_compared_from_one_scan(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_of(sale()))
     files = list_files(spark, str(tmp_path)).withColumn("url", F.col("path"))
     overlap = audits.source_overlap(StoredCsv.read(spark, str(tmp_path), files))
     overlap.collect()
-    assert plan_of(overlap).partition("== Initial Plan ==")[0].count("FileScan csv") == 1
+    assert plan_of(overlap).partition("== Initial Plan ==")[0].count("MapInArrow") == 1
 
 
 def test_copies_in_a_stream_are_collapsed_before_they_are_shuffled(spark):

@@ -5,6 +5,7 @@ import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime
 
+from stagelake import sales
 from stagelake.queries import catalog, files, ingestion, stages, steps, streams
 from tests import brute_force as plain
 from tests.helpers import bag
@@ -99,7 +100,7 @@ def test_source_overlap(spark, tables):
 
 
 def test_run_workflow(spark, tables):
-    rows = [row for _, landed in plain.ingest(tables).values() for row in plain.rows_of(landed)]
+    rows = [row for _, landed in plain.ingest(tables).values() for row in plain.rows_of(landed, visible_only=True)]
     expected = [typed for typed, _ in {(plain.typed(row), plain.extras(row)) for row in rows}]
     assert bag(stages.run_workflow(spark, tables)) == bag(expected)
 
@@ -129,16 +130,45 @@ def test_clean_datasets(spark, tables):
     assert bag(stages.clean_datasets(spark, tables)) == bag(expected)
 
 
+def merged(entries):
+    types = {data_type for data_type, _ in entries}
+    return "bigint" if types == {"int", "bigint"} else "conflict" if len(types) > 1 else types.pop()
+
+
+def test_extract_and_crawl(spark, tables):
+    landed = [content.decode() for _, own in plain.ingest(tables).values() for _, _, content in own]
+    assert bag(catalog.extract_and_crawl(spark, tables)) == bag(plain.raw_columns(landed))
+
+
+def test_crawl_lake(spark, tables):
+    contents, found, row_counts = defaultdict(list), defaultdict(list), Counter()
+    for file in plain.table(tables, "raw_files"):
+        contents[file["file_name"].split(".")[0]].append(file["content"])
+    expected = [
+        ("raw", dataset, name, data_type, False, rows, filled)
+        for dataset, own in contents.items()
+        for name, data_type, _, rows, filled in plain.raw_columns(own)
+    ]
+    for dataset, _, table in plain.readable_parquet(tables):
+        row_counts[dataset] += table.num_rows
+        for field in table.schema:
+            found[dataset, field.name].append((plain.type_name(field.type), len(table[field.name].drop_null())))
+    conflicting = {dataset for (dataset, _), entries in found.items() if merged(entries) == "conflict"}
+    for (dataset, name), entries in found.items():
+        counts = (None, None) if dataset in conflicting else (row_counts[dataset], sum(n for _, n in entries))
+        expected.append(("silver", dataset, name, merged(entries), False, *counts))
+    gold = plain.silver(tables)
+    for name, data_type in sales.TYPES.items():
+        filled = sum(row[name] is not None for row in gold)
+        expected.append(("gold", "sales", name, data_type, name == "country", len(gold), filled))
+    assert bag(catalog.crawl_lake(spark, tables)) == bag(expected)
+
+
 def test_crawl_silver(spark, tables):
     found = defaultdict(list)
     for dataset, _, table in plain.readable_parquet(tables):
         for field in table.schema:
             found[dataset, field.name].append((plain.type_name(field.type), table.num_rows))
-
-    def merged(entries):
-        types = {data_type for data_type, _ in entries}
-        return "bigint" if types == {"int", "bigint"} else "conflict" if len(types) > 1 else types.pop()
-
     conflicting = {dataset for (dataset, _), entries in found.items() if merged(entries) == "conflict"}
     expected = [
         (*key, merged(entries), len(entries), sum(rows for _, rows in entries), key[0] not in conflicting)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagelake import sales
-from stagelake.plans import audits, crawl, gold, reports, silver, workflow
+from stagelake.plans import audits, crawl, extract, gold, reports, silver, workflow
 from stagelake.plans.lake import Lake
 from stagelake.sources.catalog import Database
 from tests.helpers import RAW_SCHEMA, bag, csv_of, data_files, frame, local, sale, web_of, zip_of
@@ -98,6 +98,40 @@ def test_a_stage_that_fails_while_writing_starts_nothing_and_a_restart_completes
     assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
 
 
+def test_an_outage_keeps_the_earlier_tables_but_leaves_a_new_lake_empty(spark, lake):
+    outage = dict.fromkeys(EXPORTS)
+    run(spark, lake, outage)
+    assert row_counts(spark, lake) == {"raw": 0, "silver": 0, "gold": 0}
+    run(spark, lake)
+    with pytest.raises(workflow.StageFailed, match="raw"):
+        run(spark, lake, outage)
+    crawl.crawl_lake(lake)
+    assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
+
+
+def test_the_raw_table_is_typed_and_keeps_the_line_of_tabs_that_cleaning_skips(spark, lake):
+    tables = run(spark, lake, {"h://a": zip_of({"a.csv": "Region,Units Sold,Unit Cost\nN,1,.5\n\t\n"})}).tables
+    assert bag(spark.table(tables["raw"])) == bag([("N", 1, 0.5), ("\t", None, None)])
+    assert spark.table(tables["gold"]).count() == 1
+
+
+def test_files_land_under_their_names_and_the_clean_job_finds_even_a_refused_one(spark, lake):
+    names = ["_b.csv", "n" * 210 + ".csv", "s.12:00.csv"]
+    urls, web = web_of(spark, {"h://a": zip_of({name: csv_of(sale(order_id=name[:3])) for name in names})})
+    extract.ingest_raw(urls, lake.folder("raw", "sales"), web)
+    assert set(names[:2]) < {path.name for path in local(lake.raw).rglob("*.csv")}
+    for name in names:
+        assert bag(silver.build_silver(spark, name, lake.raw, lake.silver).select("order_id")) == bag([(name[:3],)])
+
+
+def test_a_column_that_only_some_silver_files_have_reaches_gold(spark, lake):
+    for name in ("channel", "note"):
+        batch = sales.cleaned(frame(spark, [sale(order_id=name)], RAW_SCHEMA)).withColumn(name, F.lit("x"))
+        batch.write.mode("append").parquet(lake.folder("silver", "sales"))
+    published = gold.build_gold(spark, "sales.csv", lake.silver, lake.gold)
+    assert bag(published.select("channel", "note")) == bag([("x", None), (None, "x")])
+
+
 def test_a_failed_registration_does_not_hold_up_the_data(spark, lake, monkeypatch):
     def refuse(*arguments, **options):
         raise OSError("made-up catalog outage")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from stagelake.operators.ranking import descending
 from stagelake.plans import compaction, crawl, gold
 from stagelake.sources import locations, results, scratch, tables
-from tests.helpers import bag, data_files, frame, local, parquet_of
+from tests.helpers import bag, data_files, frame, local, parquet_of, plan_of
 from tests.odd_rows import TEXTS
 
 
@@ -36,13 +36,31 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
 
 
 def test_the_folders_of_a_small_table_are_shared_among_tasks_and_get_one_file_each(spark, lake):
-    rows = spark.range(0, 400, numPartitions=8).withColumn("country", F.col("id") % 20)
+    rows = spark.range(0, 100_000, numPartitions=8).withColumn("country", F.col("id") % 20)
     tables.write_partitioned(rows, lake.gold, ["country"])
     folders, names = zip(*(path.split("/") for path in data_files(lake.gold)))
     writing_tasks = {name.split("-")[1] for name in names}
     assert len(folders) == len(set(folders)) == 20 and len(writing_tasks) > 1
 
 
+@pytest.mark.parametrize(
+    "country, n, complaint",
+    [
+        ("if(id = 0, 'old', repeat('x', 300))", "id", "no folder can be named"),
+        ("repeat('/', 90)", "id", "no folder can be named"),
+        ("'__HIVE_DEFAULT_PARTITION__'", "id", "no folder can be named"),
+        ("'old'", "if(id = 1, raise_error('made-up fault'), id)", "made-up fault"),
+        ("'new'", "if(id = 1, raise_error('made-up fault'), id)", "made-up fault"),
+    ],
+)
+def test_a_failed_partitioned_write_leaves_the_earlier_table(spark, lake, country, n, complaint):
+    tables.write_partitioned(spark.range(2).selectExpr("'old' AS country", "id AS n"), lake.gold, ["country"])
+    before = data_files(lake.gold)
+    with pytest.raises(Exception, match=complaint):
+        tables.write_partitioned(spark.range(2).selectExpr(f"{country} country", f"{n} n"), lake.gold, ["country"])
+    assert data_files(lake.gold) == before
+
+
 def test_saved_text_survives_and_other_results_stay(spark, lake):
     generator = random.Random(3)
     texts = (
@@ -73,13 +91,15 @@ def test_a_target_may_not_overlap_its_source(spark, target):
         locations.require_apart(spark, "/data/a", target)
 
 
-def test_an_export_is_in_order_when_its_files_are_read_by_name(spark, configure, lake):
+def test_an_export_is_in_order_when_its_files_are_read_by_name(spark, configure, lake, monkeypatch):
+    monkeypatch.setattr(gold, "FILES_PER_FOLDER", 2)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     gold.export_sorted(spark.range(5), lake.results, descending("id"))
     gold.export_sorted(spark.range(1000), lake.results, descending("id"))
     names = sorted(data_files(lake.results))
-    rows = [row for name in names for row in pq.read_table(local(lake.results) / name).to_pylist()]
-    assert len(names) > 1 and rows == [{"position": n + 1, "id": 999 - n} for n in range(1000)]
+    rows = [row for name in names for row in pq.ParquetFile(local(lake.results) / name).read().to_pylist()]
+    assert [name.split("/")[0] for name in names] == ["file_group=000000"] * 2 + ["file_group=000001"] * 2
+    assert rows == [{"position": n + 1, "id": 999 - n} for n in range(1000)]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
@@ -102,7 +122,7 @@ def test_compaction_gives_even_files_replaces_its_copy_and_keeps_the_sources(spa
         for n, size in enumerate(sizes):
             (tmp_path / dataset / f"{n}.parquet").write_bytes(parquet_of(n=pa.array([n] * size, pa.int32())))
     before = data_files(tmp_path)
-    files = crawl.silver_files(spark, str(tmp_path))
+    files = crawl.stage_files(spark, str(tmp_path))
     schema = StructType().add("n", "long")
 
     compaction.compact_files(files, schema, lake.silver, lake.reports, rows_per_file=100)
@@ -119,6 +139,23 @@ def test_compaction_gives_even_files_replaces_its_copy_and_keeps_the_sources(spa
         compaction.compact_files(files, schema, str(tmp_path), lake.reports)
 
 
+def test_a_dataset_that_has_lost_its_rows_loses_its_compacted_copy(spark, lake):
+    for numbers in ([1], []):
+        rows = [(1, "a", parquet_of(n=pa.array(numbers, pa.int64()))), (2, "b", parquet_of(n=[2]))]
+        files = frame(spark, rows, "file_id bigint, dataset string, body binary")
+        written, _ = compaction.compact_files(files, StructType().add("n", "long"), lake.silver, lake.reports)
+    assert bag(written.select("dataset", "n")) == bag([("b", 2)])
+
+
+def test_a_large_parquet_file_is_decoded_by_several_tasks(spark, lake, tmp_path):
+    (tmp_path / "large").mkdir()
+    pq.write_table(pa.table({"n": range(1000)}), tmp_path / "large" / "a.parquet", row_group_size=50)
+    files = crawl.stage_files(spark, str(tmp_path))
+    rows = compaction.combine_schemas(files, StructType().add("n", "long"), lake.reports)
+    assert bag(rows.select("n")) == bag(zip(range(1000)))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1 and "Arrow" not in plan_of(rows)
+
+
 def test_only_partitions_of_several_small_files_are_compacted(spark, lake):
     loads = [[("a=b", 1), (None, 1), ("tidy", 1)], [("a=b", 1), (None, 2)]]
     for rows in loads:
