@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagelake import sales
-from stagelake.operators.changes import latest_versions
 from stagelake.operators.cleaning import bad_columns
 from stagelake.plans.incremental import keyed_updates
 from stagelake.plans.reports import region_totals, top_countries_by_region
 from stagelake.sources.tables import write_parquet
 from stagelake.streaming.distinct import first_arrivals
 from stagelake.streaming.runtime import StreamSettings, start
+from stagelake.streaming.versions import version_changes
 
 
 def _keep_saved(aggregate: DataFrame, report: str, settings: StreamSettings) -> StreamingQuery:
@@ -31,17 +31,22 @@ def stream_top_countries(
 ) -> StreamingQuery:
     """Keep each region's top countries current, counting only the latest version of each order line.
 
-    The state holds that version's region, country and profit. It is summed where it lies after each
-    batch, so a replaced version needs no retraction.
+    A new version is added to its country's totals and the replaced one is taken out of its own. So a batch
+    costs what it changes, and the report is made from one row per region and country.
     """
-    lines = keyed_updates(updates)
-    needed = lines.select(*sales.LINE_KEY, *sales.VERSION_COLUMNS, "region", "country", "total_profit")
-    current = latest_versions(needed, sales.LINE_KEY, sales.VERSION_COLUMNS)
+    changes = version_changes(keyed_updates(updates), ["region", "country", "total_profit"])
+    sign, profit = F.col("sign"), F.col("total_profit")
+    totals = changes.groupBy("region", "country").agg(
+        F.sum(sign).alias("lines"),
+        F.sum(F.when(profit.isNotNull(), sign)).alias("profits"),
+        F.sum(F.when(sign > 0, profit).otherwise(-profit)).alias("total_profit"),
+    )
 
-    def save_report(winners: DataFrame, _: int) -> None:
-        write_parquet(top_countries_by_region(winners, n), report)
+    def save_report(countries: DataFrame, _: int) -> None:
+        current = countries.where("lines > 0").withColumn("total_profit", F.when(F.col("profits") > 0, profit))
+        write_parquet(top_countries_by_region(current, n), report)
 
-    return start(current, save_report, settings, "complete")
+    return start(totals, save_report, settings, "complete")
 
 
 def stream_delivery_monitor(

@@ -14,6 +14,7 @@ from stagelake.plans.extract import failed_urls, ingest_raw, landed_files
 from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.incremental import keyed_updates, merge_versions, set_aside_keyless
 from stagelake.plans.lake import Lake
+from stagelake.sources.catalog import attach_new_partitions
 from stagelake.sources.locations import read_marker, write_marker
 from stagelake.sources.rewrites import RewritableTable
 from stagelake.sources.tables import write_parquet
@@ -76,11 +77,12 @@ def _unpack_archives(
 
 def _publish_new_rows(inbox: str, lake: Lake, dataset: str, settings: StreamSettings) -> StreamingQuery:
     """Append the cleaned rows that gold has never had, and attach their partitions to its table."""
-    append = append_once(lake.spark, lake.folder("gold", dataset), settings, BY_COUNTRY)
+    gold = lake.folder("gold", dataset)
+    append = append_once(lake.spark, gold, settings, BY_COUNTRY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
-        lake.register("gold", dataset, sales.SCHEMA, BY_COUNTRY)
+        attach_new_partitions(lake.spark, lake.table("gold", dataset), gold, sales.PARTITION_COLUMN)
 
     return start(first_arrivals(read_arrivals(lake.spark, inbox, sales.SCHEMA)), publish, settings)
 

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stagelake.plans.incremental import keyed_updates
 from stagelake.sources.tables import scan_parquet
 from stagelake.streaming import reports, runtime, stages
 from stagelake.streaming.distinct import first_arrivals
 from stagelake.streaming.runtime import StreamSettings, read_arrivals
+from stagelake.streaming.versions import version_changes
 from tests.helpers import RESPONSE_SCHEMA, UPDATE_SCHEMA, bag, csv_of, frame, local, sale, update, zip_of
 
 DELIVERIES = [
@@ -78,6 +80,17 @@ def test_a_replaced_version_stops_counting_for_its_old_country(spark, lake, deli
     assert bag(scan_parquet(spark, lake.results)) == bag([("North", "New", 2, 1), ("North", "Aland", 1, 2)])
 
 
+def test_a_batch_passes_on_only_what_it_changes_however_long_the_history(spark, lake):
+    history = [update(n, 5, order_id=str(n)) for n in range(300)]
+    later = [update(-1, 6, order_id="7", country="New"), update(400, None, order_id="8"), update(-2, 5, order_id="9")]
+    emitted, settings = [], StreamSettings(f"{lake.root}/checkpoint", state_partitions=2)
+    for rows in (history, later):
+        frame(spark, rows, UPDATE_SCHEMA).write.mode("append").parquet(f"{lake.root}/inbox")
+        changes = version_changes(keyed_updates(read_arrivals(spark, f"{lake.root}/inbox", UPDATE_SCHEMA)), ["country"])
+        runtime.start(changes, lambda batch, _: emitted.append(bag(batch)), settings).awaitTermination()
+    assert emitted == [{(1, "Aland"): 300}, {(-1, "Aland"): 1, (1, "New"): 1}]
+
+
 def test_late_rows_count_for_the_day_they_were_sent(spark, lake, deliver):
     deliver(lambda rows, settings: reports.stream_delivery_monitor(rows, lake.results, settings))
     assert bag(scan_parquet(spark, lake.results)) == bag(
