@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stagelake import sales
 from stagelake.operators.changes import apply_updates
 from stagelake.operators.cleaning import enforce_types
-from stagelake.plans import incremental
+from stagelake.plans import history, incremental
 from stagelake.plans.gold import BY_COUNTRY
 from stagelake.plans.lake import Lake
 from stagelake.queries.inputs import cleaned_sales, load
@@ -43,3 +43,10 @@ def snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     updates = enforce_types(load(spark, tables, "sales_updates"), sales.TYPE_RULES)
     new = apply_updates(old, updates, sales.LINE_KEY, sales.VERSION_COLUMNS)
     return incremental.snapshot_diff(old, new)
+
+
+def order_line_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Store every version of each order line with the time it was valid, and return that history."""
+    lake, gold = Lake.scratch(spark), materialize(cleaned_sales(spark, tables))
+    target, rejected = lake.folder("gold", "sales_history"), f"{lake.reports}/rejected"
+    return history.order_line_history(gold, load(spark, tables, "sales_updates"), target, rejected)
