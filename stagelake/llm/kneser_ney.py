@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagelake.llm.arrays import HASH_BASE, factorize, find_sorted, owners, run_sums
+from stagelake.llm.arrays import HASH_BASE, factorize, find_sorted, run_sums
 from stagelake.llm.grouping import join_lookup
 from stagelake.llm.texts import code_points, map_blocks, map_characters, whole_text
 from stagelake.sources.scratch import materialize
@@ -171,7 +171,8 @@ class CharacterModels:
         chances = counts.select("gram").distinct().withColumn("lang", F.explode(F.lit(self.languages)))
         chances = chances.withColumn("chance", F.lit(_UNIFORM))
         masses = self.entries.selectExpr("array(lang, gram) AS entry", "mass")
-        backoffs = materialize(self.entries.selectExpr("array(lang, substring(gram, 2)) AS entry", "backoff").distinct())
+        contexts = self.entries.selectExpr("array(lang, substring(gram, 2)) AS entry", "backoff")
+        backoffs = materialize(contexts.distinct())
         for length in range(1, self.order + 1):
             for table, first in ((masses, 1), (backoffs, 2)):
                 entry = F.array("lang", F.substring("gram", first, length + 1 - first))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stagelake.llm.grouping import bounded_sample
 from stagelake.llm.pii_annotation import annotate
@@ -85,7 +86,7 @@ class PiiTagger:
                 rows.append([(*span, span in certain) for span in in_text_order([*given, *added])])
             return pa.array(rows, pa.list_(_SPAN_TYPE))
 
-        return text_function(listed, "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>")(text)
+        return text_function(listed, f"array<{from_arrow_type(_SPAN_TYPE).simpleString()}>")(text)
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span in ``text`` with its kind, as in ``[EMAIL]``. Overlapping spans become the first's.
@@ -96,7 +97,8 @@ class PiiTagger:
         def changed(block: pa.Array) -> pa.Array:
             texts = block.to_pylist()
             found = (in_text_order([*given, *added]) for given, added in zip(*self.tag(texts)))
-            return pa.array([_redacted(text, spans) if spans else None for text, spans in zip(texts, found)], pa.string())
+            redacted = [_redacted(text, spans) if spans else None for text, spans in zip(texts, found)]
+            return pa.array(redacted, pa.string())
 
         return docs.withColumn("text", F.coalesce(text_function(changed, "string")("text"), "text"))
 

@@ -19,13 +19,20 @@ _INTRODUCTIONS = {
         "my name is {}|Dear {},|Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Name: {}|signed by {}|contact {}|Regards,\n{}"
         "|Herr {}|Frau {}|ich heiße {}|Monsieur {}|Madame {}|je m'appelle {}|Señor {}|Señora {}|me llamo {}"
     ),
-    "secret": 'token = "{}"|password: {}|password = "{}"|api_key={}|secret: {}|Bearer {}|Passwort: {}|the password is {}',
+    "secret": (
+        'token = "{}"|password: {}|password = "{}"|api_key={}|secret: {}|Bearer {}|Passwort: {}|the password is {}'
+    ),
     "phone": "call {}|phone: {}|Tel. {}|phone number is {}|Telefon {}|téléphone {}|teléfono {}",
     "card": "card number {}|card: {}|Kreditkarte {}|tarjeta {}",
     "email": "{}",
 }
 # Phrases after which a value of the same look is not personal.
 _HARMLESS = "{}|{}|{}|in {}|the {}|from {}|by {}|is {}|commit {}|order {}|version {}|number {}|id = \"{}\"|title: {}"
+# How numbers are written, with # for a digit.
+_LAYOUTS = {
+    "phone": ("###-###-####", "###.###.####", "###-####", "0#########"),
+    "card": ("################", "####-####-####-####"),
+}
 
 _ASSIGNED_SECRET = re.compile(r"""(?i)(?:token|secret|password|api_key)\s*[:=]\s*["']?([A-Za-z0-9_+/-]{8,})""")
 
@@ -57,8 +64,7 @@ def _invent(kind: str, chance: random.Random) -> tuple[str, list[str]]:
         alphabet = chance.choice([string.ascii_letters + string.digits, "0123456789abcdef"])
         value = "".join(chance.choices(alphabet, k=chance.choice([8, 12, 16, 24, 32, 40]))) + chance.choice("123")
         return value, [value]
-    layouts = ("###-###-####", "###.###.####", "###-####", "0#########") if kind == "phone" else ("#" * 16, "####-" * 3 + "####")
-    value = _number(chance, *layouts)
+    value = _number(chance, *_LAYOUTS[kind])
     return value, [value, value, re.sub(r"\D", "", value)]
 
 

@@ -38,7 +38,8 @@ def _digits(text: str) -> list[int]:
 def is_card_number(text: str) -> bool:
     """Tell whether a text has 14 to 19 digits that pass the Luhn check."""
     digits = _digits(text)
-    return 14 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+    checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 def _is_address(text: str) -> bool:

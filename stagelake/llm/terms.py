@@ -81,7 +81,8 @@ def associated_terms(examples: DataFrame, limit: int, min_precision: float) -> l
     tallies = map_blocks(examples, tally, "term string, marked double, total double", block_bytes=4 << 20)
     sums = tallies.groupBy("term").agg(F.sum("marked").alias("marked"), F.sum("total").alias("total"))
     precision = F.col("marked") / (F.col("total") + 1)
-    ranked = sums.where(F.round(precision, 9) > min_precision).orderBy(-F.round(F.col("marked") * precision**3, 6), "term")
+    merit = F.round(F.col("marked") * precision**3, 6)
+    ranked = sums.where(F.round(precision, 9) > min_precision).orderBy(merit.desc(), "term")
     return [row.term for row in ranked.select("term").take(limit)]
 
 
