@@ -41,7 +41,7 @@ def _with_global_offsets(rows: DataFrame, encode: BatchStep) -> DataFrame:
     stored = materialize(counted.withColumn("doc_tokens", token_count()), codec="zstd")
     totals = sorted(stored.groupBy("part").agg(F.sum("doc_tokens")).collect())
     starts = zip((part for part, _ in totals), accumulate((total for _, total in totals), initial=0))
-    offsets = F.broadcast(small_table(encoded.sparkSession, starts, "part int, part_start bigint"))
+    offsets = F.broadcast(small_table(rows.sparkSession, starts, "part int, part_start bigint"))
     return stored.join(offsets, "part").withColumn("position", F.col("part_start") + F.col("before"))
 
 
