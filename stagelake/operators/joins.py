@@ -58,14 +58,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is in a stored table of ``keys``, and the other rows. A null key matches nothing.
+def split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key is not. Neither side is shuffled.
 
-    Keys too many to broadcast are summed up in a Bloom filter of bounded size. Only the rows that pass it are
-    shuffled, so the cost follows the number of keys and not that of the rows.
+    The filter is a broadcast table of bounded size, however many keys there are.
     """
-    if join_strategy(keys) == "broadcast":
-        return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
     hashed = F.xxhash64(*map(column, keys.columns))
     word = F.pmod(hashed, F.lit(_BLOOM_WORDS))
     places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
@@ -73,7 +70,18 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    suspects, cleared = (rows.join(bloom, passes, how) for how in ("left_semi", "left_anti"))
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, limit_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in a stored table of ``keys``, and the other rows. A null key matches nothing.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled. So the cost
+    follows the number of keys and not that of the rows.
+    """
+    if join_strategy(keys, limit_bytes) == "broadcast":
+        return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+    suspects, cleared = split_by_bloom_filter(rows, keys)
     matched, mistaken = (suspects.join(keys.hint("merge"), keys.columns, how) for how in ("left_semi", "left_anti"))
     return matched, mistaken.unionByName(cleared)
 
