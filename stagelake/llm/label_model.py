@@ -16,8 +16,8 @@ _MAX_ITERATIONS = 100
 _MAX_LABEL_BOOST = 20
 # A weaker link is cut from the tree, or it would explain away agreement that is owed to the class.
 _MIN_SHARED_INFORMATION = 0.1
-# Fitting starts from the rows that win by any lead, and from those that win by more than one voter's.
-_STARTING_LEADS = (0, 1.01)
+# What a vote is believed to be worth before anything is fitted: it is right about 19 times in 20.
+_VOTE_LOG_ODDS = 3.0
 
 
 def _redundancy(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -68,22 +68,15 @@ class LabelModel:
         known = ~np.isnan(labels)
         boost = np.clip(counts[~known].sum() / max(counts[known].sum(), 1), 1, _MAX_LABEL_BOOST)
         counts = np.where(known, boost * counts, counts)
-
-        def climb(start: np.ndarray) -> LabelModel:
-            posterior = np.where(known, labels, start)
-            for _ in range(_MAX_ITERATIONS):
-                model = cls._from_posterior(votes, counts, posterior, says_positive)
-                previous, posterior = posterior, np.where(known, labels, model.posterior(votes))
-                if np.allclose(previous, posterior, atol=1e-4):
-                    break
-            return model
-
-        def likelihood(model: LabelModel) -> float:
-            negative, positive = model._log_chances(votes)
-            return counts @ np.where(known, np.where(labels == 1, positive, negative), np.logaddexp(negative, positive))
-
+        # The start is a soft majority vote. From a hard one, a group of copycats would become the class itself.
         margin = votes @ (np.where(says_positive, 1, -1) / _redundancy(votes, counts))
-        return max((climb(margin > lead) for lead in _STARTING_LEADS), key=likelihood)
+        posterior = np.where(known, labels, sigmoid(_VOTE_LOG_ODDS * margin))
+        for _ in range(_MAX_ITERATIONS):
+            model = cls._from_posterior(votes, counts, posterior, says_positive)
+            previous, posterior = posterior, np.where(known, labels, model.posterior(votes))
+            if np.allclose(previous, posterior, atol=1e-4):
+                break
+        return model
 
     @property
     def _single(self) -> np.ndarray:
@@ -107,8 +100,15 @@ class LabelModel:
         apart = np.einsum("yia,yjb,y->yiajb", single, single, 1 / single[:, 0].sum(axis=1))
         return (self.joint * np.log(self.joint / apart)).sum(axis=(0, 2, 4))
 
-    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
-        states, single, dependence = votes.astype(np.uint8), self._single, self.dependence
+    def _rivals(self) -> np.ndarray:
+        """Opposed voters that seldom vote together. That is for the class to explain, so they are never linked."""
+        together = self.joint[:, :, 1, :, 1].sum(axis=0)
+        avoid_each_other = together < np.outer(together.diagonal(), together.diagonal())
+        return avoid_each_other & (self.says_positive[:, None] != self.says_positive)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of the positive class for each row of votes."""
+        states, single, dependence = votes.astype(np.uint8), self._single, self.dependence * ~self._rivals()
         log_chances = np.log(single[:, 0, states[:, 0]])
         for voter, parent in list(enumerate(_spanning_tree(dependence)))[1:]:
             if dependence[voter, parent] < _MIN_SHARED_INFORMATION * dependence.diagonal()[[voter, parent]].min():
@@ -116,9 +116,4 @@ class LabelModel:
             else:
                 given_parent = self.joint[:, voter, :, parent] / single[:, parent, None]
                 log_chances += np.log(given_parent[:, states[:, voter], states[:, parent]])
-        return log_chances
-
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of the positive class for each row of votes."""
-        negative, positive = self._log_chances(votes)
-        return sigmoid(positive - negative)
+        return sigmoid(log_chances[1] - log_chances[0])

@@ -30,8 +30,8 @@ PATTERNS = {
 }
 
 # Voters on the hits of all lexicons together, likewise.
-_TALLIES = {"repeated_hits": True, "varied_hits": True, "stray_hits": False, "no_hits": False}
-# A lexicon votes from one hit in so many words, and hits count as dense from one in so many.
+_TALLIES = {"repeated_hits": True, "dense_hits": True, "varied_hits": True, "stray_hits": False, "no_hits": False}
+# Hits are worth a vote from one in so many words, and count as dense from one in so many.
 _VOTING_WORDS = 500
 _DENSE_WORDS = 100
 
@@ -43,7 +43,7 @@ _CANDIDATE_TERMS = 2000
 
 @dataclass(frozen=True)
 class Voters:
-    """A voter for each lexicon, for each of ``PATTERNS`` and for four ways to tally all lexicons' hits."""
+    """A voter for each lexicon, for each of ``PATTERNS`` and for five ways to tally all lexicons' hits."""
 
     lexicons: Mapping[str, Sequence[str]]
 
@@ -76,8 +76,8 @@ class Voters:
 
         by_lexicon = (hits > 0) & (hits * _VOTING_WORDS >= terms.n_words[:, None])
         by_pattern = [pc.match_substring_regex(terms.lowered, pattern) for pattern, _ in PATTERNS.values()]
-        repeated = (total > 1) & (total * _DENSE_WORDS >= terms.n_words)
-        by_tally = [repeated, by_lexicon.sum(axis=1) > 1, (total > 0) & ~repeated, total == 0]
+        repeated, dense = ((total > 1) & (total * words >= terms.n_words) for words in (_VOTING_WORDS, _DENSE_WORDS))
+        by_tally = [repeated, dense, by_lexicon.sum(axis=1) > 1, (total > 0) & ~repeated, total == 0]
         return np.column_stack([by_lexicon, *map(np.asarray, by_pattern), *by_tally]), total
 
 
