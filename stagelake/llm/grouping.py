@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.llm.texts import document_id, text_hash, whole_text
-from stagelake.operators.joins import broadcast_if_small, join_null_safe, join_strategy
+from stagelake.operators.joins import join_strategy, split_by_bloom_filter, split_by_keys
 from stagelake.sources.scratch import materialize
 
 LOOKUP_BROADCAST_BYTES = 16 << 20
@@ -21,10 +21,13 @@ def join_lookup(
     """Join rows, any share of which may have the same ``key``, to a stored table with one row per key.
 
     A table that measures small is broadcast. Otherwise the ``spread`` columns salt each key over all
-    shuffle partitions, and a row of the table is copied only to the salts that its key really has.
+    shuffle partitions, and a row of the table is copied only to the salts that its key really has. An
+    inner join also drops most rows without a partner before it shuffles.
     """
     if join_strategy(lookup, LOOKUP_BROADCAST_BYTES) == "broadcast":
         return rows.join(F.broadcast(lookup), key, how)
+    if how == "inner":
+        rows, _ = split_by_bloom_filter(rows, lookup.select(key))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup.hint("merge"), key)
@@ -32,10 +35,13 @@ def join_lookup(
 
 
 def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
-    """At most ``size`` rows to fit a model on. A hash of ``key`` picks them, so a rerun picks the same."""
-    total = rows.count()
+    """At most ``size`` rows to fit a model on, one for each value of ``key`` that a hash picks.
+
+    So a rerun picks the same rows, and a much copied one cannot crowd the others out.
+    """
     rank = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 53)) / (1 << 53)
-    drawn = materialize(rows.withColumn("_rank", rank).where(F.col("_rank") * total < size))
+    picked = rows.where(rank * rows.count() < size).groupBy(rank.alias("_rank"))
+    drawn = materialize(picked.agg(F.min(F.struct(*rows.columns)).alias("row")).select("_rank", "row.*"))
     surplus = drawn.select("_rank").orderBy("_rank").offset(size).first()
     return drawn.where(F.col("_rank") < (surplus[0] if surplus else 1)).drop("_rank")
 
@@ -52,13 +58,15 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     All columns pass through, as do rows without a verdict. Of kept rows that repeat both id and text, one
     stays. Only the verdicts that remove something take part in the join.
     """
-    identity = ["doc_id", "text_hash"]
-    counted = verdicts.groupBy(*identity).agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
-    removals = materialize(counted.where("NOT kept OR repeats > 1").drop("repeats"))
-    wrapped = docs.select(document_id(), text_hash(), F.struct("*").alias("row"))
-    kept = join_null_safe(wrapped, broadcast_if_small(removals, LOOKUP_BROADCAST_BYTES), identity, "left_anti")
-    repeated = removals.where("kept")
+    # As elements of an array, null ids are equal.
+    counted = verdicts.groupBy(F.array("doc_id", "text_hash").alias("identity")).agg(
+        F.max("kept").alias("kept"), F.count("*").alias("repeats")
+    )
+    removals = materialize(counted.where("NOT kept OR repeats > 1"))
+    wrapped = docs.select(F.array(document_id(), text_hash()).alias("identity"), F.struct("*").alias("row"))
+    _, kept = split_by_keys(wrapped, removals.select("identity"), LOOKUP_BROADCAST_BYTES)
+    repeated = removals.where("kept").select("identity")
     if not repeated.isEmpty():
-        repeats = join_null_safe(wrapped, repeated, identity, "left_semi")
-        kept = kept.unionByName(repeats.groupBy(*identity).agg(F.min_by("row", F.to_json("row")).alias("row")))
+        repeats, _ = split_by_keys(wrapped, repeated, LOOKUP_BROADCAST_BYTES)
+        kept = kept.union(repeats.groupBy("identity").agg(F.min_by("row", F.to_json("row"))))
     return kept.select("row.*")

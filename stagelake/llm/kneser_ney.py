@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stagelake.llm.arrays import HASH_BASE, factorize, find_sorted, run_sums
 from stagelake.llm.grouping import join_lookup
 from stagelake.llm.texts import code_points, map_blocks, map_characters, whole_text
+from stagelake.operators.joins import broadcast_if_small
 from stagelake.sources.scratch import materialize
 
 # Models with up to this many grams are broadcast, as sorted arrays of at most 32 bytes per gram.
@@ -136,10 +137,10 @@ class CharacterModels:
         levels = materialize(grams.groupBy("lang", "length").agg(discount, F.count("*").alias("size")))
         sizes = levels.select("lang", "size").collect()
 
-        # A context has at most one row per character, and the discounts one per language and length.
+        # A context has at most one row per character.
         context = Window.partitionBy("lang", F.expr("substring(gram, 2)"))
         total, continuations = F.sum("n").over(context), F.count("*").over(context)
-        entries = grams.join(F.broadcast(levels), ["lang", "length"]).select(
+        entries = grams.join(broadcast_if_small(levels), ["lang", "length"]).select(
             "lang",
             "gram",
             ((F.col("n") - F.col("discount")) / total).alias("mass"),

@@ -92,10 +92,6 @@ class ToxicityModel:
         return docs.where(self.score() < threshold)
 
 
-def _once_per_text(examples: DataFrame) -> DataFrame:
-    return materialize(examples.groupBy("text").agg(F.max("target").alias("target")))
-
-
 def train_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -116,7 +112,7 @@ def train_model(
     texts = docs.select(document_id(), whole_text())
 
     examples = texts.join(F.broadcast(bounded_sample(known, sample_rows, F.col("doc_id"))), "doc_id")
-    mined = mine_lexicons(_once_per_text(examples.withColumnRenamed("label", "target")))
+    mined = mine_lexicons(materialize(examples.groupBy("text").agg(F.max("label").alias("target"))))
     seeds = {name: terms.split() for name, terms in SEED_LEXICONS.items()} if lexicons is None else lexicons
     voters = Voters({**seeds, **mined})
     label_model = _fit_label_model(texts, known, voters)
@@ -128,8 +124,8 @@ def train_model(
 
     drawn = join_lookup(bounded_sample(texts, sample_rows, F.col("text")), known, "doc_id", spread=["text"])
     describe = text_function(described, "summary array<double>, posterior double")
-    distinct = _once_per_text(drawn.withColumnRenamed("label", "target")).withColumn("seen", describe("text"))
-    sample = materialize(distinct.selectExpr("text", "coalesce(target, seen.posterior) AS target", "seen.summary"))
+    polled = drawn.withColumn("seen", describe("text"))
+    sample = materialize(polled.selectExpr("text", "coalesce(label, seen.posterior) AS target", "seen.summary"))
 
     vocabulary = associated_terms(sample.drop("summary"), _VOCABULARY_TERMS, min_precision=0.6)
     rows, weights = collect_weights(sample, vocabulary)
