@@ -91,7 +91,8 @@ class PiiTagger:
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span in ``text`` with its kind, as in ``[EMAIL]``. Overlapping spans become the first's.
 
-        Every row and every other column stays as it is, and so does a null text or one without spans.
+        A changed text's ``n_chars`` is counted anew if the table has that column. All else stays as it is,
+        including null texts and repeated rows.
         """
 
         def changed(block: pa.Array) -> pa.Array:
@@ -100,7 +101,9 @@ class PiiTagger:
             redacted = [_redacted(text, spans) if spans else None for text, spans in zip(texts, found)]
             return pa.array(redacted, pa.string())
 
-        return docs.withColumn("text", F.coalesce(text_function(changed, "string")("text"), "text"))
+        new_text = text_function(changed, "string")("text")
+        updates = {"text": new_text, "n_chars": F.length(new_text)}
+        return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items() if name in docs.columns})
 
 
 def train_tagger(annotated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PiiTagger:
