@@ -7,7 +7,6 @@ tokenized and packed. Every stage is stored as Parquet, and the next one reads a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stagelake.llm import exact_dedup, queries, simhash
 from stagelake.llm.pii import bootstrap_tagger
@@ -30,11 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with placeholders, and count the characters anew. Every row stays."""
-    redacted = bootstrap_tagger(docs).redact(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace personal data with placeholders. Every row stays, and one without any is left as it is."""
+    return bootstrap_tagger(docs).redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
