@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -139,21 +139,22 @@ class _LibraryEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._loaded: Tokenizer | None = None
 
-    @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        if self._loaded is None:
+            # Spark already gives every core a task.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
             strings = chunks.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist()
-            ids = [result.ids for result in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids = [result.ids for result in self._tokenizer().encode_batch_fast(strings, add_special_tokens=False)]
             encoded.append(pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(encoded)
 
