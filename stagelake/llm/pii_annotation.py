@@ -71,18 +71,22 @@ def _invent(kind: str, chance: random.Random) -> tuple[str, list[str]]:
 def _insertions(chance: random.Random) -> list[list[tuple[str, str | None]]]:
     """The mentions of one value, each as pieces of text with their kind."""
     if chance.random() < 0.03:
-        # A card number beside another number, which the pattern would take for one that is too long.
+        # Two numbers side by side, which the patterns would take for one that is too long.
         stem = _number(chance, "#" * 15)
         card = next(stem + digit for digit in string.digits if is_card_number(stem + digit))
+        if chance.random() < 0.4:
+            return [[(_number(chance, "+# (###) ###-####", "+## ### #######"), "phone"), (" ", None), (card, "card")]]
         return [[(card, "card"), (" ", None), (_number(chance, "#####", "#" * 13), None)][:: chance.choice([1, -1])]]
     if chance.random() < 0.08:
         # Words with capitals that name nobody: a heading, or one word over and over.
         word, count = _word(chance) + chance.choice(["", "", ",", "."]), chance.randint(4, 12)
         words = " ".join(chance.choice([[word] * count, [_word(chance) for _ in range(count)]]))
         return [[(chance.choice([words, words, words.upper()]), None)]]
-    (kind,) = chance.choices(list(_INTRODUCTIONS), weights=[9, 4, 3, 2, 1])
+    (kind,) = chance.choices(list(_INTRODUCTIONS), weights=[9, 4, 3, 2, 3])
     value, forms = _invent(kind, chance)
-    label = kind if kind == "email" or chance.random() < 0.6 else None
+    label = kind if chance.random() < (0.3 if kind == "email" else 0.6) else None
+    if kind == "email" and not label:
+        value = value.partition("@")[0]
     before, after = chance.choice((_INTRODUCTIONS[kind] if label else _HARMLESS).split("|")).split("{}")
     repeats = [[(chance.choice(forms), label)] for _ in range(chance.choice([0, 0, 1, 1, 2, 4]))]
     return [[(before, None), (value, label), (after, None)], *repeats]

@@ -89,6 +89,12 @@ def f1_on_unseen_texts(tagger):
     return 2 * len(expected & found) / (len(expected) + len(found))
 
 
+def test_a_dotted_word_is_personal_only_beside_the_address_that_it_begins(tagger):
+    mention = f"{prose(3)} then rosa.lind answered"
+    assert added(tagger, f"from rosa.lind@mail.example and {mention}") == [("email", "rosa.lind")]
+    assert added(tagger, mention) == []
+
+
 def test_spans_count_code_points_and_redaction_merges_overlaps(spark, tagger):
     text = "🙂 é jo@mail.example and +1 10.20.30.40 555, password: x7Kq92LmPz and so on"
     docs = documents(spark, [(1, text)])
