@@ -78,7 +78,7 @@ def associated_terms(examples: DataFrame, limit: int, min_precision: float) -> l
         marked = weight * block["target"].to_numpy()[text]
         return [vocabulary, *(np.bincount(term, values, len(vocabulary)) for values in (marked, weight))]
 
-    tallies = map_blocks(examples, tally, "term string, marked double, total double", block_bytes=4 << 20)
+    tallies = map_blocks(examples, tally, "term string, marked double, total double", block_bytes=2 << 20)
     sums = tallies.groupBy("term").agg(F.sum("marked").alias("marked"), F.sum("total").alias("total"))
     precision = F.col("marked") / (F.col("total") + 1)
     merit = F.round(F.col("marked") * precision**3, 6)

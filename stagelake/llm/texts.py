@@ -36,6 +36,12 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(whole_text(text)).alias("text_hash")
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle Python workers, and each would hold on to its highest use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(values: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Cut an array into even blocks of about ``block_bytes`` or less. A value is never cut."""
     _, bounds = unpack(values)
@@ -48,7 +54,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Ca
     """Make a column function of ``compute``, which gives one value for each text of a block."""
 
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, BLOCK_BYTES)])
+        results = pa.concat_arrays([compute(texts[block]) for block in blocks(texts, BLOCK_BYTES)])
+        release_memory()
+        return results
 
     function = F.arrow_udf(over_blocks, data_type)
     return lambda text: function(whole_text(text))
@@ -69,6 +77,8 @@ def map_blocks(
         for batch in batches:
             for block in blocks(batch[sized_by], block_bytes):
                 yield pa.record_batch(list(compute(batch[block])), schema=arrow_schema)
+            del batch
+            release_memory()
 
     return rows.mapInArrow(over_blocks, schema)
 

@@ -38,7 +38,7 @@ from stagelake.llm.arrays import (
     pack,
     unpack,
 )
-from stagelake.llm.texts import BLOCK_BYTES, blocks, document_id, map_blocks, whole_text
+from stagelake.llm.texts import BLOCK_BYTES, blocks, document_id, map_blocks, release_memory, whole_text
 from stagelake.operators.partitioning import task_count
 from stagelake.sources.scratch import materialize
 
@@ -197,6 +197,8 @@ class CorpusEncoder:
             for block in blocks(batch["text"], self.block_bytes):
                 ids = pc.binary_join_element_wise(self.encode_block(batch["text"][block]), ending, b"")
                 yield pa.record_batch([batch["doc_id"][block], ids], ["doc_id", "ids"])
+            del batch
+            release_memory()
 
     def encode(self, docs: DataFrame, end_id: int | None = None) -> DataFrame:
         """``doc_id`` and binary ``ids`` for every row, in the same order, with ``end_id`` after each text."""
