@@ -18,8 +18,8 @@ from stagelake.plans.extract import current_outcomes, landed_files
 from stagelake.sources.csv_files import CsvFiles, scan_csv
 from stagelake.sources.files import list_files
 from stagelake.sources.locations import child, exists, folder_names, literal, require_apart
-from stagelake.sources.results import report_findings
-from stagelake.sources.tables import write_parquet
+from stagelake.sources.results import log_findings, report_findings
+from stagelake.sources.tables import replace_parquet
 
 
 def dataset_of(raw_file_name: str) -> str:
@@ -42,6 +42,7 @@ def _read_by_name(spark: SparkSession, raw_file_name: str, source: str, csv_opti
     if lists := [found for folder in folders if (found := current_outcomes(spark, folder))]:
         files = landed_files(reduce(DataFrame.union, lists).where(F.col("file_name") == raw_file_name), source)
         if names := files.columns():
+            log_findings(files.refused(), f"some files named {raw_file_name} cannot be read")
             return replace(files, visible_only=True).table(names)
     pattern = literal(raw_file_name)
     if list_files(spark, source, pattern).isEmpty():
@@ -73,7 +74,7 @@ def build_silver(
         rows = scan_csv(spark, location, **csv_options)
     else:
         rows = _read_by_name(spark, raw_file_name, source, csv_options)
-    return write_parquet(clean(rows, rules), folder, num_files)
+    return replace_parquet(clean(rows, rules), folder, num_files)
 
 
 def quarantine_bad_rows(
@@ -91,7 +92,7 @@ def quarantine_bad_rows(
     require_apart(raw_rows.sparkSession, silver, quarantine)
     rows = normalize_names(raw_rows)
     judged = rows.withColumn("bad_columns", bad_columns(rows.columns, rules, required))
-    set_aside = write_parquet(judged.where("bad_columns != ''"), quarantine)
+    set_aside = replace_parquet(judged.where("bad_columns != ''"), quarantine)
     # A filter before the grouping would convert each value twice: once to check it, once to keep it.
     sound = (
         enforce_types(judged, rules)
@@ -100,7 +101,7 @@ def quarantine_bad_rows(
         .where("_is_sound")
         .drop("_is_sound")
     )
-    return write_parquet(sound, silver), set_aside
+    return replace_parquet(sound, silver), set_aside
 
 
 @dataclass(frozen=True)
@@ -127,7 +128,7 @@ def clean_datasets(
 
     def clean_one(summary: Row, own_files: CsvFiles) -> CleanedDataset:
         location = child(silver, summary.folder)
-        table = write_parquet(clean(own_files.table(summary.columns), rules), location)
+        table = replace_parquet(clean(own_files.table(summary.columns), rules), location)
         return CleanedDataset(summary.dataset, summary.file_count, summary.row_count, location, table)
 
     files_of_each = files.by_dataset([summary.dataset for summary in datasets])

@@ -21,7 +21,7 @@ from stagelake.plans.lake import Lake
 from stagelake.plans.silver import build_silver, dataset_of
 from stagelake.sources.catalog import table_name
 from stagelake.sources.results import report_findings
-from stagelake.sources.tables import scan_parquet_or_empty, write_parquet, write_partitioned
+from stagelake.sources.tables import replace_parquet, scan_parquet_or_empty, write_partitioned
 from stagelake.sources.web import LIVE_WEB, Web
 
 log = logging.getLogger(__name__)
@@ -125,7 +125,7 @@ def run_workflow(
 
         with _stage("silver"):
             rows = replace(files, visible_only=True).table(names)
-            silver = write_parquet(clean(rows, rules), lake.folder("silver", dataset))
+            silver = replace_parquet(clean(rows, rules), lake.folder("silver", dataset))
         register("silver", lambda: lake.register("silver", dataset, silver.schema))
 
         with _stage("gold"):

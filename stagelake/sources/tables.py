@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Literal
 
 import pyarrow as pa
@@ -95,6 +96,19 @@ def write_parquet(rows: DataFrame, location: str, num_files: int | None = None)
     return scan_parquet(rows.sparkSession, location, rows.schema)
 
 
+@contextmanager
+def _computed_first(rows: DataFrame, is_needed: bool) -> Iterator[DataFrame]:
+    """The rows, stored for the time of the block if a failure to compute them must not cost an earlier table."""
+    with scratch_scope(rows.sparkSession) if is_needed else nullcontext():
+        yield materialize(rows) if is_needed else rows
+
+
+def replace_parquet(rows: DataFrame, location: str, num_files: int | None = None) -> DataFrame:
+    """Like ``write_parquet``, but an earlier table stays until all its successor's rows have been computed."""
+    with _computed_first(rows, exists(rows.sparkSession, location)) as ready:
+        return write_parquet(ready, location, num_files)
+
+
 def _checked(name: str) -> Column:
     """A partition column that fails the job, naming the value, where a folder could not hold it."""
     complaint = F.concat(F.lit(f"no folder can be named after this {name}: "), column(name))
@@ -102,8 +116,10 @@ def _checked(name: str) -> Column:
 
 
 def _refills_every_folder(rows: DataFrame, location: str, by: Sequence[str]) -> bool:
-    """Tell whether each data file in ``location`` lies in a partition for which there are new rows."""
+    """Tell whether all that ``location`` holds lies in partitions for which there are new rows."""
     spark = rows.sparkSession
+    if not by or any(not name.startswith(f"{by[0]}=") for name in folder_names(spark, location)):
+        return False
     inside = F.substr(parent_folder("path"), F.lit(len(qualified(spark, location)) + 2))
     folders = list_files(spark, location).select(F.split(inside, "/").alias("levels")).distinct()
 
@@ -129,14 +145,11 @@ def write_partitioned(
     write. Neither that nor a failure to compute the rows harms an earlier table: Spark swaps its folders only
     when their successors are complete, and if folders must vanish, the rows are stored elsewhere first.
     """
-    spark = rows.sparkSession
-    output = rows.withColumns({name: _checked(name) for name in by})
-    with scratch_scope(spark):
-        if replace == "table" and exists(spark, location):
-            if by and _refills_every_folder(output, location, by):
-                replace = "partitions"
-            else:
-                output = materialize(output)
+    checked = rows.withColumns({name: _checked(name) for name in by})
+    clears_table = replace == "table" and exists(rows.sparkSession, location)
+    if clears_table and _refills_every_folder(checked, location, by):
+        replace, clears_table = "partitions", False
+    with _computed_first(checked, clears_table) as output:
         (
             (output.hint("rebalance", *map(column, by)) if by else output)
             .write.partitionBy(*by)

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,16 @@ def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, g
     assert upsert(spark, lake, update(2, 6, country="Calm")) == bag([("1", "Calm", 2, None), *UNTOUCHED])
 
 
+def test_a_stopped_merge_is_not_finished_on_a_table_that_has_since_been_replaced(spark, lake, gold, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(rewrites, "write_partitioned", Mock(side_effect=OSError("made-up outage")))
+        upsert(spark, lake, update(1, 5, country="New"))
+    countries = ["d'Old", None, "Calm"]
+    rows = cleaned(spark, *(sale(order_id="9", country=country) for country in countries))
+    write_partitioned(rows.withColumn("note", F.lit("x")), gold, ["country"])
+    assert upsert(spark, lake) == bag(("9", country, None, "x") for country in countries)
+
+
 @pytest.mark.parametrize("by", [[], ["region"], ["country", "region"]])
 def test_a_table_with_other_folders_is_refused_untouched(spark, lake, by):
     write_partitioned(cleaned(spark, sale()), lake.gold, by)

@@ -97,6 +97,11 @@ def test_a_stage_that_fails_while_writing_starts_nothing_and_a_restart_completes
     run(spark, lake, dict.fromkeys(EXPORTS), resume=True)
     assert row_counts(spark, lake) == {"raw": 5, "silver": 4, "gold": 4}
 
+    before = data_files(lake.silver)
+    with pytest.raises(workflow.StageFailed, match="silver"):
+        run(spark, lake, rules={"country": fail_on_a_row})
+    assert data_files(lake.silver) == before
+
 
 def test_an_outage_keeps_the_earlier_tables_but_leaves_a_new_lake_empty(spark, lake):
     outage = dict.fromkeys(EXPORTS)
