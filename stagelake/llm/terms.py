@@ -1,6 +1,6 @@
 """Words and word stems of texts, and the search for those that go with a label.
 
-A term is a lower-cased word, or the first letters of one followed by ``*``, which stands for all its forms.
+A term is a lower-cased word, or its first four to seven letters and ``*``, which stands for any ending.
 """
 
 from __future__ import annotations

@@ -54,9 +54,10 @@ def _archive_content(
 ) -> Iterator[bytes]:
     compressor, size = Codec(dictionary).compressor(), 0
     yield dictionary_frame(dictionary)
-    for summary["n_records"], page in enumerate(pages, 1):
+    for count, page in enumerate(pages, 1):
         frame = compressor.compress(_page_record(page, date))
         yield frame
+        summary["n_records"] = count
         if (size := size + len(frame)) >= archive_bytes:
             return
 
