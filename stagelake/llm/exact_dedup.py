@@ -45,7 +45,8 @@ def _normalized() -> Column:
 def _keyed(docs: DataFrame) -> DataFrame:
     """Rows as the index holds them. The filters' ``key`` is the first 60 bits of the digest."""
     digest = text_function(_digests, "string")("text").alias("text_sha256")
-    key = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("bigint")
+    # If the key could be null, a join would add a filter on it, and hash every text once more for that.
+    key = F.coalesce(F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("bigint"), F.lit(0))
     digested = docs.select(document_id(), text_hash(), digest, whole_text())
     return digested.withColumns({"key": key, "bucket": (key % _CONTENT_BUCKETS).cast("int")})
 
