@@ -122,6 +122,14 @@ def _consistency(share: float, dimensions: int) -> float:
     return share / chi_square_share(chi_square_quantile(share, dimensions), dimensions + 2)
 
 
+def _starting_rows(vectors: DataFrame) -> DataFrame:
+    """A few numbered rows of each cohort. They are drawn by a hash where they lie, so hardly more are shuffled."""
+    rank = F.xxhash64("vector")
+    sizes = materialize(vectors.groupBy("cohort").agg(F.approx_count_distinct(rank).alias("size")))
+    drawn = join_lookup(vectors, sizes, "cohort", spread=["vector"]).where(F.pmod(rank, "size") < _START_ROWS)
+    return top_n_per_group(drawn, ["cohort"], [rank], _START_ROWS)
+
+
 def fit_robust_covariances(
     vectors: DataFrame,
     resolution: Sequence[float],
@@ -151,7 +159,7 @@ def fit_robust_covariances(
     sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(len(terms))))
     shell = F.floor(_SHELLS_PER_LOG_UNIT * F.log1p(squared_distance("raw", dimensions))).alias("shell")
 
-    sample = top_n_per_group(vectors, ["cohort"], [F.xxhash64("vector")], _START_ROWS)
+    sample = _starting_rows(vectors)
     moving = materialize(sample.groupBy("cohort").applyInArrow(lambda rows: estimator.start(rows), _FIT_SCHEMA))
     fits = moving.limit(0)
     for _ in range(max_steps):
