@@ -19,7 +19,7 @@ _FEATURES = {
     "asin(sqrt(n_capitals / (word_chars + 1)))": 0.06,
     "asin(sqrt(n_digits / (word_chars + 1)))": 0.12,
     "asin(sqrt(n_stops / (word_chars + 1)))": 0.04,
-    "asin(sqrt(n_repeat_words / (n_words + 1)))": 0.1,
+    "asin(sqrt(n_repeat_words / (n_words + 1)))": 0.13,
     "asin(sqrt(n_dup_lines / (n_lines + 5)))": 0.12,
 }
 
