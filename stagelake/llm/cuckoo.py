@@ -7,7 +7,7 @@ import numpy as np
 from stagelake.llm.arrays import mix
 
 _SLOTS_PER_BUCKET = 4
-_MAX_KICKS = 500
+_MAX_KICKS = 100
 _FIRST_BUCKETS = 64
 _KEYS_PER_STEP = 1024
 
@@ -42,6 +42,8 @@ class CuckooFilter:
 
     def insert(self, keys: np.ndarray) -> bool:
         """Insert keys. False means overflow: tags have been lost, and the filter must be built anew."""
+        if len(keys) > self.slots.size:
+            return False
         buckets, tags = self._locate(keys)
         chance = np.random.default_rng(0)
         for _ in range(_MAX_KICKS):
