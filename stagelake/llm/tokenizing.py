@@ -22,6 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,7 +48,9 @@ SHARED_CHUNK_BYTES = 10 << 20
 
 # Large blocks repeat fewer chunks, and so send fewer rows into the count.
 _COUNTING_BLOCK_BYTES = 32 << 20
-_CHUNKS_PER_CALL = 2000
+# A block looks each of its chunks up once, so a larger one needs fewer lookups per byte.
+_ENCODING_BLOCK_BYTES = 4 << 20
+_CHUNKS_PER_CALL = 256
 
 _LETTERS = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _PUNCTUATION = byte_set(b".,;:!?#$%&*")
@@ -134,29 +137,16 @@ def _respects_chunks(config: dict) -> bool:
     )
 
 
-class _LibraryEncoder:
-    """Encodes with the ``tokenizers`` library. It carries the file's text, so executors need no copy."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._loaded: Tokenizer | None = None
-
-    def _tokenizer(self) -> Tokenizer:
-        if self._loaded is None:
-            # Spark already gives every core a task.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
-
-    def __call__(self, chunks: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.binary())]
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            strings = chunks.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist()
-            ids = [result.ids for result in self._tokenizer().encode_batch_fast(strings, add_special_tokens=False)]
-            encoded.append(pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(encoded)
+def _library_ids(chunks: pa.Array, tokenizer: Broadcast[Tokenizer]) -> pa.Array:
+    """Encode with the ``tokenizers`` library. A worker loads the broadcast once for all its tasks."""
+    # Spark already gives every core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoded = [pa.array([], pa.binary())]
+    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+        strings = chunks.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist()
+        ids = [result.ids for result in tokenizer.value.encode_batch_fast(strings, add_special_tokens=False)]
+        encoded.append(pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))))
+    return pa.concat_arrays(encoded)
 
 
 def _widespread_chunks(docs: DataFrame, limit_bytes: int) -> DataFrame:
@@ -182,6 +172,16 @@ def _hashes(chunks: pa.Array) -> np.ndarray:
     return SpanHasher(data)(bounds[:-1], bounds[1:]).astype(np.int64)
 
 
+def _places(shared_hashes: pa.Array, chunks: pa.Array) -> pa.Array:
+    """Where each chunk's hash is among the sorted shared ones, or null."""
+    hashes = _hashes(chunks)
+    # Keys in ascending order walk through the table once, instead of missing the processor's cache at each step.
+    order = np.argsort(hashes)
+    found = np.empty_like(order)
+    found[order] = find_sorted(shared_hashes.to_numpy(), hashes[order])
+    return pa.array(found, mask=found == len(shared_hashes))
+
+
 @dataclass(frozen=True)
 class CorpusEncoder:
     """Encodes blocks of texts. It is fastest on the corpus it was prepared for, and right on any."""
@@ -223,23 +223,27 @@ def prepare_encoder(
         shared_hashes, shared_chunks, shared_ids = shared.value
         occurrences, bounds = split_chunks(texts)
         codes, distinct = factorize(occurrences)
-        found = find_sorted(shared_hashes.to_numpy(), _hashes(distinct))
-        places = pa.array(found, mask=found == len(shared_hashes))
+        places = _places(shared_hashes, distinct)
         missing = pc.not_equal(shared_chunks.take(places), distinct).fill_null(True)
         known = shared_ids.take(places).cast(pa.binary())
         ids = pc.replace_with_mask(known, missing, encode_chunks(distinct.filter(missing)))
         return join_runs(ids.take(codes), bounds)
 
-    return CorpusEncoder(encode_block, vocabulary_size)
+    return CorpusEncoder(encode_block, vocabulary_size, _ENCODING_BLOCK_BYTES)
 
 
 def library_encoder(docs: DataFrame, path: Path | str, shared_bytes: int = SHARED_CHUNK_BYTES) -> CorpusEncoder:
     """Encode as the ``tokenizers`` library does with this file and ``add_special_tokens=False``.
 
-    A tokenizer whose tokens might cross the ends of chunks is given whole texts instead.
+    Executors need no copy of the file. A tokenizer whose tokens might cross the ends of chunks is given whole
+    texts instead.
     """
     definition = Path(path).read_text("utf-8")
-    size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    size = max(tokenizer.get_vocab().values()) + 1
+    encode = partial(_library_ids, tokenizer=docs.sparkSession.sparkContext.broadcast(tokenizer))
     if _respects_chunks(json.loads(definition)):
-        return prepare_encoder(docs, _LibraryEncoder(definition), size, shared_bytes)
-    return CorpusEncoder(_LibraryEncoder(definition), size)
+        return prepare_encoder(docs, encode, size, shared_bytes)
+    return CorpusEncoder(encode, size)
