@@ -26,7 +26,8 @@ PACK_BYTES = 128 << 20
 _MIN_MEMBER_BYTES = 64 << 10
 
 
-def _read_directory(archive: FileRow, pack_bytes: int) -> Iterator[FileRow]:
+def read_directory(archive: FileRow, pack_bytes: int) -> Iterator[FileRow]:
+    """Yield, inside a task, the rows that ``list_members`` adds for one archive."""
     try:
         with open_file(archive) as stream, zipfile.ZipFile(stream) as opened:
             entries = opened.infolist()
@@ -50,7 +51,7 @@ def list_members(archives: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame
     without a member; an unreadable one has an ``error``.
     """
     entry = "position int, member string, size_bytes bigint, pack bigint, error string"
-    return map_files(archives, partial(_read_directory, pack_bytes=pack_bytes), entry)
+    return map_files(archives, partial(read_directory, pack_bytes=pack_bytes), entry)
 
 
 def select_members(members: DataFrame, suffix: str = ".csv", nested: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelake.operators.partitioning import spread_by
+from stagelake.sources.archives import PACK_BYTES, read_directory
 from stagelake.sources.file_io import DAMAGE, FileRow, chunks, open_file
 from stagelake.sources.files import map_files
 
@@ -114,7 +116,17 @@ def _inspect_content(open_content: Callable[[], BinaryIO], is_compressed: bool)
         yield {"kind": "damaged"}
 
 
-def _inspect_members(stream: BinaryIO) -> Iterator[FileRow]:
+def _packs(file: FileRow, pack_bytes: int) -> Iterator[FileRow]:
+    """Divide a ZIP into ranges of members. Any other file, or a ZIP that lists none, is one open range."""
+    with open_file(file) as stream:
+        is_zip = _marked(stream, COMPRESSION_MARKS) == "zip"
+    members = read_directory(file, pack_bytes) if is_zip else [{}]
+    for pack, neighbours in groupby(members, lambda member: member.get("pack")):
+        positions = [member.get("position") for member in neighbours]
+        yield {} if pack is None else {"_start": positions[0] - 1, "_end": positions[-1]}
+
+
+def _inspect_members(stream: BinaryIO, pack: slice) -> Iterator[FileRow]:
     try:
         archive = zipfile.ZipFile(stream)
     except DAMAGE:
@@ -122,7 +134,7 @@ def _inspect_members(stream: BinaryIO) -> Iterator[FileRow]:
         return
     if all(entry.is_dir() for entry in archive.infolist()):
         yield {"kind": "empty"}
-    for position, entry in enumerate(archive.infolist(), start=1):
+    for position, entry in enumerate(archive.infolist()[pack], start=pack.start + 1):
         if not entry.is_dir():
             for finding in _inspect_content(partial(archive.open, entry), is_compressed=True):
                 yield {"position": position, "member": entry.filename, **finding}
@@ -132,7 +144,7 @@ def _inspect(file: FileRow) -> Iterator[FileRow]:
     with io.BufferedReader(open_file(file)) as stream:
         compression = _marked(stream, COMPRESSION_MARKS)
         if compression == "zip":
-            findings = _inspect_members(stream)
+            findings = _inspect_members(stream, slice(file.get("_start") or 0, file.get("_end")))
         else:
             findings = _inspect_content(partial(_unwrap, stream, compression), compression is not None)
         for finding in findings:
@@ -188,16 +200,20 @@ def _file_format() -> Column:
     return F.coalesce("kind", text_format)
 
 
-def detect_formats(files: DataFrame) -> DataFrame:
+def detect_formats(files: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Classify each file of a file table. The other columns, which include ``file_id``, must identify it.
 
     Adds ``format`` (csv, json, html, xml, text, parquet, orc, avro, binary, empty or damaged) and
     ``compression``; for text the ``encoding`` and ``line_count``; and for csv the ``delimiter``,
     ``column_count`` and ``has_header``. Compressed files are classified by what they hold; a ZIP gives
-    one row per ``member``, with its ``position``.
+    one row per ``member``, with its ``position``. The members of a ZIP in storage are shared among tasks in
+    packs of about ``pack_bytes``; one that lies in a row is unpacked by the task that reads the row.
     """
     keys = [name for name in files.columns if name != "body"]
-    blocks = map_files(files, _inspect, _BLOCK_SCHEMA, rows_per_batch=_BLOCKS_PER_BATCH)
+    if "body" not in files.columns:
+        packs = map_files(files, partial(_packs, pack_bytes=pack_bytes), "_start int, _end int")
+        files = spread_by(packs, "file_id", "_start")
+    blocks = map_files(files, _inspect, _BLOCK_SCHEMA, keys, _BLOCKS_PER_BATCH)
     per_file = (
         _count_in_blocks(spread_by(blocks, "file_id", "position", "block_number"))
         .groupBy(*keys, "position", "member", "compression")

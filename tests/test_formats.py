@@ -4,7 +4,9 @@ import lzma
 import zipfile
 
 import pyarrow as pa
+from pyspark import TaskContext
 
+from stagelake.sources import formats
 from stagelake.sources.files import list_files
 from stagelake.sources.formats import detect_formats
 from tests.helpers import bag, frame, parquet_of, zip_of
@@ -69,3 +71,17 @@ def test_each_member_of_an_archive_is_classified_on_its_own(spark):
     files = frame(spark, [(1, archive.replace(b"intact", b"broken"))], "file_id int, body binary")
     found = detect_formats(files).select("position", "member", "format")
     assert bag(found) == bag([(1, "a.txt", "text"), (2, "b", "damaged"), (3, "c", "csv")])
+
+
+def test_the_members_of_a_stored_archive_are_shared_among_tasks_and_each_read_once(spark, tmp_path, monkeypatch):
+    members = {f"{lines}.csv": "a,b\n" * lines for lines in range(1, 41)}
+    (tmp_path / "many.zip").write_bytes(zip_of({"folder/": "", **members}))
+    files = list_files(spark, str(tmp_path))
+    found = detect_formats(files, pack_bytes=200_000).select("position", "member", "line_count")
+    assert bag(found) == bag((lines + 1, f"{lines}.csv", lines) for lines in range(1, 41))
+
+    def name_the_task(open_content, is_compressed):
+        yield {"kind": str(TaskContext.get().partitionId())}
+
+    monkeypatch.setattr(formats, "_inspect_content", name_the_task)
+    assert detect_formats(files, pack_bytes=200_000).select("format").distinct().count() > 1
