@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stagelake.llm.arrays import bounds_of, factorize, find_sorted, join_runs, owners, pack, starts_run, unpack
-from stagelake.llm.texts import blocks, map_blocks
-from stagelake.llm.tokenizing import ID_TYPE, SHARED_CHUNK_BYTES, prepare_encoder
+from stagelake.llm.texts import BLOCK_BYTES, blocks, document_id, map_blocks, whole_text
+from stagelake.llm.tokenizing import ID_TYPE, SHARED_CHUNK_BYTES, CorpusEncoder, prepare_encoder
 
 # What byte-level vocabularies take for a word. No token crosses the end of a match.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -160,14 +161,7 @@ def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(whole.is_valid(), single, ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = SHARED_CHUNK_BYTES) -> DataFrame:
-    """``doc_id`` and binary ``ids`` for every row, as ``tiktoken`` gives them without special tokens.
-
-    The merges are replayed over the corpus's table of widespread words, of which ``shared_bytes`` are
-    broadcast, and in each task over the distinct words that this table lacks. A null or empty text gets no
-    ids. Rows with null or repeated ids are encoded like any other.
-    """
-
+def _corpus_encoder(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int) -> CorpusEncoder:
     def encode_chunks(chunks: pa.Array) -> pa.Array:
         encoded = []
         for block in blocks(chunks, _REPLAY_BYTES):
@@ -178,7 +172,25 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int
         return pa.concat_arrays(encoded)
 
     encoder = prepare_encoder(docs, encode_chunks, len(vocabulary.tokens), shared_bytes)
-    return replace(encoder, block_bytes=_TEXT_BYTES).encode(docs)
+    return replace(encoder, block_bytes=_TEXT_BYTES)
+
+
+def _decoded(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    data, bounds = unpack(ids)
+    pieces = tokens.take(data.view(ID_TYPE))
+    if pieces.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return join_runs(pieces, bounds // ID_TYPE.itemsize)
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = SHARED_CHUNK_BYTES) -> DataFrame:
+    """``doc_id`` and binary ``ids`` for every row, as ``tiktoken`` gives them without special tokens.
+
+    The merges are replayed over the corpus's table of widespread words, of which ``shared_bytes`` are
+    broadcast, and in each task over the distinct words that this table lacks. A null or empty text gets no
+    ids. Rows with null or repeated ids are encoded like any other.
+    """
+    return _corpus_encoder(docs, vocabulary, shared_bytes).encode(docs)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -189,11 +201,20 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens
 
     def with_bytes(block: pa.RecordBatch) -> list[pa.Array]:
-        data, bounds = unpack(block["ids"])
-        pieces = tokens.take(data.view(ID_TYPE))
-        if pieces.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        return [*block.columns, join_runs(pieces, bounds // ID_TYPE.itemsize)]
+        return [*block.columns, _decoded(block["ids"], tokens)]
 
     rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
     return map_blocks(rows, with_bytes, StructType([*rows.schema, StructField("decoded", BinaryType())]), "ids")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = SHARED_CHUNK_BYTES) -> DataFrame:
+    """The result of ``encode_documents`` followed by ``decode_documents``, with one Python worker per task."""
+    encoder, tokens = _corpus_encoder(docs, vocabulary, shared_bytes), vocabulary.tokens
+
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in encoder.encode_batches(batches, end_id=None):
+            for block in blocks(encoded["ids"], BLOCK_BYTES):
+                yield encoded[block].append_column("decoded", _decoded(encoded["ids"][block], tokens))
+
+    texts = docs.select(document_id(), whole_text())
+    return texts.mapInArrow(encode_and_decode, "doc_id bigint, ids binary, decoded binary")

@@ -127,8 +127,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode each document by merge replay and decode it again; give the digests of both."""
     vocabulary = merge_replay.Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = merge_replay.encode_documents(load(spark, tables, "documents"), vocabulary)
-    return merge_replay.decode_documents(encoded, vocabulary).select(
+    return merge_replay.round_trip(load(spark, tables, "documents"), vocabulary).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

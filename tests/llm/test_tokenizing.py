@@ -80,6 +80,7 @@ def test_replay_gives_the_ids_of_tiktoken_and_decodes_exactly(odd_docs, name):
     vocabulary = Vocabulary.load(tokenizer_file(name))
     encoded = merge_replay.encode_documents(odd_docs, vocabulary)
     assert bag(merge_replay.decode_documents(encoded, vocabulary)) == bag(expected)
+    assert bag(merge_replay.round_trip(odd_docs, vocabulary)) == bag(expected)
 
 
 def test_decoding_takes_null_for_no_ids_and_refuses_unknown_ones(spark):
