@@ -1,7 +1,10 @@
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from stagelake.llm.packing import assemble_sequences, cut_pieces
-from tests.helpers import frame, plan_of
+from stagelake.llm.packing import assemble_sequences, cut_pieces, pack_documents
+from stagelake.llm.tokenizing import CorpusEncoder
+from tests.helpers import bag, frame, plan_of
 from tests.llm.test_tokenizing import as_bytes
 
 # Among them a null id, a repeated row, one that fills a sequence exactly and one that fills many.
@@ -32,3 +35,22 @@ def test_only_the_last_sequence_is_padded_and_not_at_a_power_of_two(spark, tail,
     assert first.input_ids == [1] * 5 + [2] * 3
     assert [tuple(boundary) for boundary in first.boundaries] == [(0, 5, 1, 0), (5, 3, 2, 0)]
     assert (last.input_ids, last.n_tokens) == ([2] * tail + [300] * padding, tail)
+
+
+def test_pieces_depend_neither_on_the_partitions_nor_on_tasks_that_fail_halfway(spark, configure):
+    def byte_ids(texts):
+        return pa.array([text.encode("utf-32-le") for text in texts.to_pylist()], pa.binary())
+
+    done = []
+
+    def failing_once(texts):
+        if len(done) == 2 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up outage")
+        done.append(len(texts))
+        return byte_ids(texts)
+
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat(string(id), CAST(id % 7 AS int)) AS text")
+    expected = bag(pack_documents(docs, CorpusEncoder(byte_ids, 256), end_id=1, sequence_length=16))
+    configure("spark.sql.adaptive.enabled", "false")
+    shaky = CorpusEncoder(failing_once, 256, block_bytes=50)
+    assert bag(pack_documents(docs.repartition(7), shaky, end_id=1, sequence_length=16)) == expected
