@@ -29,10 +29,10 @@ SAMPLE_CHARACTERS = 3000
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 
 
-def _sample(rows: DataFrame, sample_rows: int) -> list:
+def _sample(rows: DataFrame, sample_rows: int, sample_characters: int) -> list:
     """A bounded number of whole texts of bounded length, in an order that does not depend on the partitions."""
     drawn = bounded_sample(rows, sample_rows, F.col("text"))
-    return sorted(drawn.where(F.length("text") <= SAMPLE_CHARACTERS).collect())
+    return sorted(drawn.where(F.length("text") <= sample_characters).collect())
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:
@@ -106,13 +106,24 @@ class PiiTagger:
         return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items() if name in docs.columns})
 
 
-def train_tagger(annotated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PiiTagger:
-    """Fit on at most ``sample_rows`` rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``)."""
-    rows = _sample(annotated.select(whole_text(), F.coalesce("spans", F.array()).alias("spans")), sample_rows)
+def train_tagger(
+    annotated: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_characters: int = SAMPLE_CHARACTERS
+) -> PiiTagger:
+    """Fit on at most ``sample_rows`` rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
+
+    Null spans are none. A text longer than ``sample_characters`` is left out of the sample, never cut.
+    """
+    examples = annotated.select(whole_text(), F.coalesce("spans", F.array()).alias("spans"))
+    rows = _sample(examples, sample_rows, sample_characters)
     return PiiTagger.fit([(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in rows])
 
 
-def bootstrap_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PiiTagger:
-    """Fit without hand labels, on ``sample_rows`` annotations of at most as many texts of a corpus."""
-    texts = sorted({"", *(text for (text,) in _sample(docs.select(whole_text()), sample_rows))})
+def bootstrap_tagger(
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_characters: int = SAMPLE_CHARACTERS
+) -> PiiTagger:
+    """Fit without hand labels, on ``sample_rows`` annotations of at most as many texts of a corpus.
+
+    A text longer than ``sample_characters`` is left out of the sample. The tagger reads texts of any length.
+    """
+    texts = sorted({"", *(text for (text,) in _sample(docs.select(whole_text()), sample_rows, sample_characters))})
     return PiiTagger.fit([annotate(text, seed) for seed, text in zip(range(sample_rows), cycle(texts))])

@@ -20,7 +20,8 @@ from stagelake.llm.grouping import join_lookup
 from stagelake.operators.ranking import top_n_per_group
 from stagelake.sources.scratch import materialize
 
-_START_ROWS = 250
+START_ROWS = 250
+
 _RANDOM_STARTS = 5
 _START_STEPS = 6
 # Squared distances within a shell differ by about 2.5%.
@@ -122,12 +123,12 @@ def _consistency(share: float, dimensions: int) -> float:
     return share / chi_square_share(chi_square_quantile(share, dimensions), dimensions + 2)
 
 
-def _starting_rows(vectors: DataFrame) -> DataFrame:
+def _starting_rows(vectors: DataFrame, start_rows: int) -> DataFrame:
     """A few numbered rows of each cohort. They are drawn by a hash where they lie, so hardly more are shuffled."""
     rank = F.xxhash64("vector")
     sizes = materialize(vectors.groupBy("cohort").agg(F.approx_count_distinct(rank).alias("size")))
-    drawn = join_lookup(vectors, sizes, "cohort", spread=["vector"]).where(F.pmod(rank, "size") < _START_ROWS)
-    return top_n_per_group(drawn, ["cohort"], [rank], _START_ROWS)
+    drawn = join_lookup(vectors, sizes, "cohort", spread=["vector"]).where(F.pmod(rank, "size") < start_rows)
+    return top_n_per_group(drawn, ["cohort"], [rank], start_rows)
 
 
 def fit_robust_covariances(
@@ -136,12 +137,13 @@ def fit_robust_covariances(
     support: float = 0.75,
     tolerance: float = 0.005,
     max_steps: int = 30,
+    start_rows: int = START_ROWS,
 ) -> DataFrame:
     """Fit each ``cohort`` (a string) of a stored table of ``vector``; return ``cohort``, ``n`` and ``fit``.
 
     The estimate rests on the share ``support`` of a cohort's rows, and is then reweighted with all rows that
     it finds ordinary. Steps over all rows go on until one lowers the log determinant by less than
-    ``tolerance``; a few rows only choose where they start.
+    ``tolerance``, or for ``max_steps``; at most ``start_rows`` rows of a cohort only choose where they start.
 
     ``resolution`` gives for each coordinate a standard deviation too small to matter. Its square is added to
     the variance, so that a coordinate in which most rows agree does not make the covariance singular.
@@ -159,7 +161,7 @@ def fit_robust_covariances(
     sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(len(terms))))
     shell = F.floor(_SHELLS_PER_LOG_UNIT * F.log1p(squared_distance("raw", dimensions))).alias("shell")
 
-    sample = _starting_rows(vectors)
+    sample = _starting_rows(vectors, start_rows)
     moving = materialize(sample.groupBy("cohort").applyInArrow(lambda rows: estimator.start(rows), _FIT_SCHEMA))
     fits = moving.limit(0)
     for _ in range(max_steps):

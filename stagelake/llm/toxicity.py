@@ -25,8 +25,8 @@ from stagelake.sources.tables import empty_table
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 20_000
+MAX_TERMS = 2000
 
-_VOCABULARY_TERMS = 2000
 _PENALTY = 1.0
 
 
@@ -97,6 +97,7 @@ def train_model(
     labels: DataFrame | None = None,
     lexicons: Mapping[str, Sequence[str]] | None = None,
     sample_rows: int = SAMPLE_ROWS,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from a corpus. ``lexicons`` replaces the built-in word lists.
 
@@ -104,7 +105,8 @@ def train_model(
     model. A null label or id is no label, and a document with conflicting labels counts as toxic.
 
     The label model covers all texts. The lexicons are mined from at most ``sample_rows`` labelled texts, and
-    the classifier is fitted on as many texts with posterior labels; in both, copies count once.
+    the classifier is fitted on as many texts with posterior labels; in both, copies count once. Every term of a
+    sample is rated, and the best ``max_terms`` become the lexicons' candidates or the classifier's features.
     """
     labels = empty_table(docs.sparkSession, "doc_id bigint, toxic int") if labels is None else labels
     stated = labels.select(document_id(), (F.col("toxic").cast("int") > 0).cast("double").alias("label"))
@@ -112,7 +114,7 @@ def train_model(
     texts = docs.select(document_id(), whole_text())
 
     examples = texts.join(F.broadcast(bounded_sample(known, sample_rows, F.col("doc_id"))), "doc_id")
-    mined = mine_lexicons(materialize(examples.groupBy("text").agg(F.max("label").alias("target"))))
+    mined = mine_lexicons(materialize(examples.groupBy("text").agg(F.max("label").alias("target"))), max_terms)
     seeds = {name: terms.split() for name, terms in SEED_LEXICONS.items()} if lexicons is None else lexicons
     voters = Voters({**seeds, **mined})
     label_model = _fit_label_model(texts, known, voters)
@@ -127,7 +129,7 @@ def train_model(
     polled = drawn.withColumn("seen", describe("text"))
     sample = materialize(polled.selectExpr("text", "coalesce(label, seen.posterior) AS target", "seen.summary"))
 
-    vocabulary = associated_terms(sample.drop("summary"), _VOCABULARY_TERMS, min_precision=0.6)
+    vocabulary = associated_terms(sample.drop("summary"), max_terms, min_precision=0.6)
     rows, weights = collect_weights(sample, vocabulary)
     summary = np.array(rows["summary"].to_pylist()).reshape(len(rows), len(voters.names) + 3)
     coefficients = _fit_logistic(summary, weights, rows["target"].to_numpy(), len(vocabulary))

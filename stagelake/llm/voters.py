@@ -38,7 +38,6 @@ _DENSE_WORDS = 100
 MAX_VOTERS = 22
 
 _MINED_LEXICONS = 6
-_CANDIDATE_TERMS = 2000
 
 
 @dataclass(frozen=True)
@@ -81,14 +80,14 @@ class Voters:
         return np.column_stack([by_lexicon, *map(np.asarray, by_pattern), *by_tally]), total
 
 
-def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
+def mine_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     """Find a corpus's own abusive terms in a bounded sample of ``text`` with a ``target`` of 0 or 1.
 
-    Terms are picked greedily. Each pick explains part of the toxic texts that hold it, so that the innocent
-    words of one much copied toxic text are not picked as well. The picks are dealt into several lexicons,
-    whose agreement tells the label model how far to trust them.
+    Terms are picked greedily among the ``max_terms`` that best mark toxic texts. Each pick explains part of the
+    toxic texts that hold it, so that the innocent words of one much copied toxic text are not picked as well. The
+    picks are dealt into several lexicons, whose agreement tells the label model how far to trust them.
     """
-    candidates = associated_terms(labelled, _CANDIDATE_TERMS, min_precision=0.4)
+    candidates = associated_terms(labelled, max_terms, min_precision=0.4)
     rows, (text, term, weight) = collect_weights(labelled, candidates)
     unexplained = rows["target"].to_numpy().copy()
     cost = np.bincount(term, weight * (1 - unexplained[text]), len(candidates)) / 4

@@ -62,3 +62,9 @@ def test_labels_teach_new_lexicons_and_a_copied_text_does_not_taint_its_words(sp
     assert min(scores(spark, model, [*held_out, late])) >= 0.7
     assert max(scores(spark, model, [prose(seed) + " quiet meadow" for seed in range(5000, 5050)])) < 0.2
     assert bag(model.drop_toxic(odd_docs)) == bag(odd_docs)
+
+
+def test_a_smaller_vocabulary_holds_the_most_telling_terms(spark):
+    rows = [(seed, prose(seed)) for seed in range(200)]
+    rows += [(seed, with_words(seed, KNOWN_ABUSE) + " wug") for seed in range(200, 240)]
+    assert train_model(documents(spark, rows), max_terms=1).vocabulary == ["wug"]
