@@ -30,6 +30,7 @@ HEADERS_BROADCAST_BYTES = 512 << 20
 
 _FILE_PATTERN = "*.csv"
 _BLOCKS_PER_BATCH = 32
+_SALTS_PER_FILE = 64
 
 # Makes Spark's CSV reader deliver whole lines and leave out the first of each file: the separator is
 # a character that Unicode keeps out of text, and quoting is off.
@@ -111,7 +112,10 @@ class StoredCsv(CsvFiles):
         return header_lines.union(self._lines(*per_file).withColumns(parsed).select(*header_lines.columns))
 
     def records_sql(self, database: Database, name: str) -> str:
-        """A view can only use Spark's own reader. The few lines which that one misses are stored beside it."""
+        """A view can only use Spark's own reader. The few lines which that one misses are stored beside it.
+
+        If the headers are too many to broadcast, the splits of a file are salted, so that no file is a hot key.
+        """
         index = database.location or scratch_folder(database.spark)
 
         def stored(rows: DataFrame, table: str) -> str:
@@ -119,18 +123,21 @@ class StoredCsv(CsvFiles):
             return database.register_table(table, f"{index}/{table}", schema, stage="raw")
 
         suited = self.headers.where(f"problem IS NULL AND {_SUITS_SPARK}").select("path", "dataset", "names")
+        strategy = join_strategy(suited, HEADERS_BROADCAST_BYTES)
+        salts = 1 if strategy == "broadcast" else _SALTS_PER_FILE
+        salted = suited.withColumn("salt", F.explode(F.lit(list(range(salts)))))
         all_lines = self._lines("dataset", "names", F.expr(_SUITS_SPARK).alias("suits"))
         missed = all_lines.where(f"NOT (suits AND {csv_text.is_visible('line')})").drop("suits")
         lines = database.register_table(
             f"{name}_lines", self.folder, "line string", stage="raw", file_format="csv", options=_WHOLE_LINES
         )
-        line = csv_text.without_carriage_return("line")
+        line, salt = csv_text.without_carriage_return("line"), f"pmod(hash(_metadata.file_block_start), {salts})"
         return f"""
             SELECT dataset, names, {csv_text.fields("line")} AS fields
             FROM (
-                SELECT /*+ {join_strategy(suited, HEADERS_BROADCAST_BYTES)}(headers) */ dataset, names, line
-                FROM (SELECT {SCANNED_FILE_SQL} AS path, {line} AS line FROM {lines})
-                JOIN {stored(suited, f"{name}_headers")} AS headers USING (path)
+                SELECT /*+ {strategy}(headers) */ dataset, names, line
+                FROM (SELECT {SCANNED_FILE_SQL} AS path, {salt} AS salt, {line} AS line FROM {lines})
+                JOIN {stored(salted, f"{name}_headers")} AS headers USING (path, salt)
                 UNION ALL TABLE {stored(missed, f"{name}_further_lines")}
             )
         """

@@ -60,6 +60,17 @@ def test_headers_are_broadcast_only_while_they_fit(spark, lake, tmp_path, monkey
     assert tuples(view) == tuples(files.table(["country"])) == [("Aland",)]
 
 
+def test_a_view_that_cannot_broadcast_its_headers_spreads_a_large_file(spark, lake, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(stored_csv, "HEADERS_BROADCAST_BYTES", 0)
+    (tmp_path / "a.csv").write_text("n\n" + "\n".join(map(str, range(10_000))))
+    table, _ = crawl.crawl_raw_dataset(StoredCsv.read(spark, str(tmp_path)), lake.database, "numbers_raw")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    view = spark.table(table)
+    assert bag(view) == bag(zip(range(10_000)))
+    assert max(count for _, count in view.groupBy(F.spark_partition_id()).count().collect()) < 9000
+
+
 @pytest.mark.parametrize(
     "report, needed, shuffle_count",
     [
