@@ -7,6 +7,7 @@ backwards, the predicted character first, so that every shorter gram and every c
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagelake.llm.arrays import HASH_BASE, factorize, find_sorted, run_sums
+from stagelake.llm.arrays import HASH_BASE, bounds_of, factorize, find_sorted, run_sums
 from stagelake.llm.grouping import join_lookup
-from stagelake.llm.texts import code_points, map_blocks, map_characters, whole_text
+from stagelake.llm.texts import map_blocks, map_characters, whole_text
 from stagelake.operators.joins import broadcast_if_small
 from stagelake.sources.scratch import materialize
 
@@ -26,6 +27,8 @@ from stagelake.sources.scratch import materialize
 BROADCAST_GRAMS = 2_000_000
 
 _BLOCK_BYTES = 3 << 20
+# A window holds an ordinary block whole, and only a very long text takes several.
+WINDOW_CHARACTERS = 4 << 20
 _SPACE = ord(" ")
 _UNIFORM = 1 / 0x110000
 
@@ -39,36 +42,52 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return grams.astype(np.uint64) @ np.cumprod(np.full(grams.shape[1], HASH_BASE, np.uint64))
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams as rows of code points, which of them ends at each symbol, and the texts' bounds."""
-    codes, bounds = code_points(texts.to_pylist())
-    symbols = map_characters(codes, _symbol, np.uint32)
-    is_letter = symbols != _SPACE
-    wanted = is_letter | np.roll(is_letter, 1)
-    symbols, lengths = symbols[wanted], run_sums(wanted, bounds)
-    bounds = np.append(0, np.cumsum(lengths))
-
-    # Spaces before each text give its first symbols a context.
-    padded = np.insert(symbols, np.repeat(bounds[:-1], order - 1), _SPACE)
-    ends = np.arange(len(symbols)) + np.repeat((order - 1) * np.arange(1, len(bounds)), lengths)
-    rolling = np.zeros(len(padded), np.uint64)
+def _distinct_grams(symbols: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams that end at these places, as rows of code points, and which of them ends at each."""
+    rolling = np.zeros(len(symbols), np.uint64)
     for back in range(order):
-        rolling[back:] += padded[: len(padded) - back]
+        rolling[back:] += symbols[: len(symbols) - back]
         rolling *= np.uint64(HASH_BASE)
     numbers, distinct = factorize(rolling[ends])
     examples = np.zeros(len(distinct), np.int64)
     examples[numbers] = ends
-    return padded[examples[:, None] - np.arange(order)], numbers, bounds
+    return symbols[examples[:, None] - np.arange(order)], numbers
+
+
+def _gram_windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window over the texts: its ``_distinct_grams``, and the bounds of each text's symbols in it.
+
+    The last symbols of a window are the context of the next, so the grams do not depend on the windows' size.
+    """
+    joined = "\n".join([*texts.to_pylist(), ""])
+    text_bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+    context = np.full(order, _SPACE, np.uint32)
+    for start in range(0, len(joined) or 1, WINDOW_CHARACTERS):
+        codes = np.frombuffer(joined[start : start + WINDOW_CHARACTERS].encode("utf-32-le"), "<u4")
+        symbols = map_characters(codes, _symbol, np.uint32)
+        is_letter = np.append(context[-1] != _SPACE, symbols != _SPACE)
+        wanted = is_letter[1:] | is_letter[:-1]
+        lengths = run_sums(wanted, np.clip(text_bounds - start, 0, len(codes)))
+        bounds = bounds_of(lengths)
+
+        # Spaces before each text give its first symbols a context.
+        padding = (order - 1) * (text_bounds[:-1] // WINDOW_CHARACTERS == start // WINDOW_CHARACTERS)
+        symbols = np.append(context, np.insert(symbols[wanted], np.repeat(bounds[:-1], padding), _SPACE))
+        ends = np.arange(bounds[-1]) + np.repeat(order + np.cumsum(padding), lengths)
+        context = symbols[-order:].copy()
+        yield *_distinct_grams(symbols, ends, order), bounds
 
 
 def _count_block(block: pa.RecordBatch, order: int) -> list:
-    """Count the grams for each value of a block's first column."""
-    grams, numbers, bounds = _grams(block["text"], order)
+    """Count the grams of each window for each value of a block's first column."""
     groups, values = factorize(block.column(0))
-    pairs = pc.value_counts(np.repeat(groups.astype(np.int64) << 32, np.diff(bounds)) | numbers)
-    keys = pairs.field("values").to_numpy()
-    spelled = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
-    return [values.take(keys >> 32), spelled.take(keys & 0xFFFFFFFF), pairs.field("counts")]
+    counted = []
+    for grams, numbers, bounds in _gram_windows(block["text"], order):
+        pairs = pc.value_counts(np.repeat(groups.astype(np.int64) << 32, np.diff(bounds)) | numbers)
+        keys = pairs.field("values").to_numpy()
+        spelled = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
+        counted.append([values.take(keys >> 32), spelled.take(keys & 0xFFFFFFFF), pairs.field("counts")])
+    return list(map(pa.concat_arrays, zip(*counted)))
 
 
 def count_grams(rows: DataFrame, by: str, order: int) -> DataFrame:
@@ -91,21 +110,28 @@ def _sorted_arrays(entries: pa.Table, order: int) -> tuple[np.ndarray, ...]:
     return gram_keys, np.append(masses, 0), context_keys, np.append(backoffs, 1)
 
 
-def _block_entropies(texts: pa.Array, models: list[tuple[np.ndarray, ...]], order: int) -> list:
-    grams, numbers, bounds = _grams(texts, order)
+def _gram_costs(grams: np.ndarray, models: list[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    """For each model, the bits that it needs for the predicted character of each gram."""
     # Short grams repeat among the long ones, and sorted keys are found faster.
     wanted = [
         [np.unique(_hashes(grams[:, first:length]), return_inverse=True) for first in (0, 1)]
-        for length in range(1, order + 1)
+        for length in range(1, grams.shape[1] + 1)
     ]
-    lengths = np.diff(bounds)
-    entropies = np.zeros((len(texts), len(models)))
-    for index, (gram_keys, masses, context_keys, backoffs) in enumerate(models):
+    for gram_keys, masses, context_keys, backoffs in models:
         chances = np.full(len(grams), _UNIFORM)
         for (own_grams, gram_of), (own_contexts, context_of) in wanted:
             chances *= backoffs[find_sorted(context_keys, own_contexts)][context_of]
             chances += masses[find_sorted(gram_keys, own_grams)][gram_of]
-        entropies[:, index] = run_sums((-np.log2(chances)).take(numbers), bounds) / np.maximum(lengths, 1)
+        yield -np.log2(chances)
+
+
+def _block_entropies(texts: pa.Array, models: list[tuple[np.ndarray, ...]], order: int) -> list:
+    lengths, bits = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(models)))
+    for grams, numbers, bounds in _gram_windows(texts, order):
+        lengths += np.diff(bounds)
+        for index, costs in enumerate(_gram_costs(grams, models)):
+            bits[:, index] += run_sums(costs.take(numbers), bounds)
+    entropies = bits / np.maximum(lengths, 1)[:, None]
     return [lengths, pa.array(entropies.tolist(), pa.list_(pa.float64()))]
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from stagelake.llm import kneser_ney
 from stagelake.llm.kneser_ney import CharacterModels, count_grams
 from stagelake.llm.language_id import LanguageIdentifier
 from stagelake.sources.scratch import materialize
@@ -36,7 +37,18 @@ def plain_entropy(training, text, order):
     return sum(-math.log2(chance(gram)) for gram in grams) / max(len(grams), 1)
 
 
-def test_broadcast_and_joined_models_give_the_entropies_of_the_definition(spark):
+@pytest.mark.parametrize("order, window", [(1, 2), (4, 1), (4, 5)])
+def test_grams_do_not_depend_on_where_windows_cut_the_texts(spark, monkeypatch, order, window):
+    monkeypatch.setattr(kneser_ney, "WINDOW_CHARACTERS", window)
+    texts = ["abcd", "", "a", "12345678 b ........ c", prose(1, 12, "de"), "", "漢字 🙂 é"] * 4
+    expected = Counter((row, gram[::-1]) for row, text in enumerate(texts) for gram in plain_grams(text, order))
+    counted = count_grams(documents(spark, enumerate(texts)), "doc_id", order)
+    assert {(row, gram): n for row, gram, n in counted.collect()} == expected
+
+
+@pytest.mark.parametrize("window", [7, kneser_ney.WINDOW_CHARACTERS])
+def test_broadcast_and_joined_models_give_the_entropies_of_the_definition(spark, monkeypatch, window):
+    monkeypatch.setattr(kneser_ney, "WINDOW_CHARACTERS", window)
     training = [(seed, prose(seed, 30, lang), lang) for seed, lang in enumerate(["de", "en"] * 2)]
     models = CharacterModels.estimate(materialize(count_grams(documents(spark, training), "lang", 3)), 3)
     texts = [prose(9, 12), prose(9, 12, "de"), "Zzz, 漢 42", ""]
