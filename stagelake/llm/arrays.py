@@ -98,6 +98,15 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._powers[-1 - starts] * self._unshift)
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int = 1 << 18) -> np.ndarray:
+    """What ``SpanHasher`` gives, with prefix sums only over the spans that start in one window at a time."""
+    hashes, order = np.zeros(len(starts), np.uint64), np.argsort(starts, kind="stable")
+    for own in np.split(order, np.flatnonzero(starts_run(starts[order] // window)))[1:]:
+        first = starts[own[0]]
+        hashes[own] = SpanHasher(codes[first : ends[own].max()])(starts[own] - first, ends[own] - first)
+    return hashes
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted table; the table's length for a key that it lacks."""
     places = np.searchsorted(table, keys)

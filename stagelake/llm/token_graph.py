@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stagelake.llm.arrays import SpanHasher, bounds_of, mix, owners, run_sums, starts_run
+from stagelake.llm.arrays import bounds_of, mix, owners, run_sums, span_hashes, starts_run
 from stagelake.llm.pii_patterns import KINDS, Span, is_card_number
 from stagelake.llm.skip_chain import Graph
 from stagelake.llm.texts import code_points, map_characters
@@ -68,8 +68,8 @@ def _spellings(codes: np.ndarray, lowered: np.ndarray, classes: np.ndarray, star
     at_signs = np.cumsum(codes[places] == ord("@"))
     counts = (classes[places] != _JOINER) & (at_signs == at_signs[bounds[:-1]][token])
     loose_bounds = bounds_of(run_sums(counts, bounds))
-    exact = SpanHasher(codes[places])(bounds[:-1], bounds[1:])
-    return exact, SpanHasher(lowered[places[counts]])(loose_bounds[:-1], loose_bounds[1:])
+    exact = span_hashes(codes[places], bounds[:-1], bounds[1:])
+    return exact, span_hashes(lowered[places[counts]], loose_bounds[:-1], loose_bounds[1:])
 
 
 def _skip_edges(keys: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -99,9 +99,8 @@ def build_graph(texts: Sequence[str], given: Sequence[Sequence[Span]]) -> tuple[
     is_node = (mixture != _SMALL) | (fixed >= 0)
     at = np.flatnonzero(is_node)
 
-    hash_of = SpanHasher(lowered)
-    words = hash_of(starts, ends)
-    forms = (16 * classes[starts] + mixture).astype(np.uint64)
+    words = span_hashes(lowered, starts, ends)
+    forms = 16 * classes[starts] + mixture
 
     def beside(values: np.ndarray, step: int, default: np.ndarray | int = 0) -> np.ndarray:
         other = np.clip(at + step, 0, max(len(text) - 1, 0))
@@ -117,8 +116,9 @@ def build_graph(texts: Sequence[str], given: Sequence[Sequence[Span]]) -> tuple[
         is_card[node] = is_card_number(texts[text[at[node]]][tokens.start[at[node]] : tokens.end[at[node]]])
 
     form, size = forms[at], np.searchsorted([2, 3, 5, 8, 13, 20, 32], length, "right").astype(np.uint64)
-    gap_before = hash_of(beside(ends, -1, bounds[text[at]]), starts[at])
-    gap_after = hash_of(ends[at], beside(starts, 1, bounds[text[at] + 1]))
+    gap_starts = np.append(beside(ends, -1, bounds[text[at]]), ends[at])
+    gap_ends = np.append(starts[at], beside(starts, 1, bounds[text[at] + 1]))
+    gap_before, gap_after = np.split(span_hashes(lowered, gap_starts, gap_ends), 2)
     last, last_but_one = beside(words, -1), beside(words, -2)
     stutters = ((words[at] == last) | (words[at] == beside(words, 1))).astype(np.uint64)
     # That most tokens are ordinary should weigh on an entity once, and not again at each later mention.

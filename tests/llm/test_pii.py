@@ -1,6 +1,7 @@
 """All names, addresses, numbers and passwords here are made up for the tests."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stagelake.llm.arrays import SpanHasher, span_hashes
 from stagelake.llm.pii import bootstrap_tagger, train_tagger
 from stagelake.llm.pii_annotation import annotate
 from stagelake.llm.pii_patterns import pattern_spans
@@ -110,6 +112,22 @@ def test_spans_count_code_points_and_redaction_merges_overlaps(spark, tagger):
     assert plan_of(tagger.redact(docs)).count("over_blocks") == 1
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)).map(sorted)), st.integers(1, 50))
+def test_hashes_of_spans_do_not_depend_on_the_windows(spans, window):
+    codes, (starts, ends) = np.arange(40, dtype=np.uint32) % 7, np.array(spans, np.int64).reshape(-1, 2).T
+    assert span_hashes(codes, starts, ends, window).tolist() == SpanHasher(codes)(starts, ends).tolist()
+
+
+def test_a_very_long_text_is_one_graph_in_modest_memory(tagger):
+    text = f"hello, my name is Marta Quillon and {prose(1, 5000) * 150} then Quillon left"
+    tracemalloc.start()
+    found, (_, peak) = added(tagger, text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [("name", "Marta Quillon"), ("name", "Quillon")]
+    assert peak < 32 * len(text)
+
+
 def test_rows_without_personal_data_pass_unchanged(tagger, odd_docs):
     assert bag(tagger.redact(odd_docs)) == bag(odd_docs)
 
