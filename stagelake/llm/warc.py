@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stagelake.llm.dictionaries import SAMPLE_BYTES, SAMPLE_ROWS, Codec, train_dictionary
 from stagelake.llm.grouping import bounded_sample, join_lookup
 from stagelake.llm.shard_files import unused_folder, write_shards
-from stagelake.llm.warc_format import dictionary_frame, format_record, read_archive
+from stagelake.llm.warc_format import dictionary_frame, format_record, read_archive, split_archive
+from stagelake.operators.partitioning import split_bytes, task_count
 from stagelake.sources.file_io import FileRow, open_file
 from stagelake.sources.files import list_files, map_files
 from stagelake.sources.scratch import materialize
@@ -24,6 +25,8 @@ ARCHIVE_BYTES = 1 << 30
 # Near what a Spark row can hold. It also stops a small hostile frame from filling an executor's memory.
 RECORD_LIMIT_BYTES = 1 << 30
 
+# Wanted records that start in the same stretch of an archive are fetched together.
+_STRETCH_BYTES = 16 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -98,29 +101,22 @@ def write_archives(
     return write_shards(records, location, ".warc.zst", writer, "n_records bigint")
 
 
-def read_archives(
-    spark: SparkSession, location: str, strict: bool = True, limit_bytes: int = RECORD_LIMIT_BYTES
-) -> DataFrame:
-    """One row per record in the ``.warc.zst`` files below a folder. A task streams one archive at a time.
-
-    Columns: ``path``, ``offset`` and ``frame_bytes`` of the record's frame, ``record_id``, ``record_type``,
-    ``page_id``, ``url``, ``refers_to_record``, all ``headers`` by lower-case name, ``payload`` and ``error``.
-
-    Frame checksums, mandatory headers, lengths and stated digests are validated. An invalid record, or one
-    beyond ``limit_bytes``, fails the job if ``strict``, and otherwise becomes a row with an ``error``.
-    """
+def _read_parts(parts: DataFrame, strict: bool, limit_bytes: int) -> DataFrame:
+    """Share out parts of archives, each a ``path`` with ``ranges`` of ``n_bytes`` in all, and read their records."""
 
-    def read(file: FileRow) -> Iterator[FileRow]:
-        with open_file(file) as stream:
-            for record in read_archive(stream, limit_bytes):
+    def read(part: FileRow) -> Iterator[FileRow]:
+        with open_file(part) as stream:
+            for record in read_archive(stream, limit_bytes, part["ranges"]):
                 if strict and "error" in record:
-                    raise ValueError(f"{file['path']} at byte {record['offset']}: {record['error']}")
+                    raise ValueError(f"{part['path']} at byte {record['offset']}: {record['error']}")
                 yield record
 
-    archives = list_files(spark, location, "*.warc.zst").select("path")
+    spark, parts = parts.sparkSession, materialize(parts)
+    tasks = max(task_count(spark), (parts.agg(F.sum("n_bytes")).first()[0] or 0) // split_bytes(spark))
+    shared_out = parts.repartitionByRange(tasks, "path", F.col("ranges")[0][0])
     schema = "offset bigint, frame_bytes bigint, headers map<string,string>, payload binary, error string"
     header = F.col("headers").getItem
-    return map_files(archives, read, schema, rows_per_batch=256).withColumns(
+    return map_files(shared_out, read, schema, keep=["path"], rows_per_batch=256).withColumns(
         {
             "record_id": header("warc-record-id"),
             "record_type": header("warc-type"),
@@ -131,6 +127,48 @@ def read_archives(
     )
 
 
+def read_archives(
+    spark: SparkSession,
+    location: str,
+    strict: bool = True,
+    limit_bytes: int = RECORD_LIMIT_BYTES,
+    range_bytes: int = ARCHIVE_BYTES,
+) -> DataFrame:
+    """One row per record in the ``.warc.zst`` files below a folder.
+
+    Columns: ``path``, ``offset`` and ``frame_bytes`` of the record's frame, ``record_id``, ``record_type``,
+    ``page_id``, ``url``, ``refers_to_record``, all ``headers`` by lower-case name, ``payload`` and ``error``.
+
+    Frame checksums, mandatory headers, lengths and stated digests are validated. An invalid record, or one
+    beyond ``limit_bytes``, fails the job if ``strict``, and otherwise becomes a row with an ``error``.
+
+    Tasks stream ranges of about ``range_bytes``, so an outsized archive is decoded by many. Finding its ranges
+    reads it once more; an archive of less than twice ``range_bytes`` is read only once.
+    """
+
+    def split(file: FileRow) -> Iterator[FileRow]:
+        with open_file(file) as stream:
+            for start, end in split_archive(stream, range_bytes, limit_bytes):
+                yield {"ranges": [[start, end]], "n_bytes": end - start}
+
+    archives = list_files(spark, location, "*.warc.zst").select("path")
+    return _read_parts(map_files(archives, split, "ranges array<array<bigint>>, n_bytes bigint"), strict, limit_bytes)
+
+
+def fetch_records(index: DataFrame, strict: bool = True, limit_bytes: int = RECORD_LIMIT_BYTES) -> DataFrame:
+    """Read, as ``read_archives`` does, only the records at a table's ``path``, ``offset`` and ``frame_bytes``.
+
+    So a stored index of those columns can be filtered, and no other record is decoded. A record that is listed
+    twice comes once. Rows with a null in these columns name no record, and other columns are ignored.
+    """
+    offset, size = (F.col(name).cast("bigint") for name in ("offset", "frame_bytes"))
+    places = index.select("path", "offset", "frame_bytes").dropna().distinct()
+    parts = places.groupBy("path", F.floor(offset / _STRETCH_BYTES).alias("stretch")).agg(
+        F.sort_array(F.collect_list(F.array(offset, offset + size))).alias("ranges"), F.sum(size).alias("n_bytes")
+    )
+    return _read_parts(parts, strict, limit_bytes)
+
+
 def resolve_revisits(records: DataFrame, inherited: list[str]) -> DataFrame:
     """Give each revisit the ``inherited`` columns of its response, and that one's page as ``refers_to``.
 

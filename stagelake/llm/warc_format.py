@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO
 
 import zstandard
@@ -142,30 +144,68 @@ def parse_record(record: bytes) -> dict:
     return {"headers": fields, "payload": payload}
 
 
-def read_archive(stream: BinaryIO, limit_bytes: int) -> Iterator[dict]:
-    """Yield each record with its frame's ``offset`` and ``frame_bytes``; an invalid one has an ``error``.
+def split_archive(stream: BinaryIO, range_bytes: int, limit_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut an archive into ranges of whole frames, of about ``range_bytes`` each, without decoding any.
 
-    Reading goes on after an invalid record. It ends, with an error, where no further frame can be found.
+    Frames are followed from the start, since a payload may hold bytes that look like one. The last range is
+    not read for this. It is up to twice as long, or takes all that follows once no further frame can be found.
     """
-    plain = decompressor = Codec(b"").decompressor()
-    offset = 0
-    while True:
+    size = stream.seek(0, io.SEEK_END)
+    start = end = stream.seek(0)
+    with suppress(InvalidRecord, zstandard.ZstdError):
+        while size - start >= 2 * range_bytes and (frame := _read_frame(stream, limit_bytes)):
+            if (end := end + len(frame)) - start >= range_bytes:
+                yield start, end
+                start = end
+    if start < size:
+        yield start, size
+
+
+def _load_dictionary(frame: bytes, limit_bytes: int) -> zstandard.ZstdDecompressor:
+    dictionary = frame[8:]
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        dictionary = _decompress(Codec(b"").decompressor(), dictionary, limit_bytes)
+    return Codec(dictionary).decompressor()
+
+
+def _decompressor_of(stream: BinaryIO, limit_bytes: int) -> zstandard.ZstdDecompressor:
+    """For the dictionary in the leading frame. Damage to it is left for the range at offset 0 to report."""
+    stream.seek(0)
+    if stream.read(4) == _DICTIONARY_MAGIC:
+        stream.seek(0)
+        with suppress(InvalidRecord, zstandard.ZstdError):
+            return _load_dictionary(_read_frame(stream, limit_bytes), limit_bytes)
+    return Codec(b"").decompressor()
+
+
+def _read_range(
+    stream: BinaryIO, offset: int, end: int, decompressor: zstandard.ZstdDecompressor, limit_bytes: int
+) -> Iterator[dict]:
+    stream.seek(offset)
+    while offset < end:
         try:
-            frame = _read_frame(stream, limit_bytes)
+            if not (frame := _read_frame(stream, limit_bytes)):
+                raise InvalidRecord("the archive ends before this frame")
         except (InvalidRecord, zstandard.ZstdError) as error:
             yield {"offset": offset, "error": str(error)}
             return
-        if not frame:
-            return
         place = {"offset": offset, "frame_bytes": len(frame)}
         try:
             if frame.startswith(zstandard.FRAME_HEADER):
                 yield place | parse_record(_decompress(decompressor, frame, limit_bytes))
             elif offset == 0 and frame.startswith(_DICTIONARY_MAGIC):
-                dictionary = frame[8:]
-                if dictionary.startswith(zstandard.FRAME_HEADER):
-                    dictionary = _decompress(plain, dictionary, limit_bytes)
-                decompressor = Codec(dictionary).decompressor()
+                _load_dictionary(frame, limit_bytes)
         except (InvalidRecord, zstandard.ZstdError) as error:
             yield place | {"error": str(error)}
         offset += len(frame)
+
+
+def read_archive(stream: BinaryIO, limit_bytes: int, ranges: Sequence[Sequence[int]] | None = None) -> Iterator[dict]:
+    """Yield each record with its frame's ``offset`` and ``frame_bytes``; an invalid one has an ``error``.
+
+    Given ``ranges`` of a frame's offset and an end, only the frames that start in them are read. Reading goes
+    on after an invalid record. A range ends, with an error, where no further frame can be found.
+    """
+    decompressor = _decompressor_of(stream, limit_bytes)
+    for start, end in [(0, stream.seek(0, io.SEEK_END))] if ranges is None else ranges:
+        yield from _read_range(stream, start, end, decompressor, limit_bytes)

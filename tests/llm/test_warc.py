@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PythonException
 
 from stagelake.llm import warc
 from stagelake.llm.dictionaries import Codec, train_dictionary
-from stagelake.llm.warc_format import dictionary_frame, format_record, read_archive
+from stagelake.llm.warc_format import dictionary_frame, format_record, read_archive, split_archive
 from tests.helpers import bag, frame
 from tests.llm.corpus import prose
 
@@ -98,3 +99,44 @@ def test_reading_is_strict_unless_told_otherwise(spark, tmp_path):
     assert bag(lenient.select("payload", "error")) == bag([(b"body", None), (None, "the archive ends inside a frame")])
     with pytest.raises(PythonException, match="cut.warc.zst at byte"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("range_bytes", [1, 300, 5000, 1 << 20])
+def test_ranges_give_the_records_and_errors_of_the_whole_archive(range_bytes):
+    # Noise cannot be compressed, so the frame inside this payload appears in the archive as it is.
+    inner = Codec(DICTIONARY).compressor().compress(SOUND)
+    noise = random.Random(0).randbytes
+    nesting = format_record({**FIELDS, "WARC-Block-Digest": None}, noise(200_000) + inner + noise(100_000))
+    sound = archive_of(*[SOUND] * 20, nesting, b"no record", *[SOUND] * 20)
+    assert sound.count(inner) == 41
+    for archive in (sound, sound[:-2], sound + b"junk" + sound, sound[:30] + b"?" * 9 + sound[39:], b""):
+        ranges = split_archive(io.BytesIO(archive), range_bytes, 1 << 20)
+        in_parts = [record for own in ranges for record in read_archive(io.BytesIO(archive), 1 << 20, [own])]
+        assert in_parts == records(archive)
+
+
+def numbered_archive(count: int) -> bytes:
+    return archive_of(*(format_record({**FIELDS, "Page-ID": page_id}, b"body") for page_id in range(count)))
+
+
+def test_one_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.zst").write_bytes(numbered_archive(500))
+    read = warc.read_archives(spark, str(tmp_path), range_bytes=2000)
+    page_ids, tasks = zip(*read.selectExpr("page_id", "spark_partition_id()").collect())
+    assert sorted(page_ids) == list(range(500)) and len(set(tasks)) == 4
+
+
+def test_indexed_records_are_fetched_without_their_neighbours(spark, tmp_path):
+    archive, path = numbered_archive(10), tmp_path / "indexed.warc.zst"
+    places = [(str(path), record["offset"], record["frame_bytes"], "x") for record in records(archive)]
+    path.write_bytes(archive[: places[4][1]] + b"junk" + archive[places[4][1] + 4 : places[9][1]])
+
+    def fetched(rows):
+        index = frame(spark, rows, "path string, offset int, frame_bytes int, ranges string")
+        return bag(warc.fetch_records(index, strict=False).select("page_id", "error"))
+
+    assert fetched([places[7], places[2], places[7], (None, 0, 1, "x")]) == bag([(2, None), (7, None)])
+    assert fetched([places[4], places[5], places[9]]) == bag(
+        [(None, "no Zstandard frame starts here"), (5, None), (None, "the archive ends before this frame")]
+    )
+    assert not fetched([])
