@@ -137,10 +137,12 @@ def _respects_chunks(config: dict) -> bool:
     )
 
 
-def _library_ids(chunks: pa.Array, tokenizer: Broadcast[Tokenizer]) -> pa.Array:
+def _library_ids(chunks: pa.Array, tokenizer: Broadcast[Tokenizer], match_special: bool) -> pa.Array:
     """Encode with the ``tokenizers`` library. A worker loads the broadcast once for all its tasks."""
     # Spark already gives every core a task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # This setting does not travel with a tokenizer.
+    tokenizer.value.encode_special_tokens = not match_special
     encoded = [pa.array([], pa.binary())]
     for start in range(0, len(chunks), _CHUNKS_PER_CALL):
         strings = chunks.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist()
@@ -232,9 +234,14 @@ def prepare_encoder(
     return CorpusEncoder(encode_block, vocabulary_size, _ENCODING_BLOCK_BYTES)
 
 
-def library_encoder(docs: DataFrame, path: Path | str, shared_bytes: int = SHARED_CHUNK_BYTES) -> CorpusEncoder:
+def library_encoder(
+    docs: DataFrame, path: Path | str, shared_bytes: int = SHARED_CHUNK_BYTES, match_special: bool = False
+) -> CorpusEncoder:
     """Encode as the ``tokenizers`` library does with this file and ``add_special_tokens=False``.
 
+    The string of a special token is ordinary text, so a document cannot smuggle in a control token by quoting
+    one. With ``match_special`` it becomes that token, for texts that were marked up on purpose.
+
     Executors need no copy of the file. A tokenizer whose tokens might cross the ends of chunks is given whole
     texts instead.
     """
@@ -243,7 +250,8 @@ def library_encoder(docs: DataFrame, path: Path | str, shared_bytes: int = SHARE
     tokenizer.no_truncation()
     tokenizer.no_padding()
     size = max(tokenizer.get_vocab().values()) + 1
-    encode = partial(_library_ids, tokenizer=docs.sparkSession.sparkContext.broadcast(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encode = partial(_library_ids, tokenizer=shared, match_special=match_special)
     if _respects_chunks(json.loads(definition)):
         return prepare_encoder(docs, encode, size, shared_bytes)
     return CorpusEncoder(encode, size)

@@ -21,12 +21,14 @@ PIECES = [*"ab S1.,!'$ \n\t  \u0085\x1cé́Σ漢", "'s", "'ll", "  ", "<|endo
 
 
 @cache
-def library(name: str) -> Tokenizer:
-    return Tokenizer.from_file(str(tokenizer_file(name)))
+def library(name: str, match_special: bool) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    tokenizer.encode_special_tokens = not match_special
+    return tokenizer
 
 
-def library_ids(name: str, text: str | None) -> list[int]:
-    return library(name).encode(text or "", add_special_tokens=False).ids
+def library_ids(name: str, text: str | None, match_special: bool = False) -> list[int]:
+    return library(name, match_special).encode(text or "", add_special_tokens=False).ids
 
 
 def as_bytes(ids) -> bytes:
@@ -38,7 +40,9 @@ def as_bytes(ids) -> bytes:
 def test_no_token_crosses_the_end_of_a_chunk(text, name):
     chunks = [chunk.decode() for chunk in split_chunks(pa.array([text]))[0].to_pylist()]
     assert "".join(chunks) == text
-    assert [token for chunk in chunks for token in library_ids(name, chunk)] == library_ids(name, text)
+    for match_special in (False, True):
+        by_chunk = [token for chunk in chunks for token in library_ids(name, chunk, match_special)]
+        assert by_chunk == library_ids(name, text, match_special)
 
 
 @pytest.mark.parametrize("name, shared_bytes", [(FILES[0], 1 << 20), (FILES[1], 200)])
@@ -48,6 +52,16 @@ def test_a_corpus_gets_the_ids_of_the_library_whatever_is_shared(odd_docs, name,
     assert bag(encoder.encode(odd_docs, end_id=7)) == bag(expected)
 
 
+@pytest.mark.parametrize("name, control_id", [(FILES[0], 49407), (FILES[1], 50256)])
+@pytest.mark.parametrize("match_special", [False, True])
+def test_a_quoted_special_token_is_text_unless_asked_for(spark, name, control_id, match_special):
+    text = "models stop at <|endoftext|>, it says"
+    docs = documents(spark, [(1, text)])
+    encoder = library_encoder(docs, tokenizer_file(name), match_special=match_special)
+    ids = encoder.encode(docs).select(id_list()).first()[0]
+    assert ids == library_ids(name, text, match_special) and (control_id in ids) == match_special
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(spark, tmp_path):
     model = models.BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")])
     Tokenizer(model).save(str(tmp_path / "phrases.json"))
