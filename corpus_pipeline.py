@@ -6,10 +6,15 @@ tokenized and packed. Every stage is stored as Parquet, and the next one reads a
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelake.llm import exact_dedup, queries, simhash
 from stagelake.llm.pii import bootstrap_tagger
+from stagelake.llm.resuming import run_stages
+from stagelake.session import build_session
 from stagelake.sources.scratch import materialize
 
 
@@ -56,3 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages into a folder that outlasts the application, and print what each one gave."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the results; a rerun reuses complete stages")
+    parser.add_argument("--local-cores", type=int, help="run on so many cores of this machine")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus-pipeline", options.local_cores)
+    for stage in run_stages(spark, STAGES, options.tables, options.output):
+        print(stage.name, stage.rows.count(), "reused" if stage.reused else "written", stage.location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
