@@ -50,3 +50,12 @@ def test_odd_rows_and_further_columns_pass_through_the_stages(spark, odd_docs, f
 def test_an_empty_corpus_stays_empty(spark, no_docs, folder):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_the_command_keeps_every_stage_and_a_rerun_reuses_them(spark, folder, capsys):
+    documents(spark, [(1, prose(1)), (2, prose(2)), (3, prose(1))]).write.parquet(f"{folder}/documents.parquet")
+    for state in ("written", "reused"):
+        corpus_pipeline.main(["--tables", folder, "--output", f"{folder}/out"], spark)
+        _, counts, states, locations = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+        assert counts == ("3", "2", "2", "2", "2") and set(states) == {state}
+        assert bag(spark.read.parquet(locations[-1]).select("doc_id", "sequence_id")) == bag([(2, 0), (3, 0)])
