@@ -43,7 +43,7 @@ def _winners(
     by: str,
     counter: str | None,
 ) -> DataFrame:
-    """The winning row of each key, with the ``_partitions`` that must be rewritten for its sake."""
+    """The winning row of each key, with the ``_partitions`` that lose a row to it; null if nothing changes."""
     is_stored = F.col("_is_stored")
     # Wrapped in a struct, the null partition is collected like any other.
     partition = F.struct(column(by))
@@ -61,8 +61,7 @@ def _winners(
         winners, is_changed = winners.withColumn(counter, F.col("_counted")), F.lit(True)
     else:
         is_changed = ~is_stored | (F.col("_stored_rows") > 1)
-    touched = F.when(is_changed, F.array_append("_stored_in", partition))
-    return winners.select(*map(column, stored.columns), touched.alias("_partitions"))
+    return winners.select(*map(column, stored.columns), F.when(is_changed, F.col("_stored_in")).alias("_partitions"))
 
 
 def merge_versions(
@@ -76,9 +75,9 @@ def merge_versions(
 ) -> None:
     """Leave one row for each incoming key: the latest version, stored or incoming, in whichever partition.
 
-    Only partitions that gain, lose or change a row are rewritten. ``incoming`` has no null keys, and
-    counts as null in the table's other columns. A ``counter`` column is added up over all versions; as
-    that must not happen twice, a merge whose ``change_id`` has been applied does nothing.
+    Only partitions that lose or change a row are rewritten; those that merely gain rows get further files.
+    ``incoming`` has no null keys, and counts as null in the table's other columns. A ``counter`` column is added
+    up over all versions; as that must not happen twice, a merge whose ``change_id`` has been applied does nothing.
     """
     if change_id and table.has_applied(change_id):
         return
@@ -87,9 +86,12 @@ def merge_versions(
         matched, unmatched = split_by_keys(stored, materialize(incoming.select(*key).distinct()))
         winners = materialize(_winners(matched, incoming, key, version, table.by, counter))
         touched = [value for (value,) in winners.select(F.inline("_partitions")).distinct().collect()]
-        if touched:
+        elsewhere = ~F.coalesce(table.within(touched), F.lit(False))
+        gained = winners.where(F.col("_partitions").isNotNull() & elsewhere).drop("_partitions")
+        added = None if gained.isEmpty() else gained
+        if touched or added is not None:
             content = winners.drop("_partitions").unionByName(unmatched)
-            table.rewrite(touched, content.where(table.within(touched)), change_id)
+            table.rewrite(touched, content.where(table.within(touched)), change_id, added)
 
 
 def keyed_updates(updates: DataFrame) -> DataFrame:

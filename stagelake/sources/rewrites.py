@@ -4,20 +4,24 @@ Spark replaces a partition by deleting its folder and moving another in, so a st
 would lose rows that exist nowhere else. Here the new content is first staged in the table's hidden
 ``_rewrites`` folder. Once it is complete the change counts as decided, and whoever opens the table next
 finishes it. What a stopped run had staged stays in that folder. One writer at a time is assumed.
+
+Rows for partitions that lose nothing are written only once: their staged files are moved in beside the others.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagelake.functions.quoting import column
-from stagelake.sources.locations import exists, folder_names, hadoop_path, read_marker, write_marker
+from stagelake.sources.file_io import FileRow, publish_file
+from stagelake.sources.files import list_files, map_files
+from stagelake.sources.locations import exists, folder_names, hadoop_path, qualified, read_marker, write_marker
 from stagelake.sources.tables import (
     partition_columns,
     scan_parquet,
@@ -64,15 +68,23 @@ class RewritableTable:
         return exists(self.spark, self._applied_marker(change_id))
 
     def rewrite(
-        self, partitions: Collection[str | None], rows: DataFrame, change_id: str | None = None
+        self,
+        partitions: Collection[str | None],
+        rows: DataFrame,
+        change_id: str | None = None,
+        added: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``; those without rows are emptied.
 
-        ``rows`` may be computed from the table itself. The files of other partitions are not touched.
+        ``rows`` may be computed from the table itself. The files of other partitions are not touched, and the
+        ``added`` rows join them. One that no folder can hold fails the change before it is decided.
         """
         change_id = change_id or uuid.uuid4().hex
         staged = f"{self._staging}/{change_id}.{uuid.uuid4().hex}"
-        rows.write.parquet(f"{staged}/rows")
+        if added is not None:
+            write_partitioned(added, f"{staged}/added", [self.by], replace="nothing")
+        if partitions:
+            rows.write.parquet(f"{staged}/rows")
         change = {"partitions": list(partitions), "schema": rows.schema.jsonValue()}
         write_marker(self.spark, f"{staged}/change.json", json.dumps(change))
         write_marker(self.spark, f"{staged}/decided")
@@ -95,11 +107,27 @@ class RewritableTable:
 
     def _publish(self, staged: str, change_id: str) -> None:
         change = json.loads(read_marker(self.spark, f"{staged}/change.json"))
-        rows = scan_parquet(self.spark, f"{staged}/rows", StructType.fromJson(change["schema"]))
+        if partitions := change["partitions"]:
+            self._replace(partitions, scan_parquet(self.spark, f"{staged}/rows", StructType.fromJson(change["schema"])))
+        if exists(self.spark, f"{staged}/added"):
+            self._move_in(f"{staged}/added")
+        write_marker(self.spark, self._applied_marker(change_id))
+
+    def _replace(self, partitions: Collection[str | None], rows: DataFrame) -> None:
         write_partitioned(rows, self.location, [self.by], replace="partitions")
-        if emptied := set(change["partitions"]) - self._partitions_of(rows):
+        if emptied := set(partitions) - self._partitions_of(rows):
             write_empty_partitions(self.spark, self.location, self.schema, self.by, self.within(emptied))
-        write_marker(self.spark, self._applied_marker(change_id))
+
+    def _move_in(self, folder: str) -> None:
+        """Move staged files to the same places in the table. After a stop, only the remaining ones are found."""
+        source, target = (qualified(self.spark, location) for location in (folder, self.location))
+
+        def move(file: FileRow) -> Iterator[FileRow]:
+            moved_to = target + file["path"].removeprefix(source)
+            publish_file(file["path"], moved_to)
+            yield {"moved_to": moved_to}
+
+        map_files(list_files(self.spark, source).select("path"), move, "moved_to string").count()
 
     def _partitions_of(self, rows: DataFrame) -> set[str | None]:
         return {value for (value,) in rows.select(column(self.by)).distinct().collect()}

@@ -1,12 +1,15 @@
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stagelake import sales
 from stagelake.functions.paths import NULL_PARTITION
 from stagelake.plans import incremental
 from stagelake.sources import rewrites
+from stagelake.sources.file_io import publish_file
 from stagelake.sources.tables import scan_parquet, write_partitioned
 from tests.helpers import RAW_SCHEMA, UPDATE_SCHEMA, bag, data_files, frame, sale, update
 
@@ -74,13 +77,56 @@ def test_emptying_awkward_countries_leaves_those_with_similar_names(spark, lake)
     assert upsert(spark, lake, update(1, 5, country="New")) == bag(expected)
 
 
+def test_a_country_that_only_gains_lines_keeps_its_files(spark, lake, gold):
+    before = data_files(gold)
+    countries = ["Calm", None, "a%2Fb", "[a]* é", "008"]
+    updates = [update(number, 5, order_id=f"n{number}", country=name) for number, name in enumerate(countries)]
+    expected = [(f"n{number}", name, number, None) for number, name in enumerate(countries)] + UNTOUCHED
+    exported = [("1", country, None, "exported") for country in ("d'Old", None)]
+    for _ in range(2):
+        assert upsert(spark, lake, *updates) == bag(expected + exported)
+        assert before.items() < data_files(gold).items()
+
+    calm = data_files(f"{gold}/country=Calm")
+    assert upsert(spark, lake, update(9, 5, country="Calm")) == bag([*expected, ("1", "Calm", 9, None)])
+    assert calm.items() < data_files(f"{gold}/country=Calm").items()
+
+
+@pytest.mark.parametrize("country", ["x" * 300, NULL_PARTITION], ids=["long", "reserved"])
+def test_a_country_that_no_folder_can_hold_blocks_no_later_merge(spark, lake, gold, country):
+    before = data_files(gold)
+    with pytest.raises((Py4JJavaError, PySparkException), match="no folder can be named"):
+        upsert(spark, lake, update(1, 5, country=country))
+    assert data_files(gold) == before
+    assert upsert(spark, lake, update(2, 6, country="New")) == bag([("1", "New", 2, None), *UNTOUCHED])
+
+
+def test_a_merge_that_stops_while_moving_new_files_doubles_nothing(spark, lake, gold, monkeypatch):
+    def move_all_but_one(staged, location):
+        if "country=Later" in location:
+            raise OSError("made-up outage")
+        publish_file(staged, location)
+
+    updates = [update(1, 5, country="New"), update(2, 5, order_id="7", country="Later")]
+    with monkeypatch.context() as patched, pytest.raises((Py4JJavaError, PySparkException), match="made-up outage"):
+        patched.setattr(rewrites, "publish_file", move_all_but_one)
+        upsert(spark, lake, *updates)
+    expected = bag([("1", "New", 1, None), ("7", "Later", 2, None), *UNTOUCHED])
+    assert upsert(spark, lake) == upsert(spark, lake, *updates) == expected
+
+
+def when_replacing(stop):
+    """A partitioned write that works while a change is staged, and calls ``stop`` once folders are replaced."""
+    return lambda *target, replace: (stop if replace == "partitions" else write_partitioned)(*target, replace)
+
+
 def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, gold, monkeypatch):
     def stop_halfway(rows, location, by, replace):
         rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{location}/country={NULL_PARTITION}")
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(rewrites, "write_partitioned", stop_halfway)
+        patched.setattr(rewrites, "write_partitioned", when_replacing(stop_halfway))
         upsert(spark, lake, update(1, 5, country="New"))
 
     assert upsert(spark, lake, update(1, 5, country="New")) == bag([("1", "New", 1, None), *UNTOUCHED])
@@ -89,7 +135,7 @@ def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, lake, g
 
 def test_a_stopped_merge_is_not_finished_on_a_table_that_has_since_been_replaced(spark, lake, gold, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(rewrites, "write_partitioned", Mock(side_effect=OSError("made-up outage")))
+        patched.setattr(rewrites, "write_partitioned", when_replacing(Mock(side_effect=OSError("made-up outage"))))
         upsert(spark, lake, update(1, 5, country="New"))
     countries = ["d'Old", None, "Calm"]
     rows = cleaned(spark, *(sale(order_id="9", country=country) for country in countries))
