@@ -46,6 +46,16 @@ def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
     return drawn.where(F.col("_rank") < (surplus[0] if surplus else 1)).drop("_rank")
 
 
+def commonest(counted: DataFrame, size: Column, limit: int) -> DataFrame:
+    """The rows of a stored table with the highest ``count``, as many as have a total ``size`` within ``limit``."""
+    # Counts are graded on a logarithmic scale, so that there are at most a few hundred grades to collect.
+    grade, grades, used = F.floor(8 * F.log2("count")), [], 0
+    for level, total in sorted(counted.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
+        if (used := used + total) <= limit:
+            grades.append(level)
+    return counted.where(grade.isin(grades))
+
+
 def in_id_order(docs: DataFrame) -> DataFrame:
     """Ids and texts in ascending id order across partitions: null ids first, ties by a hash of the text."""
     order = ["doc_id", F.xxhash64("text")]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelake.llm.arrays import HASH_BASE, bounds_of, factorize, find_sorted, run_sums
-from stagelake.llm.grouping import join_lookup
+from stagelake.llm.grouping import commonest, join_lookup
 from stagelake.llm.texts import map_blocks, map_characters, whole_text
 from stagelake.operators.joins import broadcast_if_small
 from stagelake.sources.scratch import materialize
@@ -42,6 +42,14 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return grams.astype(np.uint64) @ np.cumprod(np.full(grams.shape[1], HASH_BASE, np.uint64))
 
 
+def _as_strings(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.view(f"<U{grams.shape[1]}").ravel().tolist(), pa.string())
+
+
+def _as_code_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    return np.array(grams.to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
+
+
 def _distinct_grams(symbols: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams that end at these places, as rows of code points, and which of them ends at each."""
     rolling = np.zeros(len(symbols), np.uint64)
@@ -85,8 +93,7 @@ def _count_block(block: pa.RecordBatch, order: int) -> list:
     for grams, numbers, bounds in _gram_windows(block["text"], order):
         pairs = pc.value_counts(np.repeat(groups.astype(np.int64) << 32, np.diff(bounds)) | numbers)
         keys = pairs.field("values").to_numpy()
-        spelled = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
-        counted.append([values.take(keys >> 32), spelled.take(keys & 0xFFFFFFFF), pairs.field("counts")])
+        counted.append([values.take(keys >> 32), _as_strings(grams).take(keys & 0xFFFFFFFF), pairs.field("counts")])
     return list(map(pa.concat_arrays, zip(*counted)))
 
 
@@ -103,7 +110,7 @@ def _sorted_arrays(entries: pa.Table, order: int) -> tuple[np.ndarray, ...]:
 
     Each array of values ends with the value for a hash that is absent.
     """
-    grams = np.array(entries["gram"].to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
+    grams = _as_code_points(entries["gram"], order)
     gram_keys, by_gram = np.unique(_hashes(grams), return_index=True)
     context_keys, by_context = np.unique(_hashes(grams[:, 1:]), return_index=True)
     masses, backoffs = entries["mass"].to_numpy()[by_gram], entries["backoff"].to_numpy()[by_context]
@@ -135,6 +142,24 @@ def _block_entropies(texts: pa.Array, models: list[tuple[np.ndarray, ...]], orde
     return [lengths, pa.array(entropies.tolist(), pa.list_(pa.float64()))]
 
 
+def _common_bits(texts: pa.Array, keys: np.ndarray, costs: np.ndarray, order: int) -> list:
+    """For each text: its symbols, each model's bits for the grams among ``keys``, and the counts of the others."""
+    lengths, bits = np.zeros(len(texts), np.int64), np.zeros((len(texts), costs.shape[1]))
+    rare, rare_per_text = [], np.zeros(len(texts), np.int64)
+    for grams, numbers, bounds in _gram_windows(texts, order):
+        places = find_sorted(keys, _hashes(grams))
+        lengths += np.diff(bounds)
+        for index, own_costs in enumerate(costs[places].T):
+            bits[:, index] += run_sums(own_costs.take(numbers), bounds)
+        missed = np.flatnonzero((places == len(keys))[numbers])
+        text = bounds.searchsorted(missed, "right") - 1
+        pairs, counts = np.unique(text << 32 | numbers[missed], return_counts=True)
+        rare.append(pa.StructArray.from_arrays([_as_strings(grams[pairs & 0xFFFFFFFF]), counts], ["gram", "n"]))
+        rare_per_text += np.bincount(pairs >> 32, minlength=len(texts))
+    listed = pa.ListArray.from_arrays(bounds_of(rare_per_text).astype(np.int32), pa.concat_arrays(rare))
+    return [lengths, pa.array(bits.tolist(), pa.list_(pa.float64())), listed]
+
+
 @dataclass(frozen=True)
 class CharacterModels:
     """The models of some ``languages``, in sorted order.
@@ -169,6 +194,7 @@ class CharacterModels:
         entries = grams.join(broadcast_if_small(levels), ["lang", "length"]).select(
             "lang",
             "gram",
+            "n",
             ((F.col("n") - F.col("discount")) / total).alias("mass"),
             (F.col("discount") * continuations / total).alias("backoff"),
         )
@@ -177,12 +203,13 @@ class CharacterModels:
     def entropies(self, rows: DataFrame, key: str, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
         """For every row: ``key``, the text's ``n_symbols`` and its ``entropies`` in bits per symbol.
 
-        Models of more than ``broadcast_grams`` grams are joined to the texts' grams instead of broadcast.
+        Of models with more than ``broadcast_grams`` grams, only the costs of the commonest are broadcast. The
+        texts' other grams are joined to the models, so the result is the same.
         """
         texts = rows.select(key, whole_text())
         if self.size > broadcast_grams:
-            return self._entropies_by_join(texts, key)
-        table, order = self.entries.toArrow(), self.order
+            return self._entropies_by_join(texts, key, broadcast_grams)
+        table, order = self.entries.drop("n").toArrow(), self.order
         arrays = [_sorted_arrays(table.filter(pc.field("lang") == lang), order) for lang in self.languages]
         shared = rows.sparkSession.sparkContext.broadcast(arrays)
 
@@ -192,10 +219,9 @@ class CharacterModels:
         schema = f"{key} {texts.schema[key].dataType.simpleString()}, n_symbols bigint, entropies array<double>"
         return map_blocks(texts, score, schema, block_bytes=_BLOCK_BYTES)
 
-    def _entropies_by_join(self, texts: DataFrame, key: str) -> DataFrame:
-        numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-        counts = materialize(count_grams(numbered, "row", self.order))
-        chances = counts.select("gram").distinct().withColumn("lang", F.explode(F.lit(self.languages)))
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """For each distinct ``gram`` of a table, the bits that it ``costs`` in each language."""
+        chances = grams.select("gram").distinct().withColumn("lang", F.explode(F.lit(self.languages)))
         chances = chances.withColumn("chance", F.lit(_UNIFORM))
         masses = self.entries.selectExpr("array(lang, gram) AS entry", "mass")
         contexts = self.entries.selectExpr("array(lang, substring(gram, 2)) AS entry", "backoff")
@@ -208,12 +234,30 @@ class CharacterModels:
             chances = materialize(chances.selectExpr("lang", "gram", interpolated))
 
         by_language = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("chance")).alias("bits"))))
-        costs = materialize(chances.groupBy("gram").agg(by_language["bits"].alias("bits")))
-        means = (F.sum(F.col("n") * F.col("bits")[index]) / F.sum("n") for index in range(len(self.languages)))
-        scored = join_lookup(counts, costs, "gram", spread=["row"]).groupBy("row")
-        totals = scored.agg(F.sum("n").alias("n_symbols"), F.array(*means).alias("entropies"))
-        return numbered.join(totals, "row", "left").select(
-            key,
-            F.coalesce("n_symbols", F.lit(0)).alias("n_symbols"),
-            F.coalesce("entropies", F.lit([0.0] * len(self.languages))).alias("entropies"),
-        )
+        return materialize(chances.groupBy("gram").agg(by_language["bits"].alias("costs")))
+
+    def score_common_grams(self, texts: DataFrame, key: str, broadcast_grams: int) -> DataFrame:
+        """For every row: ``key``, ``n_symbols``, the ``bits`` of its common grams and its ``rare`` ones' counts."""
+        order, width = self.order, len(self.languages)
+        seen = self.entries.where(F.length("gram") == order).groupBy("gram").agg(F.sum("n").alias("count"))
+        table = self._costs(commonest(materialize(seen), F.lit(width), broadcast_grams)).toArrow()
+        keys, by_key = np.unique(_hashes(_as_code_points(table["gram"], order)), return_index=True)
+        costs = table["costs"].combine_chunks().flatten().to_numpy().reshape(-1, width)[by_key]
+        shared = texts.sparkSession.sparkContext.broadcast((keys, np.vstack([costs, np.zeros(width)])))
+
+        def score(block: pa.RecordBatch) -> list:
+            return [block[key], *_common_bits(block["text"], *shared.value, order)]
+
+        scores = "n_symbols bigint, bits array<double>, rare array<struct<gram: string, n: bigint>>"
+        schema = f"{key} {texts.schema[key].dataType.simpleString()}, {scores}"
+        return map_blocks(texts.select(key, whole_text()), score, schema, block_bytes=_BLOCK_BYTES)
+
+    def _entropies_by_join(self, texts: DataFrame, key: str, broadcast_grams: int) -> DataFrame:
+        partly_scored = self.score_common_grams(texts, key, broadcast_grams)
+        numbered = materialize(partly_scored.withColumn("row", F.monotonically_increasing_id()))
+        rare, places = numbered.select("row", F.inline("rare")), range(len(self.languages))
+        sums = F.array(*(F.sum(F.col("n") * F.col("costs")[place]) for place in places))
+        totals = join_lookup(rare, self._costs(rare), "gram", spread=["row"]).groupBy("row").agg(sums.alias("rest"))
+        means = (f"(bits[{place}] + coalesce(rest[{place}], 0)) / greatest(n_symbols, 1)" for place in places)
+        entropies = F.array(*map(F.expr, means)).alias("entropies")
+        return numbered.join(totals, "row", "left").select(key, "n_symbols", entropies)

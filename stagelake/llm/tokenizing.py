@@ -39,6 +39,7 @@ from stagelake.llm.arrays import (
     pack,
     unpack,
 )
+from stagelake.llm.grouping import commonest
 from stagelake.llm.texts import BLOCK_BYTES, blocks, document_id, map_blocks, release_memory, whole_text
 from stagelake.operators.partitioning import task_count
 from stagelake.sources.scratch import materialize
@@ -159,14 +160,8 @@ def _widespread_chunks(docs: DataFrame, limit_bytes: int) -> DataFrame:
         return [pa.chunked_array(parts).unique()]
 
     seen = map_blocks(docs.select(whole_text()), distinct_chunks, "chunk binary", block_bytes=_COUNTING_BLOCK_BYTES)
-    # Counts are graded on a logarithmic scale, so that there are at most a few hundred grades to collect.
-    grade = F.floor(8 * F.log2("count")).alias("grade")
-    shared = materialize(seen.groupBy("chunk").count().where("count > 1").select("chunk", grade))
-    grades, used = [], 0
-    for level, size in sorted(shared.groupBy("grade").agg(F.sum(F.octet_length("chunk"))).collect(), reverse=True):
-        if (used := used + size) <= limit_bytes:
-            grades.append(level)
-    return shared.where(F.col("grade").isin(grades)).select("chunk")
+    shared = materialize(seen.groupBy("chunk").count().where("count > 1"))
+    return commonest(shared, F.octet_length("chunk"), limit_bytes).select("chunk")
 
 
 def _hashes(chunks: pa.Array) -> np.ndarray:

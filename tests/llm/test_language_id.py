@@ -57,7 +57,7 @@ def test_broadcast_and_joined_models_give_the_entropies_of_the_definition(spark,
         for text in texts
         for lang in models.languages
     ]
-    for broadcast_grams in (10**6, 0):
+    for broadcast_grams in (10**6, 150, 0):
         scored = models.entropies(documents(spark, enumerate(texts)), "doc_id", broadcast_grams)
         assert [value for row in sorted(scored.collect()) for value in row.entropies] == pytest.approx(expected)
 
@@ -79,6 +79,12 @@ def test_unseen_texts_are_identified_and_an_unknown_language_is_rejected(spark,
     assert sum(row.rejected for lang, row in results if lang != "ru") <= 14
 
 
+def test_a_model_too_large_to_broadcast_leaves_few_grams_to_join(spark, identifier):
+    models, docs = identifier.models, documents(spark, [(seed, prose(seed, 200)) for seed in range(7000, 7020)])
+    scored = models.score_common_grams(docs, "doc_id", broadcast_grams=models.size - 1).collect()
+    assert 0 < sum(gram.n for row in scored for gram in row.rare) < 0.2 * sum(row.n_symbols for row in scored)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     rows = [*ODD_ROWS, (70, "́")]
     results = identifier.identify(documents(spark, rows)).collect()
