@@ -4,51 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stagelake.llm.arrays import unpack
-from stagelake.llm.grouping import in_id_order
-from stagelake.llm.texts import BatchStep, document_id
+from stagelake.llm.arrays import bounds_of
+from stagelake.llm.texts import document_id, release_memory
 from stagelake.llm.tokenizing import ID_TYPE, CorpusEncoder, id_list, token_count
-from stagelake.sources.scratch import materialize
+from stagelake.sources.file_io import CHUNK_BYTES, open_file
+from stagelake.sources.files import list_files
+from stagelake.sources.locations import literal
+from stagelake.sources.scratch import materialize, scratch_folder
 from stagelake.sources.tables import small_table
 
+_ROWS_AT_ONCE = 256
+
 
 def _count_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``part`` that holds each row, and the number of ids ``before`` it there."""
     total = 0
     for batch in batches:
-        bounds = total + unpack(batch["ids"])[1] // ID_TYPE.itemsize
+        bounds = total + bounds_of(batch["doc_tokens"].to_numpy())
         total = bounds[-1]
         part = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
         yield batch.append_column("part", pa.array(part)).append_column("before", pa.array(bounds[:-1]))
 
 
-def _with_global_offsets(rows: DataFrame, encode: BatchStep) -> DataFrame:
-    """Add ``position``, the number of ids before each document in the whole table.
+def _with_global_offsets(rows: DataFrame) -> DataFrame:
+    """Add ``position``, the sum of the ``doc_tokens`` before each row in the whole table.
 
     The first pass stores every row with its offset in its partition, so that the second sees the same
     partitions even after the loss of an executor. Between them only one total per partition is collected.
     """
-    schema = "doc_id bigint, ids binary, part int, before bigint"
-    counted = rows.mapInArrow(lambda batches: _count_in_partition(encode(batches)), schema)
-    stored = materialize(counted.withColumn("doc_tokens", token_count()), codec="zstd")
+    schema = StructType([*rows.schema, *StructType.fromDDL("part int, before bigint")])
+    stored = materialize(rows.mapInArrow(_count_in_partition, schema), codec="zstd")
     totals = sorted(stored.groupBy("part").agg(F.sum("doc_tokens")).collect())
     starts = zip((part for part, _ in totals), accumulate((total for _, total in totals), initial=0))
     offsets = F.broadcast(small_table(rows.sparkSession, starts, "part int, part_start bigint"))
     return stored.join(offsets, "part").withColumn("position", F.col("part_start") + F.col("before"))
 
 
-def _cut(rows: DataFrame, encode: BatchStep, sequence_length: int) -> DataFrame:
-    if sequence_length < 1:
-        raise ValueError("a sequence must hold at least one id")
-    placed = _with_global_offsets(rows, encode)
+def _beside_stored_ids(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Pair the rows of some Parquet files with their positions, which arrive file by file and in row order."""
+    places = (place for batch in batches for place in zip(batch["file_name"].tolist(), batch["position"].tolist()))
+    for file_name, own in groupby(places, itemgetter(0)):
+        with open_file({"path": f"{folder}/{file_name}"}) as stream:
+            file = pq.ParquetFile(stream, buffer_size=CHUNK_BYTES, pre_buffer=False)
+            for rows in file.iter_batches(_ROWS_AT_ONCE, columns=["doc_id", "ids", "doc_tokens"], use_threads=False):
+                yield rows.append_column("position", pa.array([position for _, position in islice(own, len(rows))]))
+        release_memory()
+
+
+def _placed_by_id(encoded: DataFrame) -> DataFrame:
+    """Add each document's ``position`` in id order without shuffling its ids.
+
+    The ids are stored as they come. Only their sizes are sorted and summed, and the sums return to the files.
+    """
+    spark, folder = encoded.sparkSession, scratch_folder(encoded.sparkSession)
+    sized = encoded.select("doc_id", "ids", token_count().alias("doc_tokens"), F.xxhash64("ids").alias("ids_hash"))
+    sized.write.mode("append").parquet(folder, compression="zstd")
+    stored = spark.read.schema(sized.schema).parquet(literal(folder))
+    sizes = stored.select("doc_id", "ids_hash", "_metadata.file_name", "_metadata.row_index", "doc_tokens")
+    placed = _with_global_offsets(sizes.repartitionByRange(*sizes.columns).sortWithinPartitions(*sizes.columns))
+
+    # With more ranges than files, most files get a task of their own.
+    tasks = 2 * list_files(spark, folder).count() + 1
+    by_file = placed.select("file_name", "row_index", "position").repartitionByRange(tasks, "file_name")
+    return by_file.sortWithinPartitions("file_name", "row_index").mapInArrow(
+        partial(_beside_stored_ids, folder=folder), "doc_id bigint, ids binary, doc_tokens bigint, position bigint"
+    )
+
+
+def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     first, last = (f"({edge}) DIV {sequence_length}" for edge in ("position", "position + doc_tokens - 1"))
     windows = placed.withColumn("sequence_id", F.expr(f"explode(sequence({first}, {last}))"))
 
@@ -68,6 +102,11 @@ def _cut(rows: DataFrame, encode: BatchStep, sequence_length: int) -> DataFrame:
     )
 
 
+def _require_room(sequence_length: int) -> None:
+    if sequence_length < 1:
+        raise ValueError("a sequence must hold at least one id")
+
+
 def cut_pieces(encoded: DataFrame, sequence_length: int = 2048) -> DataFrame:
     """Concatenate the binary ``ids`` of all rows in the table's order, and cut them into sequences.
 
@@ -77,16 +116,21 @@ def cut_pieces(encoded: DataFrame, sequence_length: int = 2048) -> DataFrame:
 
     A row with null or no ids gives no piece. Rows with null or repeated ``doc_id`` are packed like any other.
     """
-    return _cut(encoded.select(document_id(), "ids").where(F.octet_length("ids") > 0), iter, sequence_length)
+    _require_room(sequence_length)
+    sized = encoded.select(document_id(), "ids", token_count().alias("doc_tokens"))
+    return _cut(_with_global_offsets(sized.where("doc_tokens > 0")), sequence_length)
 
 
 def pack_documents(docs: DataFrame, encoder: CorpusEncoder, end_id: int, sequence_length: int = 2048) -> DataFrame:
     """Encode every text, append ``end_id`` and ``cut_pieces`` in ascending ``doc_id`` order.
 
-    So the result does not depend on how the input is partitioned. A null or empty text is ``end_id`` alone.
-    Null ids come first, and rows that share an id are ordered by a hash of their text.
+    So the result does not depend on how the input is partitioned, yet neither texts nor ids are shuffled.
+
+    A null or empty text is ``end_id`` alone. Rows with a null ``doc_id`` come first, and rows that share one are
+    ordered by a hash of their content. An empty table gives no pieces.
     """
-    return _cut(in_id_order(docs), partial(encoder.encode_batches, end_id=end_id), sequence_length)
+    _require_room(sequence_length)
+    return _cut(_placed_by_id(encoder.encode(docs, end_id)), sequence_length)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:

@@ -37,10 +37,18 @@ def test_only_the_last_sequence_is_padded_and_not_at_a_power_of_two(spark, tail,
     assert (last.input_ids, last.n_tokens) == ([2] * tail + [300] * padding, tail)
 
 
-def test_pieces_depend_neither_on_the_partitions_nor_on_tasks_that_fail_halfway(spark, configure):
-    def byte_ids(texts):
-        return pa.array([text.encode("utf-32-le") for text in texts.to_pylist()], pa.binary())
+def byte_ids(texts):
+    return pa.array([text.encode("utf-32-le") for text in texts.to_pylist()], pa.binary())
+
+
+def test_scattered_documents_are_packed_in_id_order(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), CAST(id % 7 AS int)) AS text")
+    pieces = pack_documents(docs.repartition(5), CorpusEncoder(byte_ids, 256), end_id=1, sequence_length=64)
+    laid_out = b"".join(piece.ids for piece in pieces.orderBy("sequence_id", "offset").collect())
+    assert laid_out.decode("utf-32-le") == "".join(str(doc_id) * (doc_id % 7) + chr(1) for doc_id in range(3000))
 
+
+def test_pieces_depend_neither_on_the_partitions_nor_on_tasks_that_fail_halfway(spark, configure):
     done = []
 
     def failing_once(texts):
