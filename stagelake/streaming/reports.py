@@ -12,7 +12,7 @@ from stagelake.plans.incremental import keyed_updates
 from stagelake.plans.reports import region_totals, top_countries_by_region
 from stagelake.sources.tables import write_parquet
 from stagelake.streaming.distinct import first_arrivals
-from stagelake.streaming.runtime import StreamSettings, start
+from stagelake.streaming.runtime import StreamSettings, fixed_buckets, start
 from stagelake.streaming.versions import version_changes
 
 
@@ -32,9 +32,10 @@ def stream_top_countries(
     """Keep each region's top countries current, counting only the latest version of each order line.
 
     A new version is added to its country's totals and the replaced one is taken out of its own. So a batch
-    costs what it changes, and the report is made from one row per region and country.
+    passes on only what it changes, and the report is made from one row per region and country.
     """
-    changes = version_changes(keyed_updates(updates), ["region", "country", "total_profit"])
+    buckets = fixed_buckets(updates.sparkSession, settings)
+    changes = version_changes(keyed_updates(updates), ["region", "country", "total_profit"], buckets)
     sign, profit = F.col("sign"), F.col("total_profit")
     totals = changes.groupBy("region", "country").agg(
         F.sum(sign).alias("lines"),

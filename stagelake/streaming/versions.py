@@ -6,13 +6,16 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stagelake import sales
+from stagelake.streaming.runtime import STATE_BUCKETS
 
 _HEX_DIGITS = 16
+_VERSIONS = pa.schema({"line": pa.string(), "version": pa.string()})
 
 
 def _sortable(number: Column) -> Column:
@@ -21,34 +24,58 @@ def _sortable(number: Column) -> Column:
     return F.coalesce(F.lpad(F.hex(unsigned), _HEX_DIGITS, "0"), F.lit("-" * _HEX_DIGITS))
 
 
+def _latest(versions: pa.Table) -> pa.Table:
+    latest = versions.group_by("line", use_threads=False).aggregate([("version", "max")])
+    return latest.rename_columns(_VERSIONS.names)
+
+
 def _latest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark shuffles rows to their state uncombined, so each task first drops the versions that cannot win."""
     for batch in batches:
-        latest = pa.table(batch).group_by("line", use_threads=False).aggregate([("version", "max")])
-        yield from latest.rename_columns(batch.schema.names).to_batches()
+        yield from _latest(pa.table(batch)).to_batches()
+
+
+def _pack(versions: pa.Table) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, _VERSIONS, options=options) as writer:
+        writer.write_table(versions.combine_chunks())
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def _replace_if_newer(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = state.get[0] if state.exists else None
-    latest = max(max(rows["version"]) for rows in arrivals)
-    if known is None or latest > known:
-        state.update((latest,))
-        yield pd.DataFrame([[known, latest]], columns=["old", "new"])
+    """Merge a bucket's arrivals into its state, and give the old and new version of each line that changes."""
+    known = _unpack(state.get[0]) if state.exists else _VERSIONS.empty_table()
+    pieces = (pa.table([rows["line"], rows["version"]], schema=_VERSIONS) for rows in arrivals)
+    arrived = _latest(pa.concat_tables(pieces))
+    old = known["version"].take(pc.index_in(arrived["line"], known["line"]))
+    is_newer = pc.greater(arrived["version"], old).fill_null(True)
+    winners = arrived.filter(is_newer)
+    if winners.num_rows:
+        unchanged = known.filter(pc.invert(pc.is_in(known["line"], winners["line"])))
+        state.update((_pack(pa.concat_tables([unchanged, winners])),))
+        yield pd.DataFrame({"old": old.filter(is_newer).to_numpy(), "new": winners["version"].to_numpy()})
 
 
-def version_changes(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+def version_changes(updates: DataFrame, columns: Sequence[str], buckets: int = STATE_BUCKETS) -> DataFrame:
     """For each order line that gets a later version: its ``columns`` with ``sign`` 1, the replaced with -1.
 
-    The state holds one version per line, as text that begins with its ``sent_at`` and ``update_id``.
+    The state holds one version per line, as text that begins with its ``sent_at`` and ``update_id``. Each
+    entry of the state costs a call to Python, so the lines are hashed into ``buckets`` entries, within which
+    their whole key tells them apart. That number must stay the same for the life of a checkpoint.
     """
     sent = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', sent_at)")
     version = F.concat(_sortable(sent), _sortable(F.col("update_id")), F.to_json(F.struct(*columns)))
     versions = updates.select(F.to_json(F.array(*sales.LINE_KEY)).alias("line"), version.alias("version"))
     replacements = (
         versions.mapInArrow(_latest_in_batches, versions.schema)
-        .groupBy("line")
+        .withColumn("bucket", F.pmod(F.xxhash64("line"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _replace_if_newer, "old string, new string", "version string", "append", GroupStateTimeout.NoTimeout
+            _replace_if_newer, "old string, new string", "versions binary", "append", GroupStateTimeout.NoTimeout
         )
     )
     signed = replacements.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)").dropna()

@@ -1,6 +1,10 @@
 """Each stream is stopped after a batch has been written but before Spark knows it, and then resumed."""
 
+import random
+from collections import Counter
+from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,6 +95,52 @@ def test_a_batch_passes_on_only_what_it_changes_however_long_the_history(spark,
     assert emitted == [{(1, "Aland"): 300}, {(-1, "Aland"): 1, (1, "New"): 1}]
 
 
+def test_a_large_batch_takes_far_fewer_state_updates_than_it_has_lines(spark, lake):
+    lines = [update(n, 5, order_id=str(n), total_profit="1000000") for n in range(12_000)]
+    frame(spark, lines, UPDATE_SCHEMA).repartition(3).write.parquet(lake.silver)
+    updates, settings = runtime.replay(spark, lake.silver, UPDATE_SCHEMA, lake.root)
+    stream = reports.stream_top_countries(updates, lake.results, settings)
+    stream.awaitTermination()
+    assert bag(scan_parquet(spark, lake.results)) == bag([("North", "Aland", len(lines), 1)])
+    state_updates = sum(step.numRowsUpdated for batch in stream.recentProgress for step in batch.stateOperators)
+    assert 0 < state_updates < len(lines) / 3
+
+
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_lines_that_share_a_bucket_each_keep_their_latest_version(spark, lake, configure, buckets):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    pick = random.Random(0)
+    keys = [{"order_id": str(n), "item_type": item_type} for n in range(20) for item_type in ("Pumps", "Öfen")]
+    rows = [
+        update(n, pick.choice([None, 5, 6]), country=pick.choice([None, f"Å{n}"]), **pick.choice(keys))
+        for n in pick.sample(range(-60, 60), 120)
+    ]
+    for delivery in (rows[:40], rows[40:80], rows[60:], rows[:10]):
+        frame(spark, delivery, UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{lake.root}/inbox")
+    columns, counted = ["order_id", "item_type", "update_id", "country"], Counter()
+
+    def add_up(batch, _):
+        for sign, *values in batch.collect():
+            counted[tuple(values)] += sign
+
+    updates = keyed_updates(read_arrivals(spark, f"{lake.root}/inbox", UPDATE_SCHEMA, files_per_batch=1))
+    settings = StreamSettings(f"{lake.root}/checkpoint", state_partitions=2)
+    runtime.start(version_changes(updates, columns, buckets), add_up, settings).awaitTermination()
+    oldest_first = sorted(rows, key=lambda row: (row["sent_at"].day if row["sent_at"] else 0, row["update_id"]))
+    latest = {(row["order_id"], row["item_type"]): [row[name] for name in columns] for row in oldest_first}
+    assert counted == bag(latest.values())
+
+
+def test_a_resumed_stream_keeps_the_buckets_of_its_first_start(spark, lake, deliver):
+    asked_for = count(1, 100)
+
+    def with_other_buckets(rows, settings):
+        return reports.stream_top_countries(rows, lake.results, replace(settings, state_buckets=next(asked_for)))
+
+    deliver(with_other_buckets)
+    assert bag(scan_parquet(spark, lake.results)) == bag([("North", "New", 2, 1), ("North", "Aland", 1, 2)])
+
+
 def test_late_rows_count_for_the_day_they_were_sent(spark, lake, deliver):
     deliver(lambda rows, settings: reports.stream_delivery_monitor(rows, lake.results, settings))
     assert bag(scan_parquet(spark, lake.results)) == bag(
